@@ -1,0 +1,99 @@
+"""Repeated passes over a training table, which is all that the iterative models need from Spark."""
+
+import functools
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Block = dict[str, np.ndarray]
+
+_PACKED = "slot bigint, payload binary"
+_BLOCK_ROWS = 4096
+# The most partial results that one task, or the application itself, merges.
+_FAN_IN = 8
+# A partition grows to this multiple of the least worthwhile size before more tasks than cores are used.
+_MAX_TASK_GROWTH = 64
+
+
+def add_up(one: Any, other: Any) -> Any:
+    """The sum of two arrays, or of two equally nested sequences of arrays."""
+    if isinstance(one, list | tuple):
+        return [add_up(left, right) for left, right in zip(one, other, strict=True)]
+    return one + other
+
+
+class Blocks:
+    """A table cached on the executors as blocks of NumPy arrays, for use in a `with` statement.
+
+    Rows are spread by the hash of a unique key and sorted by it, and partial results are merged in a
+    fixed order. So a pass is evenly loaded and gives the same bits however the input was laid out, also
+    when Spark rebuilds the blocks of a lost executor from their lineage.
+    """
+
+    def __init__(
+        self, frame: DataFrame, key: str, to_block: Callable[[pa.RecordBatch], Block], n_rows: int, min_task_rows: int
+    ) -> None:
+        worthwhile = max(math.ceil(n_rows / min_task_rows), 1)
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        self._n_partitions = min(worthwhile, max(cores, worthwhile // _MAX_TASK_GROWTH))
+        self.n_rows = n_rows
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _BLOCK_ROWS):
+                    yield _packed(0, to_block(batch.slice(start, _BLOCK_ROWS)))
+
+        spread = frame.repartition(self._n_partitions, key).sortWithinPartitions(key)
+        self._blocks = spread.mapInArrow(pack, _PACKED).persist()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._blocks.unpersist()
+
+    def aggregate(self, summarize: Callable[[Block], Any], combine: Callable[[Any, Any], Any] = add_up) -> Any:
+        """One pass: summarize every block and merge the summaries, in a tree when there are many."""
+
+        def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = (summarize(block) for batch in batches for block in _unpacked(batch))
+            if (first := next(summaries, None)) is not None:
+                yield _packed(TaskContext.get().partitionId(), functools.reduce(combine, summaries, first))
+
+        def merge(group: pa.Table) -> pa.Table:
+            merged = functools.reduce(combine, _unpacked(group.sort_by("slot")))
+            return pa.Table.from_batches([_packed(group["slot"][0].as_py() // _FAN_IN, merged)])
+
+        partials, n_partials = self._blocks.mapInArrow(fold, self._blocks.schema), self._n_partitions
+        while n_partials > _FAN_IN:
+            partials = partials.groupBy(F.expr(f"slot div {_FAN_IN}")).applyInArrow(merge, self._blocks.schema)
+            n_partials = math.ceil(n_partials / _FAN_IN)
+        in_order = sorted(partials.collect(), key=lambda row: row.slot)
+        return functools.reduce(combine, (pickle.loads(row.payload) for row in in_order))
+
+
+def _packed(slot: int, value: Any) -> pa.RecordBatch:
+    payload = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"slot": pa.array([slot], pa.int64()), "payload": pa.array([payload], pa.binary())})
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[Any]:
+    return (pickle.loads(cell.as_buffer()) for cell in rows["payload"])
+
+
+def to_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The inverse of `to_matrix`."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
