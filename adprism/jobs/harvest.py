@@ -10,6 +10,7 @@ from adprism.functions.aggregates import total
 from adprism.functions.sql import named
 from adprism.operators import harvest
 from adprism.operators.records import rejected
+from adprism.sources.files import read_export_files
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.tables import write_figures, write_json_lines
 from adprism.workspace import materialize
@@ -70,6 +71,16 @@ def append_creatives(files: DataFrame, log_dir: str) -> DataFrame:
     return _append_and_report(files, CREATIVES, log_dir)
 
 
+def append_ad_files(spark: SparkSession, files_path: str, account_id: str, log_dir: str) -> DataFrame:
+    """Add a folder or glob of one account's downloaded ad exports to the ad-to-creative log."""
+    return append_ad_map(read_export_files(spark, files_path, account_id), log_dir)
+
+
+def append_creative_files(spark: SparkSession, files_path: str, log_dir: str) -> DataFrame:
+    """Add a folder or glob of downloaded creative exports to the creative log."""
+    return append_creatives(read_export_files(spark, files_path), log_dir)
+
+
 def pending_creative_batches(spark: SparkSession, log_dir: str, batch_size: int = 100) -> DataFrame:
     """List each account's mapped but unfetched creatives in batches, so that a stopped harvest can resume."""
     return harvest.pending_batches(AD_MAP.read(spark, log_dir), CREATIVES.read(spark, log_dir), batch_size)

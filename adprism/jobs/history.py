@@ -10,7 +10,7 @@ from adprism.concurrency import concurrently
 from adprism.functions.sql import columns
 from adprism.jobs.harvest import append_ad_map, append_creatives
 from adprism.operators import ad_totals, ads, copies, copy_reports, extraction, summaries
-from adprism.sources.database import conform
+from adprism.sources.database import conform, read_database_table
 from adprism.sources.folders import is_complete
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
@@ -43,6 +43,16 @@ def extract_attributed_orders(spark: SparkSession, source: str | DataFrame, outp
     return _publish(orders, output_dir, "orders_attributed", summaries.summarize_orders)
 
 
+def extract_from_database(
+    spark: SparkSession, url: str, insights_table: str, orders_table: str, output_dir: str, connections: int = 16
+) -> None:
+    """Stage `ad_daily` and `orders_attributed` straight from the tables behind a JDBC URL."""
+    insights = read_database_table(spark, {"url": url, "dbtable": insights_table}, connections)
+    extract_ad_daily(spark, insights, output_dir)
+    orders = read_database_table(spark, {"url": url, "dbtable": orders_table}, connections)
+    extract_attributed_orders(spark, orders, output_dir)
+
+
 def build_ads_master(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Roll `ad_daily` up to `ads_master`, one row per ad."""
     master = ads.ads_master(read_staged(spark, input_dir, "ad_daily"))

@@ -16,7 +16,7 @@ _VERDICT_COLUMNS = (
 )
 
 
-def score_drafts(spark: SparkSession, drafts_dir: str, model_dir: str) -> DataFrame:
+def score_drafts_with_model(spark: SparkSession, drafts_dir: str, model_dir: str) -> DataFrame:
     """Predict the CTR percentile of every draft in `copy_drafts`; null if no ranker has been saved."""
     drafts = materialize(panel.submitted_drafts(read_raw(spark, drafts_dir, "copy_drafts")))
     return with_model_percentile(drafts, CopyRanker.load(spark, model_dir)).select("draft_id", "offering_type", "ml_percentile")

@@ -13,6 +13,7 @@ from adprism.operators.copies import temporal_split
 from adprism.operators.pairs import pair_truth
 from adprism.operators.records import rejected
 from adprism.operators.votes import PANEL_METHODS, current_votes, panel_calls, unknown_votes, vote_records
+from adprism.sources.files import read_blind_pairs, read_personas, read_vote_files
 from adprism.sources.tables import read_raw, write_json_lines, write_report
 from adprism.workspace import materialize
 
@@ -33,12 +34,35 @@ def call_pairs(votes: DataFrame, personas: DataFrame, output_dir: str) -> DataFr
     return panel_calls(votes, personas)
 
 
-def validate_panel_against_model(spark: SparkSession, input_dir: str, panel_dir: str, output_dir: str, seed: int = 0) -> DataFrame:
+def validate_panel_against_model(
+    spark: SparkSession, input_dir: str, panel_dir: str, output_dir: str, seed: int = 0
+) -> DataFrame:
     """Set the calls of the panel, of a ranker that saw only the train copies, and of both, against each winner.
 
-    `input_dir` holds `ads_with_copy`; `panel_dir` holds `panel_pairs`, `panel_vote_files` and `personas`.
+    `input_dir` holds `ads_with_copy`; `panel_dir` holds the tables `panel_pairs`, `panel_vote_files` and `personas`.
     """
-    issued, files, personas = (read_raw(spark, panel_dir, name) for name in ("panel_pairs", "panel_vote_files", "personas"))
+    panel = (read_raw(spark, panel_dir, name) for name in ("panel_pairs", "panel_vote_files", "personas"))
+    return _validate(*panel, input_dir, output_dir, seed)
+
+
+def validate_vote_files(
+    spark: SparkSession,
+    input_dir: str,
+    pairs_path: str,
+    votes_path: str,
+    personas_path: str,
+    output_dir: str,
+    seed: int = 0,
+) -> DataFrame:
+    """Validate the panel from loose files: exported blind pairs, a glob of vote files and a persona file."""
+    panel = read_blind_pairs(spark, pairs_path), read_vote_files(spark, votes_path), read_personas(spark, personas_path)
+    return _validate(*panel, input_dir, output_dir, seed)
+
+
+def _validate(
+    issued: DataFrame, files: DataFrame, personas: DataFrame, input_dir: str, output_dir: str, seed: int
+) -> DataFrame:
+    spark = issued.sparkSession
 
     def hear_panel() -> tuple[DataFrame, DataFrame]:
         votes = materialize(load_votes(files, output_dir))

@@ -3,19 +3,19 @@
 import functools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Block = dict[str, np.ndarray]
 
 _PACKED = "slot bigint, payload binary"
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 2048
 # The most partial results that one task, or the application itself, merges.
 _FAN_IN = 8
 # A partition grows to this multiple of the least worthwhile size before more tasks than cores are used.
@@ -29,8 +29,18 @@ def add_up(one: Any, other: Any) -> Any:
     return one + other
 
 
+def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
+    """Tasks for so many rows: none too small to be worth its overhead, and none too large to retry cheaply."""
+    worthwhile = max(math.ceil(n_rows / min_task_rows), 1)
+    return min(worthwhile, max(spark.sparkContext.defaultParallelism, worthwhile // _MAX_TASK_GROWTH))
+
+
+def in_blocks(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    return (rows.slice(start, _BLOCK_ROWS) for start in range(0, len(rows), _BLOCK_ROWS))
+
+
 class Blocks:
-    """A table cached on the executors as blocks of NumPy arrays, for use in a `with` statement.
+    """Columns of a table, cached on the executors as blocks of NumPy arrays; for use in a `with` statement.
 
     Rows are spread by the hash of a unique key and sorted by it, and partial results are merged in a
     fixed order. So a pass is evenly loaded and gives the same bits however the input was laid out, also
@@ -38,20 +48,19 @@ class Blocks:
     """
 
     def __init__(
-        self, frame: DataFrame, key: str, to_block: Callable[[pa.RecordBatch], Block], n_rows: int, min_task_rows: int
+        self,
+        frame: DataFrame,
+        key: str,
+        inputs: Sequence[str | Column],
+        to_block: Callable[[pa.RecordBatch], Block],
+        n_tasks: int,
     ) -> None:
-        worthwhile = max(math.ceil(n_rows / min_task_rows), 1)
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        self._n_partitions = min(worthwhile, max(cores, worthwhile // _MAX_TASK_GROWTH))
-        self.n_rows = n_rows
-
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                    yield _packed(0, to_block(batch.slice(start, _BLOCK_ROWS)))
+            return (_packed(0, to_block(rows)) for batch in batches for rows in in_blocks(batch))
 
-        spread = frame.repartition(self._n_partitions, key).sortWithinPartitions(key)
-        self._blocks = spread.mapInArrow(pack, _PACKED).persist()
+        spread = frame.repartition(n_tasks, key).sortWithinPartitions(key)
+        self._blocks = spread.select(*inputs).mapInArrow(pack, _PACKED).persist()
+        self._n_partitions = n_tasks
 
     def __enter__(self) -> Self:
         return self
@@ -63,20 +72,19 @@ class Blocks:
         """One pass: summarize every block and merge the summaries, in a tree when there are many."""
 
         def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarize(block) for batch in batches for block in _unpacked(batch))
+            summaries = (summarize(pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["payload"])
             if (first := next(summaries, None)) is not None:
                 yield _packed(TaskContext.get().partitionId(), functools.reduce(combine, summaries, first))
 
         def merge(group: pa.Table) -> pa.Table:
-            merged = functools.reduce(combine, _unpacked(group.sort_by("slot")))
+            merged = functools.reduce(combine, _in_slot_order(group))
             return pa.Table.from_batches([_packed(group["slot"][0].as_py() // _FAN_IN, merged)])
 
         partials, n_partials = self._blocks.mapInArrow(fold, self._blocks.schema), self._n_partitions
         while n_partials > _FAN_IN:
             partials = partials.groupBy(F.expr(f"slot div {_FAN_IN}")).applyInArrow(merge, self._blocks.schema)
             n_partials = math.ceil(n_partials / _FAN_IN)
-        in_order = sorted(partials.collect(), key=lambda row: row.slot)
-        return functools.reduce(combine, (pickle.loads(row.payload) for row in in_order))
+        return functools.reduce(combine, _in_slot_order(partials.toArrow()))
 
 
 def _packed(slot: int, value: Any) -> pa.RecordBatch:
@@ -84,8 +92,8 @@ def _packed(slot: int, value: Any) -> pa.RecordBatch:
     return pa.record_batch({"slot": pa.array([slot], pa.int64()), "payload": pa.array([payload], pa.binary())})
 
 
-def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[Any]:
-    return (pickle.loads(cell.as_buffer()) for cell in rows["payload"])
+def _in_slot_order(partials: pa.Table) -> Iterator[Any]:
+    return (pickle.loads(partials["payload"][row].as_buffer()) for row in np.argsort(partials["slot"].to_numpy()))
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:

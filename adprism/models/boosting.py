@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adprism.models.blocks import Block, Blocks, to_matrix
+from adprism.models.blocks import Block, Blocks, task_count, to_matrix
 
 _MIN_TASK_ROWS = 3000
 _EDGE_SAMPLE_ROWS = 10_000
@@ -35,8 +35,8 @@ class BoostingParams:
     l2: float = 1.0
     min_leaf_rows: int = 20
     n_bins: int = 32
-    trees_per_batch: int = 30
-    feature_share: float = 0.3
+    trees_per_batch: int = 50
+    feature_share: float = 0.2
 
 
 class Goal(NamedTuple):
@@ -76,7 +76,8 @@ def fit_ensembles(
         bins = [np.searchsorted(own, values) for own, values in zip(edges, to_matrix(batch["features"]).T, strict=True)]
         return {"bins": np.array(bins, np.uint8), "labels": np.array([batch[label].to_numpy() for label in labels])}
 
-    with Blocks(examples.select(key, "features", *set(labels)), key, to_block, n_rows, _MIN_TASK_ROWS // len(goals)) as rows:
+    n_tasks = task_count(examples.sparkSession, n_rows * len(goals), _MIN_TASK_ROWS)
+    with Blocks(examples, key, ["features", *set(labels)], to_block, n_tasks) as rows:
         means = rows.aggregate(lambda block: block["labels"].sum(axis=1)) / n_rows
         fitted = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]
         generators = [np.random.default_rng(seed) for _ in goals]

@@ -8,13 +8,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adprism.concurrency import concurrently
 from adprism.functions.sql import array, columns, literal, named
 from adprism.models.blocks import to_matrix, to_vectors
-from adprism.models.sparse import sparse_block, sparse_blocks
-from adprism.models.svd import project, truncated_svd
+from adprism.models.sparse import project
+from adprism.models.svd import truncated_svd
 from adprism.models.tfidf import CHARACTER_NGRAMS, Corpus, Vocabulary
 from adprism.operators.copies import CATEGORIES
 from adprism.operators.copy_text import STRUCTURE_FEATURES, with_structure_features
@@ -22,7 +21,7 @@ from adprism.sources.schemas import ddl
 from adprism.sources.tables import read_staged, stage_table
 
 _TERMS_SCHEMA = {"term": "string", "idf": "double", "loadings": "array<double>"}
-_MIN_TASK_ROWS = 1500
+_MIN_TASK_ROWS = 800
 
 
 def copy_corpus(copies: DataFrame, size: int | None = None) -> Corpus:
@@ -60,7 +59,7 @@ class MetadataEncoder:
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """Character n-gram weights, projected onto their leading singular vectors: the columns of `components`."""
+    """Character n-gram weights, projected onto their leading singular vectors: the rows of `components`."""
 
     vocabulary: Vocabulary
     components: np.ndarray
@@ -70,34 +69,28 @@ class TextEncoder:
         vocabulary = Vocabulary.fit(corpus, CHARACTER_NGRAMS)
         rank = min(max_components, len(vocabulary) - 1, corpus.size - 1)
         if rank < 1:
-            return cls(vocabulary, np.zeros((len(vocabulary), 0)))
-        with sparse_blocks(vocabulary.vectors(corpus), corpus.key, corpus.size, _MIN_TASK_ROWS) as rows:
+            return cls(vocabulary, np.zeros((0, len(vocabulary))))
+        with vocabulary.blocks(corpus, _MIN_TASK_ROWS) as rows:
             return cls(vocabulary, truncated_svd(rows, len(vocabulary), rank, seed))
 
     @property
     def n_components(self) -> int:
-        return self.components.shape[1]
+        return len(self.components)
 
     def transform(self, corpus: Corpus) -> DataFrame:
         """The corpus with the array `components`, which is all zeros for a text without known terms."""
-        components = self.components
-
-        @F.arrow_udf("array<double>")
-        def projected(term_ids: pa.Array, weights: pa.Array) -> pa.Array:
-            return to_vectors(project(sparse_block(term_ids, weights), components))
-
-        vectors = self.vocabulary.vectors(corpus)
-        return corpus.frame.join(vectors.select(corpus.key, projected("term_ids", "weights").alias("components")), corpus.key)
+        projected = self.vocabulary.embedding(corpus.text, partial(project, vectors=self.components))
+        return corpus.frame.withColumn("components", projected)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write all that projecting a new text takes, as the table `terms`."""
-        terms = self.vocabulary.terms.append_column("loadings", to_vectors(self.components))
+        terms = self.vocabulary.terms.append_column("loadings", to_vectors(self.components.T))
         stage_table(spark.createDataFrame(terms, ddl(_TERMS_SCHEMA)), folder, "terms")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         terms = read_staged(spark, folder, "terms", _TERMS_SCHEMA).toArrow().sort_by("term")
-        components = to_matrix(terms["loadings"].combine_chunks()) if terms.num_rows else np.zeros((0, 0))
+        components = to_matrix(terms["loadings"].combine_chunks()).T.copy() if terms.num_rows else np.zeros((0, 0))
         return cls(Vocabulary(CHARACTER_NGRAMS, terms.drop_columns("loadings")), components)
 
 

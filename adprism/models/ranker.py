@@ -99,7 +99,7 @@ def holdout_scores(
     if split.n_train < MIN_COPIES:
         return split.test.withColumns(columns(**dict.fromkeys(models, "double(NULL)")))
     encoder = CopyEncoder.fit(split.train, split.n_train, seed)
-    encoded = materialize(encoder.transform(split.dated, split.n_train + split.n_test))
+    encoded = materialize(encoder.transform(split.dated, split.n_dated))
     examples = with_percentile_labels(encoded.where("split = 'train'"), *sorted({target for target, _ in models.values()}))
     goals = [
         Goal(f"{target}_label", encoder.n_features if reads_text else encoder.n_metadata_features)

@@ -1,49 +1,41 @@
-"""Blocks of TF-IDF rows, each row being the ids of a text's terms and their weights."""
-
-from collections.abc import Iterator
+"""A block of TF-IDF rows X, held as the coordinates and values of its non-zero cells."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from adprism.models.blocks import Block, Blocks
-
-_TILE_CELLS = 4_000_000
-
-
-def sparse_block(term_ids: pa.Array, weights: pa.Array) -> Block:
-    ends = np.cumsum(term_ids.value_lengths().to_numpy())
-    return {"offsets": np.append(0, ends), "columns": term_ids.flatten().to_numpy(), "values": weights.flatten().to_numpy()}
+import pyarrow.compute as pc
 
+from adprism.models.blocks import Block
 
-def sparse_blocks(vectors: DataFrame, key: str, n_rows: int, min_task_rows: int) -> Blocks:
-    rows = vectors.select(key, "term_ids", "weights")
-    return Blocks(rows, key, lambda batch: sparse_block(batch["term_ids"], batch["weights"]), n_rows, min_task_rows)
 
+def tfidf_block(term_lists: pa.Array, vocabulary: pa.Table) -> Block:
+    """The weights of `Vocabulary.weights` for a batch of texts, from each text's list of terms.
 
-def _row_of_each_value(offsets: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    Models multiply these rows in NumPy anyway. Weighting them there spares exploding every text and
+    gathering it again.
+    """
+    n_rows, width = len(term_lists), vocabulary.num_rows
+    term_ids = pc.index_in(term_lists.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
+    texts = np.repeat(np.arange(n_rows), term_lists.value_lengths().fill_null(0))
+    cells, counts = np.unique((texts * width + term_ids)[term_ids >= 0], return_counts=True)
+    rows, columns = np.divmod(cells, max(width, 1))
+    values = (1 + np.log(counts)) * vocabulary["idf"].to_numpy()[columns]
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    return {"shape": np.array([n_rows, width]), "rows": rows.astype(np.int32), "columns": columns.astype(np.int32), "values": values}
 
 
-def times(block: Block, matrix: np.ndarray) -> np.ndarray:
-    """X @ matrix, for a matrix with few columns."""
-    rows, n_rows = _row_of_each_value(block["offsets"]), len(block["offsets"]) - 1
-    products = [np.bincount(rows, block["values"] * column[block["columns"]], n_rows) for column in matrix.T]
-    return np.column_stack(products).astype(float)
+def project(block: Block, vectors: np.ndarray) -> np.ndarray:
+    """vectors @ X.T: for each vector over the terms, its dot product with each text."""
+    return _multiply(vectors, block["values"], block["columns"], block["rows"], block["shape"][0])
 
 
-def transposed_times(block: Block, matrix: np.ndarray, width: int) -> np.ndarray:
-    """X.T @ matrix, for a matrix with few columns."""
-    rows = _row_of_each_value(block["offsets"])
-    return np.column_stack([np.bincount(block["columns"], block["values"] * column[rows], width) for column in matrix.T])
+def combine_rows(block: Block, coefficients: np.ndarray) -> np.ndarray:
+    """coefficients @ X: for each vector over the texts, the sum of the texts weighted by it."""
+    return _multiply(coefficients, block["values"], block["rows"], block["columns"], block["shape"][1])
 
 
-def dense_tiles(block: Block, width: int, dtype: type = np.float64) -> Iterator[np.ndarray]:
-    """The block's rows as dense matrices of bounded size. Against a wide matrix, these multiply faster."""
-    step = max(_TILE_CELLS // width, 1)
-    for start in range(0, len(block["offsets"]) - 1, step):
-        offsets = block["offsets"][start : start + step + 1]
-        held = slice(offsets[0], offsets[-1])
-        tile = np.zeros((len(offsets) - 1, width), dtype)
-        tile[_row_of_each_value(offsets), block["columns"][held]] = block["values"][held]
-        yield tile
+def _multiply(dense: np.ndarray, values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    sources, targets = sources.astype(np.intp), targets.astype(np.intp)
+    product = np.empty((len(dense), size), dense.dtype)
+    for result, vector in zip(product, dense, strict=True):
+        result[:] = np.bincount(targets, values * vector.take(sources), size)
+    return product

@@ -8,40 +8,49 @@ from functools import partial
 import numpy as np
 
 from adprism.models.blocks import Block, Blocks
-from adprism.models.sparse import dense_tiles
+from adprism.models.sparse import combine_rows, project
 
 _SPARE_DIRECTIONS = 20
-_POWER_PASSES = 4
+_MAX_PASSES = 12
+# The basis has settled once X'X maps its leading directions back into it to this degree.
+_SETTLED = 0.98
 # Directions with less than this share of the leading one's energy lie beyond the matrix's rank.
 _RANK_TOLERANCE = 1e-12
 
 
 def truncated_svd(rows: Blocks, width: int, rank: int, seed: int) -> np.ndarray:
-    """The leading right singular vectors, as `rank` columns.
+    """The `rank` leading right singular vectors, one per row.
 
     Vectors beyond the matrix's rank are zero. Each one's largest entry is positive, which fixes its sign.
     """
-    basis = np.random.default_rng(seed).standard_normal((width, min(rank + _SPARE_DIRECTIONS, width)))
-    for _ in range(_POWER_PASSES):
-        basis = np.linalg.qr(rows.aggregate(partial(_gram_times, basis=basis))).Q
+    basis = _orthonormal(np.random.default_rng(seed).standard_normal((min(rank + _SPARE_DIRECTIONS, width), width)))
+    for _ in range(_MAX_PASSES):
+        # Single precision halves what travels to and from every task, and is ample for finding a subspace.
+        image = rows.aggregate(partial(_gram_image, basis=basis.astype(np.float32))).astype(float)
+        within = np.linalg.eigvalsh(basis @ image.T)[-rank:].sum()
+        overall = np.sqrt(np.linalg.eigvalsh(image @ image.T)[-rank:].clip(0)).sum()
+        basis = _orthonormal(_orthonormal(image))
+        if within >= _SETTLED * overall:
+            break
 
     energies, rotation = np.linalg.eigh(rows.aggregate(partial(_projected_gram, basis=basis)))
     found = min(rank, np.count_nonzero(energies > _RANK_TOLERANCE * energies.max()))
-    vectors = np.zeros((width, rank))
-    vectors[:, :found] = basis @ rotation[:, ::-1][:, :found]
-    return vectors * np.where(vectors.max(axis=0) < -vectors.min(axis=0), -1.0, 1.0)
+    vectors = np.zeros((rank, width))
+    vectors[:found] = rotation.T[::-1][:found].copy() @ basis
+    vectors[vectors.max(axis=1) < -vectors.min(axis=1)] *= -1
+    return vectors
 
 
-def project(block: Block, vectors: np.ndarray) -> np.ndarray:
-    """Each row's dot product with each vector, row by row, so that equal rows give equal bits."""
-    spans = zip(block["offsets"][:-1], block["offsets"][1:], strict=True)
-    return np.array([block["values"][start:end] @ vectors[block["columns"][start:end]] for start, end in spans])
+def _orthonormal(vectors: np.ndarray) -> np.ndarray:
+    """Rows that span the same space, by way of their small Gram matrix. Ill-conditioned ones need it twice."""
+    lengths, directions = np.linalg.eigh(vectors @ vectors.T)
+    return (directions / np.sqrt(lengths.clip(1e-15 * lengths.max()))).T @ vectors
 
 
-def _gram_times(block: Block, basis: np.ndarray) -> np.ndarray:
-    return sum(tile.T @ (tile @ basis) for tile in dense_tiles(block, len(basis)))
+def _gram_image(block: Block, basis: np.ndarray) -> np.ndarray:
+    return combine_rows(block, project(block, basis))
 
 
 def _projected_gram(block: Block, basis: np.ndarray) -> np.ndarray:
     projected = project(block, basis)
-    return projected.T @ projected
+    return projected @ projected.T

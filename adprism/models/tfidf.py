@@ -7,14 +7,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import columns, named
 from adprism.functions.text import character_ngrams, words
+from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_vectors
+from adprism.models.sparse import tfidf_block
 
-_MIN_TASK_TEXTS = 200
+_MIN_TASK_TEXTS = 300
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,7 @@ class Corpus:
     def of(cls, frame: DataFrame, key: str, text: str, size: int | None = None) -> Self:
         """Texts grow a thousandfold in rows, so partitions are sized by count, not left to their bytes."""
         size = frame.count() if size is None else size
-        spark = frame.sparkSession
-        most = max(spark.sparkContext.defaultParallelism, size // (250 * _MIN_TASK_TEXTS))
-        return cls(frame.repartition(min(size // _MIN_TASK_TEXTS + 1, most), key), key, text, size)
+        return cls(frame.repartition(task_count(frame.sparkSession, size, _MIN_TASK_TEXTS), key), key, text, size)
 
     def terms(self, rule: TermRule) -> DataFrame:
         """One row per occurrence; a text without terms has one row with a null term."""
@@ -70,24 +71,29 @@ class Vocabulary:
     def __len__(self) -> int:
         return self.terms.num_rows
 
-    def _unscaled_weights(self, corpus: Corpus, *term_columns: str) -> DataFrame:
-        """One row per text and known term. A text's unknown terms share one row of nulls."""
-        numbered = self.terms.append_column("term_id", pa.array(range(len(self)), pa.int32()))
-        known = corpus.frame.sparkSession.createDataFrame(numbered, "term string, idf double, term_id int")
-        occurrences = corpus.terms(self.rule).join(F.broadcast(known.withColumns(columns(known_term="term"))), "term", "left")
-        return occurrences.groupBy(corpus.key, *term_columns).agg(*named(weight="(1 + ln(count(*))) * max(idf)"))
-
     def weights(self, corpus: Corpus) -> DataFrame:
         """Rows of (key, term, weight). A text without known terms has one row, with term '' and weight 0."""
+        known = corpus.frame.sparkSession.createDataFrame(self.terms, "term string, idf double")
+        occurrences = corpus.terms(self.rule).join(F.broadcast(known), "term", "left")
+        unscaled = occurrences.groupBy(corpus.key, *named(term="if(idf IS NULL, '', term)")).agg(
+            *named(weight="(1 + ln(count(*))) * max(idf)")
+        )
         norm = columns(norm=f"sqrt(sum(weight * weight) OVER (PARTITION BY {corpus.key}))")
-        rows = self._unscaled_weights(corpus, "known_term").withColumns(norm).where("weight IS NOT NULL OR norm IS NULL")
-        return rows.select(corpus.key, *named(term="coalesce(known_term, '')", weight="coalesce(weight / norm, 0)"))
-
-    def vectors(self, corpus: Corpus) -> DataFrame:
-        """Rows of (key, term_ids, weights), with empty arrays for a text without known terms."""
-        entry = "if(term_id IS NULL, NULL, struct(term_id, weight))"
-        texts = self._unscaled_weights(corpus, "term_id").groupBy(corpus.key)
-        rows = texts.agg(*named(entries=f"sort_array(collect_list({entry}))"))
-        norm = columns(norm="sqrt(aggregate(entries.weight, 0D, (so_far, weight) -> so_far + weight * weight))")
-        scaled = named(term_ids="entries.term_id", weights="transform(entries.weight, weight -> weight / norm)")
-        return rows.withColumns(norm).select(corpus.key, *scaled)
+        rows = unscaled.withColumns(norm).where("term <> '' OR norm IS NULL")
+        return rows.select(corpus.key, "term", *named(weight="coalesce(weight / norm, 0)"))
+
+    def blocks(self, corpus: Corpus, min_task_rows: int) -> Blocks:
+        """The corpus's weights as sparse blocks to fit a model on."""
+        terms, term_lists = self.terms, named(terms=self.rule.terms_of(corpus.text))
+        n_tasks = task_count(corpus.frame.sparkSession, corpus.size, min_task_rows)
+        return Blocks(corpus.frame, corpus.key, term_lists, lambda batch: tfidf_block(batch["terms"], terms), n_tasks)
+
+    def embedding(self, text: str, embed: Callable[[Block], np.ndarray]) -> Column:
+        """An array per text, from a function that maps a sparse block to a matrix with a column per text."""
+        terms = self.terms
+
+        @F.arrow_udf("array<double>")
+        def embedded(term_lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays([to_vectors(embed(tfidf_block(part, terms)).T) for part in in_blocks(term_lists)])
+
+        return embedded(F.expr(self.rule.terms_of(text)))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from adprism.functions.ad_names import NAME_ATTRIBUTES
 from adprism.functions.aggregates import total
+from adprism.functions.dates import month_label
+from adprism.functions.kpis import KPIS
 from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio
 from adprism.functions.sql import array, columns, literal, named
@@ -83,7 +85,23 @@ def theme_whitespace(ads: DataFrame, themes: Mapping[str, str] = THEMES) -> Data
     totals = with_theme(ads, themes).groupBy("theme").agg(
         *named(ads="count(*)", spend=money_total("spend"), orders=total("orders"), revenue=money_total("revenue"))
     )
-    rates = columns(
-        spend_share=ratio("spend", "sum(spend) OVER ()"), cpa=ratio("spend", "orders"), roas=ratio("revenue", "spend")
-    )
+    rates = columns(spend_share=ratio("spend", "sum(spend) OVER ()"), cpa=KPIS["cpa"], roas=KPIS["roas"])
     return ranked(totals.withColumns(rates), "spend_rank", F.desc("spend"), "theme")
+
+
+def offering_seasonality(ad_days: DataFrame) -> DataFrame:
+    """Conversion and return per offering type and month; `roas_index` is 1 in a month that is usual for it.
+
+    Offer and festival timing move these more than wording does, so this is the prior to read copy scores against.
+    """
+    months = ad_days.groupBy(*named(offering_type="type", month=month_label("date"))).agg(
+        *named(
+            spend=money_total("spend"),
+            link_clicks=total("link_click"),
+            orders=total("orders"),
+            revenue=money_total("revenue"),
+        )
+    )
+    usual_roas = ratio("sum(revenue) OVER (PARTITION BY offering_type)", "sum(spend) OVER (PARTITION BY offering_type)")
+    rates = {name: KPIS[name] for name in ("cvr_click_to_order", "roas")}
+    return months.withColumns(columns(**rates, roas_index=ratio(KPIS["roas"], usual_roas)))

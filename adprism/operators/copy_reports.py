@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from adprism.functions.aggregates import share, total
 from adprism.functions.dates import month_label
 from adprism.functions.numbers import ratio, round_ratio
 from adprism.functions.sql import columns, named
 from adprism.functions.text import digest
 from adprism.operators.copies import ads_by_copy
+from adprism.operators.copy_text import with_cue_flags
 from adprism.operators.keys import with_every_label
 
 
@@ -31,7 +33,7 @@ def copy_reuse(ads_with_copy: DataFrame) -> DataFrame:
     per_length = texts.groupBy("copy_len").agg(*named(ads="count(*)", bodies="count(DISTINCT body)"))
     # One row per length is left, which is little enough for the built-in exact percentile.
     lengths = {f"len_p{percent}": f"percentile(copy_len, {percent / 100}, ads)" for percent in (10, 50, 90)}
-    return per_length.agg(*named(ads="coalesce(sum(ads), 0)", bodies="coalesce(sum(bodies), 0)", **lengths))
+    return per_length.agg(*named(ads=total("ads"), bodies=total("bodies"), **lengths))
 
 
 def approx_copy_reuse(ads_with_copy: DataFrame) -> DataFrame:
@@ -67,3 +69,11 @@ def within_copy_variation(ads_with_copy: DataFrame) -> DataFrame:
         )
     )
     return spread.where("n_ads >= 2").drop("text").withColumns(columns(cv=ratio("std_ctr", "mean_ctr")))
+
+
+def language_label_agreement(ads_with_copy: DataFrame) -> DataFrame:
+    """For each language that ad names state, the share of those ads whose text really is in Hindi script."""
+    flagged = with_cue_flags(ads_with_copy.where("has_copy").select("language", "copy_body"), "copy_body")
+    return flagged.groupBy("language").agg(
+        *named(ads="count(*)", hindi_script_ads="count_if(hindi_script)", hindi_script_share=share("hindi_script"))
+    )

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from adprism.functions.aggregates import share
+from adprism.functions.dates import month_label
 from adprism.functions.money import money_total
 from adprism.functions.sql import columns, first_case, literal, named
 from adprism.operators.keys import join_groups, keep_first, lookup
@@ -68,3 +69,10 @@ def order_mix(orders: DataFrame) -> DataFrame:
     )
     medians = quantiles(social, by, "total_amount", median_amount=0.5)
     return join_groups(totals, medians, by).select(*by, "orders", "buyers", "revenue", "median_amount", "repeat_share")
+
+
+def attribution_coverage(attributed: DataFrame) -> DataFrame:
+    """Per month, the orders of `attribute_orders` that reach an ad and a text. Topics and lifts rest on the latter."""
+    return attributed.groupBy(*named(month=month_label("date(created_date)"))).agg(
+        *named(orders="count(*)", with_ad="count(ad_id)", with_copy="count_if(has_copy)", copy_share=share("has_copy"))
+    )

@@ -81,6 +81,12 @@ def with_panel_scores(
     return scored.select(*frame.columns, "panel_users", "panel_revenue", "best_segment", *named(combined=f"{tenths} / 10"))
 
 
+def score_drafts(drafts: DataFrame, personas: DataFrame) -> DataFrame:
+    """The panel's scores for each draft that has text. Repeats are dropped last, so no text is shuffled."""
+    texts = drafts.where(has_text("copy")).select("draft_id", "group_id", "position", "label", "copy")
+    return with_panel_scores(texts, "copy", personas).drop("copy").dropDuplicates(["draft_id"])
+
+
 def rank_drafts(scored: DataFrame, verdict_gaps: Mapping[str, float] = VERDICT_GAPS) -> DataFrame:
     """Rank each group's drafts by `combined`, and judge every draft's lead over the next one.
 

@@ -38,6 +38,11 @@ def within_copy_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_reports.within_copy_variation(Dataset(spark, data_dir).ads_with_copy)
 
 
+def language_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the language in ad names can be trusted, judged by the script of the ads' texts."""
+    return copy_reports.language_label_agreement(Dataset(spark, data_dir).ads_with_copy)
+
+
 def _harvested_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_lines(Dataset(spark, data_dir).raw("creatives"), CREATIVES).select(*named(creative_id="id"), "body")
 

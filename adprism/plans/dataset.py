@@ -7,14 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
 from adprism.operators import ads, extraction
-from adprism.operators.copies import TemporalSplit, attach_copy, rollup_copies, temporal_split
+from adprism.operators.copies import CATEGORIES, TemporalSplit, attach_copy, rollup_copies, temporal_split
 from adprism.operators.orders import tag_orders
-from adprism.sources.files import write_personas
-from adprism.sources.logs import AD_MAP, CREATIVES
+from adprism.sources.logs import HarvestLog
 from adprism.sources.tables import read_raw, stage_table
 from adprism.workspace import materialize, new_run_folder
 
-PERSONAS_FILE = "personas.json"
+# What the model jobs read of the staged tables. Staging no more than this spares parsing any JSON payload.
+_AD_COLUMNS = ("ad_id", "spend", "orders", "revenue", "copy_body", "has_copy")
+_RANKING_AD_COLUMNS = (*_AD_COLUMNS, "first_date", "impressions", "link_clicks", "copy_title", *CATEGORIES.values())
+_AUDIENCE_AD_COLUMNS = (*_AD_COLUMNS, "ad_name", "campaign")
+AUDIENCE_ORDER_COLUMNS = (
+    "user_id",
+    "created_date",
+    "order_type",
+    "total_amount",
+    "adname",
+    "ad_platform",
+    "placement",
+    "stateinfo",
+)
 
 
 @dataclass(frozen=True)
@@ -55,17 +67,21 @@ class Dataset:
         """The copies, with just these further columns, computed once and split in time."""
         return temporal_split(materialize(self.copies.select("copy_id", "first_seen", *columns)))
 
-    def stage(self, *names: str) -> str:
-        """A new run folder that holds the named tables, harvest logs or persona file, as jobs expect them."""
+    def stage(self, *logs: HarvestLog, **tables: DataFrame) -> str:
+        """A new run folder that holds these harvest logs and tables, as the jobs expect to find them."""
         folder = new_run_folder(self.spark)
-        concurrently(self.spark, *(partial(self._write, name, folder) for name in names))
+        concurrently(
+            self.spark,
+            *(partial(log.import_once, self.raw(log.name), folder) for log in logs),
+            *(partial(stage_table, table, folder, name) for name, table in tables.items()),
+        )
         return folder
 
-    def _write(self, name: str, folder: str) -> None:
-        logs = {log.name: log for log in (AD_MAP, CREATIVES)}
-        if name in logs:
-            logs[name].import_once(self.raw(name), folder)
-        elif name == PERSONAS_FILE:
-            write_personas(self.raw("personas"), f"{folder}/{PERSONAS_FILE}")
-        else:
-            stage_table(getattr(self, name), folder, name)
+    def stage_for_ranking(self) -> str:
+        return self.stage(ads_with_copy=self.ads_with_copy.select(*_RANKING_AD_COLUMNS))
+
+    def stage_for_audience(self) -> str:
+        return self.stage(
+            ads_with_copy=self.ads_with_copy.select(*_AUDIENCE_AD_COLUMNS),
+            orders_attributed=self.orders_attributed.select(*AUDIENCE_ORDER_COLUMNS),
+        )

@@ -8,7 +8,7 @@ from adprism.jobs.ranking import fit_and_save
 from adprism.operators import panel, segments
 from adprism.operators.buyers import buyer_totals
 from adprism.operators.copy_text import with_scoring_attributes
-from adprism.plans.dataset import PERSONAS_FILE, Dataset
+from adprism.plans.dataset import Dataset
 from adprism.sources.files import write_personas
 from adprism.workspace import materialize, new_run_folder
 
@@ -29,24 +29,23 @@ def persona_draft_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_drafts_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drafts of each group ranked by panel appeal alone, with a verdict on each gap."""
     data = Dataset(spark, data_dir)
-    scored = panel.with_panel_scores(panel.submitted_drafts(data.raw("copy_drafts")), "copy", data.raw("personas"))
-    scores = scored.select("draft_id", "group_id", "position", "label", "panel_users", "panel_revenue", "combined")
-    return panel.rank_drafts(materialize(scores)).drop("position")
+    scored = panel.score_drafts(data.raw("copy_drafts"), data.raw("personas")).drop("best_segment")
+    return panel.rank_drafts(scored).drop("position")
 
 
 def score_drafts_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CTR percentile that a ranker trained on all history predicts for each draft."""
     model_dir = new_run_folder(spark)
     fit_and_save(materialize(Dataset(spark, data_dir).copies), model_dir)
-    return scoring.score_drafts(spark, data_dir, model_dir)
+    return scoring.score_drafts_with_model(spark, data_dir, model_dir)
 
 
 def judge_copy_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drafts of each group ranked by the panel and the ranker together, with a verdict on each gap."""
-    data = Dataset(spark, data_dir)
-    folder = data.stage(PERSONAS_FILE)
+    data, folder = Dataset(spark, data_dir), new_run_folder(spark)
+    personas_path = write_personas(data.raw("personas"), folder)
     fit_and_save(materialize(data.copies), f"{folder}/ranker")
-    return scoring.judge_copy_drafts(spark, data_dir, f"{folder}/{PERSONAS_FILE}", f"{folder}/ranker", folder)
+    return scoring.judge_copy_drafts(spark, data_dir, personas_path, f"{folder}/ranker", folder)
 
 
 def score_drafts_with_measured_personas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +53,6 @@ def score_drafts_with_measured_personas(spark: SparkSession, data_dir: str) -> D
     data = Dataset(spark, data_dir)
     buyers = materialize(segments.with_habit_segment(buyer_totals(data.tagged_orders)).select("user_id", "segment", "total_amount"))
     personas = materialize(segments.measured_personas(buyers, segments.creative_lift(data.tagged_orders, data.ads_with_copy, buyers)))
-    write_personas(personas, f"{new_run_folder(spark)}/{PERSONAS_FILE}")
-    scored = panel.with_panel_scores(panel.submitted_drafts(data.raw("copy_drafts")), "copy", personas)
+    write_personas(personas, new_run_folder(spark))
+    scored = panel.score_drafts(data.raw("copy_drafts"), personas)
     return scored.select("draft_id", "group_id", "panel_users", "panel_revenue", *named(best_segment="int(best_segment)"))

@@ -15,18 +15,18 @@ from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 def append_ad_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad-to-creative map once the downloaded ad exports are added."""
     data = Dataset(spark, data_dir)
-    return jobs.append_ad_map(data.raw(AD_MAP.export_table), data.stage(AD_MAP.name))
+    return jobs.append_ad_map(data.raw(AD_MAP.export_table), data.stage(AD_MAP))
 
 
 def append_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creative log once the downloaded creative exports are added."""
     data = Dataset(spark, data_dir)
-    return jobs.append_creatives(data.raw(CREATIVES.export_table), data.stage(CREATIVES.name))
+    return jobs.append_creatives(data.raw(CREATIVES.export_table), data.stage(CREATIVES))
 
 
 def pending_creative_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's mapped but unfetched creatives, in batches of 100."""
-    return jobs.pending_creative_batches(spark, Dataset(spark, data_dir).stage(AD_MAP.name, CREATIVES.name))
+    return jobs.pending_creative_batches(spark, Dataset(spark, data_dir).stage(AD_MAP, CREATIVES))
 
 
 def export_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:

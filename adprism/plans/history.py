@@ -9,6 +9,7 @@ from adprism.jobs import history as jobs
 from adprism.operators import ad_totals, extraction, summaries
 from adprism.operators.copies import attach_copy, rollup_copies
 from adprism.plans.dataset import Dataset
+from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.workspace import materialize, new_run_folder
 
 FIRST_LOAD_DAY = datetime.date(2026, 6, 1)
@@ -26,13 +27,15 @@ def extract_attributed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ads_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ad, with lifetime totals, KPIs, name attributes, spend tier and reliability."""
-    folder = Dataset(spark, data_dir).stage("ad_daily")
+    data = Dataset(spark, data_dir)
+    folder = data.stage(ad_daily=data.ad_daily)
     return jobs.build_ads_master(spark, folder, folder)
 
 
 def build_ads_with_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad with the text of its creative, as harvested so far."""
-    folder = Dataset(spark, data_dir).stage("ads_master", "ad_creative_map", "creatives")
+    data = Dataset(spark, data_dir)
+    folder = data.stage(AD_MAP, CREATIVES, ads_master=data.ads_master)
     return jobs.build_ads_with_copy(spark, folder, folder)
 
 

@@ -60,11 +60,11 @@ def holdout_copy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_copy_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well CTR and ROAS are ranked on later copies, with and without text, against random scores."""
-    folder = Dataset(spark, data_dir).stage("ads_with_copy")
+    folder = Dataset(spark, data_dir).stage_for_ranking()
     return jobs.backtest_copy_ranker(spark, folder, folder)
 
 
 def train_copy_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy's label, and its score from the production ranker that is fitted on all of them."""
-    folder = Dataset(spark, data_dir).stage("ads_with_copy")
+    folder = Dataset(spark, data_dir).stage_for_ranking()
     return jobs.train_copy_ranker(spark, folder, f"{folder}/ranker")

@@ -13,15 +13,17 @@ SQL_FOLDER = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def stated_in_sql(folders: Sequence[Path] = (SQL_FOLDER,)) -> dict[str, Path]:
+    """Each statement's file by name: the queries' own, and those of the steps that they share."""
+    return {path.stem: path for folder in folders for path in folder.glob("*.sql")}
+
+
 def load_sql(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
     """The statement in NAME.sql, preceded by those that its `-- uses:` line names, as common table expressions."""
-    statements: dict[str, str] = {}
+    files, statements = stated_in_sql(folders), {}
 
     def include(wanted: str) -> None:
-        path = next((path for folder in folders if (path := folder / f"{wanted}.sql").exists()), None)
-        if path is None:
-            raise FileNotFoundError(f"no SQL for {wanted}")
-        text = path.read_text(encoding="utf-8")
+        text = files[wanted].read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 if used not in statements:

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adprism.plans.dataset import PERSONAS_FILE, Dataset
+from adprism.plans.dataset import AUDIENCE_ORDER_COLUMNS, Dataset
+from adprism.sources.files import write_personas
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.streaming import harvest, panel, totals
 from adprism.streaming.runner import backfill
@@ -22,7 +23,7 @@ def stream_ad_map_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_creative_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's harvest progress once the creative exports have arrived."""
     data = Dataset(spark, data_dir)
-    landing, folder = new_run_folder(spark), data.stage(AD_MAP.name, CREATIVES.name)
+    landing, folder = new_run_folder(spark), data.stage(AD_MAP, CREATIVES)
     files = data.raw(CREATIVES.export_table)
     backfill(files, "export_id", landing, [partial(harvest.start_creative_backlog, spark, landing, folder)])
     return harvest.progress_table(folder).read(spark)
@@ -39,7 +40,7 @@ def stream_ad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_buyer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's order count, spend, shares and acquisition quarter once all orders have arrived."""
     landing, folder = new_run_folder(spark), new_run_folder(spark)
-    rows = Dataset(spark, data_dir).raw("orders_raw").drop("wish")
+    rows = Dataset(spark, data_dir).raw("orders_raw").select("id", "deleted_at", *AUDIENCE_ORDER_COLUMNS)
     backfill(rows, "id", landing, [partial(totals.start_buyer_totals, spark, landing, folder)])
     return totals.buyer_totals_table(folder).read(spark)
 
@@ -47,8 +48,9 @@ def stream_buyer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_panel_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's tally once all vote files have arrived, in no particular order."""
     data = Dataset(spark, data_dir)
-    landing, folder = new_run_folder(spark), data.stage(PERSONAS_FILE)
-    tallies = partial(panel.start_vote_tallies, spark, landing, f"{folder}/{PERSONAS_FILE}", folder)
+    landing, folder = new_run_folder(spark), new_run_folder(spark)
+    personas_path = write_personas(data.raw("personas"), folder)
+    tallies = partial(panel.start_vote_tallies, spark, landing, personas_path, folder)
     backfill(data.raw("panel_vote_files"), "hash(file_name)", landing, [tallies])
     return panel.tallies_table(folder).read(spark)
 
@@ -56,7 +58,8 @@ def stream_panel_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_draft_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's leading draft once all drafts have been submitted."""
     data = Dataset(spark, data_dir)
-    landing, folder = new_run_folder(spark), data.stage(PERSONAS_FILE)
-    scores = partial(panel.start_draft_scores, spark, landing, f"{folder}/{PERSONAS_FILE}", folder)
+    landing, folder = new_run_folder(spark), new_run_folder(spark)
+    personas_path = write_personas(data.raw("personas"), folder)
+    scores = partial(panel.start_draft_scores, spark, landing, personas_path, folder)
     backfill(data.raw("copy_drafts"), "draft_id", landing, [scores, partial(panel.start_group_leaders, spark, folder)])
     return panel.leaders_table(folder).read(spark)

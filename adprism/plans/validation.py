@@ -23,7 +23,7 @@ def candidate_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_blind_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty held-out pairs for a blind panel test, with their outcomes."""
-    folder = Dataset(spark, data_dir).stage("ads_with_copy")
+    folder = Dataset(spark, data_dir).stage_for_ranking()
     return ranking_jobs.export_blind_pairs(spark, folder, folder)
 
 
@@ -62,7 +62,7 @@ def persona_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = Dataset(spark, data_dir).stage("ads_with_copy")
+    folder = Dataset(spark, data_dir).stage_for_ranking()
     return jobs.validate_panel_against_model(spark, folder, data_dir, folder)
 
 
@@ -76,11 +76,13 @@ def model_accuracy_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.head_to_head(_judged_pairs(spark, data_dir))
 
 
-def _panel_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _panel_scored_history(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
     """Every past copy's panel score beside its actual result, once per target."""
     data = Dataset(spark, data_dir)
-    scored = with_panel_scores(data.copies, "copy_key", data.raw("personas")).select("copy_id", *TARGETS, *named(score="combined"))
-    return materialize(scored).where("score IS NOT NULL").unpivot(["copy_id", "score"], list(TARGETS), "target", "actual")
+    scored = with_panel_scores(data.copies, "copy_key", data.raw("personas")).withColumnRenamed("combined", "score")
+    kept = ["copy_id", "score", *labels]
+    stored = materialize(scored.select(*kept, *TARGETS))
+    return stored.where("score IS NOT NULL").unpivot(kept, list(TARGETS), "target", "actual")
 
 
 def panel_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +99,13 @@ def panel_pairwise_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_every_label(report, zeros=["pairs", "wins"], target=TARGETS)
 
 
+def within_offering_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairwise win rate among copies of one offering type, which leaves out credit for telling products apart."""
+    by = ["target", "offering_type"]
+    scored = _panel_scored_history(spark, data_dir, "offering_type").fillna("unknown", ["offering_type"])
+    return evaluation.pairwise_win_rate(scored, evaluation.axis_ranks(scored, by), by)
+
+
 def sampled_pairwise_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise win rate, estimated from 4,000 random pairs."""
     report = evaluation.sampled_win_rate(_panel_scored_history(spark, data_dir), _BY_TARGET, key="copy_id")

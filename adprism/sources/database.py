@@ -11,10 +11,8 @@ from adprism.sources.schemas import RAW
 COLUMN_ALIASES = {"deletedAt": "deleted_at"}
 
 
-def read_database_table(
-    spark: SparkSession, name: str, options: Mapping[str, str], connections: int = 16
-) -> DataFrame:
-    """The raw table `name` over JDBC, read as ranges of `id` on parallel connections.
+def read_database_table(spark: SparkSession, options: Mapping[str, str], connections: int = 16) -> DataFrame:
+    """A table over JDBC, read as ranges of `id` on parallel connections.
 
     `options` are Spark's JDBC options: `url`, `dbtable` and the credentials of a read-only user.
     Spark pushes the choice of columns and the soft-delete filter into the database's query.
@@ -27,7 +25,7 @@ def read_database_table(
         reader_options.update(
             partitionColumn="id", lowerBound=str(low), upperBound=str(high), numPartitions=str(connections)
         )
-    return conform(spark.read.load(format="jdbc", **reader_options), name)
+    return spark.read.load(format="jdbc", **reader_options)
 
 
 def conform(source: DataFrame, name: str) -> DataFrame:

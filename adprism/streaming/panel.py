@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adprism.operators.panel import group_leaders, submitted_drafts, with_panel_scores
+from adprism.operators.panel import group_leaders, score_drafts
 from adprism.operators.records import rejected
 from adprism.operators.votes import latest_records, merge_tallies, tally_votes, vote_records
 from adprism.sources.files import read_personas
@@ -53,8 +53,8 @@ def start_draft_scores(
     spark: SparkSession, landing_dir: str, personas_path: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score `copy_drafts` with the panel as they land, adding each draft to `draft_scores` exactly once."""
-    drafts = submitted_drafts(read_landing(spark, landing_dir, "copy_drafts"))
-    scores = with_panel_scores(drafts, "copy", read_personas(spark, personas_path)).select(*_SCORES)
+    drafts = read_landing(spark, landing_dir, "copy_drafts")
+    scores = score_drafts(drafts, read_personas(spark, personas_path)).select(*_SCORES)
     writer = scores.writeStream.format("parquet").option("path", table_path(output_dir, "draft_scores"))
     return start(spark, writer, output_dir, "draft_scores", interval)
 
