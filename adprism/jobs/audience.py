@@ -19,7 +19,8 @@ from adprism.workspace import materialize
 
 
 def _read_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tag_orders(read_staged(spark, input_dir, "orders_attributed")), read_staged(spark, input_dir, "ads_with_copy")
+    orders = tag_orders(read_staged(spark, input_dir, "orders_attributed"))
+    return orders, read_staged(spark, input_dir, "ads_with_copy")
 
 
 def learn_copy_topics(ads_with_copy: DataFrame, output_dir: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -31,11 +32,12 @@ def learn_copy_topics(ads_with_copy: DataFrame, output_dir: str, seed: int = 0)
     corpus = distinct_bodies(ads_with_copy)
     model = TopicModel.fit(corpus, seed=seed)
     term_weights = model.term_weights(spark)
+    quality = {"iterations": model.iterations, "squared_error": model.squared_error}
     stored, _, _ = concurrently(
         spark,
         lambda: stage_table(term_weights, output_dir, "topic_terms"),
         lambda: write_report(topic_names(top_terms(term_weights)), output_dir, "topics"),
-        lambda: write_figures(spark, output_dir, "topic_fit", iterations=model.iterations, squared_error=model.squared_error),
+        lambda: write_figures(spark, output_dir, "topic_fit", **quality),
     )
     return model.transform(corpus), top_terms(stored)
 

@@ -32,7 +32,8 @@ def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCou
     """
     spark = files.sparkSession
     lines = log.read(spark, log_dir).select("seq", log.key)
-    records, held = concurrently(spark, lambda: materialize(harvest.export_records(files, log)), lambda: materialize(lines))
+    parsed = harvest.export_records(files, log)
+    records, held = concurrently(spark, lambda: materialize(parsed), lambda: materialize(lines))
 
     def append() -> int:
         additions = harvest.new_lines(records, held, log)
@@ -50,7 +51,8 @@ def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCou
 def _set_aside(records: DataFrame, log: HarvestLog, log_dir: str) -> int:
     """Store the rejects under a name derived from the files, which a rerun shares, and count the records."""
     files = records.groupBy("export_id", "file_name").agg(*named(records="max(position) + 1"))
-    delivery = files.agg(*named(offered=total("records"), name="hex(coalesce(bit_xor(xxhash64(export_id, file_name)), 0))")).first()
+    fingerprint = "hex(coalesce(bit_xor(xxhash64(export_id, file_name)), 0))"
+    delivery = files.agg(*named(offered=total("records"), name=fingerprint)).first()
     write_json_lines(rejected(records).distinct(), f"{log_dir}/rejected/{log.name}", delivery.name)
     return delivery.offered
 
@@ -58,7 +60,8 @@ def _set_aside(records: DataFrame, log: HarvestLog, log_dir: str) -> int:
 def _append_and_report(files: DataFrame, log: HarvestLog, log_dir: str) -> DataFrame:
     spark = files.sparkSession
     write_figures(spark, log_dir, f"append_{log.name}", **asdict(append_exports(files, log, log_dir)))
-    return harvest.current_lines(log.read(spark, log_dir), log).select(*log.fields, *named(is_new="export_id IS NOT NULL"))
+    lines = harvest.current_lines(log.read(spark, log_dir), log)
+    return lines.select(*log.fields, *named(is_new="export_id IS NOT NULL"))
 
 
 def append_ad_map(files: DataFrame, log_dir: str) -> DataFrame:

@@ -15,7 +15,15 @@ from adprism.sources.folders import is_complete
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.schemas import REFRESHED_AD_TOTALS
-from adprism.sources.tables import check_raw_schema, is_staged, read_raw, read_staged, report_path, stage_table, write_report
+from adprism.sources.tables import (
+    check_raw_schema,
+    is_staged,
+    read_raw,
+    read_staged,
+    report_path,
+    stage_table,
+    write_report,
+)
 
 logger = logging.getLogger(__name__)
 

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
+from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import array, columns, literal, named
-from adprism.models.ranker import MIN_COPIES, CopyRanker, holdout_scores
+from adprism.models.ranker import MIN_COPIES, CopyRanker, RankerSpec, holdout_scores
 from adprism.operators import evaluation, pairs
 from adprism.operators.copies import TARGETS, rollup_copies, temporal_split, with_percentile_labels
 from adprism.operators.keys import with_every_label
@@ -31,10 +32,12 @@ def backtest_copy_ranker(spark: SparkSession, input_dir: str, output_dir: str, s
     Every test copy's scores go to `backtest_scores`; the returned metrics are computed from that table.
     """
     split = temporal_split(read_copies(spark, input_dir))
-    trained = {f"{target}_{model}": (target, reads_text) for target in TARGETS for model, reads_text in _READS_TEXT.items()}
-    chance = {
-        f"{target}_random": f"shiftrightunsigned(xxhash64({seed}L, '{target}', copy_id), 11) / {2**53}" for target in TARGETS
+    trained = {
+        f"{target}_{model}": RankerSpec(target, reads_text)
+        for target in TARGETS
+        for model, reads_text in _READS_TEXT.items()
     }
+    chance = {f"{target}_random": seeded_uniform(seed, literal(target), "copy_id") for target in TARGETS}
     entries = array(
         f"struct('{target}' AS target, '{model}' AS model, {target}_{model} AS score, {target} AS actual)"
         for target in TARGETS
@@ -80,7 +83,9 @@ def train_copy_ranker(spark: SparkSession, input_dir: str, model_dir: str, seed:
     )
 
 
-def export_blind_pairs(spark: SparkSession, input_dir: str, output_dir: str, count: int = 50, seed: int = 42) -> DataFrame:
+def export_blind_pairs(
+    spark: SparkSession, input_dir: str, output_dir: str, count: int = 50, seed: int = 42
+) -> DataFrame:
     """Draw held-out copy pairs for a blind test; what the panel sees and the outcomes go to separate files."""
     split = temporal_split(read_copies(spark, input_dir))
     partners = materialize(pairs.candidate_partners(split.test))
@@ -91,7 +96,8 @@ def export_blind_pairs(spark: SparkSession, input_dir: str, output_dir: str, cou
         spark,
         partial(write_json_lines, pairs.blind_view(drawn), output_dir, "blind_pairs"),
         partial(write_json_lines, outcomes, output_dir, "pair_outcomes"),
-        partial(write_figures, spark, output_dir, "blind_pairs", test_copies=split.n_test, candidate_pairs=n_candidates),
+        partial(write_figures, spark, output_dir, "blind_pairs", test_copies=split.n_test, candidates=n_candidates),
     )
-    shown = {f"{field}_{side}": f"side_{side}.{field}" for side in pairs.SIDES for field in ("copy", "title", "language", "format")}
+    fields = ("copy", "title", "language", "format")
+    shown = {f"{field}_{side}": f"side_{side}.{field}" for side in pairs.SIDES for field in fields}
     return blind.select("pair_id", "offering_type", *named(**shown)).join(truth, "pair_id")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adprism.concurrency import concurrently
 from adprism.models.ranker import CopyRanker, with_model_percentile
 from adprism.operators import panel
-from adprism.operators.copy_text import ATTRIBUTES, with_scoring_attributes
+from adprism.operators.copy_text import with_scoring_attributes
 from adprism.sources.files import read_personas
 from adprism.sources.tables import read_raw, stage_table
 from adprism.workspace import materialize
@@ -19,10 +19,13 @@ _VERDICT_COLUMNS = (
 def score_drafts_with_model(spark: SparkSession, drafts_dir: str, model_dir: str) -> DataFrame:
     """Predict the CTR percentile of every draft in `copy_drafts`; null if no ranker has been saved."""
     drafts = materialize(panel.submitted_drafts(read_raw(spark, drafts_dir, "copy_drafts")))
-    return with_model_percentile(drafts, CopyRanker.load(spark, model_dir)).select("draft_id", "offering_type", "ml_percentile")
+    predicted = with_model_percentile(drafts, CopyRanker.load(spark, model_dir))
+    return predicted.select("draft_id", "offering_type", "ml_percentile")
 
 
-def judge_copy_drafts(spark: SparkSession, drafts_dir: str, personas_path: str, model_dir: str, output_dir: str) -> DataFrame:
+def judge_copy_drafts(
+    spark: SparkSession, drafts_dir: str, personas_path: str, model_dir: str, output_dir: str
+) -> DataFrame:
     """Rank each group of `copy_drafts` and say which gaps are decisive. Without a saved ranker the panel judges alone.
 
     Next to `draft_verdicts` go the reasons for them: `draft_attributes` and `draft_appeals`.
@@ -32,12 +35,13 @@ def judge_copy_drafts(spark: SparkSession, drafts_dir: str, personas_path: str,
 
     def judge() -> DataFrame:
         predicted = with_model_percentile(drafts, CopyRanker.load(spark, model_dir))
-        scored = materialize(panel.with_panel_scores(predicted, "copy", personas, model_score="ml_percentile").drop("copy"))
+        combined = panel.with_panel_scores(predicted, "copy", personas, model_score="ml_percentile")
+        scored = materialize(combined.drop("copy"))
         return stage_table(panel.rank_drafts(scored).select(*_VERDICT_COLUMNS), output_dir, "draft_verdicts")
 
     def explain() -> None:
         texts = drafts.select("draft_id", "copy")
-        stage_table(with_scoring_attributes(texts, "copy").select("draft_id", *ATTRIBUTES, "fired"), output_dir, "draft_attributes")
+        stage_table(with_scoring_attributes(texts, "copy").drop("copy"), output_dir, "draft_attributes")
         stage_table(panel.persona_appeals(texts, "copy", personas).drop("copy"), output_dir, "draft_appeals")
 
     verdicts, _ = concurrently(spark, judge, explain)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adprism.concurrency import concurrently
 from adprism.functions.sql import named
 from adprism.jobs.ranking import read_copies
-from adprism.models.ranker import holdout_scores
+from adprism.models.ranker import RankerSpec, holdout_scores
 from adprism.operators import validation
 from adprism.operators.copies import temporal_split
 from adprism.operators.pairs import pair_truth
@@ -70,14 +70,16 @@ def _validate(
 
     def consult_history() -> tuple[DataFrame, DataFrame]:
         copies = read_copies(spark, input_dir)
-        return pair_truth(issued, copies), holdout_scores(temporal_split(copies), {"score": ("ctr", True)}, seed=seed)
+        return pair_truth(issued, copies), holdout_scores(temporal_split(copies), {"score": RankerSpec()}, seed=seed)
 
     (votes, calls), (truth, scores) = concurrently(spark, hear_panel, consult_history)
-    judged = materialize(validation.with_model_calls(validation.judged_pairs(calls, truth), issued, scores).select(*CALL_COLUMNS))
+    all_calls = validation.with_model_calls(validation.judged_pairs(calls, truth), issued, scores)
+    judged = materialize(all_calls.select(*CALL_COLUMNS))
+    accuracy = validation.accuracy_by_gap(judged, validation.ALL_METHODS)
     concurrently(
         spark,
         partial(write_report, judged, output_dir, "pair_calls"),
-        partial(write_report, validation.accuracy_by_gap(judged, validation.ALL_METHODS), output_dir, "method_accuracy"),
+        partial(write_report, accuracy, output_dir, "method_accuracy"),
         partial(write_report, validation.persona_accuracy(votes, truth, personas), output_dir, "persona_accuracy"),
     )
     return judged

@@ -7,9 +7,9 @@ overlap. That is enough to set the leaf values tree after tree, on exactly the r
 earlier trees leave. Several models can share the same passes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adprism.models.blocks import Block, Blocks, task_count, to_matrix
+from adprism.functions.sampling import seeded_hash
+from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
 
 _MIN_TASK_ROWS = 3000
 _EDGE_SAMPLE_ROWS = 10_000
@@ -54,13 +55,25 @@ class Ensemble(NamedTuple):
     cuts: np.ndarray
     leaf_values: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        return self.cuts.shape[1].bit_length()
+
+
+class _Growth(NamedTuple):
+    """One model during a pass: its finished trees, and the batch that is being grown."""
+
+    fitted: Ensemble
+    batch: Ensemble
+
 
 def prediction(ensemble: Ensemble, features: str = "features") -> Column:
     """The ensemble's prediction from a column of feature arrays."""
 
     @F.arrow_udf("double")
     def predict(vectors: pa.Array) -> pa.Array:
-        return pa.array(_predict(ensemble, np.ascontiguousarray(to_matrix(vectors).T)))
+        parts = [_predict(ensemble, to_matrix(rows).T.copy()) for rows in in_blocks(vectors)]
+        return pa.array(np.concatenate(parts))
 
     return predict(features)
 
@@ -73,26 +86,32 @@ def fit_ensembles(
     labels = [goal.label for goal in goals]
 
     def to_block(batch: pa.RecordBatch) -> Block:
-        bins = [np.searchsorted(own, values) for own, values in zip(edges, to_matrix(batch["features"]).T, strict=True)]
+        by_feature = to_matrix(batch["features"]).T
+        bins = [np.searchsorted(own, values) for own, values in zip(edges, by_feature, strict=True)]
         return {"bins": np.array(bins, np.uint8), "labels": np.array([batch[label].to_numpy() for label in labels])}
 
     n_tasks = task_count(examples.sparkSession, n_rows * len(goals), _MIN_TASK_ROWS)
     with Blocks(examples, key, ["features", *set(labels)], to_block, n_tasks) as rows:
         means = rows.aggregate(lambda block: block["labels"].sum(axis=1)) / n_rows
-        fitted = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]
-        generators = [np.random.default_rng(seed) for _ in goals]
+        ensembles = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]
         for done in range(0, params.n_trees, params.trees_per_batch):
             size = min(params.trees_per_batch, params.n_trees - done)
-            batches = _grow_batches(rows, fitted, size, goals, generators, params)
-            fitted = [_joined(so_far, batch) for so_far, batch in zip(fitted, batches, strict=True)]
-    return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, params.n_bins - 1)]) for trees in fitted]
+            models = [_Growth(fitted, _unsplit_trees(0.0, size, params.depth)) for fitted in ensembles]
+            for level in range(params.depth):
+                offers = [_offer_features(goal, size, params, [seed, done, level]) for goal in goals]
+                _split_level(rows, models, offers, level, params)
+            _set_leaf_values(rows, models, params)
+            ensembles = [_joined(*model) for model in models]
+
+    last_bin = params.n_bins - 1
+    return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
 
 def _bin_edges(examples: DataFrame, key: str, n_bins: int, seed: int) -> np.ndarray:
     """The upper edge of each feature's bins, from a bounded sample. Unused bins end at infinity."""
     if not 2 <= n_bins <= _NO_SPLIT:
         raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
-    sample = examples.orderBy(F.expr(f"xxhash64({seed}L, {key})"), key).limit(_EDGE_SAMPLE_ROWS).select("features")
+    sample = examples.orderBy(F.expr(seeded_hash(seed, key)), key).limit(_EDGE_SAMPLE_ROWS).select("features")
     by_feature = to_matrix(sample.toArrow()["features"].combine_chunks()).T.astype(float)
     edges = np.full((len(by_feature), n_bins), np.inf)
     for own, values in zip(edges, by_feature, strict=True):
@@ -113,32 +132,38 @@ def _joined(first: Ensemble, second: Ensemble) -> Ensemble:
     return Ensemble(first.base + second.base, *map(np.concatenate, zip(first[1:], second[1:], strict=True)))
 
 
-def _grow_batches(
-    rows: Blocks,
-    fitted: Sequence[Ensemble],
-    size: int,
-    goals: Sequence[Goal],
-    generators: Sequence[np.random.Generator],
-    params: BoostingParams,
-) -> list[Ensemble]:
-    """The next `size` trees of every model: one pass per level, then one for the leaf values."""
-    batches = [_unsplit_trees(0.0, size, params.depth) for _ in goals]
-    for level in range(params.depth):
-        offers = [
-            np.argsort(generator.random((size, goal.n_features)))[:, : max(round(goal.n_features * params.feature_share), 1)]
-            for goal, generator in zip(goals, generators, strict=True)
-        ]
-        models = list(zip(fitted, batches, offers, strict=True))
-        histograms = rows.aggregate(partial(_histograms, models=models, level=level, n_bins=params.n_bins))
-        for batch, offered, histogram in zip(batches, offers, histograms, strict=True):
-            batch.features[:, _nodes(level)], batch.cuts[:, _nodes(level)] = _best_splits(histogram, offered, params)
-
-    overlaps = rows.aggregate(partial(_leaf_overlaps, models=list(zip(fitted, batches, strict=True)), depth=params.depth))
-    for batch, (residual_sums, shared_rows) in zip(batches, overlaps, strict=True):
-        for tree, own in enumerate(np.arange(batch.leaf_values.size).reshape(size, -1)):
-            batch.leaf_values[tree] = params.rate * residual_sums[own] / np.maximum(shared_rows[own, own] + params.l2, 1)
-            residual_sums = residual_sums - shared_rows[:, own] @ batch.leaf_values[tree]
-    return batches
+def _offer_features(goal: Goal, n_trees: int, params: BoostingParams, seed: Sequence[int]) -> np.ndarray:
+    """For each tree of a batch, the random features that it may split on at one level."""
+    shuffled = np.argsort(np.random.default_rng(seed).random((n_trees, goal.n_features)))
+    return shuffled[:, : math.ceil(goal.n_features * params.feature_share)]
+
+
+def _split_level(
+    rows: Blocks, models: Sequence[_Growth], offers: Sequence[np.ndarray], level: int, params: BoostingParams
+) -> None:
+    """One pass, which fills in the splits of every batch at one level."""
+
+    def summarize(block: Block) -> list[np.ndarray]:
+        per_model = zip(block["labels"], models, offers, strict=True)
+        return [_histogram(block["bins"], *inputs, level, n_bins) for inputs in per_model]
+
+    n_bins, nodes = params.n_bins, _nodes(level)
+    for model, offered, histogram in zip(models, offers, rows.aggregate(summarize), strict=True):
+        model.batch.features[:, nodes], model.batch.cuts[:, nodes] = _best_splits(histogram, offered, params)
+
+
+def _set_leaf_values(rows: Blocks, models: Sequence[_Growth], params: BoostingParams) -> None:
+    """One pass. Each tree's step is then taken off the residual sums of the leaves that share its rows."""
+
+    def summarize(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [_leaf_overlaps(block["bins"], *inputs) for inputs in zip(block["labels"], models, strict=True)]
+
+    for model, (residual_sums, shared_rows) in zip(models, rows.aggregate(summarize), strict=True):
+        values = model.batch.leaf_values
+        for tree, leaves in enumerate(np.arange(values.size).reshape(values.shape)):
+            leaf_rows = shared_rows[leaves, leaves]
+            values[tree] = params.rate * residual_sums[leaves] / np.maximum(leaf_rows + params.l2, 1)
+            residual_sums = residual_sums - shared_rows[:, leaves] @ values[tree]
 
 
 def _nodes(level: int) -> slice:
@@ -157,25 +182,24 @@ def _descend(trees: Ensemble, by_feature: np.ndarray, levels: int) -> np.ndarray
 
 def _predict(trees: Ensemble, by_feature: np.ndarray) -> np.ndarray:
     total = np.full(by_feature.shape[1], trees.base)
-    leaves = _descend(trees, by_feature, levels=trees.cuts.shape[1].bit_length())
+    leaves = _descend(trees, by_feature, trees.depth)
     for values, reached in zip(trees.leaf_values, leaves, strict=True):
         total += values.take(reached)
     return total
 
 
-def _histograms(block: Block, models: Sequence[tuple], level: int, n_bins: int) -> list[np.ndarray]:
-    """Per model, residual sums and row counts by (tree, measure, offered feature, node, bin)."""
-    histograms = []
-    for labels, (fitted, batch, offers) in zip(block["labels"], models, strict=True):
-        shape = (offers.shape[1], 2**level, n_bins)
-        residuals = np.tile(labels - _predict(fitted, block["bins"]), shape[0])
-        first_cell = np.arange(shape[0])[:, None] * shape[1] * n_bins
-        per_tree = []
-        for offered, reached in zip(offers, _descend(batch, block["bins"], level), strict=True):
-            cells = (first_cell + (reached.astype(np.uint16) * n_bins + block["bins"][offered])).ravel()
-            per_tree.append([np.bincount(cells, weights, np.prod(shape)).reshape(shape) for weights in (residuals, None)])
-        histograms.append(np.array(per_tree))
-    return histograms
+def _histogram(
+    bins: np.ndarray, labels: np.ndarray, model: _Growth, offers: np.ndarray, level: int, n_bins: int
+) -> np.ndarray:
+    """Residual sums and row counts, indexed by (tree, which of the two, offered feature, node, bin)."""
+    n_offered, n_nodes = offers.shape[1], 2**level
+    residuals = np.tile(labels - _predict(model.fitted, bins), n_offered)
+    first_cell = np.arange(n_offered)[:, None] * n_nodes * n_bins
+    histogram = np.empty((len(offers), 2, n_offered * n_nodes * n_bins))
+    for tree, reached in enumerate(_descend(model.batch, bins, level)):
+        cells = (first_cell + (reached.astype(np.uint16) * n_bins + bins[offers[tree]])).ravel()
+        histogram[tree] = [np.bincount(cells, weights, histogram.shape[-1]) for weights in (residuals, None)]
+    return histogram.reshape(len(offers), 2, n_offered, n_nodes, n_bins)
 
 
 def _best_splits(histogram: np.ndarray, offers: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
@@ -193,11 +217,12 @@ def _best_splits(histogram: np.ndarray, offers: np.ndarray, params: BoostingPara
     return np.take_along_axis(offers, offer, axis=1), np.where(gains.max(axis=-1) > 0, cut, _NO_SPLIT)
 
 
-def _leaf_overlaps(block: Block, models: Sequence[tuple], depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per model, the residual sum of each leaf of the batch, and the rows that any two leaves share."""
-    overlaps = []
-    for labels, (fitted, batch) in zip(block["labels"], models, strict=True):
-        in_leaf = _descend(batch, block["bins"], depth)[:, None, :] == np.arange(2**depth, dtype=np.uint8)[:, None]
-        members = in_leaf.reshape(-1, len(labels)).astype(float)
-        overlaps.append((members @ (labels - _predict(fitted, block["bins"])), members @ members.T))
-    return overlaps
+def _leaf_overlaps(bins: np.ndarray, labels: np.ndarray, model: _Growth) -> tuple[np.ndarray, np.ndarray]:
+    """The residual sum of each leaf of the batch, and the number of rows that any two leaves share."""
+    depth = model.batch.depth
+    in_leaf = _descend(model.batch, bins, depth)[:, None, :] == np.arange(2**depth, dtype=np.uint8)[:, None]
+    members = in_leaf.reshape(-1, len(labels))
+    residual_sums = np.einsum("lr,r->l", members, labels - _predict(model.fitted, bins))
+    # Single precision counts the rows of one block exactly.
+    indicators = members.astype(np.float32)
+    return residual_sums, (indicators @ indicators.T).astype(float)

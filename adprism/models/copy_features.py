@@ -6,7 +6,6 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
@@ -40,14 +39,17 @@ class MetadataEncoder:
         labels = copies.unpivot("copy_key", list(CATEGORIES), "category", "level").where("level IS NOT NULL")
         first_met = labels.groupBy("category", "level").agg(*named(first_text="min(copy_key)"))
         place = columns(place="row_number() OVER (PARTITION BY category ORDER BY first_text)")
-        kept = sorted(first_met.withColumns(place).where(f"place <= {max_levels}").select("place", "category", "level").collect())
+        earliest = first_met.withColumns(place).where(f"place <= {max_levels}")
+        kept = sorted(earliest.select("place", "category", "level").collect())
         return cls({category: [row.level for row in kept if row.category == category] for category in CATEGORIES})
 
     @property
     def features(self) -> dict[str, str]:
         """Each feature's name and expression, in vector order."""
         indicators = {
-            f"{category}={level}": f"{category} <=> {literal(level)}" for category in CATEGORIES for level in self.levels[category]
+            f"{category}={level}": f"{category} <=> {literal(level)}"
+            for category in CATEGORIES
+            for level in self.levels[category]
         }
         return {**{name: name for name in STRUCTURE_FEATURES}, "log_n_ads": "log1p(n_ads)", **indicators}
 

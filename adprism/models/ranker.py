@@ -1,6 +1,6 @@
 """The copy ranker: boosted trees that predict the percentile which a copy's CTR or ROAS will reach."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -31,6 +31,14 @@ _TREES_SCHEMA = {
 _VERSION_PREFIX = "version-"
 
 
+@dataclass(frozen=True)
+class RankerSpec:
+    """What a ranker predicts, and whether it reads the text's n-grams besides the metadata."""
+
+    target: str = "ctr"
+    reads_text: bool = True
+
+
 @dataclass(frozen=True)
 class CopyRanker:
     """The CTR model for production use, fitted on `n_copies` copies."""
@@ -44,7 +52,8 @@ class CopyRanker:
         encoder = CopyEncoder.fit(copies, n_copies, seed)
         encoded = materialize(encoder.transform(copies, n_copies).select("copy_id", "ctr", "features"))
         goal = Goal("ctr_label", encoder.n_features)
-        (trees,) = fit_ensembles(with_percentile_labels(encoded, "ctr"), "copy_id", n_copies, [goal], params, seed)
+        examples = materialize(with_percentile_labels(encoded, "ctr"))
+        (trees,) = fit_ensembles(examples, "copy_id", n_copies, [goal], params, seed)
         return cls(encoder, trees, n_copies)
 
     def score(self, copies: DataFrame, n_copies: int | None = None) -> DataFrame:
@@ -65,7 +74,8 @@ class CopyRanker:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self | None:
         """The newest complete version in `folder`, if there is one."""
-        versions = (f"{folder}/{_VERSION_PREFIX}{number}" for number in numbered_children(spark, folder, _VERSION_PREFIX)[::-1])
+        newest_first = reversed(numbered_children(spark, folder, _VERSION_PREFIX))
+        versions = (f"{folder}/{_VERSION_PREFIX}{number}" for number in newest_first)
         version = next((path for path in versions if is_staged(spark, path, "trees")), None)
         if version is None:
             return None
@@ -85,13 +95,14 @@ def with_model_percentile(drafts: DataFrame, ranker: CopyRanker | None) -> DataF
         return offered.withColumns(columns(ml_percentile="double(NULL)"))
     unknown = {category: "string(NULL)" for category in CATEGORIES if category != "offering_type"}
     as_copies = offered.withColumns(columns(copy_id="draft_id", copy_key="copy", n_ads="0", **unknown))
-    return ranker.score(as_copies).select(*drafts.columns, *named(ml_percentile=f"rint(1000 * {clip('score', 0, 1)}) / 10"))
+    percentile = named(ml_percentile=f"rint(1000 * {clip('score', 0, 1)}) / 10")
+    return ranker.score(as_copies).select(*drafts.columns, *percentile)
 
 
 def holdout_scores(
-    split: TemporalSplit, models: dict[str, tuple[str, bool]], params: BoostingParams = DEFAULT_PARAMS, seed: int = 0
+    split: TemporalSplit, models: Mapping[str, RankerSpec], params: BoostingParams = DEFAULT_PARAMS, seed: int = 0
 ) -> DataFrame:
-    """The test copies with a score column per model, each given as NAME: (target, whether it reads the text).
+    """The test copies with one score column per model, named as in `models`.
 
     Features and trees are fitted on the train copies only; with too few of those the scores are null.
     Outcomes and ad counts are lifetime values, so a train copy's include its days after the cutoff.
@@ -100,10 +111,12 @@ def holdout_scores(
         return split.test.withColumns(columns(**dict.fromkeys(models, "double(NULL)")))
     encoder = CopyEncoder.fit(split.train, split.n_train, seed)
     encoded = materialize(encoder.transform(split.dated, split.n_dated))
-    examples = with_percentile_labels(encoded.where("split = 'train'"), *sorted({target for target, _ in models.values()}))
+    targets = sorted({spec.target for spec in models.values()})
+    train = encoded.where("split = 'train'").select("copy_id", "features", *targets)
+    examples = materialize(with_percentile_labels(train, *targets))
     goals = [
-        Goal(f"{target}_label", encoder.n_features if reads_text else encoder.n_metadata_features)
-        for target, reads_text in models.values()
+        Goal(f"{spec.target}_label", encoder.n_features if spec.reads_text else encoder.n_metadata_features)
+        for spec in models.values()
     ]
     ensembles = fit_ensembles(examples, "copy_id", split.n_train, goals, params, seed)
     scores = [prediction(trees).alias(name) for name, trees in zip(models, ensembles, strict=True)]

@@ -20,7 +20,12 @@ def tfidf_block(term_lists: pa.Array, vocabulary: pa.Table) -> Block:
     rows, columns = np.divmod(cells, max(width, 1))
     values = (1 + np.log(counts)) * vocabulary["idf"].to_numpy()[columns]
     values /= np.sqrt(np.bincount(rows, values**2))[rows]
-    return {"shape": np.array([n_rows, width]), "rows": rows.astype(np.int32), "columns": columns.astype(np.int32), "values": values}
+    return {
+        "shape": np.array([n_rows, width]),
+        "rows": rows.astype(np.int32),
+        "columns": columns.astype(np.int32),
+        "values": values,
+    }
 
 
 def project(block: Block, vectors: np.ndarray) -> np.ndarray:

@@ -66,7 +66,8 @@ class Vocabulary:
         counts = corpus.terms(rule).where("term IS NOT NULL").groupBy(corpus.key, "term").agg(*named(tf="count(*)"))
         common = counts.groupBy("term").agg(*named(df="count(*)", total="sum(tf)")).where(f"df >= {rule.min_texts}")
         kept = common.orderBy(F.desc("total"), "term").limit(rule.max_terms)
-        return cls(rule, kept.select("term", *named(idf=f"1 + ln({corpus.size + 1} / (1 + df))")).toArrow().sort_by("term"))
+        terms = kept.select("term", *named(idf=f"1 + ln({corpus.size + 1} / (1 + df))"))
+        return cls(rule, terms.toArrow().sort_by("term"))
 
     def __len__(self) -> int:
         return self.terms.num_rows

@@ -60,7 +60,8 @@ def approx_kpi_distribution(ads: DataFrame, kpis: Sequence[str] = DESCRIBED_KPIS
 
 def offering_breakdown(ads: DataFrame, top: int = 10) -> DataFrame:
     """The offering types with the most spend. Ads without one are a group of their own."""
-    totals = ads.groupBy("offering_type").agg(*named(ads="count(*)", spend=money_total("spend"), orders=total("orders")))
+    measures = named(ads="count(*)", spend=money_total("spend"), orders=total("orders"))
+    totals = ads.groupBy("offering_type").agg(*measures)
     leaders = ranked(totals, "spend_rank", F.desc("spend"), F.asc_nulls_last("offering_type"), top=top)
     return leaders.select("spend_rank", *totals.columns)
 

@@ -10,6 +10,7 @@ from adprism.functions.arrays import median_of, mode_of
 from adprism.functions.dates import quarter_label
 from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio
+from adprism.functions.sampling import seeded_hash
 from adprism.functions.sql import columns, named
 from adprism.functions.text import digest
 from adprism.operators.keys import broadcast_if_small, grouped_mode, lookup
@@ -57,7 +58,8 @@ def _topic_measures(n_topics: int) -> dict[str, str]:
 def topic_affinity(orders_with_topics: DataFrame, n_topics: int = TOPIC_COUNT) -> DataFrame:
     """Each buyer's mean topic mix, one column per topic. Orders without text are skipped, not zeros."""
     per_topic = named(**{f"topic_{topic}": f"topics[{topic}]" for topic in range(n_topics)})
-    return buyer_totals(orders_with_topics, **_topic_measures(n_topics)).select("user_id", "orders_with_copy", *per_topic)
+    buyers = buyer_totals(orders_with_topics, **_topic_measures(n_topics))
+    return buyers.select("user_id", "orders_with_copy", *per_topic)
 
 
 def rollup_buyers(orders: DataFrame, n_topics: int = TOPIC_COUNT, max_gathered: int = MAX_GATHERED_ORDERS) -> DataFrame:
@@ -96,5 +98,5 @@ def _gathering_rollup(orders: DataFrame, gathered: str, measures: Mapping[str, s
 def sample_buyers(buyers: DataFrame, size: int = 15_000, seed: int = 0) -> DataFrame:
     """A uniform sample without replacement: the buyers whose seeded hash is lowest, wherever they lie."""
     stored = materialize(buyers)
-    drawn = stored.orderBy(F.expr(f"xxhash64({seed}L, user_id)"), "user_id").limit(size)
+    drawn = stored.orderBy(F.expr(seeded_hash(seed, "user_id")), "user_id").limit(size)
     return drawn.withColumns(columns(population=f"{stored.count()}L"))

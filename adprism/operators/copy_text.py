@@ -38,7 +38,8 @@ ATTRIBUTES = (*PROFILE_CUES, *_SHAPE_FLAGS)
 
 def _measure(frame: DataFrame, text: str, measures: Mapping[str, str]) -> DataFrame:
     """Add expressions over `_text` (null read as empty) and `_folded`, which is case-folded only once."""
-    prepared = frame.withColumns(columns(_text=f"coalesce({text}, '')")).withColumns(columns(_folded=fold_case("_text")))
+    known = f"coalesce({text}, '')"
+    prepared = frame.withColumns(columns(_text=known, _folded=fold_case(known)))
     return prepared.select(*frame.columns, *named(**measures))
 
 
@@ -54,11 +55,13 @@ def with_structure_features(frame: DataFrame, text: str, cues: Mapping[str, str]
 
 def with_cue_flags(frame: DataFrame, text: str, cues: Mapping[str, str] = PROFILE_CUES) -> DataFrame:
     """Add the persuasion flags used for profiling. They are null for a blank text, which says nothing."""
-    return _measure(frame, text, {name: f"if({has_text('_text')}, {flag}, NULL)" for name, flag in _flags(cues).items()})
+    flags = {name: f"if({has_text('_text')}, {flag}, NULL)" for name, flag in _flags(cues).items()}
+    return _measure(frame, text, flags)
 
 
 def with_scoring_attributes(frame: DataFrame, text: str, cues: Mapping[str, str] = SCORING_CUES) -> DataFrame:
     """Add the flags that personas react to, never null, and `fired`, which lists the true ones."""
     flags = _flags(cues)
     listed = ", ".join(f"if({name}, {literal(name)}, NULL)" for name in flags)
-    return _measure(frame, text, flags).withColumns(columns(fired=f"coalesce(nullif(concat_ws(',', {listed}), ''), 'none')"))
+    fired = columns(fired=f"coalesce(nullif(concat_ws(',', {listed}), ''), 'none')")
+    return _measure(frame, text, flags).withColumns(fired)

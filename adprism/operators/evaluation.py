@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from adprism.functions.numbers import clearly_apart, clip, highest_clearly_below, ratio
+from adprism.functions.sampling import seeded_hash
 from adprism.functions.sql import array, columns, named
 from adprism.operators.keys import lookup
 from adprism.operators.ordering import quantiles_of_ranks, row_numbers, running_totals, value_ranks
@@ -75,8 +76,10 @@ def pairwise_win_rate(scored: DataFrame, ranks: DataFrame, by: Sequence[str], mi
         for better in (False, True)
     )
     bit_pool = "struct(bit AS kind, shiftright(level, bit + 1) AS pool, bit_get(level, bit) = 1 AS better)"
-    entries = bounded.selectExpr("*", f"inline(concat({fixed_pools}, transform(sequence(0, bits - 1), bit -> {bit_pool})))")
-    marks = entries.groupBy(*by, "kind", "pool", "better", *named(spot="if(better, reach, actual)")).agg(*named(n="sum(n)"))
+    bit_pools = f"transform(sequence(0, bits - 1), bit -> {bit_pool})"
+    entries = bounded.selectExpr("*", f"inline(concat({fixed_pools}, {bit_pools}))")
+    spot = named(spot="if(better, reach, actual)")
+    marks = entries.groupBy(*by, "kind", "pool", "better", *spot).agg(*named(n="sum(n)"))
     swept = running_totals(marks, [*by, "kind", "pool"], ["spot", "better"], {"below": "if(better, 0, n)"})
 
     def unordered_pairs(kinds: str) -> str:
@@ -95,9 +98,8 @@ def sampled_win_rate(
     """An estimate of `pairwise_win_rate` from seeded, independent draws of two different rows."""
     numbered = materialize(row_numbers(scored.select(*by, key, *_AXES), by, [key], name="row"))
     groups = numbered.where("row = 1 AND row_overall > 1").select(*by, *named(n="row_overall"))
-    lot = f"xxhash64({seed}L, draw, {', '.join(by)}"
-    first = f"pmod({lot}, 0), n)"
-    second = f"({first} + 1 + pmod({lot}, 1), n - 1)) % n"
+    first = f"pmod({seeded_hash(seed, 'draw', *by, '0')}, n)"
+    second = f"({first} + 1 + pmod({seeded_hash(seed, 'draw', *by, '1')}, n - 1)) % n"
     seats = groups.selectExpr("*", f"explode(sequence(1, {draws})) AS draw").selectExpr(
         *by, "draw", f"posexplode(array({first} + 1, {second} + 1)) AS (seat, row)"
     )

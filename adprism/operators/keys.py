@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adprism.functions.sql import literal, named, struct
+from adprism.functions.sql import literal, named
 
 # The most rows of a narrow table that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -36,7 +36,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     own. Spark still broadcasts the table instead when its size allows. Null keys match nothing.
     """
     key_hash = F.xxhash64(*on)
-    joined = facts.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
+    hashed_facts, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (facts, table))
+    joined = hashed_facts.join(hashed_table, ["_key_hash", *on], how)
     return joined.drop("_key_hash")
 
 
@@ -51,7 +52,8 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFra
     The join key is derived, so hot groups of `left` are split as in `lookup`.
     """
     group = F.struct(*by)
-    return left.withColumn("_group", group).join(right.withColumn("_group", group).drop(*by), "_group", "left").drop("_group")
+    per_group = right.withColumn("_group", group).drop(*by)
+    return left.withColumn("_group", group).join(per_group, "_group", "left").drop("_group")
 
 
 def with_every_label(report: DataFrame, zeros: Sequence[str] = (), **labels: Sequence[object]) -> DataFrame:

@@ -41,7 +41,8 @@ def running_totals(
 
 def _totals_of_split_groups(sliced: DataFrame, by: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """For each piece of a group that spans slices: the weight in its earlier pieces and in all of them."""
-    pieces = sliced.groupBy("_slice", *by).agg(*named(**{f"_{name}": f"sum({weight})" for name, weight in weights.items()}))
+    piece_sums = named(**{f"_{name}": f"sum({weight})" for name, weight in weights.items()})
+    pieces = sliced.groupBy("_slice", *by).agg(*piece_sums)
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     totals = {"_pieces": f"count(*) OVER ({group})"}
@@ -65,7 +66,9 @@ def value_ranks(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     counts = frame.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(ties="count(*)"))
     placed = running_totals(counts, by, [value], {"through": "ties", "dense_rank": "1L"})
-    derived = named(group_size="through_overall", distinct_values="dense_rank_overall", mean_rank="through - (ties - 1) / 2")
+    derived = named(
+        group_size="through_overall", distinct_values="dense_rank_overall", mean_rank="through - (ties - 1) / 2"
+    )
     return placed.select(*by, value, "ties", "through", "dense_rank", *derived)
 
 

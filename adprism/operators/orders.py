@@ -50,7 +50,8 @@ def with_winning_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
 
 def attribute_orders(orders: DataFrame, ads_with_copy: DataFrame) -> DataFrame:
     """The social orders, each with the ad and the creative that won it."""
-    social = orders.where(IS_SOCIAL).select("id", "user_id", "created_date", "total_amount", "plat", "otype", "place", "adname")
+    kept = ["id", "user_id", "created_date", "total_amount", "plat", "otype", "place"]
+    social = orders.where(IS_SOCIAL).select(*kept, "adname")
     ads = ads_with_copy.select("ad_name", "ad_id", "format", "creative_id", "copy_len", "has_copy")
     return with_winning_ad(social, ads).drop("adname").fillna(False, ["has_copy"])
 

@@ -34,7 +34,8 @@ def candidate_partners(copies: DataFrame, min_gap: float = CLEAR_GAP) -> DataFra
     # Each copy puts two marks on the CTR axis: itself, and a probe that counts the copies it beats.
     # `turn` orders marks on the same spot: a probe goes after the copies there only if it beats them.
     itself = "struct(ctr AS spot, 0 AS turn)"
-    probe = f"struct(if(ctr > 0, {highest_clearly_below('ctr', min_gap, 0.0)}, ctr) AS spot, if(ctr > 0, 1, -1) AS turn)"
+    reach = highest_clearly_below("ctr", min_gap, floor=0.0)
+    probe = f"struct(if(ctr > 0, {reach}, ctr) AS spot, if(ctr > 0, 1, -1) AS turn)"
     marks = copies.selectExpr("copy_id", "offering_type", "ctr", f"inline(array({itself}, {probe}))")
     swept = running_totals(
         marks, ["offering_type"], ["spot", "turn", "copy_id"], {"copies": "int(turn = 0)", "probes": "int(turn = 1)"}
@@ -47,7 +48,9 @@ def candidate_partners(copies: DataFrame, min_gap: float = CLEAR_GAP) -> DataFra
             others="max(copies_overall) - 1",
         )
     )
-    partners = named(partners="if(ctr > 0, beats + beaten_by, others)", earlier_partners="if(ctr > 0, beats, place - 1)")
+    partners = named(
+        partners="if(ctr > 0, beats + beaten_by, others)", earlier_partners="if(ctr > 0, beats, place - 1)"
+    )
     return counts.select("copy_id", "offering_type", "ctr", "beats", "place", *partners)
 
 
@@ -77,7 +80,9 @@ def draw_pairs(copies: DataFrame, partners: DataFrame, n_candidates: int, count:
     hits = numbered.withColumns(columns(start="through - earlier_partners")).selectExpr(
         "offering_type", "place", "start", f"inline(filter({drawn}, t -> t.number >= start AND t.number < through))"
     )
-    both_places = "array(struct(place AS at, heads AS is_a), struct(bigint(number - start) + 1 AS at, NOT heads AS is_a))"
+    owner = "struct(place AS at, heads AS is_a)"
+    partner = "struct(bigint(number - start) + 1 AS at, NOT heads AS is_a)"
+    both_places = array([owner, partner])
     seats = hits.selectExpr("number", "offering_type", f"inline({both_places})").select(
         "number", "is_a", *named(seat="struct(offering_type, at AS place)")
     )
@@ -103,7 +108,8 @@ def outcomes(pairs: DataFrame) -> DataFrame:
     """The winner, CTRs and impressions of pairs whose copies are the structs `a` and `b`."""
     return pairs.select(
         "pair_id",
-        *named(winner=side("a.ctr > b.ctr"), ctr_a="a.ctr", ctr_b="b.ctr", impr_a="a.impressions", impr_b="b.impressions"),
+        *named(winner=side("a.ctr > b.ctr"), ctr_a="a.ctr", ctr_b="b.ctr"),
+        *named(impr_a="a.impressions", impr_b="b.impressions"),
     )
 
 

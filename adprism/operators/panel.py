@@ -41,10 +41,13 @@ def _appeals(personas: DataFrame) -> DataFrame:
         for bit, attribute in enumerate(ATTRIBUTES)
     )
     combinations = personas.selectExpr("*", f"explode(sequence(0, {_COMBINATIONS - 1})) AS combination")
-    return combinations.withColumns(columns(tenths=f"int(rint(1000 / (1 + exp(-{APPEAL_SLOPE}D * (({lifts}) / 100)))))"))
+    appeal = f"100 / (1 + exp(-{literal(APPEAL_SLOPE)} * (({lifts}) / 100)))"
+    return combinations.withColumns(columns(tenths=f"int(rint(10 * ({appeal})))"))
 
 
-def persona_appeals(frame: DataFrame, text: str, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES) -> DataFrame:
+def persona_appeals(
+    frame: DataFrame, text: str, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES
+) -> DataFrame:
     """One row per text and persona, with the `appeal` and its rank among the personas."""
     reactions = _appeals(personas).select(
         "combination",
@@ -56,7 +59,11 @@ def persona_appeals(frame: DataFrame, text: str, personas: DataFrame, cues: Mapp
 
 
 def with_panel_scores(
-    frame: DataFrame, text: str, personas: DataFrame, model_score: str | None = None, cues: Mapping[str, str] = SCORING_CUES
+    frame: DataFrame,
+    text: str,
+    personas: DataFrame,
+    model_score: str | None = None,
+    cues: Mapping[str, str] = SCORING_CUES,
 ) -> DataFrame:
     """Add the panel's weighted mean appeals, the segment of the keenest persona, and `combined`.
 
@@ -78,7 +85,8 @@ def with_panel_scores(
         tenths = f"coalesce({blended}, {tenths})"
     # One row per combination, however large the panel is.
     scored = _with_combination(frame, text, cues).join(F.broadcast(verdicts), "combination", "left")
-    return scored.select(*frame.columns, "panel_users", "panel_revenue", "best_segment", *named(combined=f"{tenths} / 10"))
+    combined = named(combined=f"{tenths} / 10")
+    return scored.select(*frame.columns, "panel_users", "panel_revenue", "best_segment", *combined)
 
 
 def score_drafts(drafts: DataFrame, personas: DataFrame) -> DataFrame:
@@ -94,7 +102,8 @@ def rank_drafts(scored: DataFrame, verdict_gaps: Mapping[str, float] = VERDICT_G
     """
     order = [F.desc_nulls_last("combined"), "position", "draft_id"]
     places = row_numbers(scored, ["group_id"], order, name="place")
-    runners_up = places.select("group_id", *named(place="place - 1", next_draft_id="draft_id", next_combined="combined"))
+    as_next = named(place="place - 1", next_draft_id="draft_id", next_combined="combined")
+    runners_up = places.select("group_id", *as_next)
     gap = "rint(10 * (combined - next_combined)) / 10"
     widest_first = sorted(verdict_gaps, key=verdict_gaps.get, reverse=True)
     verdicts = [(f"{gap} >= {verdict_gaps[verdict]}", verdict) for verdict in widest_first]

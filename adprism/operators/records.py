@@ -21,7 +21,10 @@ def explode_records(files: DataFrame, array_text: str, schema: Schema, has_id: s
         .selectExpr(*carried, "unreadable", "text", "posexplode_outer(elements) AS (position, element)")
     )
     problem = first_case(
-        [("unreadable", "unreadable file"), (f"position IS NOT NULL AND ({has_id}) IS NOT TRUE", "record without an id")]
+        [
+            ("unreadable", "unreadable file"),
+            (f"position IS NOT NULL AND ({has_id}) IS NOT TRUE", "record without an id"),
+        ]
     )
     return (
         elements.withColumns(columns(record=parse_json("element", f"struct<{ddl(schema)}>")))

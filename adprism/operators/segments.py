@@ -31,7 +31,8 @@ def with_habit_segment(buyers: DataFrame) -> DataFrame:
 def _segment_totals(buyers: DataFrame, **measures: str) -> DataFrame:
     totals = buyers.groupBy("segment").agg(*named(users="count(*)", revenue=money_total("total_amount"), **measures))
     overall = totals.withColumns(columns(all_users="sum(users) OVER ()", all_revenue="sum(revenue) OVER ()"))
-    return overall.withColumns(columns(user_share=ratio("users", "all_users"), rev_share=ratio("revenue", "all_revenue")))
+    shares = columns(user_share=ratio("users", "all_users"), rev_share=ratio("revenue", "all_revenue"))
+    return overall.withColumns(shares)
 
 
 def segment_value(buyers: DataFrame) -> DataFrame:
@@ -40,7 +41,15 @@ def segment_value(buyers: DataFrame) -> DataFrame:
     totals = _segment_totals(buyers, **loyalty)
     report = totals.join(quantiles(buyers, ["segment"], "total_amount", p90_ltv=0.9), "segment", "left")
     return ranked(report, "value_rank", F.desc_nulls_last("rev_share"), "segment").select(
-        "segment", "users", *named(ltv="revenue / users"), "p90_ltv", *loyalty, "rev_share", "value_rank", "all_users", "all_revenue"
+        "segment",
+        "users",
+        *named(ltv="revenue / users"),
+        "p90_ltv",
+        *loyalty,
+        "rev_share",
+        "value_rank",
+        "all_users",
+        "all_revenue",
     )
 
 
@@ -99,7 +108,8 @@ def creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame
     social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("user_id", "adname")
     flagged_orders = with_winning_ad(social, ads).where("has_copy")
     segmented = lookup(flagged_orders, buyers.select("user_id", "segment"), ["user_id"], "inner")
-    counts = segmented.groupBy("segment").agg(*named(orders="count(*)", **{flag: f"count_if({flag})" for flag in ATTRIBUTES}))
+    measures = named(orders="count(*)", **{flag: f"count_if({flag})" for flag in ATTRIBUTES})
+    counts = segmented.groupBy("segment").agg(*measures)
 
     overall = columns(
         all_orders="CAST(sum(orders) OVER (PARTITION BY attribute) AS decimal(16, 0))",
@@ -154,7 +164,8 @@ def measured_personas(buyers: DataFrame, lift: DataFrame) -> DataFrame:
     )
     personas = _segment_totals(buyers).join(lifts, "segment", "left")
     return personas.select(
-        *named(id="format_string('segment_%02d', segment)", name="concat('Segment ', segment)", segment="string(segment)"),
+        *named(id="format_string('segment_%03d', segment)", name="concat('Segment ', segment)"),
+        *named(segment="string(segment)"),
         *named(weight_users="user_share", weight_revenue="rev_share"),
         "creative_lifts",
     )

@@ -32,7 +32,8 @@ def with_model_calls(judged: DataFrame, issued_pairs: DataFrame, scored_copies:
     The ensemble adds two leanings that each run from -1 to 1: the panel's user-weighted share, and the
     score difference, which counts in full from a quarter of the percentile scale on.
     """
-    differences = match_sides(issued_pairs, scored_copies, ["score"]).select("pair_id", *named(ml_diff="a.score - b.score"))
+    scored_pairs = match_sides(issued_pairs, scored_copies, ["score"])
+    differences = scored_pairs.select("pair_id", *named(ml_diff="a.score - b.score"))
     leaning = f"2 * (share_users - 0.5) + {clip('4 * ml_diff', -1, 1)}"
     joined = judged.join(differences.withColumns(columns(has_model="true")), "pair_id", "left")
     return joined.withColumns(
@@ -73,7 +74,8 @@ def head_to_head(judged: DataFrame) -> DataFrame:
 
 def persona_accuracy(votes: DataFrame, truth: DataFrame, personas: DataFrame) -> DataFrame:
     """The personas, ranked by how often their own choice was exactly the real winner."""
-    counts = votes.join(truth, "pair_id").groupBy("persona_id").agg(*named(votes="count(*)", correct="count_if(choice = winner)"))
+    measures = named(votes="count(*)", correct="count_if(choice = winner)")
+    counts = votes.join(truth, "pair_id").groupBy("persona_id").agg(*measures)
     everyone = personas.select(*named(persona_id="id")).join(counts, "persona_id", "left").fillna(0)
     report = everyone.withColumns(columns(accuracy=ratio("correct", "votes")))
     return ranked(report, "accuracy_rank", F.desc_nulls_last("accuracy"), "persona_id")

@@ -28,7 +28,11 @@ def vote_records(files: DataFrame) -> DataFrame:
 def latest_records(records: DataFrame) -> DataFrame:
     """Each pair's last record, by file name and then position, which replaces the earlier ones whole."""
     return accepted(records).groupBy(*named(pair_id="record.pair_id")).agg(
-        *named(file_name="max(file_name)", n_records="count(*)", votes="max_by(record.votes, struct(file_name, position))")
+        *named(
+            file_name="max(file_name)",
+            n_records="count(*)",
+            votes="max_by(record.votes, struct(file_name, position))",
+        )
     )
 
 
@@ -97,6 +101,7 @@ def merge_tallies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     outcome = ["file_name", "votes_a", "votes_b", "panel_majority"]
     earlier = stored.select("pair_id", *named(earlier=struct(outcome), earlier_records="n_records"))
     merged = arrived.join(earlier, "pair_id", "left").select(
-        "pair_id", *named(n_records="n_records + coalesce(earlier_records, 0)", winner=f"greatest({struct(outcome)}, earlier)")
+        "pair_id",
+        *named(n_records="n_records + coalesce(earlier_records, 0)", winner=f"greatest({struct(outcome)}, earlier)"),
     )
     return merged.select("pair_id", "n_records", "winner.*")

@@ -51,8 +51,11 @@ def judge_copy_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drafts_with_measured_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each draft's appeal to a panel that is measured from the orders of the habit segments."""
     data = Dataset(spark, data_dir)
-    buyers = materialize(segments.with_habit_segment(buyer_totals(data.tagged_orders)).select("user_id", "segment", "total_amount"))
-    personas = materialize(segments.measured_personas(buyers, segments.creative_lift(data.tagged_orders, data.ads_with_copy, buyers)))
+    segmented = segments.with_habit_segment(buyer_totals(data.tagged_orders))
+    buyers = materialize(segmented.select("user_id", "segment", "total_amount"))
+    lift = segments.creative_lift(data.tagged_orders, data.ads_with_copy, buyers)
+    personas = materialize(segments.measured_personas(buyers, lift))
     write_personas(personas, new_run_folder(spark))
     scored = panel.score_drafts(data.raw("copy_drafts"), personas)
-    return scored.select("draft_id", "group_id", "panel_users", "panel_revenue", *named(best_segment="int(best_segment)"))
+    best_segment = named(best_segment="int(best_segment)")
+    return scored.select("draft_id", "group_id", "panel_users", "panel_revenue", *best_segment)

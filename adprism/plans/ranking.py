@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adprism.functions.sql import array, literal, named
 from adprism.jobs import ranking as jobs
 from adprism.models.copy_features import MetadataEncoder, TextEncoder, copy_corpus
-from adprism.models.ranker import holdout_scores
+from adprism.models.ranker import RankerSpec, holdout_scores
 from adprism.models.tfidf import CHARACTER_NGRAMS, Vocabulary
 from adprism.operators.copies import CATEGORIES, TARGETS, with_percentile_labels
 from adprism.plans.dataset import Dataset
@@ -27,7 +27,8 @@ def copy_metadata_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metadata feature of every dated copy, with category levels taken from the train copies."""
     split = Dataset(spark, data_dir).split_copies("copy_key", "n_ads", *CATEGORIES)
     encoder = MetadataEncoder.fit(split.train)
-    values = encoder.transform(split.dated).selectExpr("copy_id", "split", "posexplode_outer(metadata) AS (place, value)")
+    encoded = encoder.transform(split.dated)
+    values = encoded.selectExpr("copy_id", "split", "posexplode_outer(metadata) AS (place, value)")
     return values.select("copy_id", *named(feature=f"{literal(list(encoder.features))}[place]"), "split", "value")
 
 
@@ -43,7 +44,8 @@ def copy_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
     split = Dataset(spark, data_dir).split_copies("copy_key")
     encoder = TextEncoder.fit(copy_corpus(split.train, split.n_train))
     encoder.save(spark, new_run_folder(spark))
-    projected = materialize(encoder.transform(copy_corpus(split.dated, split.n_dated)).select("copy_id", "split", "components"))
+    encoded = encoder.transform(copy_corpus(split.dated, split.n_dated))
+    projected = materialize(encoded.select("copy_id", "split", "components"))
 
     lengths = array(f"sqrt(sum(pow(components[{component}], 2)))" for component in range(encoder.n_components))
     singular_values = projected.where("split = 'train'").agg(*named(n="count(*)", lengths=lengths)).first().lengths
@@ -55,7 +57,7 @@ def copy_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_copy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later copies, scored by a CTR ranker that has seen only the earlier ones."""
     split = Dataset(spark, data_dir).split_copies("copy_key", "n_ads", "ctr", *CATEGORIES)
-    return holdout_scores(split, {"score": ("ctr", True)}).select("copy_id", "offering_type", "ctr", "score")
+    return holdout_scores(split, {"score": RankerSpec()}).select("copy_id", "offering_type", "ctr", "score")
 
 
 def backtest_copy_ranker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 -- uses: dated_copies
 WITH padded AS (
-    SELECT copy_id, split, ' ' || unnest(regexp_extract_all(lower(copy_key), '[^\pZ\t-\r\x1c-\x1f\x85]+')) || ' ' AS word
+    SELECT
+        copy_id,
+        split,
+        ' ' || unnest(regexp_extract_all(lower(copy_key), '[^\pZ\t-\r\x1c-\x1f\x85]+')) || ' ' AS word
     FROM dated_copies
 ),
 runs AS (
@@ -18,5 +21,8 @@ vocabulary AS (
     LIMIT 20000
 ),
 weighted AS (SELECT copy_id, term, (1 + ln(tf)) * idf AS raw FROM counts JOIN vocabulary USING (term))
-SELECT copy_id, coalesce(term, '') AS term, coalesce(raw / sqrt(sum(raw * raw) OVER (PARTITION BY copy_id)), 0) AS weight
+SELECT
+    copy_id,
+    coalesce(term, '') AS term,
+    coalesce(raw / sqrt(sum(raw * raw) OVER (PARTITION BY copy_id)), 0) AS weight
 FROM dated_copies LEFT JOIN weighted USING (copy_id)

@@ -11,5 +11,9 @@ cut AS (
         below + ((above - below) * (fifths % 5) // 5)::INT AS cutoff
     FROM days
 )
-SELECT copy_id, first_seen, cutoff, CASE WHEN first_seen < cutoff THEN 'train' WHEN first_seen >= cutoff THEN 'test' END AS split
+SELECT
+    copy_id,
+    first_seen,
+    cutoff,
+    CASE WHEN first_seen < cutoff THEN 'train' WHEN first_seen >= cutoff THEN 'test' END AS split
 FROM build_copy_table, cut

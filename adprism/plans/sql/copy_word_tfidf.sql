@@ -13,5 +13,8 @@ vocabulary AS (
     LIMIT 4000
 ),
 weighted AS (SELECT body_id, term, (1 + ln(tf)) * idf AS raw FROM counts JOIN vocabulary USING (term))
-SELECT body_id, coalesce(term, '') AS term, coalesce(raw / sqrt(sum(raw * raw) OVER (PARTITION BY body_id)), 0) AS weight
+SELECT
+    body_id,
+    coalesce(term, '') AS term,
+    coalesce(raw / sqrt(sum(raw * raw) OVER (PARTITION BY body_id)), 0) AS weight
 FROM bodies LEFT JOIN weighted USING (body_id)

@@ -10,5 +10,7 @@ SELECT
     log_name,
     export_id,
     account_id,
-    CASE WHEN json_valid(held) THEN CASE WHEN json_type(held) = 'ARRAY' THEN json_extract(held, '$[*]') END END AS records
+    CASE WHEN json_valid(held) THEN
+        CASE WHEN json_type(held) = 'ARRAY' THEN json_extract(held, '$[*]') END
+    END AS records
 FROM opened

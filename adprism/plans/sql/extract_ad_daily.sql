@@ -1,5 +1,7 @@
 WITH live AS (
-    SELECT *, CASE WHEN json_valid("json") THEN CASE WHEN json_type("json") = 'OBJECT' THEN "json"::JSON END END AS payload
+    SELECT
+        *,
+        CASE WHEN json_valid("json") THEN CASE WHEN json_type("json") = 'OBJECT' THEN "json"::JSON END END AS payload
     FROM ad_insights_raw
     WHERE deleted_at IS NULL
 ),

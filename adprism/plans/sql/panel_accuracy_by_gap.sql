@@ -1,6 +1,10 @@
 -- uses: panel_calls, panel_pair_truth
 WITH judged AS (
-    SELECT method, call, winner, CASE WHEN greatest(ctr_a, ctr_b) >= 2 * least(ctr_a, ctr_b) THEN 'wide' ELSE 'narrow' END AS band
+    SELECT
+        method,
+        call,
+        winner,
+        CASE WHEN greatest(ctr_a, ctr_b) >= 2 * least(ctr_a, ctr_b) THEN 'wide' ELSE 'narrow' END AS band
     FROM (UNPIVOT panel_calls ON panel_majority, panel_users, panel_rev, panel_conf INTO NAME method VALUE call)
     JOIN panel_pair_truth USING (pair_id)
 )

@@ -10,7 +10,12 @@ accounts AS (
     GROUP BY account_id
 ),
 queue AS (
-    SELECT account_id, creative_id, row_number() OVER (PARTITION BY account_id ORDER BY seq) AS place FROM mapped WHERE pending
+    SELECT
+        account_id,
+        creative_id,
+        row_number() OVER (PARTITION BY account_id ORDER BY seq) AS place
+    FROM mapped
+    WHERE pending
 )
 SELECT
     account_id,

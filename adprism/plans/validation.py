@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adprism.functions.sql import named
 from adprism.jobs import ranking as ranking_jobs
 from adprism.jobs import validation as jobs
 from adprism.operators import evaluation, pairs, validation, votes

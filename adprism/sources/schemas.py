@@ -102,7 +102,10 @@ USER_SEGMENTS = {
 REFRESHED_AD_TOTALS = {
     **of_type("string", "ad_id", "change"),
     "n_rows": "bigint",
-    **{name: ADS_MASTER[name] for name in ("spend", "impressions", "link_clicks", "orders", "revenue", "ctr", "reliable")},
+    "spend": "double",
+    **of_type("bigint", "impressions", "link_clicks", "orders"),
+    **of_type("double", "revenue", "ctr"),
+    "reliable": "boolean",
 }
 
 AD_MAP_FIELDS = {

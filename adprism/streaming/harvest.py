@@ -14,7 +14,11 @@ from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.sources.schemas import of_type
 from adprism.streaming.runner import read_landing, start
 
-_PROGRESS = {"account_id": "string", **of_type("bigint", "mapped", "held_before", "fetched", "remaining"), "done": "boolean"}
+_PROGRESS = {
+    "account_id": "string",
+    **of_type("bigint", "mapped", "held_before", "fetched", "remaining"),
+    "done": "boolean",
+}
 
 
 def progress_table(log_dir: str) -> KeyedTable:
@@ -31,7 +35,9 @@ def start_ad_map(spark: SparkSession, landing_dir: str, log_dir: str, interval:
     return start(spark, writer, log_dir, AD_MAP.name, interval)
 
 
-def start_creative_backlog(spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_creative_backlog(
+    spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Add `creative_exports` to the creative log as they land, and keep each account's progress current."""
 
     def take_in(files: DataFrame, batch: int) -> None:

@@ -62,4 +62,5 @@ def start_draft_scores(
 def start_group_leaders(spark: SparkSession, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep each group's leading draft current as `draft_scores` grows."""
     scores = spark.readStream.schema(ddl(_SCORES)).parquet(table_path(output_dir, "draft_scores"))
-    return start(spark, upserts(group_leaders(scores), leaders_table(output_dir)), output_dir, "group_leaders", interval)
+    writer = upserts(group_leaders(scores), leaders_table(output_dir))
+    return start(spark, writer, output_dir, "group_leaders", interval)

@@ -25,7 +25,9 @@ def upserts(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return aggregate.select(*table.schema).writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in `output_dir`.
 
     With an `interval` such as '1 minute' it keeps running; without, it stops once it has caught up.

@@ -35,13 +35,17 @@ def buyer_totals_table(output_dir: str) -> KeyedTable:
     return KeyedTable(f"{output_dir}/live_buyer_totals", "user_id", _BUYER_TOTALS)
 
 
-def start_ad_totals(spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_ad_totals(
+    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each ad's totals, latest name and reliability current as `ad_insights_raw` rows land."""
     totals = running_ad_totals(read_landing(spark, landing_dir, "ad_insights_raw"))
     return start(spark, upserts(totals, ad_totals_table(output_dir)), output_dir, "ad_totals", interval)
 
 
-def start_buyer_totals(spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_buyer_totals(
+    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each buyer's order count, spend, shares and first quarter current as `orders_raw` rows land."""
     totals = buyer_totals(tag_orders(extract_orders(read_landing(spark, landing_dir, "orders_raw"))))
     return start(spark, upserts(totals, buyer_totals_table(output_dir)), output_dir, "buyer_totals", interval)

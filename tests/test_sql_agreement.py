@@ -1,0 +1,40 @@
+"""Every query with an exact result against its plain SQL statement."""
+
+import pytest
+
+from adprism.plans.catalog import QUERIES
+from adprism.plans.sql import load_sql, stated_in_sql
+from tests.support import assert_same_rows, run_sql
+
+EXACT_QUERIES = [name for name in QUERIES if name in stated_in_sql()]
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_a_realistic_history(spark, sample_dir, name):
+    expected = run_sql(load_sql(name), sample_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, sample_dir).toArrow(), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_on_an_awkward_history(spark, awkward_dir, name):
+    expected = run_sql(load_sql(name), awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_without_any_history(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir).toArrow()
+    if name in EXACT_QUERIES:
+        assert_same_rows(result, run_sql(load_sql(name), empty_dir))
+    else:
+        fixed_reports = {
+            "approx_kpi_distribution": 24,
+            "approx_copy_reuse": 1,
+            "backtest_copy_ranker": 6,
+            "model_accuracy_by_gap": 3,
+            "sampled_pairwise_win_rate": 2,
+        }
+        assert result.num_rows == fixed_reports.get(name, 0)
