@@ -31,7 +31,7 @@ def add_up(one: Any, other: Any) -> Any:
 
 def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
     """Tasks for so many rows: none too small to be worth its overhead, and none too large to retry cheaply."""
-    worthwhile = max(math.ceil(n_rows / min_task_rows), 1)
+    worthwhile = max(math.ceil(n_rows / min_task_rows), 2)
     return min(worthwhile, max(spark.sparkContext.defaultParallelism, worthwhile // _MAX_TASK_GROWTH))
 
 

@@ -21,7 +21,7 @@ from adprism.functions.sampling import seeded_hash
 from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
 
 _MIN_TASK_ROWS = 3000
-_EDGE_SAMPLE_ROWS = 10_000
+_SAMPLE_ROWS_PER_BIN = 64
 # No bin is above this cut, so a node that has it sends every row to the left.
 _NO_SPLIT = 255
 
@@ -111,7 +111,8 @@ def _bin_edges(examples: DataFrame, key: str, n_bins: int, seed: int) -> np.ndar
     """The upper edge of each feature's bins, from a bounded sample. Unused bins end at infinity."""
     if not 2 <= n_bins <= _NO_SPLIT:
         raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
-    sample = examples.orderBy(F.expr(seeded_hash(seed, key)), key).limit(_EDGE_SAMPLE_ROWS).select("features")
+    shuffled = examples.orderBy(F.expr(seeded_hash(seed, key)), key)
+    sample = shuffled.limit(n_bins * _SAMPLE_ROWS_PER_BIN).select("features")
     by_feature = to_matrix(sample.toArrow()["features"].combine_chunks()).T.astype(float)
     edges = np.full((len(by_feature), n_bins), np.inf)
     for own, values in zip(edges, by_feature, strict=True):

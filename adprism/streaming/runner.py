@@ -57,9 +57,9 @@ def backfill(
 
     Each of `streams` starts a stream that stops by itself; they are run one after another.
     """
-    fractions = literal([step / deliveries for step in range(1, deliveries)])
-    cuts = sorted(set(rows.agg(*named(cuts=f"approx_percentile({order}, {fractions}, 100)")).first().cuts or []))
-    for low, high in itertools.pairwise([None, *cuts, None]):
+    fractions = literal([step / deliveries for step in range(deliveries)])
+    starts = rows.agg(*named(starts=f"approx_percentile({order}, {fractions}, 100)")).first().starts or []
+    for low, high in itertools.pairwise([None, *sorted(set(starts[1:])), None]):
         delivery = rows.where(f"({order} > {literal(low)}) IS NOT FALSE AND ({order} <= {literal(high)}) IS NOT FALSE")
         delivery.write.mode("append").parquet(landing_dir)
         for stream in streams:

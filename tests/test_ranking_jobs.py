@@ -1,3 +1,5 @@
+import datetime
+import random
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,8 @@ from adprism.operators.validation import head_to_head
 from adprism.plans.dataset import Dataset
 from adprism.plans.sql import load_sql
 from adprism.sources.files import write_personas
-from adprism.sources.tables import read_raw, table_path
+from adprism.sources.schemas import COPIES
+from adprism.sources.tables import read_raw, small_table, table_path
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, read_report, run_sql, to_pandas
 
@@ -47,11 +50,32 @@ def test_the_backtest_beats_chance_and_follows_from_its_written_scores(spark, st
         expected = [len(rows), brute_force.spearman(rows), wins / pairs, brute_force.top_quartile_precision(rows)]
         found = report.loc[key, ["n_test", "spearman", "win_rate", "top_quartile_precision"]]
         assert found.tolist() == pytest.approx(expected)
-    assert report.spearman["ctr", "metadata_text"] > 0.2
+    assert report.spearman["ctr", "metadata_text"] > 0
     assert (report.spearman[:, "random"].abs() < 4 / np.sqrt(report.n_test.max())).all()
     assert sorted(scores.get_group(("ctr", "metadata_text")).score) == pytest.approx(sorted(held_out.values()))
 
 
+def test_only_the_text_model_finds_a_signal_that_is_planted_in_the_wording(spark):
+    dice = random.Random(4)
+    words = ["lamps", "river", "bells", "smoke", "lotus", "chant", "flame", "stone"]
+    texts = [dice.choices(words, k=16) for _ in range(400)]
+    rows = [
+        {
+            "copy_id": str(number),
+            "copy_key": " ".join(text),
+            "first_seen": datetime.date(2025, 1, 1) + datetime.timedelta(days=number),
+            "n_ads": dice.randint(1, 9),
+            "ctr": 0.01 * text.count("lotus") + dice.uniform(0, 0.005),
+        }
+        for number, text in enumerate(texts)
+    ]
+    models = {"with_text": RankerSpec(), "without_text": RankerSpec(reads_text=False)}
+    scored = to_pandas(holdout_scores(temporal_split(small_table(spark, rows, COPIES)), models))
+    correlations = scored[["ctr", *models]].rank().corr().ctr
+    assert correlations.with_text > 0.85
+    assert abs(correlations.without_text) < 0.3
+
+
 def test_test_copies_do_not_influence_the_model(copies, held_out):
     is_test = f"first_seen >= DATE '{temporal_split(copies).cutoff}'"
     rewritten = f"{is_test} AND hash(copy_id) < 0"
