@@ -13,6 +13,7 @@ from adprism.operators.ad_reports import theme_whitespace
 from adprism.operators.buyers import buyer_totals, rollup_buyers, with_order_topics
 from adprism.operators.orders import tag_orders
 from adprism.settings import RECENT_QUARTER
+from adprism.sources.files import write_personas
 from adprism.sources.schemas import USER_SEGMENTS
 from adprism.sources.tables import read_staged, stage_table, write_figures, write_report
 from adprism.workspace import materialize
@@ -71,7 +72,8 @@ def report_creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: Da
 def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 0) -> DataFrame:
     """Return the value and loyalty of the stored `user_segments`.
 
-    Also reports the sub-groups of the two largest, creative response, and the mix of newly won buyers.
+    Also reports the sub-groups of the two largest, creative response and the mix of newly won buyers, and
+    writes the segments as a persona file with which drafts can be judged.
     """
     orders, ads = _read_inputs(spark, input_dir)
     buyers = read_staged(spark, input_dir, "user_segments")
@@ -81,11 +83,15 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
         members = stage_table(segmentation.split_largest_segments(buyers, seed=seed), output_dir, "sub_segments")
         write_report(segments.cluster_profile(members, ["segment", "sub_segment"]), output_dir, "sub_segments")
 
+    def report_response() -> None:
+        lift = report_creative_lift(orders, ads, buyers, output_dir)
+        write_personas(segments.measured_personas(buyers, lift), output_dir, "measured_personas")
+
     value, *_ = concurrently(
         spark,
         lambda: stage_table(segments.segment_value(buyers), output_dir, "segment_value"),
         report_sub_segments,
-        lambda: report_creative_lift(orders, ads, buyers, output_dir),
+        report_response,
         lambda: write_report(segments.acquisition_mix(cohorts), output_dir, "acquisition_mix"),
     )
     return value

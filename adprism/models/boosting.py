@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adprism.functions.sampling import seeded_hash
 from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
 
-_MIN_TASK_ROWS = 3000
+_MIN_TASK_ROWS = 2500
 _SAMPLE_ROWS_PER_BIN = 64
 # No bin is above this cut, so a node that has it sends every row to the left.
 _NO_SPLIT = 255
@@ -90,7 +90,7 @@ def fit_ensembles(
         bins = [np.searchsorted(own, values) for own, values in zip(edges, by_feature, strict=True)]
         return {"bins": np.array(bins, np.uint8), "labels": np.array([batch[label].to_numpy() for label in labels])}
 
-    n_tasks = task_count(examples.sparkSession, n_rows * len(goals), _MIN_TASK_ROWS)
+    n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
     with Blocks(examples, key, ["features", *set(labels)], to_block, n_tasks) as rows:
         means = rows.aggregate(lambda block: block["labels"].sum(axis=1)) / n_rows
         ensembles = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]

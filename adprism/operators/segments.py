@@ -15,7 +15,6 @@ from adprism.functions.numbers import ratio, round_ratio
 from adprism.functions.sql import columns, named
 from adprism.operators.buyers import SHARES
 from adprism.operators.copy_text import ATTRIBUTES, with_cue_flags
-from adprism.operators.keys import lookup
 from adprism.operators.ordering import quantiles, ranked
 from adprism.operators.orders import IS_SOCIAL, with_winning_ad
 from adprism.settings import TOPIC_COUNT
@@ -106,10 +105,12 @@ def creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame
     """
     ads = with_cue_flags(ads_with_copy, "copy_body").select("ad_id", "ad_name", "has_copy", *ATTRIBUTES)
     social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("user_id", "adname")
-    flagged_orders = with_winning_ad(social, ads).where("has_copy")
-    segmented = lookup(flagged_orders, buyers.select("user_id", "segment"), ["user_id"], "inner")
-    measures = named(orders="count(*)", **{flag: f"count_if({flag})" for flag in ATTRIBUTES})
-    counts = segmented.groupBy("segment").agg(*measures)
+    counted = {"orders": "has_copy", **{flag: flag for flag in ATTRIBUTES}}
+    per_buyer = with_winning_ad(social, ads).groupBy("user_id").agg(
+        *named(**{name: f"count_if({condition})" for name, condition in counted.items()})
+    )
+    segmented = per_buyer.where("orders > 0").join(buyers.select("user_id", "segment"), "user_id")
+    counts = segmented.groupBy("segment").agg(*named(**{name: f"sum({name})" for name in counted}))
 
     overall = columns(
         all_orders="CAST(sum(orders) OVER (PARTITION BY attribute) AS decimal(16, 0))",
