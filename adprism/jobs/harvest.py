@@ -59,7 +59,7 @@ def _set_aside(records: DataFrame, log: HarvestLog, log_dir: str) -> int:
 
 def _append_and_report(files: DataFrame, log: HarvestLog, log_dir: str) -> DataFrame:
     spark = files.sparkSession
-    write_figures(spark, log_dir, f"append_{log.name}", **asdict(append_exports(files, log, log_dir)))
+    write_figures(spark, log_dir, log.name, **asdict(append_exports(files, log, log_dir)))
     lines = harvest.current_lines(log.read(spark, log_dir), log)
     return lines.select(*log.fields, *named(is_new="export_id IS NOT NULL"))
 

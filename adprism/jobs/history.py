@@ -1,7 +1,7 @@
 """From raw rows and export files to the ad and copy tables. Each job overwrites its table and reports on it."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from adprism.functions.sql import columns
 from adprism.jobs.harvest import append_ad_map, append_creatives
 from adprism.operators import ad_totals, ads, copies, copy_reports, extraction, summaries
 from adprism.sources.database import conform, read_database_table
-from adprism.sources.folders import is_complete
+from adprism.sources.folders import completed_at
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.schemas import REFRESHED_AD_TOTALS
@@ -92,28 +92,29 @@ def rebuild_copy_history(spark: SparkSession, data_dir: str, output_dir: str, re
     inputs = ["ad_insights_raw", AD_MAP.name, AD_MAP.export_table, CREATIVES.name, CREATIVES.export_table]
     concurrently(spark, *(partial(check_raw_schema, spark, data_dir, name) for name in inputs))
 
-    def is_reported(name: str) -> bool:
+    def finished_at(stage: str) -> int | None:
         """A stage writes its report last, so that marks it as finished."""
-        return resume and is_complete(spark, report_path(output_dir, name))
+        return completed_at(spark, report_path(output_dir, stage)) if resume else None
 
-    def build(table: str, job: Callable[[SparkSession, str, str], DataFrame], input_dir: str = output_dir) -> None:
-        if is_reported(table) and is_staged(spark, output_dir, table):
-            logger.info("%s is already built", table)
-        else:
+    def build(table: str, job: Callable[..., DataFrame], after: Sequence[str], input_dir: str = output_dir) -> None:
+        finished = finished_at(table) if is_staged(spark, output_dir, table) else None
+        if finished is None or any(finished_at(stage) > finished for stage in after):
             job(spark, input_dir, output_dir)
+        else:
+            logger.info("%s is up to date", table)
 
     def build_ads() -> None:
-        build("ad_daily", extract_ad_daily, input_dir=data_dir)
-        build("ads_master", build_ads_master)
+        build("ad_daily", extract_ad_daily, after=[], input_dir=data_dir)
+        build("ads_master", build_ads_master, after=["ad_daily"])
 
     def fill(log: HarvestLog, append: Callable[[DataFrame, str], DataFrame]) -> None:
-        if not is_reported(f"append_{log.name}"):
+        if finished_at(log.name) is None:
             log.import_once(read_raw(spark, data_dir, log.name), output_dir)
             append(read_raw(spark, data_dir, log.export_table), output_dir)
 
     concurrently(spark, build_ads, partial(fill, AD_MAP, append_ad_map), partial(fill, CREATIVES, append_creatives))
-    build("ads_with_copy", build_ads_with_copy)
-    build("copies", build_copy_table)
+    build("ads_with_copy", build_ads_with_copy, after=["ads_master", AD_MAP.name, CREATIVES.name])
+    build("copies", build_copy_table, after=["ads_with_copy"])
     return read_staged(spark, output_dir, "copies")
 
 

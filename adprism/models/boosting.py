@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adprism.functions.sampling import seeded_hash
 from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
+from adprism.operators.sampling import sample_rows
 
 _MIN_TASK_ROWS = 2500
 _SAMPLE_ROWS_PER_BIN = 64
@@ -82,7 +82,7 @@ def fit_ensembles(
     examples: DataFrame, key: str, n_rows: int, goals: Sequence[Goal], params: BoostingParams, seed: int
 ) -> list[Ensemble]:
     """Fit one ensemble per goal on stored rows with a unique key, `features` and the goals' labels."""
-    edges = _bin_edges(examples, key, params.n_bins, seed)
+    edges = _bin_edges(examples, key, n_rows, params.n_bins, seed)
     labels = [goal.label for goal in goals]
 
     def to_block(batch: pa.RecordBatch) -> Block:
@@ -107,12 +107,11 @@ def fit_ensembles(
     return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
 
-def _bin_edges(examples: DataFrame, key: str, n_bins: int, seed: int) -> np.ndarray:
+def _bin_edges(examples: DataFrame, key: str, n_rows: int, n_bins: int, seed: int) -> np.ndarray:
     """The upper edge of each feature's bins, from a bounded sample. Unused bins end at infinity."""
     if not 2 <= n_bins <= _NO_SPLIT:
         raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
-    shuffled = examples.orderBy(F.expr(seeded_hash(seed, key)), key)
-    sample = shuffled.limit(n_bins * _SAMPLE_ROWS_PER_BIN).select("features")
+    sample = sample_rows(examples, key, n_bins * _SAMPLE_ROWS_PER_BIN, n_rows, seed).select("features")
     by_feature = to_matrix(sample.toArrow()["features"].combine_chunks()).T.astype(float)
     edges = np.full((len(by_feature), n_bins), np.inf)
     for own, values in zip(edges, by_feature, strict=True):

@@ -61,7 +61,7 @@ def with_name_attributes(
 
 def ads_master(ad_days: DataFrame, bar: ExposureBar = EXPOSURE_BAR) -> DataFrame:
     """The ad table that reports and models start from."""
-    return with_name_attributes(with_kpis(rollup_ads(ad_days), bar)).select(*ADS_MASTER)
+    return with_name_attributes(with_kpis(rollup_ads(ad_days), bar)).selectExpr(*ADS_MASTER)
 
 
 def with_theme(ads: DataFrame, themes: Mapping[str, str] = THEMES) -> DataFrame:

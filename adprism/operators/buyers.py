@@ -3,19 +3,18 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adprism.functions.aggregates import mean_vector
 from adprism.functions.arrays import median_of, mode_of
 from adprism.functions.dates import quarter_label
 from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio
-from adprism.functions.sampling import seeded_hash
 from adprism.functions.sql import columns, named
 from adprism.functions.text import digest
 from adprism.operators.keys import broadcast_if_small, grouped_mode, lookup
 from adprism.operators.ordering import quantiles
 from adprism.operators.orders import IS_SOCIAL, with_winning_ad
+from adprism.operators.sampling import sample_rows
 from adprism.settings import TOPIC_COUNT
 from adprism.workspace import materialize
 
@@ -96,7 +95,7 @@ def _gathering_rollup(orders: DataFrame, gathered: str, measures: Mapping[str, s
 
 
 def sample_buyers(buyers: DataFrame, size: int = 15_000, seed: int = 0) -> DataFrame:
-    """A uniform sample without replacement: the buyers whose seeded hash is lowest, wherever they lie."""
+    """A uniform sample of buyers, each with the size of the `population` that it was drawn from."""
     stored = materialize(buyers)
-    drawn = stored.orderBy(F.expr(seeded_hash(seed, "user_id")), "user_id").limit(size)
-    return drawn.withColumns(columns(population=f"{stored.count()}L"))
+    population = stored.count()
+    return sample_rows(stored, "user_id", size, population, seed).withColumns(columns(population=f"{population}L"))

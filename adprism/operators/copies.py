@@ -42,8 +42,8 @@ def attach_copy(ads: DataFrame, ad_map: DataFrame, creatives: DataFrame) -> Data
     creative_of_ad = current_lines(ad_map, AD_MAP).select("ad_id", "creative_id", "created_time")
     texts = current_lines(creatives, CREATIVES).select(*named(creative_id="id", **_CREATIVE_COLUMNS))
     joined = lookup(ads.join(creative_of_ad, "ad_id", "left"), texts, ["creative_id"])
-    presence = named(has_copy=has_text("copy_body"), copy_len="bigint(length(copy_body))")
-    return joined.select(*ads.columns, "creative_id", "created_time", *_CREATIVE_COLUMNS, *presence)
+    presence = columns(has_copy=has_text("copy_body"), copy_len="bigint(length(copy_body))")
+    return joined.selectExpr(*ads.columns, "creative_id", "created_time", *_CREATIVE_COLUMNS).withColumns(presence)
 
 
 def with_recovered_flag(ads_with_copy: DataFrame, ad_map_lines: DataFrame, creative_lines: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def rollup_copies(ads_with_copy: DataFrame, bar: ExposureBar = EXPOSURE_BAR, **e
     )
     pooled = ads_by_copy(ads_with_copy).groupBy("copy_key").agg(*measures).where(is_reliable(bar))
     rates = columns(ctr=ratio("clicks", "impressions"), roas=ratio("revenue", "spend"))
-    return pooled.withColumns(rates).select(*COPIES, *extra_measures)
+    return pooled.withColumns(rates).selectExpr(*COPIES, *extra_measures)
 
 
 @dataclass(frozen=True)

@@ -48,12 +48,12 @@ def flatten_payload(insights: DataFrame) -> DataFrame:
 
 def extract_ad_days(raw_insights: DataFrame) -> DataFrame:
     """The live ad-day rows, typed and flattened. Repeats and rows without an ad id stay."""
-    return flatten_payload(parse_money(raw_insights.where(LIVE))).select(*AD_DAILY)
+    return flatten_payload(parse_money(raw_insights.where(LIVE))).selectExpr(*AD_DAILY)
 
 
 def extract_orders(raw_orders: DataFrame) -> DataFrame:
     """The live orders as they are, except that an amount which is not finite becomes null."""
-    return raw_orders.where(LIVE).withColumns(columns(total_amount=finite("total_amount"))).select(*ORDERS)
+    return raw_orders.where(LIVE).withColumns(columns(total_amount=finite("total_amount"))).selectExpr(*ORDERS)
 
 
 def insight_quality_by_month(raw_insights: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ def test_a_stopped_rebuild_resumes_and_a_finished_one_changes_nothing(spark, awk
     history.rebuild_copy_history(spark, awkward_dir, folder)
     assert stored_files(folder) == complete
 
+    history.build_ads_with_copy(spark, folder, folder)
+    history.rebuild_copy_history(spark, awkward_dir, folder)
+    rewritten = {path.parent.stem for path in stored_files(folder).keys() - complete.keys()}
+    assert rewritten == {"ads_with_copy", "copies"}
+
 
 def test_a_rebuild_refuses_an_input_of_the_wrong_shape(spark, tmp_path):
     data_dir = write_raw_tables(tmp_path / "raw", {})
