@@ -43,6 +43,7 @@ COMMANDS = (
     validation.validate_panel_against_model,
     validation.validate_vote_files,
     audience.discover_buyer_segments,
+    audience.place_new_buyers,
     audience.profile_discovered_segments,
     audience.forecast_segment_drift,
     scoring.score_drafts_with_model,

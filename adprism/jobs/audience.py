@@ -7,6 +7,7 @@ from adprism.functions.sql import columns, named
 from adprism.jobs import clustering
 from adprism.models import segmentation
 from adprism.models.buyer_features import BuyerScaling
+from adprism.models.segment_model import SegmentModel
 from adprism.models.topics import TopicModel, distinct_bodies, top_terms, topic_names
 from adprism.operators import drift, segments
 from adprism.operators.ad_reports import theme_whitespace
@@ -19,19 +20,14 @@ from adprism.sources.tables import read_staged, stage_table, write_figures, writ
 from adprism.workspace import materialize
 
 
-def _read_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staged orders, tagged, and the staged ads with their texts."""
     orders = tag_orders(read_staged(spark, input_dir, "orders_attributed"))
     return orders, read_staged(spark, input_dir, "ads_with_copy")
 
 
-def learn_copy_topics(ads_with_copy: DataFrame, output_dir: str, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Learn the themes of the ad texts; returns each distinct text with its mix, and each topic's top terms.
-
-    All term weights go to `topic_terms`, and the topics' names and the quality of the fit to reports.
-    """
-    spark = ads_with_copy.sparkSession
-    corpus = distinct_bodies(ads_with_copy)
-    model = TopicModel.fit(corpus, seed=seed)
+def report_topics(spark: SparkSession, model: TopicModel, output_dir: str) -> DataFrame:
+    """Write all term weights as `topic_terms`, report the topics' names and the fit, and return the top terms."""
     term_weights = model.term_weights(spark)
     quality = {"iterations": model.iterations, "squared_error": model.squared_error}
     stored, _, _ = concurrently(
@@ -40,27 +36,51 @@ def learn_copy_topics(ads_with_copy: DataFrame, output_dir: str, seed: int = 0)
         lambda: write_report(topic_names(top_terms(term_weights)), output_dir, "topics"),
         lambda: write_figures(spark, output_dir, "topic_fit", **quality),
     )
-    return model.transform(corpus), top_terms(stored)
+    return top_terms(stored)
 
 
 def discover_buyer_segments(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 0) -> DataFrame:
     """Segment buyers by behaviour, state and the topics of the ads that won them, giving `user_segments`."""
-    orders, ads = _read_inputs(spark, input_dir)
-    body_topics, _ = learn_copy_topics(ads, output_dir, seed)
-    buyers = materialize(rollup_buyers(with_order_topics(orders, ads, materialize(body_topics))))
-    points = BuyerScaling.fit(buyers).transform(buyers)
+    return learn_segments(*read_inputs(spark, input_dir), output_dir, seed)
+
+
+def learn_segments(orders: DataFrame, ads: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
+    """Store the buyers of these orders with their segments, and beside them all that `place_new_buyers` needs."""
+    spark, texts = ads.sparkSession, distinct_bodies(ads)
+    topics = TopicModel.fit(texts, seed=seed)
+    buyers = materialize(rollup_buyers(with_order_topics(orders, ads, materialize(topics.transform(texts)))))
+    scaling = BuyerScaling.fit(buyers)
+    points = scaling.transform(buyers)
     found, trials = segmentation.discover_clusters(points, seed=seed)
 
     segmented = segmentation.with_cluster(points, found).withColumns(columns(has_topics="topics IS NOT NULL"))
     stored = stage_table(segmented.select(*USER_SEGMENTS), output_dir, "user_segments")
+    model = SegmentModel(scaling, list(range(len(found.centres))), found.centres.tolist())
     concurrently(
         spark,
+        lambda: topics.save(spark, output_dir),
+        lambda: model.save(spark, output_dir),
+        lambda: report_topics(spark, topics, output_dir),
         lambda: write_report(clustering.record_trials(spark, trials, output_dir), output_dir, "segment_counts"),
         lambda: write_report(segments.segment_profile(stored), output_dir, "segment_profile"),
     )
     return stored
 
 
+def place_new_buyers(spark: SparkSession, input_dir: str, segments_dir: str, output_dir: str) -> DataFrame:
+    """Give a learned segment to each buyer who has appeared since the discovery in `segments_dir`.
+
+    Nothing is fitted again, so segment numbers keep their meaning. The result goes to `new_buyer_segments`.
+    """
+    orders, ads = read_inputs(spark, input_dir)
+    body_topics = materialize(TopicModel.load(spark, segments_dir).transform(distinct_bodies(ads)))
+    buyers = rollup_buyers(with_order_topics(orders, ads, body_topics))
+    new_buyers = buyers.join(read_staged(spark, segments_dir, "user_segments"), "user_id", "left_anti")
+    placed = SegmentModel.load(spark, segments_dir).assign(new_buyers)
+    result = placed.select("user_id", "first_quarter", *named(segment="assigned_segment"), "distance")
+    return stage_table(result, output_dir, "new_buyer_segments")
+
+
 def report_creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame, output_dir: str) -> DataFrame:
     """Report the copy attributes that each segment buys on, as shares and as lifts over the baseline."""
     lift = materialize(segments.creative_lift(orders, ads_with_copy, buyers))
@@ -75,7 +95,7 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
     Also reports the sub-groups of the two largest, creative response and the mix of newly won buyers, and
     writes the segments as a persona file with which drafts can be judged.
     """
-    orders, ads = _read_inputs(spark, input_dir)
+    orders, ads = read_inputs(spark, input_dir)
     buyers = read_staged(spark, input_dir, "user_segments")
     cohorts = buyer_totals(orders).select("user_id", "first_social_quarter").join(buyers, "user_id")
 
@@ -105,7 +125,7 @@ def forecast_segment_drift(
     Also reports emerging segments among the misfits won from `since` on, how the stored segments
     are growing, and which themes get little budget for their return.
     """
-    orders, ads = _read_inputs(spark, input_dir)
+    orders, ads = read_inputs(spark, input_dir)
     quarters = buyer_totals(orders).select("user_id", "first_quarter")
     buyers = materialize(read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left"))
 

@@ -10,16 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
 from adprism.functions.sql import array, columns, literal, named
-from adprism.models.blocks import to_matrix, to_vectors
 from adprism.models.sparse import project
 from adprism.models.svd import truncated_svd
 from adprism.models.tfidf import CHARACTER_NGRAMS, Corpus, Vocabulary
 from adprism.operators.copies import CATEGORIES
 from adprism.operators.copy_text import STRUCTURE_FEATURES, with_structure_features
-from adprism.sources.schemas import ddl
-from adprism.sources.tables import read_staged, stage_table
 
-_TERMS_SCHEMA = {"term": "string", "idf": "double", "loadings": "array<double>"}
 _MIN_TASK_ROWS = 800
 
 
@@ -86,14 +82,11 @@ class TextEncoder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write all that projecting a new text takes, as the table `terms`."""
-        terms = self.vocabulary.terms.append_column("loadings", to_vectors(self.components.T))
-        stage_table(spark.createDataFrame(terms, ddl(_TERMS_SCHEMA)), folder, "terms")
+        self.vocabulary.save(spark, folder, "terms", self.components)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        terms = read_staged(spark, folder, "terms", _TERMS_SCHEMA).toArrow().sort_by("term")
-        components = to_matrix(terms["loadings"].combine_chunks()).T.copy() if terms.num_rows else np.zeros((0, 0))
-        return cls(Vocabulary(CHARACTER_NGRAMS, terms.drop_columns("loadings")), components)
+        return cls(*Vocabulary.load(spark, folder, "terms", CHARACTER_NGRAMS))
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import columns, named
 from adprism.functions.text import character_ngrams, words
-from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_vectors
+from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix, to_vectors
 from adprism.models.sparse import tfidf_block
+from adprism.sources.schemas import ddl
+from adprism.sources.tables import read_staged, stage_table
 
+_SAVED_TERMS = {"term": "string", "idf": "double", "loadings": "array<double>"}
 _MIN_TASK_TEXTS = 300
 
 
@@ -98,3 +101,14 @@ class Vocabulary:
             return pa.concat_arrays([to_vectors(embed(tfidf_block(part, terms)).T) for part in in_blocks(term_lists)])
 
         return embedded(F.expr(self.rule.terms_of(text)))
+
+    def save(self, spark: SparkSession, folder: str, name: str, loadings: np.ndarray) -> None:
+        """Write the terms as a table, together with a model's matrix that has a column per term."""
+        terms = self.terms.append_column("loadings", to_vectors(loadings.T))
+        stage_table(spark.createDataFrame(terms, ddl(_SAVED_TERMS)), folder, name)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str, rule: TermRule) -> tuple[Self, np.ndarray]:
+        terms = read_staged(spark, folder, name, _SAVED_TERMS).toArrow().sort_by("term")
+        loadings = to_matrix(terms["loadings"].combine_chunks()).T.copy() if terms.num_rows else np.zeros((0, 0))
+        return cls(rule, terms.drop_columns("loadings")), loadings

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.sql import named
-from adprism.jobs.audience import learn_copy_topics
+from adprism.jobs.audience import report_topics
 from adprism.models.tfidf import WORDS, Vocabulary
-from adprism.models.topics import distinct_bodies
+from adprism.models.topics import TopicModel, distinct_bodies
 from adprism.operators import copy_reports, copy_text
 from adprism.operators.harvest import current_lines
 from adprism.plans.dataset import Dataset
@@ -65,12 +65,15 @@ def copy_word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_topic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text's mix of eight learned themes."""
-    bodies, _ = learn_copy_topics(Dataset(spark, data_dir).ads_with_copy, new_run_folder(spark))
+    corpus = distinct_bodies(Dataset(spark, data_dir).ads_with_copy)
+    model = TopicModel.fit(corpus)
+    report_topics(spark, model, new_run_folder(spark))
+    bodies = model.transform(corpus)
     per_topic = bodies.selectExpr("body_id", "topics", "posexplode_outer(loadings) AS (topic, loading)")
     return per_topic.select("body_id", "topic", "loading", *named(weight="topics[topic]"))
 
 
 def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight heaviest words of each learned theme."""
-    _, terms = learn_copy_topics(Dataset(spark, data_dir).ads_with_copy, new_run_folder(spark))
-    return terms
+    model = TopicModel.fit(distinct_bodies(Dataset(spark, data_dir).ads_with_copy))
+    return report_topics(spark, model, new_run_folder(spark))

@@ -1,3 +1,4 @@
+-- Each distinct export file with its records; null where the file is unreadable.
 WITH files AS (
     SELECT DISTINCT 'ad_map' AS log_name, export_id, account_id, content, '$.ad_entities' AS path FROM ad_entity_exports
     UNION ALL

@@ -1,3 +1,4 @@
+-- Every exported record, and whether it is the first with its id.
 -- uses: export_files
 WITH records AS (
     SELECT log_name, export_id, account_id, unnest(records) AS record, generate_subscripts(records, 1) AS place

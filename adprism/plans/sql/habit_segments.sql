@@ -1,3 +1,4 @@
+-- Buyers with their rule-based segment.
 -- uses: rollup_buyers
 SELECT
     *,

@@ -1,3 +1,4 @@
+-- Each copy's panel score and result per target; a target without copies keeps a row of nulls.
 -- uses: build_copy_table, text_panel_scores
 WITH scored AS (
     SELECT copy_id, combined AS score, ctr, roas

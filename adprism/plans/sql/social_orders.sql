@@ -1,3 +1,4 @@
+-- Orders from the social platforms. The lists are the spellings of their tracking tags.
 -- uses: extract_attributed_orders
 SELECT
     *,

@@ -1,3 +1,4 @@
+-- The patterns are the keywords of each customer need, in order of precedence.
 -- uses: build_ads_master
 SELECT
     ad_id,

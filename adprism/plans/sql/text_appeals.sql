@@ -1,3 +1,4 @@
+-- Every persona's appeal for every text, in tenths, with weights in millionths.
 -- uses: text_attributes
 SELECT
     text,

@@ -1,3 +1,4 @@
+-- The scoring flags of each text. The patterns are the words that scoring adds to the profiling cues.
 -- uses: text_cues
 WITH widened AS (
     SELECT * REPLACE (

@@ -1,3 +1,4 @@
+-- The profiling flags of each text. The patterns are the persuasion cues.
 -- uses: text_structure
 SELECT
     text,

@@ -1,3 +1,4 @@
+-- The panel's weighted mean appeals for every text.
 -- uses: text_appeals
 SELECT
     text,

@@ -1,3 +1,4 @@
+-- The ranker's structural features of each text. The patterns are its selling cues.
 -- uses: known_texts
 SELECT
     text,

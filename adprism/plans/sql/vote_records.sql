@@ -1,3 +1,4 @@
+-- Each pair's winning record.
 WITH files AS (
     SELECT
         file_name,

@@ -8,11 +8,19 @@ from adprism.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import session_settings, write_raw_tables
 
+SETTINGS_FOR_TINY_DATA = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    small_machine = {"spark.sql.shuffle.partitions": "4", "spark.buffer.pageSize": "1m"}
-    session = build_session("local[4]", small_machine)
+    session = build_session("local[4]", SETTINGS_FOR_TINY_DATA)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

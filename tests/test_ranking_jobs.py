@@ -1,4 +1,5 @@
 import datetime
+import json
 import random
 from pathlib import Path
 
@@ -145,3 +146,17 @@ def test_validation_calls_pairs_of_test_copies_by_their_held_out_scores(spark, s
     assert len(called) > 10
     overall = head_to_head(judged).where("gap_band = 'all'").first()
     assert (overall.pairs, overall.ml_accuracy) == (len(called), pytest.approx((called.ml == called.actual).mean()))
+
+
+def test_exported_pairs_can_be_voted_on_and_validated_from_loose_files(spark, awkward_dir, tmp_path, folder):
+    history = Dataset(spark, awkward_dir).stage_for_ranking()
+    winners = by_key(ranking.export_blind_pairs(spark, history, folder, count=5), "pair_id", "winner")
+    # Made-up votes of a persona who is always right.
+    votes = [{"pair_id": pair_id, "votes": {"p0": {"choice": winner}}} for pair_id, winner in winners.items()]
+    (tmp_path / "votes_1.json").write_text(json.dumps(votes))
+    personas_path = write_personas(read_raw(spark, awkward_dir, "personas"), folder)
+
+    files = f"{folder}/blind_pairs.json", f"{folder}/votes_*.json", personas_path
+    judged = validation.validate_vote_files(spark, history, *files, folder)
+    assert len(winners) == 5
+    assert by_key(judged.where("has_model AND panel_users = actual"), "pair_id", "actual") == winners

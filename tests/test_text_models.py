@@ -63,7 +63,8 @@ def test_texts_without_any_shared_term_have_no_components_and_zero_topics(spark,
     corpus = corpus_of(spark, ["alpha", "omega"])
     TextEncoder.fit(corpus).save(spark, folder)
     assert vectors(TextEncoder.load(spark, folder).transform(corpus), "components").shape == (2, 0)
-    assert np.array_equal(vectors(TopicModel.fit(corpus).transform(corpus), "topics"), np.zeros((2, 8)))
+    TopicModel.fit(corpus).save(spark, folder)
+    assert np.array_equal(vectors(TopicModel.load(spark, folder).transform(corpus), "topics"), np.zeros((2, 8)))
 
 
 def test_topics_recover_planted_themes(spark, themed_texts):
