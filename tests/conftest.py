@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from adprism.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_raw_tables
+from tests.support import AS_IF_LARGE, session_settings, write_raw_tables
 
 SETTINGS_FOR_TINY_DATA = {
     "spark.sql.shuffle.partitions": "4",
@@ -50,7 +50,5 @@ def folder(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Keep Spark from merging small partitions and broadcasting small tables, so groups span several tasks."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

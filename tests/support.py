@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from adprism.sources.schemas import RAW, ddl
 from adprism.sources.tables import report_path, small_table, table_path
 
+# Keeps Spark from merging small partitions and broadcasting small tables, so that groups span several tasks.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
     declared = StructType.fromDDL(schema)

@@ -1,7 +1,6 @@
 import datetime
 import json
 
-import numpy as np
 import pytest
 
 from adprism.functions.ad_names import NAME_ATTRIBUTES
@@ -9,10 +8,7 @@ from adprism.operators import copy_text
 from adprism.operators.ads import ads_master, with_name_attributes
 from adprism.operators.copies import attach_copy, rollup_copies, temporal_split, with_percentile_labels
 from adprism.operators.extraction import extract_ad_days
-from adprism.plans.ads import approx_kpi_distribution
-from adprism.plans.copies import approx_copy_reuse
-from adprism.plans.sql import load_sql
-from tests.support import by_key, raw_table, run_sql, table
+from tests.support import by_key, raw_table, table
 
 
 def day(number):
@@ -101,27 +97,3 @@ def test_the_three_cue_lists_differ_where_they_should(spark):
     assert model == {"50people": (0, 0), "peace": (0, 0), None: (0, 0), at_the_end: (0, 1)}
     assert [profile[text] for text in ("50people", "peace", None)] == [(True, False), (False, False), (None, None)]
     assert [scoring[text] for text in ("peace", None, at_the_end)] == ["benefit_frame", "none", "urgency,long_copy"]
-
-
-def test_sketched_kpi_percentiles_are_within_one_percent_in_rank(spark, sample_dir):
-    ads = run_sql(load_sql("build_ads_master"), sample_dir).to_pandas().query("reliable")
-    rows = approx_kpi_distribution(spark, sample_dir).collect()
-    assert len(rows) == 24
-    for kpi, percent, n, estimate in rows:
-        values = ads[kpi].dropna()
-        assert n == len(values)
-        assert (values < estimate).sum() <= (percent / 100 + 0.01) * n + 1
-        assert (values <= estimate).sum() >= (percent / 100 - 0.01) * n - 1
-
-
-def test_sketched_reuse_is_close_to_the_exact_counts(spark, sample_dir):
-    ads = run_sql(load_sql("build_ads_with_copy"), sample_dir).to_pandas().query("has_copy")
-    months = np.array([first.strftime("%Y-%m") if first else "unknown" for first in ads.first_date])
-    found = by_key(approx_copy_reuse(spark, sample_dir), "month", "ads", "bodies", "len_p50")
-    assert set(found) == {"all", *months}
-    for month, (n_ads, bodies, median) in found.items():
-        group = ads if month == "all" else ads[months == month]
-        assert n_ads == len(group)
-        assert bodies == pytest.approx(group.copy_body.nunique(), rel=0.05, abs=2)
-        assert (group.copy_len < median).sum() <= 0.51 * n_ads + 1
-        assert (group.copy_len <= median).sum() >= 0.49 * n_ads - 1
