@@ -71,11 +71,15 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {literal(f'[{WORD}{DEVANAGARI}]{{3,}}')}, 0)"
 
 
+def padded_words(text: str) -> str:
+    """The lower-cased text with exactly one space before, between and after its words."""
+    return f"regexp_replace(concat(' ', lower({text}), ' '), {literal(f'[{SPACE}]+')}, ' ')"
+
+
 def character_ngrams(text: str, sizes: tuple[int, ...] = (3, 4, 5)) -> str:
     """Every run of the given sizes within a lower-cased word that is padded with a space on each side.
 
     Those are the runs with a space at most at their ends, so one sweep over the text finds them.
     """
-    spaced = f"regexp_replace(concat(' ', lower({text}), ' '), {literal(f'[{SPACE}]+')}, ' ')"
-    sweeps = (f"regexp_extract_all({spaced}, '(?s)(?=(.[^ ]{{{size - 2}}}.)).', 1)" for size in sizes)
+    sweeps = (f"regexp_extract_all({padded_words(text)}, '(?s)(?=(.[^ ]{{{size - 2}}}.)).', 1)" for size in sizes)
     return f"concat({', '.join(sweeps)})"

@@ -1,12 +1,13 @@
 """The copy ranker: boosted trees that predict the percentile which a copy's CTR or ROAS will reach."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from adprism.concurrency import concurrently
 from adprism.functions.numbers import clip
 from adprism.functions.sql import columns, literal, named
 from adprism.models.boosting import BoostingParams, Ensemble, Goal, fit_ensembles, prediction
@@ -49,11 +50,7 @@ class CopyRanker:
 
     @classmethod
     def fit(cls, copies: DataFrame, n_copies: int, params: BoostingParams = DEFAULT_PARAMS, seed: int = 0) -> Self:
-        encoder = CopyEncoder.fit(copies, n_copies, seed)
-        encoded = materialize(encoder.transform(copies, n_copies).select("copy_id", "ctr", "features"))
-        goal = Goal("ctr_label", encoder.n_features)
-        examples = materialize(with_percentile_labels(encoded, "ctr"))
-        (trees,) = fit_ensembles(examples, "copy_id", n_copies, [goal], params, seed)
+        encoder, _, (trees,) = _fit(copies, n_copies, copies, n_copies, [RankerSpec()], params, seed)
         return cls(encoder, trees, n_copies)
 
     def score(self, copies: DataFrame, n_copies: int | None = None) -> DataFrame:
@@ -109,15 +106,35 @@ def holdout_scores(
     """
     if split.n_train < MIN_COPIES:
         return split.test.withColumns(columns(**dict.fromkeys(models, "double(NULL)")))
-    encoder = CopyEncoder.fit(split.train, split.n_train, seed)
-    encoded = materialize(encoder.transform(split.dated, split.n_dated))
-    targets = sorted({spec.target for spec in models.values()})
-    train = encoded.where("split = 'train'").select("copy_id", "features", *targets)
-    examples = materialize(with_percentile_labels(train, *targets))
+    specs = list(models.values())
+    _, encoded, ensembles = _fit(split.train, split.n_train, split.dated, split.n_dated, specs, params, seed)
+    scores = [prediction(trees).alias(name) for name, trees in zip(models, ensembles, strict=True)]
+    return encoded.where("split = 'test'").select(*split.copies.columns, *scores)
+
+
+def _fit(
+    train: DataFrame,
+    n_train: int,
+    copies: DataFrame,
+    n_copies: int,
+    specs: Sequence[RankerSpec],
+    params: BoostingParams,
+    seed: int,
+) -> tuple[CopyEncoder, DataFrame, list[Ensemble]]:
+    """Learn from `train`, which is part of `copies`: the encoder, all the copies encoded, and each spec's trees."""
+
+    def encode() -> tuple[CopyEncoder, DataFrame]:
+        fitted = CopyEncoder.fit(train, n_train, seed)
+        return fitted, materialize(fitted.transform(copies, n_copies))
+
+    def label() -> DataFrame:
+        targets = sorted({spec.target for spec in specs})
+        return materialize(with_percentile_labels(train.select("copy_id", *targets), *targets))
+
+    (encoder, encoded), labels = concurrently(train.sparkSession, encode, label)
+    examples = encoded.select("copy_id", "features").join(labels, "copy_id")
     goals = [
         Goal(f"{spec.target}_label", encoder.n_features if spec.reads_text else encoder.n_metadata_features)
-        for spec in models.values()
+        for spec in specs
     ]
-    ensembles = fit_ensembles(examples, "copy_id", split.n_train, goals, params, seed)
-    scores = [prediction(trees).alias(name) for name, trees in zip(models, ensembles, strict=True)]
-    return encoded.where("split = 'test'").select(*split.copies.columns, *scores)
+    return encoder, encoded, fit_ensembles(examples, "copy_id", n_train, goals, params, seed)

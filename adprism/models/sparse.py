@@ -3,28 +3,65 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from adprism.models.blocks import Block
 
 
-def tfidf_block(term_lists: pa.Array, vocabulary: pa.Table) -> Block:
-    """The weights of `Vocabulary.weights` for a batch of texts, from each text's list of terms.
+def find_words(word_lists: pa.Array, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term id of every occurrence of a known word."""
+    term_ids = _positions(word_lists.flatten(), terms)
+    rows = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))
+    return rows[term_ids >= 0], term_ids[term_ids >= 0]
+
+
+def find_ngrams(padded_texts: pa.Array, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term id of every occurrence of a known character n-gram.
+
+    All windows over the joined texts are looked up, which needs no string per n-gram. One that crosses
+    into another word or text has a space inside, so it is not a known term.
+    """
+    texts, sizes = padded_texts.fill_null(""), pc.utf8_length(terms).to_numpy()
+    characters = np.pad(_code_points(texts), (0, sizes.max(initial=0)), constant_values=ord(" "))
+    row_of_character = np.repeat(np.arange(len(texts)), pc.utf8_length(texts))
+    rows, term_ids = [np.empty(0, int)], [np.empty(0, int)]
+    for size in np.unique(sizes):
+        of_size = np.flatnonzero(sizes == size)
+        known = _as_values(_code_points(terms.take(of_size)).reshape(-1, size))
+        found = _positions(_as_values(sliding_window_view(characters, size)), known)
+        rows.append(row_of_character[np.flatnonzero(found >= 0)])
+        term_ids.append(of_size[found[found >= 0]])
+    return np.concatenate(rows), np.concatenate(term_ids)
+
+
+def _code_points(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
+
+
+def _as_values(windows: np.ndarray) -> pa.Array:
+    """Each row of code points as one fixed-width binary value."""
+    cells = np.ascontiguousarray(windows)
+    return pa.Array.from_buffers(pa.binary(cells[0].nbytes), len(cells), [None, pa.py_buffer(cells)])
+
+
+def _positions(values: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
+
+
+def tfidf_block(rows: np.ndarray, term_ids: np.ndarray, n_rows: int, idf: np.ndarray) -> Block:
+    """The weights of `Vocabulary.weights` for a batch of texts, from the occurrences of known terms.
 
     Models multiply these rows in NumPy anyway. Weighting them there spares exploding every text and
     gathering it again.
     """
-    n_rows, width = len(term_lists), vocabulary.num_rows
-    term_ids = pc.index_in(term_lists.flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
-    texts = np.repeat(np.arange(n_rows), term_lists.value_lengths().fill_null(0))
-    cells, counts = np.unique((texts * width + term_ids)[term_ids >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, max(width, 1))
-    values = (1 + np.log(counts)) * vocabulary["idf"].to_numpy()[columns]
-    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    cells, counts = np.unique(rows * len(idf) + term_ids, return_counts=True)
+    rows, columns = np.divmod(cells, max(len(idf), 1))
+    values = (1 + np.log(counts)) * idf[columns]
     return {
-        "shape": np.array([n_rows, width]),
-        "rows": rows.astype(np.int32),
-        "columns": columns.astype(np.int32),
-        "values": values,
+        "shape": np.array([n_rows, len(idf)]),
+        "rows": rows.astype(np.min_scalar_type(n_rows)),
+        "columns": columns.astype(np.min_scalar_type(len(idf))),
+        "values": values / np.sqrt(np.bincount(rows, values**2))[rows],
     }
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import columns, named
-from adprism.functions.text import character_ngrams, words
+from adprism.functions.text import character_ngrams, padded_words, words
 from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix, to_vectors
-from adprism.models.sparse import tfidf_block
+from adprism.models.sparse import find_ngrams, find_words, tfidf_block
 from adprism.sources.schemas import ddl
 from adprism.sources.tables import read_staged, stage_table
 
@@ -25,15 +25,21 @@ _MIN_TASK_TEXTS = 300
 
 @dataclass(frozen=True)
 class TermRule:
-    """How a text is cut into terms, and which terms make it into the vocabulary."""
+    """What counts as a term, and which terms make it into the vocabulary.
+
+    `terms_of` lists all of a text's terms. Once the vocabulary is known, `find` locates its terms more
+    cheaply, in the form of the text that `searchable` gives.
+    """
 
     terms_of: Callable[[str], str]
+    searchable: Callable[[str], str]
+    find: Callable[[pa.Array, pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
     min_texts: int
     max_terms: int
 
 
-CHARACTER_NGRAMS = TermRule(character_ngrams, min_texts=3, max_terms=20_000)
-WORDS = TermRule(words, min_texts=2, max_terms=4_000)
+CHARACTER_NGRAMS = TermRule(character_ngrams, padded_words, find_ngrams, min_texts=3, max_terms=20_000)
+WORDS = TermRule(words, words, find_words, min_texts=2, max_terms=4_000)
 
 
 @dataclass(frozen=True)
@@ -86,21 +92,25 @@ class Vocabulary:
         rows = unscaled.withColumns(norm).where("term <> '' OR norm IS NULL")
         return rows.select(corpus.key, "term", *named(weight="coalesce(weight / norm, 0)"))
 
+    def _weigher(self) -> Callable[[pa.Array], Block]:
+        find, terms, idf = self.rule.find, self.terms["term"], self.terms["idf"].to_numpy()
+        return lambda texts: tfidf_block(*find(texts, terms), len(texts), idf)
+
     def blocks(self, corpus: Corpus, min_task_rows: int) -> Blocks:
         """The corpus's weights as sparse blocks to fit a model on."""
-        terms, term_lists = self.terms, named(terms=self.rule.terms_of(corpus.text))
+        weigh, texts = self._weigher(), named(text=self.rule.searchable(corpus.text))
         n_tasks = task_count(corpus.frame.sparkSession, corpus.size, min_task_rows)
-        return Blocks(corpus.frame, corpus.key, term_lists, lambda batch: tfidf_block(batch["terms"], terms), n_tasks)
+        return Blocks(corpus.frame, corpus.key, texts, lambda batch: weigh(batch["text"]), n_tasks)
 
     def embedding(self, text: str, embed: Callable[[Block], np.ndarray]) -> Column:
         """An array per text, from a function that maps a sparse block to a matrix with a column per text."""
-        terms = self.terms
+        weigh = self._weigher()
 
         @F.arrow_udf("array<double>")
-        def embedded(term_lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([to_vectors(embed(tfidf_block(part, terms)).T) for part in in_blocks(term_lists)])
+        def embedded(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([to_vectors(embed(weigh(part)).T) for part in in_blocks(texts)])
 
-        return embedded(F.expr(self.rule.terms_of(text)))
+        return embedded(F.expr(self.rule.searchable(text)))
 
     def save(self, spark: SparkSession, folder: str, name: str, loadings: np.ndarray) -> None:
         """Write the terms as a table, together with a model's matrix that has a column per term."""

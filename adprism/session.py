@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and the one that flattens the JSON payload would be twice this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Adaptive execution renders the whole plan for listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,8 +13,6 @@ SETTINGS_FOR_TINY_DATA = {
     "spark.buffer.pageSize": "1m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.python.unix.domain.socket.enabled": "true",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
 }
 
 

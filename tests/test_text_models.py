@@ -1,10 +1,13 @@
 import random
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from adprism.models.copy_features import TextEncoder
-from adprism.models.tfidf import WORDS, Corpus, TermRule, Vocabulary
+from adprism.models.sparse import project
+from adprism.models.tfidf import CHARACTER_NGRAMS, WORDS, Corpus, Vocabulary
 from adprism.models.topics import TopicModel, top_terms
 from tests.support import table, to_pandas
 
@@ -33,10 +36,19 @@ def themed_texts():
 
 def test_the_vocabulary_keeps_the_most_frequent_terms_and_the_least_on_ties(spark):
     corpus = corpus_of(spark, ["zzz zzz bbb aaa once once once once", "ZZZ bbb aaa पूजा", "पूजा no"])
-    vocabulary = Vocabulary.fit(corpus, TermRule(WORDS.terms_of, min_texts=2, max_terms=2))
+    vocabulary = Vocabulary.fit(corpus, replace(WORDS, max_terms=2))
     assert vocabulary.terms.to_pydict() == {"term": ["aaa", "zzz"], "idf": pytest.approx([1 + np.log(4 / 3)] * 2)}
 
 
+@pytest.mark.parametrize("rule", [CHARACTER_NGRAMS, WORDS])
+def test_models_see_the_same_weights_as_the_relational_operator(spark, rule):
+    corpus = corpus_of(spark, ["A bc\u00a0\n Déf🙏🙏g aaaaaa", "🙏", "पूजा  पूजा a", " ", "", None] * 3 + ["unknown"])
+    vocabulary = Vocabulary.fit(corpus, rule)
+    unchanged = vocabulary.embedding("text", partial(project, vectors=np.eye(len(vocabulary))))
+    in_blocks = vectors(corpus.frame.withColumn("weights", unchanged), "weights")
+    np.testing.assert_allclose(in_blocks, weight_matrix(vocabulary, corpus))
+
+
 def test_components_capture_what_the_exact_decomposition_does(spark, themed_texts, folder):
     corpus = corpus_of(spark, themed_texts[1])
     encoder = TextEncoder.fit(corpus, max_components=30)
