@@ -11,7 +11,7 @@ from adprism.models.segment_model import SegmentModel
 from adprism.models.topics import TopicModel, distinct_bodies, top_terms, topic_names
 from adprism.operators import drift, segments
 from adprism.operators.ad_reports import theme_whitespace
-from adprism.operators.buyers import buyer_totals, rollup_buyers, with_order_topics
+from adprism.operators.buyers import ad_topics, buyer_totals, rollup_buyers
 from adprism.operators.orders import tag_orders
 from adprism.settings import RECENT_QUARTER
 from adprism.sources.files import write_personas
@@ -48,7 +48,7 @@ def learn_segments(orders: DataFrame, ads: DataFrame, output_dir: str, seed: int
     """Store the buyers of these orders with their segments, and beside them all that `place_new_buyers` needs."""
     spark, texts = ads.sparkSession, distinct_bodies(ads)
     topics = TopicModel.fit(texts, seed=seed)
-    buyers = materialize(rollup_buyers(with_order_topics(orders, ads, materialize(topics.transform(texts)))))
+    buyers = materialize(rollup_buyers(orders, ad_topics(ads, topics.transform(texts))))
     scaling = BuyerScaling.fit(buyers)
     points = scaling.transform(buyers)
     found, trials = segmentation.discover_clusters(points, seed=seed)
@@ -73,8 +73,8 @@ def place_new_buyers(spark: SparkSession, input_dir: str, segments_dir: str, out
     Nothing is fitted again, so segment numbers keep their meaning. The result goes to `new_buyer_segments`.
     """
     orders, ads = read_inputs(spark, input_dir)
-    body_topics = materialize(TopicModel.load(spark, segments_dir).transform(distinct_bodies(ads)))
-    buyers = rollup_buyers(with_order_topics(orders, ads, body_topics))
+    body_topics = TopicModel.load(spark, segments_dir).transform(distinct_bodies(ads))
+    buyers = rollup_buyers(orders, ad_topics(ads, body_topics))
     new_buyers = buyers.join(read_staged(spark, segments_dir, "user_segments"), "user_id", "left_anti")
     placed = SegmentModel.load(spark, segments_dir).assign(new_buyers)
     result = placed.select("user_id", "first_quarter", *named(segment="assigned_segment"), "distance")

@@ -1,7 +1,5 @@
 """One row per buyer: a user with at least one order from the social platforms."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from adprism.functions.aggregates import mean_vector
@@ -11,7 +9,7 @@ from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio
 from adprism.functions.sql import columns, named
 from adprism.functions.text import digest
-from adprism.operators.keys import broadcast_if_small, grouped_mode, lookup
+from adprism.operators.keys import grouped_mode, lookup
 from adprism.operators.ordering import quantiles
 from adprism.operators.orders import IS_SOCIAL, with_winning_ad
 from adprism.operators.sampling import sample_rows
@@ -41,43 +39,52 @@ def buyer_totals(orders: DataFrame, **more_measures: str) -> DataFrame:
     return totals.where("n_orders > 0")
 
 
-def with_order_topics(orders: DataFrame, ads_with_copy: DataFrame, body_topics: DataFrame) -> DataFrame:
-    """Add the `topics` of the text that won each social order, given any table of (copy_body, topics)."""
-    body = named(body=digest("copy_body"))
+def ad_topics(ads_with_copy: DataFrame, body_topics: DataFrame) -> DataFrame:
+    """Each ad's id, name and the `topics` of its text, given any table of (copy_body, topics)."""
     ads = ads_with_copy.select("ad_id", "ad_name", *named(body=f"if(has_copy, {digest('copy_body')}, NULL)"))
-    ad_topics = lookup(ads, body_topics.select(*body, "topics"), ["body"]).drop("body")
-    social_names = orders.withColumns(columns(adname=f"if({IS_SOCIAL}, adname, NULL)"))
-    return with_winning_ad(social_names, ad_topics)
+    topics = body_topics.select(*named(body=digest("copy_body")), "topics")
+    return lookup(materialize(ads), topics, ["body"], spread_by="ad_id").drop("body")
 
 
-def _topic_measures(n_topics: int) -> dict[str, str]:
-    return {"orders_with_copy": "count(topics)", "topics": mean_vector("topics", n_topics)}
+def _totals_with_topics(orders: DataFrame, ads: DataFrame | None, n_topics: int, **measures: str) -> DataFrame:
+    """`buyer_totals`, and the mean topics of the `ad_topics` that won the buyer's social orders, if given."""
+    if ads is None:
+        return buyer_totals(orders, **measures)
+    won = with_winning_ad(orders.withColumns(columns(adname=f"if({IS_SOCIAL}, adname, NULL)")), ads)
+    return buyer_totals(won, **measures, orders_with_copy="count(topics)", topics=mean_vector("topics", n_topics))
 
 
-def topic_affinity(orders_with_topics: DataFrame, n_topics: int = TOPIC_COUNT) -> DataFrame:
-    """Each buyer's mean topic mix, one column per topic. Orders without text are skipped, not zeros."""
+def topic_affinity(orders: DataFrame, ads: DataFrame, n_topics: int = TOPIC_COUNT) -> DataFrame:
+    """Each buyer's mean mix of `ad_topics`, one column per topic. Orders without text are skipped, not zeros."""
     per_topic = named(**{f"topic_{topic}": f"topics[{topic}]" for topic in range(n_topics)})
-    buyers = buyer_totals(orders_with_topics, **_topic_measures(n_topics))
-    return buyers.select("user_id", "orders_with_copy", *per_topic)
+    return _totals_with_topics(orders, ads, n_topics).select("user_id", "orders_with_copy", *per_topic)
 
 
-def rollup_buyers(orders: DataFrame, n_topics: int = TOPIC_COUNT, max_gathered: int = MAX_GATHERED_ORDERS) -> DataFrame:
-    """`buyer_totals` with the exact median amount, the commonest state and, if orders have them, mean topics.
+def rollup_buyers(
+    orders: DataFrame,
+    ads: DataFrame | None = None,
+    n_topics: int = TOPIC_COUNT,
+    max_gathered: int = MAX_GATHERED_ORDERS,
+) -> DataFrame:
+    """`buyer_totals` with the exact median amount, the commonest state and, given `ad_topics`, mean topics.
 
     Nearly all buyers have a handful of orders, whose values are simply gathered. A guest or reseller
     account can have billions, so buyers above `max_gathered` are found first and get the same two
     measures from distributed counts.
     """
-    measures = _topic_measures(n_topics) if "topics" in orders.columns else {}
-    social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("user_id", "total_amount", "stateinfo")
-    heavy = social.groupBy("user_id").agg(*named(heavy=f"count(*) > {max_gathered}")).where("heavy")
+
+    def roll_up(rows: DataFrame, gathered: str) -> DataFrame:
+        amounts, states = (f"collect_list(if({gathered}, {column}, NULL))" for column in ("total_amount", "stateinfo"))
+        return _totals_with_topics(rows, ads, n_topics, med_amount=median_of(amounts), state=mode_of(states))
+
+    heavy = buyer_totals(orders).where(f"n_orders > {max_gathered}").select("user_id", *named(heavy="true"))
     n_heavy = heavy.count()
     if n_heavy == 0:
-        return _gathering_rollup(orders, IS_SOCIAL, measures)
+        return roll_up(orders, gathered=IS_SOCIAL)
 
-    heavy = broadcast_if_small(materialize(heavy), n_heavy)
-    buyers = _gathering_rollup(lookup(orders, heavy, ["user_id"]), f"{IS_SOCIAL} AND heavy IS NULL", measures)
-    heavy_orders = lookup(social, heavy, ["user_id"], "inner")
+    marked = lookup(orders, materialize(heavy), ["user_id"], spread_by="id", table_rows=n_heavy)
+    buyers = roll_up(marked, gathered=f"{IS_SOCIAL} AND heavy IS NULL")
+    heavy_orders = marked.where(f"{IS_SOCIAL} AND heavy")
     medians = quantiles(heavy_orders, ["user_id"], "total_amount", heavy_median=0.5)
     states = grouped_mode(heavy_orders, "user_id", "stateinfo", name="heavy_state")
     completed = columns(med_amount="coalesce(med_amount, heavy_median)", state="coalesce(state, heavy_state)")
@@ -85,15 +92,6 @@ def rollup_buyers(orders: DataFrame, n_topics: int = TOPIC_COUNT, max_gathered:
     return joined.withColumns(completed).select(*buyers.columns)
 
 
-def _gathering_rollup(orders: DataFrame, gathered: str, measures: Mapping[str, str]) -> DataFrame:
-    return buyer_totals(
-        orders,
-        med_amount=median_of(f"collect_list(if({gathered}, total_amount, NULL))"),
-        state=mode_of(f"collect_list(if({gathered}, stateinfo, NULL))"),
-        **measures,
-    )
-
-
 def sample_buyers(buyers: DataFrame, size: int = 15_000, seed: int = 0) -> DataFrame:
     """A uniform sample of buyers, each with the size of the `population` that it was drawn from."""
     stored = materialize(buyers)

@@ -41,7 +41,8 @@ def attach_copy(ads: DataFrame, ad_map: DataFrame, creatives: DataFrame) -> Data
     """Add each ad's creative and text. No ad is lost or multiplied, whatever the logs repeat."""
     creative_of_ad = current_lines(ad_map, AD_MAP).select("ad_id", "creative_id", "created_time")
     texts = current_lines(creatives, CREATIVES).select(*named(creative_id="id", **_CREATIVE_COLUMNS))
-    joined = lookup(ads.join(creative_of_ad, "ad_id", "left"), texts, ["creative_id"])
+    mapped = ads.join(creative_of_ad, "ad_id", "left")
+    joined = lookup(mapped, texts, ["creative_id"], spread_by="ad_id", keys_like=ad_map)
     presence = columns(has_copy=has_text("copy_body"), copy_len="bigint(length(copy_body))")
     return joined.selectExpr(*ads.columns, "creative_id", "created_time", *_CREATIVE_COLUMNS).withColumns(presence)
 
@@ -51,7 +52,7 @@ def with_recovered_flag(ads_with_copy: DataFrame, ad_map_lines: DataFrame, creat
     exported = "export_id IS NOT NULL"
     new_ads = ad_map_lines.where(exported).select("ad_id", *named(new_ad="true"))
     new_creatives = creative_lines.where(exported).select(*named(creative_id="id", new_creative="true"))
-    joined = lookup(ads_with_copy.join(new_ads, "ad_id", "left"), new_creatives, ["creative_id"])
+    joined = lookup(ads_with_copy, new_creatives, ["creative_id"], spread_by="ad_id").join(new_ads, "ad_id", "left")
     return joined.select(*ads_with_copy.columns, *named(recovered="coalesce(new_ad, new_creative, false)"))
 
 
@@ -136,7 +137,9 @@ def with_percentile_labels(copies: DataFrame, *targets: str) -> DataFrame:
     Models learn this instead of the raw rate, so that a few extreme copies do not dominate the fit.
     """
     ranks = value_ranks(copies.unpivot([], list(targets), "target", "value"), ["target"], "value")
+    labelled = copies
     for target in targets:
-        labels = named(**{target: "value", f"{target}_label": "mean_rank / group_size"})
-        copies = lookup(copies, ranks.where(f"target = {literal(target)}").select(*labels), [target])
-    return copies
+        label = named(**{target: "value", f"{target}_label": "mean_rank / group_size"})
+        labels = ranks.where(f"target = {literal(target)}").select(*label)
+        labelled = lookup(labelled, labels, [target], spread_by="copy_id", keys_like=copies)
+    return labelled

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from adprism.functions.numbers import clearly_apart, clip, highest_clearly_below, ratio
 from adprism.functions.sampling import seeded_hash
-from adprism.functions.sql import array, columns, named
+from adprism.functions.sql import array, columns, named, struct
 from adprism.operators.keys import lookup
 from adprism.operators.ordering import quantiles_of_ranks, row_numbers, running_totals, value_ranks
 from adprism.settings import CLEAR_GAP
@@ -27,17 +27,23 @@ def axis_ranks(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(value_ranks(values, [*by, "axis"], "value"))
 
 
-def _with_rank(frame: DataFrame, ranks: DataFrame, by: Sequence[str], axis: str, **measures: str) -> DataFrame:
+def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct combination of score and result once, with its `n` rows."""
+    return scored.groupBy(*by, *_AXES).agg(*named(n="count(*)"))
+
+
+def _with_rank(cells: DataFrame, ranks: DataFrame, by: Sequence[str], axis: str, **measures: str) -> DataFrame:
     of_axis = ranks.where(f"axis = '{axis}'").select(*by, *named(**{axis: "value"}, **measures))
-    return lookup(frame, of_axis, [*by, axis])
+    return lookup(cells, of_axis, [*by, axis], spread_by=struct(_AXES))
 
 
 def spearman(scored: DataFrame, ranks: DataFrame, by: Sequence[str]) -> DataFrame:
     """The correlation of the two rankings, ties averaged; null if either side is constant."""
-    centred = "mean_rank - (group_size + 1) / 2"
-    placed = _with_rank(_with_rank(scored, ranks, by, "score", x=centred), ranks, by, "actual", y=centred)
-    correlation = ratio("sum(x * y)", "sqrt(sum(x * x) * sum(y * y))")
-    return placed.groupBy(*by).agg(*named(n="count(*)", spearman=clip(correlation, -1, 1)))
+    cells, centred = _cells(scored, by), "mean_rank - (group_size + 1) / 2"
+    by_score = _with_rank(cells, ranks, by, "score", x=centred)
+    placed = by_score.join(_with_rank(cells, ranks, by, "actual", y=centred), cells.columns)
+    correlation = ratio("sum(n * x * y)", "sqrt(sum(n * x * x) * sum(n * y * y))")
+    return placed.groupBy(*by).agg(*named(n="sum(n)", spearman=clip(correlation, -1, 1)))
 
 
 def top_quartile_precision(scored: DataFrame, ranks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,8 +51,10 @@ def top_quartile_precision(scored: DataFrame, ranks: DataFrame, by: Sequence[str
     cuts = quantiles_of_ranks(ranks, [*by, "axis"], "value", p75=0.75).groupBy(*by).agg(
         *named(**{f"{axis}_p75": f"max(p75) FILTER (WHERE axis = '{axis}')" for axis in _AXES})
     )
-    counts = lookup(scored, cuts, by).groupBy(*by, "score_p75", "actual_p75").agg(
-        *named(picked="count_if(score >= score_p75)", hits="count_if(score >= score_p75 AND actual >= actual_p75)")
+    picked = "score >= score_p75"
+    judged = lookup(_cells(scored, by), cuts, by, spread_by=struct(_AXES))
+    counts = judged.groupBy(*by, "score_p75", "actual_p75").agg(
+        *named(picked=f"sum(if({picked}, n, 0))", hits=f"sum(if({picked} AND actual >= actual_p75, n, 0))")
     )
     return counts.withColumns(columns(top_quartile_precision=ratio("hits", "picked")))
 
@@ -65,7 +73,7 @@ def pairwise_win_rate(scored: DataFrame, ranks: DataFrame, by: Sequence[str], mi
 
     The work is that of sorting n log2(distinct scores) narrow rows.
     """
-    cells = scored.groupBy(*by, *_AXES).agg(*named(n="count(*)"))
+    cells = _cells(scored, by)
     levelled = _with_rank(cells, ranks, by, "score", level="dense_rank - 1", bits="length(bin(distinct_values - 1))")
     bounded = levelled.withColumns(columns(reach=highest_clearly_below("actual", min_gap, _NEGLIGIBLE)))
 

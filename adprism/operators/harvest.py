@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from adprism.functions.payloads import parse_json
 from adprism.functions.sql import columns, named
-from adprism.operators.keys import keep_first, lookup
+from adprism.operators.keys import keep_first
 from adprism.operators.ordering import row_numbers, running_totals
 from adprism.operators.records import accepted, explode_records
 from adprism.sources.logs import HarvestLog
@@ -87,22 +87,20 @@ def pending_batches(ad_map: DataFrame, creatives: DataFrame, batch_size: int = 1
         raise ValueError("the batch size must be at least 1")
     fetched = creatives.select(*named(creative_id="id", fetched="true")).distinct()
     is_pending = columns(pending="creative_id IS NOT NULL AND fetched IS NULL")
-    mapped = materialize(lookup(mapped_creatives(ad_map), fetched, ["creative_id"]).withColumns(is_pending))
-    accounts = mapped.groupBy("account_id").agg(*named(remaining="count_if(pending)", mapped="count(creative_id)"))
-
-    queue = row_numbers(mapped.where("pending"), by=["account_id"], order=["seq"], name="queue_position")
-    waiting = lookup(queue.select("account_id", "queue_position", "creative_id"), accounts, ["account_id"])
-    finished = accounts.where("remaining = 0").withColumns(columns(queue_position="0L", creative_id="string(NULL)"))
-    batch_no = named(batch_no=f"(queue_position + {batch_size - 1}) div {batch_size}")
-    return waiting.unionByName(finished).select(
-        "account_id", "queue_position", *batch_no, "creative_id", "remaining", "mapped"
+    mapped = mapped_creatives(ad_map).join(fetched, "creative_id", "left").withColumns(is_pending)
+    counted = {"queued": "int(pending)", "known": "int(creative_id IS NOT NULL)", "listed": "1"}
+    queue = running_totals(mapped, by=["account_id"], order=["seq"], weights=counted)
+    return queue.where("pending OR (queued_overall = 0 AND listed = 1)").select(
+        "account_id",
+        *named(queue_position="queued", batch_no=f"(queued + {batch_size - 1}) div {batch_size}"),
+        *named(creative_id="if(pending, creative_id, NULL)", remaining="queued_overall", mapped="known_overall"),
     )
 
 
 def harvest_progress(mapped: DataFrame, creative_lines: DataFrame) -> DataFrame:
     """Per account of `mapped_creatives`: those held from the start, those that exports brought, and the rest."""
     held = creative_lines.groupBy(*named(creative_id="id")).agg(*named(imported="bool_or(export_id IS NULL)"))
-    progress = lookup(mapped, held, ["creative_id"]).groupBy("account_id").agg(
+    progress = mapped.join(held, "creative_id", "left").groupBy("account_id").agg(
         *named(
             mapped="count(creative_id)",
             held_before="count_if(imported)",

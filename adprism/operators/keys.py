@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import literal, named
 
 # The most rows of a narrow table that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key beyond this many heavier ones holds too small a share of the rows to hold up a join.
+_MAX_HOT_KEYS = 2000
+_MAX_SHARES = 4096
+_ROWS_PER_SHARE = 5000
+_SIZING_SAMPLE = 0.02
+
 
 def keep_first(frame: DataFrame, key: str, order: str) -> DataFrame:
     """The row of each key that is least in `order`. As an aggregate, it thins a hot key before the shuffle."""
@@ -27,30 +34,53 @@ def _keep_one(frame: DataFrame, key: str, pick: str, order: str) -> DataFrame:
     return frame.groupBy(key).agg(*named(**picks)).select(*frame.columns)
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `facts` to a table with one row per key, in a shape that lets Spark split a hot key.
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    table_rows: int | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `facts` to a table with one or a few rows per key, salting the keys that are hot in `facts`.
+
+    A hot key's facts are dealt out by the expression `spread_by`, and its table rows are copied to each
+    share. Null keys match nothing and are dealt out too. Adaptive execution is not enough here: it leaves
+    a join alone if the table was just aggregated on the key, and loses sight of skew beyond 2,000 partitions.
 
-    Adaptive execution spreads an oversized partition over many tasks only when both sides come
-    straight from a shuffle. A table that was just de-duplicated on the join key would be joined in
-    place, which silently turns that off. Joining on the key's hash as well gives it a shuffle of its
-    own. Spark still broadcasts the table instead when its size allows. Null keys match nothing.
+    If `table_rows` has been counted and is small, the table is broadcast instead. `keys_like` can name a
+    frame that is cheaper to read than `facts` and has about the same keys.
     """
+    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(table), list(on), how)
+
     key_hash = F.xxhash64(*on)
-    hashed_facts, hashed_table = (side.withColumn("_key_hash", key_hash) for side in (facts, table))
-    joined = hashed_facts.join(hashed_table, ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    hot_keys = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, key_hash, spread_by))
 
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_shares")
 
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast for a narrow table whose counted rows allow it; a larger one is shuffled."""
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+    unmatched = " OR ".join(f"{key} IS NULL" for key in on)
+    dealt = salted(facts, f"if({unmatched}, hash({spread_by}), pmod(hash({spread_by}), coalesce(_shares, 1)))")
+    copied = salted(table, "explode_outer(sequence(0, coalesce(_shares, 1) - 1))")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left-join a table of one row per group, where null is a group like any other.
+def _hot_keys(facts: DataFrame, key_hash: Column, spread_by: str) -> DataFrame:
+    """The heaviest keys' hashes, each with the number of shares to cut it into.
 
-    The join key is derived, so hot groups of `left` are split as in `lookup`.
+    Sizes are estimated from a repeatable sample. They steer only where rows go, never which rows match.
     """
+    sample = facts.where(f"{seeded_uniform(0, spread_by)} <= {_SIZING_SAMPLE}")
+    shares = f"int(least(ceil(count(*) / {_SIZING_SAMPLE * _ROWS_PER_SHARE}), {_MAX_SHARES}))"
+    sized = sample.groupBy(key_hash.alias("_key_hash")).agg(*named(_shares=shares))
+    return sized.where("_shares > 1").orderBy(F.desc("_shares"), "_key_hash").limit(_MAX_HOT_KEYS)
+
+
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left-join a table of one row per group, where null is a group like any other."""
     group = F.struct(*by)
     per_group = right.withColumn("_group", group).drop(*by)
     return left.withColumn("_group", group).join(per_group, "_group", "left").drop("_group")

@@ -45,7 +45,7 @@ def with_winning_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
     The name is an order's only link to an ad. Ads share names, so picking one keeps orders from multiplying.
     """
     by_name = keep_first(ads.where("ad_name IS NOT NULL"), "ad_name", order="ad_id")
-    return lookup(orders, by_name.withColumnRenamed("ad_name", "adname"), ["adname"])
+    return lookup(orders, by_name.withColumnRenamed("ad_name", "adname"), ["adname"], spread_by="id")
 
 
 def attribute_orders(orders: DataFrame, ads_with_copy: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def match_sides(issued_pairs: DataFrame, copies: DataFrame, values: Sequence[str
     texts = array(digest(f"side_{s}.copy") for s in SIDES)
     sides = issued_pairs.selectExpr("pair_id", f"posexplode({texts}) AS (side, text)")
     known = copies.select(*named(text=digest("copy_key")), F.struct(*values).alias("copy"))
-    matched = lookup(sides, known, ["text"], "inner").groupBy("pair_id")
+    matched = lookup(sides, known, ["text"], spread_by="pair_id", how="inner").groupBy("pair_id")
     pairs = matched.agg(*named(found="count(*)", a="min_by(copy, side)", b="max_by(copy, side)"))
     return pairs.where("found = 2").drop("found")
 

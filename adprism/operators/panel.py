@@ -13,7 +13,7 @@ from adprism.functions.numbers import ratio, round_ratio
 from adprism.functions.sql import columns, first_case, literal, named
 from adprism.functions.text import has_text
 from adprism.operators.copy_text import ATTRIBUTES, with_scoring_attributes
-from adprism.operators.keys import broadcast_if_small
+from adprism.operators.keys import lookup
 from adprism.operators.ordering import row_numbers
 from adprism.settings import NO_VERDICT, SCORING_CUES, VERDICT_GAPS
 
@@ -45,17 +45,17 @@ def _appeals(personas: DataFrame) -> DataFrame:
     return combinations.withColumns(columns(tenths=f"int(rint(10 * ({appeal})))"))
 
 
-def persona_appeals(
-    frame: DataFrame, text: str, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES
-) -> DataFrame:
-    """One row per text and persona, with the `appeal` and its rank among the personas."""
+def persona_appeals(drafts: DataFrame, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES) -> DataFrame:
+    """One row per submitted draft and persona, with the `appeal` and its rank among the personas."""
     reactions = _appeals(personas).select(
         "combination",
         *named(persona_id="id", appeal="tenths / 10"),
         *named(appeal_rank="row_number() OVER (PARTITION BY combination ORDER BY tenths DESC, id)"),
     )
-    table = broadcast_if_small(reactions, _COMBINATIONS * personas.count())
-    return _with_combination(frame, text, cues).join(table, "combination").drop("combination")
+    texts = _with_combination(drafts.select("draft_id", "copy"), "copy", cues)
+    n_reactions = _COMBINATIONS * personas.count()
+    appeals = lookup(texts, reactions, ["combination"], spread_by="draft_id", how="inner", table_rows=n_reactions)
+    return appeals.drop("combination", "copy")
 
 
 def with_panel_scores(

@@ -104,7 +104,7 @@ def creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame
     Texts are read once per ad, before the join, so orders carry seven flags and never a text.
     """
     ads = with_cue_flags(ads_with_copy, "copy_body").select("ad_id", "ad_name", "has_copy", *ATTRIBUTES)
-    social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("user_id", "adname")
+    social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("id", "user_id", "adname")
     counted = {"orders": "has_copy", **{flag: flag for flag in ATTRIBUTES}}
     per_buyer = with_winning_ad(social, ads).groupBy("user_id").agg(
         *named(**{name: f"count_if({condition})" for name, condition in counted.items()})

@@ -52,12 +52,13 @@ def current_votes(records: DataFrame) -> DataFrame:
     return _with_one_row_per_voter(latest_records(records)).where("persona_id IS NOT NULL").drop("n_records")
 
 
-def _panel(personas: DataFrame) -> DataFrame:
-    return personas.select(*named(persona_id="id", known="true"), "weight_users", "weight_revenue")
+def _with_voter(votes: DataFrame, personas: DataFrame, how: str) -> DataFrame:
+    panel = personas.select(*named(persona_id="id", known="true"), "weight_users", "weight_revenue")
+    return lookup(votes, panel, ["persona_id"], spread_by="pair_id", how=how, table_rows=personas.count())
 
 
 def unknown_votes(votes: DataFrame, personas: DataFrame) -> DataFrame:
-    return lookup(votes, _panel(personas), ["persona_id"], "left_anti")
+    return _with_voter(votes, personas, "left_anti")
 
 
 def panel_calls(votes: DataFrame, personas: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def panel_calls(votes: DataFrame, personas: DataFrame) -> DataFrame:
         return f"sign(2 * {weight_for_a(weight)} - sum({weight})) * sign(sum({weight})) > 0"
 
     confidence = money_total(f"if({_FOR_A}, conf, -conf)")
-    return lookup(votes, _panel(personas), ["persona_id"], "inner").groupBy("pair_id").agg(
+    return _with_voter(votes, personas, "inner").groupBy("pair_id").agg(
         *named(
             n_votes="count(*)",
             share_users=ratio(weight_for_a("weight_users"), "sum(weight_users)"),
@@ -89,7 +90,7 @@ def panel_calls(votes: DataFrame, personas: DataFrame) -> DataFrame:
 
 def tally_votes(latest: DataFrame, personas: DataFrame) -> DataFrame:
     """The known personas' votes in each of `latest_records`; no majority where there is no such vote."""
-    voters = lookup(_with_one_row_per_voter(latest), _panel(personas), ["persona_id"])
+    voters = _with_voter(_with_one_row_per_voter(latest), personas, "left")
     tallies = voters.groupBy("pair_id", "file_name", "n_records").agg(
         *named(votes_a=f"count_if(known AND {_FOR_A})", votes_b=f"count_if(known AND NOT {_FOR_A})")
     )

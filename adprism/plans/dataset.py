@@ -18,6 +18,7 @@ _AD_COLUMNS = ("ad_id", "spend", "orders", "revenue", "copy_body", "has_copy")
 _RANKING_AD_COLUMNS = (*_AD_COLUMNS, "first_date", "impressions", "link_clicks", "copy_title", *CATEGORIES.values())
 _AUDIENCE_AD_COLUMNS = (*_AD_COLUMNS, "ad_name", "campaign")
 AUDIENCE_ORDER_COLUMNS = (
+    "id",
     "user_id",
     "created_date",
     "order_type",

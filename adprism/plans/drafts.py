@@ -22,8 +22,7 @@ def draft_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def persona_draft_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each draft appeals to each persona."""
     data = Dataset(spark, data_dir)
-    drafts = panel.submitted_drafts(data.raw("copy_drafts")).select("draft_id", "copy")
-    return panel.persona_appeals(drafts, "copy", data.raw("personas")).drop("copy")
+    return panel.persona_appeals(panel.submitted_drafts(data.raw("copy_drafts")), data.raw("personas"))
 
 
 def rank_drafts_by_panel(spark: SparkSession, data_dir: str) -> DataFrame:

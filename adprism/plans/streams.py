@@ -40,7 +40,7 @@ def stream_ad_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_buyer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's order count, spend, shares and acquisition quarter once all orders have arrived."""
     landing, folder = new_run_folder(spark), new_run_folder(spark)
-    rows = Dataset(spark, data_dir).raw("orders_raw").select("id", "deleted_at", *AUDIENCE_ORDER_COLUMNS)
+    rows = Dataset(spark, data_dir).raw("orders_raw").select("deleted_at", *AUDIENCE_ORDER_COLUMNS)
     backfill(rows, "id", landing, [partial(totals.start_buyer_totals, spark, landing, folder)])
     return totals.buyer_totals_table(folder).read(spark)
 

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, adaptive execution cannot see skew in a shuffle of more than 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share long stretches of plan, which the default cache of 100 classes cannot hold.
     "spark.sql.codegen.cache.maxEntries": "2000",

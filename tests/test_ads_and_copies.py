@@ -84,8 +84,9 @@ def test_the_cutoff_is_the_interpolated_day_floored(spark, days, cutoff, n_train
 
 
 def test_percentile_labels_average_ties(spark):
-    copies = table(spark, "id int, ctr double", list(enumerate([1.0, 2.0, 2.0, 3.0])))
-    assert by_key(with_percentile_labels(copies, "ctr"), "id", "ctr_label") == {0: 0.25, 1: 0.625, 2: 0.625, 3: 1.0}
+    copies = table(spark, "copy_id int, ctr double", list(enumerate([1.0, 2.0, 2.0, 3.0])))
+    labels = by_key(with_percentile_labels(copies, "ctr"), "copy_id", "ctr_label")
+    assert labels == {0: 0.25, 1: 0.625, 2: 0.625, 3: 1.0}
 
 
 def test_the_three_cue_lists_differ_where_they_should(spark):

@@ -36,8 +36,9 @@ def test_topic_affinity_skips_orders_without_text_and_from_other_platforms(spark
     ad_rows = [("1", "x", "X", True), ("2", "y", "Y", True), ("10", "shared", None, False), ("9", "shared", "X", True)]
     ads = table(spark, "ad_id string, ad_name string, copy_body string, has_copy boolean", ad_rows)
     topics = table(spark, "copy_body string, topics array<double>", [("X", [0.75, 0.25]), ("Y", [0.0, 1.0])])
-    orders = buyers.with_order_topics(tag_orders(raw_table(spark, "orders_raw", *rows)), ads, topics)
-    affinity = by_key(buyers.topic_affinity(orders, n_topics=2), "user_id", "orders_with_copy", "topic_0", "topic_1")
+    orders = tag_orders(raw_table(spark, "orders_raw", *rows))
+    found = buyers.topic_affinity(orders, buyers.ad_topics(ads, topics), n_topics=2)
+    affinity = by_key(found, "user_id", "orders_with_copy", "topic_0", "topic_1")
     assert affinity == {1: (3, 0.5, 0.5), 2: (0, None, None)}
 
 

@@ -26,7 +26,7 @@ def vote_files(spark, **records_by_file):
 
 def test_appeal_is_logistic_in_the_lifts_that_fired(spark):
     personas = personas_of(spark, ("1", {"urgency": -50}), ("1", {"urgency": 60, "price_mention": 40}), ("1", None))
-    appeals = panel.persona_appeals(table(spark, "copy string", [["Hurry, ₹51"]]), "copy", personas)
+    appeals = panel.persona_appeals(table(spark, "draft_id int, copy string", [(1, "Hurry, ₹51")]), personas)
     assert by_key(appeals, "persona_id", "appeal", "appeal_rank") == {"p0": (35.4, 3), "p1": (76.9, 1), "p2": (50.0, 2)}
 
 
