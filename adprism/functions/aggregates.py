@@ -27,3 +27,11 @@ def mean_vector(vector: str, size: int) -> str:
     """The element-wise mean of the non-null arrays; null if there is none."""
     means = ", ".join(f"avg({vector}[{index}])" for index in range(size))
     return f"if(count({vector}) > 0, array({means}), NULL)"
+
+
+def weighted_mean(value: str, weight: str, divisor: int = 1) -> str:
+    """The mean of `value / divisor`; null if the weights sum to zero.
+
+    Decimal weights are scaled to whole numbers first, so that the only rounding is in the final division.
+    """
+    return ratio(f"sum({weight} * {value}) * 1000000", f"sum({weight}) * {divisor * 1_000_000}")

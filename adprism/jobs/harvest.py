@@ -37,8 +37,9 @@ def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCou
 
     def append() -> int:
         additions = harvest.new_lines(records, held, log)
-        log.append(additions, log_dir)
-        return additions.count()
+        if n_additions := additions.count():
+            log.append(additions, log_dir)
+        return n_additions
 
     new, offered, held_before = concurrently(
         spark, append, lambda: _set_aside(records, log, log_dir), held.select(log.key).distinct().count

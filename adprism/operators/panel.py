@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adprism.functions.numbers import ratio, round_ratio
+from adprism.functions.aggregates import weighted_mean
+from adprism.functions.numbers import round_ratio
 from adprism.functions.sql import columns, first_case, literal, named
 from adprism.functions.text import has_text
 from adprism.operators.copy_text import ATTRIBUTES, with_scoring_attributes
@@ -72,8 +73,8 @@ def with_panel_scores(
     """
     verdicts = _appeals(personas).groupBy("combination").agg(
         *named(
-            panel_users=ratio("sum(weight_users * tenths)", "10 * sum(weight_users)"),
-            panel_revenue=ratio("sum(weight_revenue * tenths)", "10 * sum(weight_revenue)"),
+            panel_users=weighted_mean("tenths", "weight_users", divisor=10),
+            panel_revenue=weighted_mean("tenths", "weight_revenue", divisor=10),
             best_segment="min_by(segment, struct(-tenths, id))",
             _points="CAST(sum(weight_users * tenths) AS decimal(24, 12))",
             _weight="CAST(sum(weight_users) AS decimal(20, 12))",

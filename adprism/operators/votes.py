@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from adprism.functions.aggregates import weighted_mean
 from adprism.functions.money import money_total
-from adprism.functions.numbers import ratio, to_number
+from adprism.functions.numbers import to_number
 from adprism.functions.payloads import parse_json
 from adprism.functions.sql import columns, named, struct
 from adprism.operators.keys import lookup
@@ -64,25 +65,20 @@ def unknown_votes(votes: DataFrame, personas: DataFrame) -> DataFrame:
 def panel_calls(votes: DataFrame, personas: DataFrame) -> DataFrame:
     """Four calls per pair from the known personas' votes. Any choice but exactly 'A' is a vote for B.
 
-    Weights are compared as exact decimals, so an even split never turns on the order of the sum.
+    Weights are added as exact decimals, so an even split never turns on the order of the sum.
     """
-
-    def weight_for_a(weight: str) -> str:
-        return f"sum(if({_FOR_A}, {weight}, 0))"
-
-    def over_half(weight: str) -> str:
-        return f"sign(2 * {weight_for_a(weight)} - sum({weight})) * sign(sum({weight})) > 0"
-
+    share_users = weighted_mean(f"int({_FOR_A})", "weight_users")
+    share_rev = weighted_mean(f"int({_FOR_A})", "weight_revenue")
     confidence = money_total(f"if({_FOR_A}, conf, -conf)")
     return _with_voter(votes, personas, "inner").groupBy("pair_id").agg(
         *named(
             n_votes="count(*)",
-            share_users=ratio(weight_for_a("weight_users"), "sum(weight_users)"),
-            share_rev=ratio(weight_for_a("weight_revenue"), "sum(weight_revenue)"),
+            share_users=share_users,
+            share_rev=share_rev,
             conf_sum=confidence,
             panel_majority=side(f"2 * count_if({_FOR_A}) > count(*)"),
-            panel_users=side(over_half("weight_users")),
-            panel_rev=side(over_half("weight_revenue")),
+            panel_users=side(f"{share_users} > 0.5"),
+            panel_rev=side(f"{share_rev} > 0.5"),
             panel_conf=side(f"{confidence} > 0"),
         )
     )

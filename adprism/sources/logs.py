@@ -1,5 +1,6 @@
 """The two append-only JSON Lines logs that the creative harvest fills. Each has one writer at a time."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -41,7 +42,8 @@ class HarvestLog:
         return spark.read.schema(ddl(self.schema)).json(self.path(folder), mode="FAILFAST", recursiveFileLookup=True)
 
     def append(self, lines: DataFrame, folder: str) -> None:
-        lines.select(*self.schema).write.mode("append").json(f"{self.path(folder)}/appended")
+        """Add lines in a new subfolder. In a shared one, the commit would also publish a killed job's leftovers."""
+        lines.select(*self.schema).write.json(f"{self.path(folder)}/appended-{uuid.uuid4().hex}")
 
     def import_once(self, lines: DataFrame, folder: str) -> None:
         """Start the log with the lines of an earlier harvest, unless that has been done."""

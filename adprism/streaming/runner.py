@@ -55,7 +55,8 @@ def backfill(
 ) -> None:
     """Land stored rows in several deliveries by the numeric expression `order`, catching up after each.
 
-    Each of `streams` starts a stream that stops by itself; they are run one after another.
+    `landing_dir` must not hold these rows yet. Each of `streams` starts a stream that stops by itself;
+    they are run one after another.
     """
     fractions = literal([step / deliveries for step in range(deliveries)])
     starts = rows.agg(*named(starts=f"approx_percentile({order}, {fractions}, 100)")).first().starts or []

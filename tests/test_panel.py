@@ -36,7 +36,7 @@ def test_combined_scores_round_true_halves_to_even(spark):
     texts = table(spark, "id int, copy string, model double", cases)
     scores = by_key(panel.with_panel_scores(texts, "copy", personas, "model"), "id", "panel_users", "combined")
     assert [scores[case][1] for case in range(4)] == [63.4, 50.0, 50.2, 36.7]
-    assert scores[0][0] == pytest.approx(63.45)
+    assert scores[0][0] == 63.45
 
 
 def test_a_panel_without_weight_gives_no_score(spark):
