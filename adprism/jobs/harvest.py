@@ -31,9 +31,8 @@ def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCou
     What is new is decided against the log itself, so a replayed file or a rerun after a stop adds nothing twice.
     """
     spark = files.sparkSession
-    lines = log.read(spark, log_dir).select("seq", log.key)
     parsed = harvest.export_records(files, log)
-    records, held = concurrently(spark, lambda: materialize(parsed), lambda: materialize(lines))
+    records, held = concurrently(spark, lambda: materialize(parsed), lambda: log.read_ids(spark, log_dir))
 
     def append() -> int:
         additions = harvest.new_lines(records, held, log)

@@ -20,6 +20,7 @@ _BLOCK_ROWS = 2048
 _FAN_IN = 8
 # A partition grows to this multiple of the least worthwhile size before more tasks than cores are used.
 _MAX_TASK_GROWTH = 64
+_MAX_TASKS = 100_000
 
 
 def add_up(one: Any, other: Any) -> Any:
@@ -32,7 +33,7 @@ def add_up(one: Any, other: Any) -> Any:
 def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
     """Tasks for so many rows: none too small to be worth its overhead, and none too large to retry cheaply."""
     worthwhile = max(math.ceil(n_rows / min_task_rows), 2)
-    return min(worthwhile, max(spark.sparkContext.defaultParallelism, worthwhile // _MAX_TASK_GROWTH))
+    return min(worthwhile, max(spark.sparkContext.defaultParallelism, worthwhile // _MAX_TASK_GROWTH), _MAX_TASKS)
 
 
 def in_blocks(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:

@@ -1,5 +1,7 @@
 """A block of TF-IDF rows X, held as the coordinates and values of its non-zero cells."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from adprism.models.blocks import Block
 
+_TILE_CELLS = 1_000_000
+
 
 def find_words(word_lists: pa.Array, terms: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the term id of every occurrence of a known word."""
@@ -81,3 +85,15 @@ def _multiply(dense: np.ndarray, values: np.ndarray, sources: np.ndarray, target
     for result, vector in zip(product, dense, strict=True):
         result[:] = np.bincount(targets, values * vector.take(sources), size)
     return product
+
+
+def dense_tiles(block: Block) -> Iterator[np.ndarray]:
+    """The block's rows, a few at a time, in single precision. Against many vectors these multiply faster."""
+    n_rows, width = block["shape"]
+    step = max(_TILE_CELLS // width, 1)
+    bounds = np.searchsorted(block["rows"], np.arange(0, n_rows + step, step))
+    for start in range(0, n_rows, step):
+        cells = slice(bounds[start // step], bounds[start // step + 1])
+        tile = np.zeros((min(step, n_rows - start), width), np.float32)
+        tile[block["rows"][cells] - start, block["columns"][cells]] = block["values"][cells]
+        yield tile

@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 
 from adprism.models.blocks import Block, Blocks
-from adprism.models.sparse import combine_rows, project
+from adprism.models.sparse import dense_tiles, project
 
 _SPARE_DIRECTIONS = 20
 _MAX_PASSES = 12
@@ -48,7 +48,10 @@ def _orthonormal(vectors: np.ndarray) -> np.ndarray:
 
 
 def _gram_image(block: Block, basis: np.ndarray) -> np.ndarray:
-    return combine_rows(block, project(block, basis))
+    image, part = np.zeros_like(basis), np.empty_like(basis)
+    for tile in dense_tiles(block):
+        image += np.matmul(basis @ tile.T, tile, out=part)
+    return image
 
 
 def _projected_gram(block: Block, basis: np.ndarray) -> np.ndarray:

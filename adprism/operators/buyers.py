@@ -77,12 +77,13 @@ def rollup_buyers(
         amounts, states = (f"collect_list(if({gathered}, {column}, NULL))" for column in ("total_amount", "stateinfo"))
         return _totals_with_topics(rows, ads, n_topics, med_amount=median_of(amounts), state=mode_of(states))
 
-    heavy = buyer_totals(orders).where(f"n_orders > {max_gathered}").select("user_id", *named(heavy="true"))
+    above_limit = buyer_totals(orders).where(f"n_orders > {max_gathered}")
+    heavy = materialize(above_limit.select("user_id", *named(heavy="true")))
     n_heavy = heavy.count()
     if n_heavy == 0:
         return roll_up(orders, gathered=IS_SOCIAL)
 
-    marked = lookup(orders, materialize(heavy), ["user_id"], spread_by="id", table_rows=n_heavy)
+    marked = lookup(orders, heavy, ["user_id"], spread_by="id", table_rows=n_heavy)
     buyers = roll_up(marked, gathered=f"{IS_SOCIAL} AND heavy IS NULL")
     heavy_orders = marked.where(f"{IS_SOCIAL} AND heavy")
     medians = quantiles(heavy_orders, ["user_id"], "total_amount", heavy_median=0.5)

@@ -160,8 +160,9 @@ def growth_trend(buyers: DataFrame, quarters: int = 3) -> DataFrame:
 
 def measured_personas(buyers: DataFrame, lift: DataFrame) -> DataFrame:
     """One persona per segment, weighted by its share of buyers and of revenue, with its measured lifts."""
+    entry = f"struct(attribute, int(least(lift_pct, {2**31 - 1})))"
     lifts = lift.where("lift_pct IS NOT NULL").groupBy("segment").agg(
-        *named(creative_lifts="map_from_entries(sort_array(collect_list(struct(attribute, int(lift_pct)))))")
+        *named(creative_lifts=f"map_from_entries(sort_array(collect_list({entry})))")
     )
     personas = _segment_totals(buyers).join(lifts, "segment", "left")
     return personas.select(

@@ -26,11 +26,15 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
-def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Each N, ascending, for which `folder` has a child named `prefix` + N."""
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Each N, ascending, for which `folder` has a child named `prefix` + N."""
+    suffixes = (name.removeprefix(prefix) for name in children(spark, folder) if name.startswith(prefix))
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.dates import leading_date
-from adprism.sources.folders import exists, is_complete
+from adprism.sources.folders import children, completed_at, exists, is_complete
 from adprism.sources.schemas import AD_MAP_FIELDS, CREATIVE_FIELDS, Schema, ddl
 from adprism.sources.tables import empty_table
 
@@ -39,7 +39,31 @@ class HarvestLog:
         """All lines; a log that does not exist yet is empty."""
         if not exists(spark, self.path(folder)):
             return empty_table(spark, self.schema)
-        return spark.read.schema(ddl(self.schema)).json(self.path(folder), mode="FAILFAST", recursiveFileLookup=True)
+        return self._read_lines(spark, self.path(folder))
+
+    def read_ids(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The `seq`, key and `export_id` of all lines, for the log's writer.
+
+        A finished part of the log never changes, so its ids are kept as Parquet the first time that they
+        are needed. Later appends then check against those instead of parsing the whole log again.
+        """
+        schema = {name: self.schema[name] for name in ("seq", self.key, "export_id")}
+        kept, unfinished = [], []
+        for part in children(spark, self.path(folder)):
+            lines, ids = f"{self.path(folder)}/{part}", f"{folder}/{self.name}.ids/{part}"
+            if (written := completed_at(spark, lines)) is None:
+                unfinished.append(lines)
+                continue
+            if (completed_at(spark, ids) or 0) < written:
+                self._read_lines(spark, lines).select(*schema).write.mode("overwrite").parquet(ids)
+            kept.append(ids)
+        if not kept:
+            return self.read(spark, folder).select(*schema)
+        known = spark.read.schema(ddl(schema)).parquet(*kept)
+        return known.union(self._read_lines(spark, unfinished).select(*schema)) if unfinished else known
+
+    def _read_lines(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
+        return spark.read.schema(ddl(self.schema)).json(path, mode="FAILFAST", recursiveFileLookup=True)
 
     def append(self, lines: DataFrame, folder: str) -> None:
         """Add lines in a new subfolder. In a shared one, the commit would also publish a killed job's leftovers."""

@@ -13,6 +13,7 @@ from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.sources.schemas import of_type
 from adprism.streaming.runner import read_landing, start
+from adprism.workspace import materialize
 
 _PROGRESS = {
     "account_id": "string",
@@ -38,12 +39,15 @@ def start_ad_map(spark: SparkSession, landing_dir: str, log_dir: str, interval:
 def start_creative_backlog(
     spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add `creative_exports` to the creative log as they land, and keep each account's progress current."""
+    """Add `creative_exports` to the creative log as they land, and keep each account's progress current.
+
+    Progress is measured against the ad-to-creative log as it is when the stream starts.
+    """
+    mapped = materialize(mapped_creatives(AD_MAP.read(spark, log_dir)))
 
     def take_in(files: DataFrame, batch: int) -> None:
         append_exports(files, CREATIVES, log_dir)
-        progress = harvest_progress(mapped_creatives(AD_MAP.read(spark, log_dir)), CREATIVES.read(spark, log_dir))
-        progress_table(log_dir).upsert(progress, batch)
+        progress_table(log_dir).upsert(harvest_progress(mapped, CREATIVES.read_ids(spark, log_dir)), batch)
 
     writer = read_landing(spark, landing_dir, CREATIVES.export_table).writeStream.foreachBatch(take_in)
     return start(spark, writer, log_dir, CREATIVES.name, interval)
