@@ -91,7 +91,7 @@ def fit_ensembles(
         return {"bins": np.array(bins, np.uint8), "labels": np.array([batch[label].to_numpy() for label in labels])}
 
     n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
-    with Blocks(examples, key, ["features", *set(labels)], to_block, n_tasks) as rows:
+    with Blocks(examples, key, ["features", *sorted(set(labels))], to_block, n_tasks) as rows:
         means = rows.aggregate(lambda block: block["labels"].sum(axis=1)) / n_rows
         ensembles = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]
         for done in range(0, params.n_trees, params.trees_per_batch):
@@ -103,6 +103,7 @@ def fit_ensembles(
             _set_leaf_values(rows, models, params)
             ensembles = [_joined(*model) for model in models]
 
+    # Cuts turn from bin numbers into feature values; the last bin's edge, infinity, stands for no split.
     last_bin = params.n_bins - 1
     return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
@@ -145,9 +146,9 @@ def _split_level(
 
     def summarize(block: Block) -> list[np.ndarray]:
         per_model = zip(block["labels"], models, offers, strict=True)
-        return [_histogram(block["bins"], *inputs, level, n_bins) for inputs in per_model]
+        return [_histogram(block["bins"], *inputs, level, params.n_bins) for inputs in per_model]
 
-    n_bins, nodes = params.n_bins, _nodes(level)
+    nodes = _nodes(level)
     for model, offered, histogram in zip(models, offers, rows.aggregate(summarize), strict=True):
         model.batch.features[:, nodes], model.batch.cuts[:, nodes] = _best_splits(histogram, offered, params)
 
@@ -204,6 +205,7 @@ def _histogram(
 
 def _best_splits(histogram: np.ndarray, offers: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
     """For each tree and node, the feature and bin whose split lowers the penalised error the most."""
+    # Indexed by (sums or counts, tree, node, offered feature, highest bin that goes left).
     left = histogram.cumsum(axis=-1).transpose(1, 0, 3, 2, 4)
     whole = left[..., -1:]
     right = whole - left

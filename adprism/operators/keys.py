@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sampling import seeded_uniform
@@ -55,12 +55,10 @@ def lookup(
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(table), list(on), how)
 
-    key_hash = F.xxhash64(*on)
-    hot_keys = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, key_hash, spread_by))
+    hot_keys = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, on, spread_by))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_shares")
+        return side.join(hot_keys, list(on), "left").withColumn("_salt", F.expr(salt)).drop("_shares")
 
     unmatched = " OR ".join(f"{key} IS NULL" for key in on)
     dealt = salted(facts, f"if({unmatched}, hash({spread_by}), pmod(hash({spread_by}), coalesce(_shares, 1)))")
@@ -68,15 +66,15 @@ def lookup(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column, spread_by: str) -> DataFrame:
-    """The heaviest keys' hashes, each with the number of shares to cut it into.
+def _hot_keys(facts: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """At most `_MAX_HOT_KEYS` keys, each with the number of shares to cut it into.
 
     Sizes are estimated from a repeatable sample. They steer only where rows go, never which rows match.
     """
     sample = facts.where(f"{seeded_uniform(0, spread_by)} <= {_SIZING_SAMPLE}")
     shares = f"int(least(ceil(count(*) / {_SIZING_SAMPLE * _ROWS_PER_SHARE}), {_MAX_SHARES}))"
-    sized = sample.groupBy(key_hash.alias("_key_hash")).agg(*named(_shares=shares))
-    return sized.where("_shares > 1").orderBy(F.desc("_shares"), "_key_hash").limit(_MAX_HOT_KEYS)
+    sized = sample.groupBy(*on).agg(*named(_shares=shares))
+    return sized.where("_shares > 1").orderBy(F.desc("_shares"), *on).limit(_MAX_HOT_KEYS)
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
