@@ -45,6 +45,7 @@ COMMANDS = (
     audience.discover_buyer_segments,
     audience.place_new_buyers,
     audience.profile_discovered_segments,
+    audience.audit_segments,
     audience.forecast_segment_drift,
     scoring.score_drafts_with_model,
     scoring.judge_copy_drafts,

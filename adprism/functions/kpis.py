@@ -20,6 +20,7 @@ KPIS = {
 
 
 def is_reliable(bar: ExposureBar) -> str:
+    """Whether the row's impressions and spend clear the bar."""
     return f"(impressions >= {literal(bar.impressions)} AND spend >= {literal(bar.spend)})"
 
 

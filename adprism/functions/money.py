@@ -20,4 +20,5 @@ def money_total(amount: str) -> str:
 
 
 def add_money(one: str, other: str) -> str:
+    """The sum of two amounts, neither null."""
     return f"({_millionths(one)} + {_millionths(other)}) / 1e6 + ({_rest(one)} + {_rest(other)})"

@@ -16,6 +16,7 @@ _PATTERN_SYNTAX = frozenset(r"\.^$*+?()[]{}")
 
 
 def strip(text: str) -> str:
+    """The text without white space at its ends; Spark's `trim` removes only plain spaces."""
     return f"btrim({text}, {literal(SPACE_CHARACTERS)})"
 
 
@@ -30,6 +31,7 @@ def digest(text: str) -> str:
 
 
 def count_characters(text: str, character_class: str) -> str:
+    """How many of the text's characters are in a class, given without its brackets."""
     return f"bigint(length(regexp_replace({text}, {literal(f'[^{character_class}]+')}, '')))"
 
 

@@ -117,6 +117,19 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
     return value
 
 
+def _dated_buyers(spark: SparkSession, input_dir: str, orders: DataFrame) -> DataFrame:
+    quarters = buyer_totals(orders).select("user_id", "first_quarter")
+    return materialize(read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left"))
+
+
+def audit_segments(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Return how well each quarter's buyers fit the stored `user_segments` as they are, and report their silhouette."""
+    orders, _ = read_inputs(spark, input_dir)
+    flagged = clustering.flag_misfit_buyers(_dated_buyers(spark, input_dir, orders))
+    write_report(segmentation.segment_silhouette(flagged), output_dir, "segment_silhouette")
+    return drift.drift_by_quarter(flagged)
+
+
 def forecast_segment_drift(
     spark: SparkSession, input_dir: str, output_dir: str, since: str = RECENT_QUARTER, k: int = 7, seed: int = 0
 ) -> DataFrame:
@@ -126,8 +139,7 @@ def forecast_segment_drift(
     are growing, and which themes get little budget for their return.
     """
     orders, ads = read_inputs(spark, input_dir)
-    quarters = buyer_totals(orders).select("user_id", "first_quarter")
-    buyers = materialize(read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left"))
+    buyers = _dated_buyers(spark, input_dir, orders)
 
     def measure_fit() -> DataFrame:
         flagged = drift.flag_misfits(clustering.cluster_buyers(buyers, output_dir, k, seed))

@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class AppendCounts:
+    """Records in the files, those of them that entered the log, and the log's distinct ids afterwards."""
+
     offered: int
     new: int
     total: int

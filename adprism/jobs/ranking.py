@@ -23,13 +23,14 @@ BACKTEST_MODELS = (*_READS_TEXT, "random")
 
 
 def read_copies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The copy table, pooled once from the staged `ads_with_copy`."""
     return materialize(rollup_copies(read_staged(spark, input_dir, "ads_with_copy")))
 
 
 def backtest_copy_ranker(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 0) -> DataFrame:
     """Train on the earlier copies and measure how well CTR and ROAS are ranked on the later ones.
 
-    Every test copy's scores go to `backtest_scores`; the returned metrics are computed from that table.
+    Every test copy's scores go to `backtest_scores`, and the metrics computed from them to `backtest_metrics`.
     """
     split = temporal_split(read_copies(spark, input_dir))
     trained = {
@@ -48,15 +49,21 @@ def backtest_copy_ranker(spark: SparkSession, input_dir: str, output_dir: str, s
 
     by = ["target", "model"]
     scored = scores if min(split.n_train, split.n_test) >= MIN_COPIES else scores.where("false")
+    metrics = with_every_label(_evaluate(scored, by), target=TARGETS, model=BACKTEST_MODELS)
+    setup = named(cutoff=f"date({literal(split.cutoff)})", n_train=f"{split.n_train}L", n_test=f"{split.n_test}L")
+    report = metrics.select(*by, *setup, "spearman", "win_rate", "top_quartile_precision")
+    return stage_table(report, output_dir, "backtest_metrics")
+
+
+def _evaluate(scored: DataFrame, by: list[str]) -> DataFrame:
     ranks = evaluation.axis_ranks(scored, by)
-    metrics = (
-        evaluation.spearman(scored, ranks, by)
-        .join(evaluation.pairwise_win_rate(scored, ranks, by), by)
-        .join(evaluation.top_quartile_precision(scored, ranks, by), by)
+    correlations, win_rates, precisions = concurrently(
+        scored.sparkSession,
+        lambda: materialize(evaluation.spearman(scored, ranks, by)),
+        lambda: evaluation.pairwise_win_rate(scored, ranks, by),
+        lambda: materialize(evaluation.top_quartile_precision(scored, ranks, by)),
     )
-    setup = named(cutoff=f"date({literal(split.cutoff)})", n_train=f"{split.n_train}L", n_test=f"{split.n_test}L")
-    report = with_every_label(metrics, target=TARGETS, model=BACKTEST_MODELS)
-    return report.select(*by, *setup, "spearman", "win_rate", "top_quartile_precision")
+    return correlations.join(win_rates, by).join(precisions, by)
 
 
 def fit_and_save(copies: DataFrame, model_dir: str, seed: int = 0) -> int:

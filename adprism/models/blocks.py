@@ -37,6 +37,7 @@ def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
 
 
 def in_blocks(rows: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """Slices small enough for their temporary arrays to stay modest."""
     return (rows.slice(start, _BLOCK_ROWS) for start in range(0, len(rows), _BLOCK_ROWS))
 
 

@@ -55,6 +55,7 @@ def candidate_partners(copies: DataFrame, min_gap: float = CLEAR_GAP) -> DataFra
 
 
 def count_candidates(partners: DataFrame) -> int:
+    """The number of candidate pairs behind a table of `candidate_partners`."""
     return int(partners.agg(F.expr(f"coalesce(sum(CAST(earlier_partners AS {_PAIR_COUNT})), 0)")).first()[0])
 
 

@@ -35,8 +35,10 @@ def explode_records(files: DataFrame, array_text: str, schema: Schema, has_id: s
 
 
 def accepted(records: DataFrame) -> DataFrame:
+    """The usable records among those of `explode_records`."""
     return records.where("position IS NOT NULL AND problem IS NULL").drop("problem", "rejected_text")
 
 
 def rejected(records: DataFrame) -> DataFrame:
+    """The files and records that cannot be used, with the reason and their text."""
     return records.where("problem IS NOT NULL").select("file_name", "position", "problem", "rejected_text")

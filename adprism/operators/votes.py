@@ -59,6 +59,7 @@ def _with_voter(votes: DataFrame, personas: DataFrame, how: str) -> DataFrame:
 
 
 def unknown_votes(votes: DataFrame, personas: DataFrame) -> DataFrame:
+    """The votes of voters who are not on the panel."""
     return _with_voter(votes, personas, "left_anti")
 
 

@@ -6,10 +6,12 @@ Schema = Mapping[str, str]
 
 
 def ddl(schema: Schema) -> str:
+    """A schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
 def of_type(data_type: str, *names: str) -> dict[str, str]:
+    """Neighbouring columns that share a type."""
     return dict.fromkeys(names, data_type)
 
 

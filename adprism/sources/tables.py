@@ -31,6 +31,7 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table, read with its declared schema."""
     return spark.read.schema(ddl(RAW[name])).parquet(table_path(folder, name))
 
 
@@ -47,6 +48,7 @@ def check_raw_schema(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def is_staged(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the table has been written completely."""
     return is_complete(spark, table_path(folder, name))
 
 

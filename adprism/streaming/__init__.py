@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files land in a folder.
 
 None of them uses a watermark: lifetime totals must count a row however late it is, and an id that has
-been seen must stay suppressed for good. State therefore grows with the keys, and is kept in RocksDB.
+been seen must stay suppressed for good. State therefore grows with the keys, and is kept on disk:
+in RocksDB, or in the stored table itself.
 """

@@ -23,6 +23,7 @@ _PROGRESS = {
 
 
 def progress_table(log_dir: str) -> KeyedTable:
+    """Where `start_creative_backlog` keeps its result."""
     return KeyedTable(f"{log_dir}/harvest_progress", "account_id", _PROGRESS)
 
 

@@ -23,10 +23,12 @@ _LEADERS = {"group_id": "string", **of_type("bigint", "drafts", "best_draft_id")
 
 
 def tallies_table(output_dir: str) -> KeyedTable:
+    """Where `start_vote_tallies` keeps its result."""
     return KeyedTable(f"{output_dir}/pair_tallies", "pair_id", _TALLIES)
 
 
 def leaders_table(output_dir: str) -> KeyedTable:
+    """Where `start_group_leaders` keeps its result."""
     return KeyedTable(f"{output_dir}/group_leaders", "group_id", _LEADERS)
 
 

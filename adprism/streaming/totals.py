@@ -28,10 +28,12 @@ _BUYER_TOTALS = {
 
 
 def ad_totals_table(output_dir: str) -> KeyedTable:
+    """Where `start_ad_totals` keeps its result."""
     return KeyedTable(f"{output_dir}/live_ad_totals", "ad_id", _AD_TOTALS)
 
 
 def buyer_totals_table(output_dir: str) -> KeyedTable:
+    """Where `start_buyer_totals` keeps its result."""
     return KeyedTable(f"{output_dir}/live_buyer_totals", "user_id", _BUYER_TOTALS)
 
 
