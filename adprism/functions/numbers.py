@@ -22,7 +22,8 @@ def to_number(text: str) -> str:
 
 def digits_to_integer(digits: str) -> str:
     """A run of decimal digits in any script as a bigint; null when empty or too large."""
-    return f"try_cast(translate({digits}, {literal(_DIGITS)}, {literal(_ASCII_DIGITS)}) AS bigint)"
+    # A failing cast throws internally, so the common case of no digits is kept away from it.
+    return f"try_cast(translate(nullif({digits}, ''), {literal(_DIGITS)}, {literal(_ASCII_DIGITS)}) AS bigint)"
 
 
 def ratio(numerator: str, denominator: str) -> str:
