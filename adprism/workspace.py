@@ -32,3 +32,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the shared folder, for results that are read more than once."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """`materialize` as compressed Parquet, for wide rows of which most readers need a few columns."""
+    path = new_run_folder(frame.sparkSession)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
