@@ -1,0 +1,118 @@
+"""A vocabulary of the words and word stems that tell toxic texts from others.
+
+A few insults hardly move a cosine over all words, whose neighbours just share the topic. So each word counts
+as its most telling form, and all words that tell nothing are pooled into one term that stands for length.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adprism.functions.sql import named
+from adprism.llm.batches import as_lists, as_structs, map_texts, owners, per_worker, run_starts, text_slices
+from adprism.llm.block_max import SparseRows
+from adprism.llm.words import WHITESPACE_AND_PUNCTUATION, WordMemo, find_words
+
+_STEM_LENGTHS = range(3, 9)
+
+
+class TermCounter:
+    """Counts terms. Term i is `forms[i]`, most telling first, and the one after them is any other word."""
+
+    def __init__(self, forms: Sequence[str]) -> None:
+        self._forms = pa.array(forms, pa.string())
+        self._terms_of = WordMemo(self._terms_of_new_words, capacity=200_000)
+
+    def _terms_of_new_words(self, words: pa.StringArray) -> pa.Array:
+        matches = [pc.index_in(form, self._forms) for form in _forms(words)]
+        return pc.min_element_wise(*matches).fill_null(len(self._forms))
+
+    def __call__(self, texts: pa.Array) -> SparseRows:
+        words = find_words(texts, WHITESPACE_AND_PUNCTUATION)
+        width = len(self._forms) + 1
+        cells = owners(words.offsets) * width + self._terms_of(words.strings()).to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
+        return SparseRows(cells % width, counts, np.searchsorted(cells, np.arange(len(texts) + 1) * width))
+
+
+def term_counts(spark: SparkSession, forms: Sequence[str], text: Column | str) -> Column:
+    """A text's terms in ascending order, as an array of (term, count)."""
+    counter = per_worker(spark, partial(TermCounter, forms))
+
+    def count(texts: pa.Array) -> pa.Array:
+        terms, counts, offsets = counter.value(texts)
+        return as_lists(as_structs(term=terms, count=counts), offsets)
+
+    return map_texts(text, count, "array<struct<term: long, count: long>>")
+
+
+def choose_forms(examples: DataFrame, max_terms: int) -> list[str]:
+    """The words, and stems ending in `*`, that are clearly commoner in the `toxic` examples, clearest first."""
+    spark = examples.sparkSession
+    total, toxic, size = examples.selectExpr("count(*)", "count_if(toxic)", "sum(octet_length(text))").first()
+    if toxic in (0, total):
+        return []
+    # Bonferroni's rule for the G statistic. About one form per 100 bytes is common enough to be a candidate.
+    least_evidence = 2 * math.log(max(size / 100, 10))
+
+    def telling(counts: DataFrame) -> list:
+        summed = counts.groupBy("form").agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
+        scored = summed.where(f"toxic / texts > {toxic / total}").withColumn("evidence", _g_statistic(total, toxic))
+        best = scored.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), F.desc("form"))
+        return [row.form for row in best.limit(max_terms).collect()]
+
+    forms = telling(examples.select("text", "toxic").mapInArrow(_count_forms, "form string, texts long, toxic long"))
+    # A short stem may owe its evidence to a longer one, so the test is repeated on the words that each form keeps.
+    kept = examples.select("toxic", F.inline_outer(term_counts(spark, forms, "text"))).where(f"term < {len(forms)}")
+    return [forms[term] for term in sorted(telling(kept.select(*named(form="term", texts="1", toxic="int(toxic)"))))]
+
+
+def _g_statistic(total: int, toxic: int) -> Column:
+    """The likelihood-ratio statistic for a form that is in `texts` examples, `toxic` of them toxic."""
+    with_form, toxic_with = F.col("texts"), F.col("toxic")
+    cells = [
+        (toxic_with, with_form * toxic),
+        (with_form - toxic_with, with_form * (total - toxic)),
+        (toxic - toxic_with, (total - with_form) * toxic),
+        (total - toxic - with_form + toxic_with, (total - with_form) * (total - toxic)),
+    ]
+    return 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
+
+
+def _forms(words: pa.StringArray) -> list[pa.StringArray]:
+    """Each word's letters and digits in lower case, and its stem of each length; null where it is too short."""
+    words = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
+    sizes = pc.utf8_length(words)
+    forms = [pc.if_else(pc.greater(sizes, 0), words, None)]
+    for size in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "", "*")
+        forms.append(pc.if_else(pc.greater_equal(sizes, size), stems, None))
+    return forms
+
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_pairs(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(texts << 32 | codes)
+        pairs = pairs[run_starts(pairs)]
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        words = find_words(batch["text"], WHITESPACE_AND_PUNCTUATION)
+        distinct = words.strings().dictionary_encode()
+        word_texts, word_codes = distinct_pairs(owners(words.offsets), distinct.indices.to_numpy())
+        for forms in _forms(distinct.dictionary):
+            encoded = forms.dictionary_encode(null_encoding="encode")
+            texts, codes = distinct_pairs(word_texts, encoded.indices.to_numpy()[word_codes])
+            counted = {
+                "form": encoded.dictionary,
+                "texts": np.bincount(codes),
+                "toxic": np.bincount(codes[is_toxic[texts]], minlength=len(encoded.dictionary)),
+            }
+            yield pa.record_batch(counted).drop_null()
