@@ -75,7 +75,7 @@ def nearest_neighbours(
 
     @F.arrow_udf("double")
     def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        return (_units(first, width) * _units(second, width)).sum(axis=1).clip(-1, 1)
+        return pa.array((_units(first, width) * _units(second, width)).sum(axis=1).clip(-1, 1))
 
     return best_hits(pairs.select("query_id", "vec_id", cosine("query", "embedding").alias("score")), k)
 
