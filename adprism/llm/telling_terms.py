@@ -86,13 +86,13 @@ def _g_statistic(total: int, toxic: int) -> Column:
 
 
 def _forms(words: pa.StringArray) -> list[pa.StringArray]:
-    """Each word's letters and digits in lower case, and its stem of each length; null where it is too short."""
+    """Each word's letters and digits in lower case, and its stem of each shorter length, or else null."""
     words = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
     sizes = pc.utf8_length(words)
     forms = [pc.if_else(pc.greater(sizes, 0), words, None)]
     for size in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "", "*")
-        forms.append(pc.if_else(pc.greater_equal(sizes, size), stems, None))
+        forms.append(pc.if_else(pc.greater(sizes, size), stems, None))
     return forms
 
 
