@@ -163,7 +163,7 @@ class _Tagger:
         self._names = pa.array([*languages, UNDETERMINED])
         self._labels = len(languages)
         self._crf = crf
-        self._potentials = WordMemo(self._potentials_of_new_words, capacity=1_000_000 // max(self._labels, 4))
+        self._potentials = WordMemo(self._potentials_of_new_words, max_bytes=16 << 20)
 
     def _potentials_of_new_words(self, words: pa.StringArray) -> pa.Array:
         """A row of label potentials for each word, or null for a word without letters."""

@@ -27,7 +27,7 @@ class TermCounter:
 
     def __init__(self, forms: Sequence[str]) -> None:
         self._forms = pa.array(forms, pa.string())
-        self._terms_of = WordMemo(self._terms_of_new_words, capacity=200_000)
+        self._terms_of = WordMemo(self._terms_of_new_words, max_bytes=12 << 20)
 
     def _terms_of_new_words(self, words: pa.StringArray) -> pa.Array:
         matches = [pc.index_in(form, self._forms) for form in _forms(words)]

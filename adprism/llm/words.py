@@ -15,6 +15,7 @@ WHITESPACE = b" \t\n\v\f\r"
 WHITESPACE_AND_PUNCTUATION = WHITESPACE + string.punctuation.encode()
 
 _LONG_WORD_BYTES = 64
+_MEMO_SLOTS = 1 << 22
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -49,21 +50,23 @@ class Words(NamedTuple):
         return as_binary(self.data.translate(None, self.separators), offsets_of(self.sizes)).view(pa.string())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, read eight bytes at a time."""
-        eight_from = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        heads = eight_from[self.starts] & _LOW_BYTES[np.minimum(self.sizes, 8)]
-        hashes = chain(self.sizes.astype(np.uint64), heads)
-        longer = np.flatnonzero(self.sizes > 8)
-        for done in range(8, _LONG_WORD_BYTES, 8):
-            left = self.sizes[longer] - done
-            following = eight_from[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = chain(hashes[longer], following)
-            longer = longer[left > 8]
-            if not len(longer):
-                break
-        for word, start in zip(longer, self.starts[longer]):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + self.sizes[word]])
-        return hashes
+        return hash_ranges(self.data, self.starts, self.sizes)
+
+
+def hash_ranges(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, read eight at a time."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    hashes = chain(sizes.astype(np.uint64), eight_from[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        hashes[longer] = chain(hashes[longer], eight_from[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
+        longer = longer[left > 8]
+        if not len(longer):
+            break
+    for word, start in zip(longer, starts[longer]):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[start : start + sizes[word]])
+    return hashes
 
 
 def find_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = True) -> Words:
@@ -110,25 +113,33 @@ def find_shingles(texts: pa.Array, width: int) -> Shingles:
 
 
 class WordMemo:
-    """Applies a costly function to distinct words only, and remembers its results for the commonest ones."""
+    """Applies a costly function to distinct words only, and remembers its results until they fill `max_bytes`.
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], capacity: int = 400_000) -> None:
+    A word's hash only says where to look for it: a result is reused only if the stored word is the same.
+    """
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 32 << 20) -> None:
         self._compute = compute
-        self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._results = compute(self._words)
-        self._uses = np.zeros(0, np.int64)
+        self._max_bytes = max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([""])
+        self._results = self._compute(self._words)
+        self._rows = np.zeros(_MEMO_SLOTS, np.int32)
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes = encoded.indices[known:]
-        results = pa.concat_arrays([self._results, self._compute(encoded.dictionary[known:])])
-
-        uses = np.bincount(codes.to_numpy(), minlength=len(results))
-        uses[:known] += self._uses
-        kept = np.flatnonzero(pc.binary_length(encoded.dictionary).to_numpy() <= _LONG_WORD_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argpartition(uses[kept], -self._capacity)[-self._capacity :]])
-        self._words, self._results, self._uses = encoded.dictionary.take(kept), results.take(kept), uses[kept]
-        return results.take(codes)
+        encoded = words.dictionary_encode()
+        data, offsets = bytes_of(encoded.dictionary)
+        slots = hash_ranges(data.tobytes(), offsets[:-1], np.diff(offsets)) % _MEMO_SLOTS
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), encoded.dictionary))
+        rows[new] = self._rows[slots[new]] = len(self._words) + np.arange(len(new))
+
+        new_words = encoded.dictionary.take(new)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._results = pa.concat_arrays([self._results, self._compute(new_words)])
+        results = self._results.take(rows).take(encoded.indices)
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._forget()
+        return results
