@@ -58,8 +58,8 @@ def choose_forms(examples: DataFrame, max_terms: int) -> list[str]:
     total, toxic, size = examples.selectExpr("count(*)", "count_if(toxic)", "sum(octet_length(text))").first()
     if toxic in (0, total):
         return []
-    # Bonferroni's rule for the G statistic. About one form per 100 bytes is common enough to be a candidate.
-    least_evidence = 2 * math.log(max(size / 100, 10))
+    # Bonferroni's rule for the G statistic: texts hold about one distinct form per 20 bytes, and each is a test.
+    least_evidence = 2 * math.log(max(size / 20, 10))
 
     def telling(counts: DataFrame) -> list:
         summed = counts.groupBy("form").agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
