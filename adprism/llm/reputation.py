@@ -87,9 +87,8 @@ def site_reputation(
     posterior = _totals(suffixes, "parent").withColumns(columns(alpha="bad + 1D", beta="pages - bad + 1D"))
     for level in (suffixes, domains, sites):
         posterior = _shrunk(level, posterior, settings)
-    bound = beta_quantile(F.col("alpha"), F.col("beta"), 1 - settings.confidence)
-    rated = posterior.select(*named(site="name"), "pages", "bad", *named(bad_rate="alpha / (alpha + beta)"), bound)
-    return rated.toDF(*rated.columns[:-1], "bad_rate_bound")
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), settings.confidence).alias("bad_rate_bound")
+    return posterior.select(*named(site="name"), "pages", "bad", *named(bad_rate="alpha / (alpha + beta)"), bound)
 
 
 def _totals(rows: DataFrame, by: str) -> DataFrame:
@@ -127,19 +126,16 @@ def _overdispersion(members: DataFrame, settings: ReputationSettings) -> float:
     return min(max(signal / (signal + noise), least), most) if signal > 0 else least
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of the beta distribution, by Paulson's cube-root approximation; good to about 0.01.
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """What a beta variable exceeds with a probability over one half, by Paulson's cube-root approximation.
 
-    The approximation needs parameters of 1 at least, so smaller ones are raised to that.
+    It is good to about 0.01. A `beta` below 1 is taken as 1, which can only lower the bound.
     """
-    if not 0.005 <= probability <= 0.995:
-        raise ValueError("the approximation holds for probabilities from 0.005 to 0.995")
-    z = NormalDist().inv_cdf(probability)
-    alpha, beta = F.greatest(alpha, F.lit(1.0)), F.greatest(beta, F.lit(1.0))
-    a, b = 1 / (9 * alpha), 1 / (9 * beta)
-    root = F.sqrt(F.pow(1 - a, 2) * b + F.pow(1 - b, 2) * a - z * z * a * b)
-    odds = alpha / beta * F.pow((F.pow(1 - a, 2) - z * z * a) / ((1 - a) * (1 - b) - z * root), 3)
-    return odds / (1 + odds)
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1.0))
+    a, b = F.least(1 / (9 * alpha), F.lit(1.0)), 1 / (9 * beta)
+    margin = F.pow(1 - a, 2) - z * z * a
+    odds = alpha / beta * F.pow(margin / ((1 - a) * (1 - b) + z * F.sqrt(margin * b + F.pow(1 - b, 2) * a)), 3)
+    return F.when(margin > 0, odds / (1 + odds)).otherwise(0.0)
 
 
 def is_junk_page(html: Column | str, max_symbol_share: float = 0.1) -> Column:
