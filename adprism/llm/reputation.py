@@ -75,9 +75,8 @@ def site_reputation(
     outcomes: DataFrame, other_sites: DataFrame, settings: ReputationSettings = ReputationSettings()
 ) -> DataFrame:
     """A row for each `site` of `outcomes` (url, bad) or `other_sites` (site), with its counts and posterior."""
-    labelled = outcomes.where("bad IS NOT NULL").select(
-        site_name(url_host("url")).alias("site"), *named(pages="1L", bad="bigint(boolean(bad))")
-    )
+    counted = named(pages="bigint(bad IS NOT NULL)", bad="bigint(boolean(bad) IS TRUE)")
+    labelled = outcomes.select(site_name(url_host("url")).alias("site"), *counted)
     seen = labelled.union(other_sites.select("site", *named(pages="0L", bad="0L"))).where("site != ''")
     domain = registered_domain(F.col("name"), settings.compound_suffixes)
     sites = materialize(_totals(seen, "site").withColumn("parent", domain))
@@ -135,7 +134,9 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     a, b = F.least(1 / (9 * alpha), F.lit(1.0)), 1 / (9 * beta)
     margin = F.pow(1 - a, 2) - z * z * a
     odds = alpha / beta * F.pow(margin / ((1 - a) * (1 - b) + z * F.sqrt(margin * b + F.pow(1 - b, 2) * a)), 3)
-    return F.when(margin > 0, odds / (1 + odds)).otherwise(0.0)
+    # The approximation is at its worst near alpha = 1, where the bound has a closed form that holds above it too.
+    closed_form = F.when(alpha >= 1, 1 - F.pow(confidence, 1 / beta))
+    return F.greatest(F.when(margin > 0, odds / (1 + odds)), closed_form, F.lit(0.0))
 
 
 def is_junk_page(html: Column | str, max_symbol_share: float = 0.1) -> Column:
