@@ -41,9 +41,11 @@ def near_duplicate_groups(
     """One row for each row of `docs` (doc_id, text), with its group.
 
     `n_shingles` is the size of its shingle set, `component_id` the least `doc_id` that links lead to, its own
-    included, and `component_size` the number of rows they lead to. `digest` identifies its exact text.
+    included, and `component_size` the number of rows they lead to. `digest` identifies its exact text, and
+    `component_digest` that of the group's first row.
+
     A text that is null or has no word is linked to nothing. Rows that repeat an id or have none are documents
-    like any other, and a group without any id has a null `component_id`.
+    like any other, and a group without any id has a null `component_id`. Other columns are ignored.
     """
     keyed = docs.select("doc_id", _digest("text").alias("digest"), valid_text("text").alias("text"))
     rows = materialize(keyed.select("doc_id", "digest"))
@@ -58,18 +60,21 @@ def near_duplicate_groups(
 
     placed = _with_component(texts.select("digest", "node", "n_shingles"), components).join(copies, "digest")
     placed = materialize(placed)
-    groups = placed.groupBy("component").agg(*named(component_id="min(first_id)", component_size="sum(copies)"))
+    first_text = "min_by(digest, struct(first_id IS NULL, first_id, digest))"
+    groups = placed.groupBy("component").agg(
+        *named(component_id="min(first_id)", component_size="sum(copies)", component_digest=first_text)
+    )
     grouped = lookup(rows, lookup(placed, groups, ["component"], "node"), ["digest"], "doc_id")
     alone = named(
         component_id="if(n_shingles = 0, doc_id, component_id)", component_size="if(n_shingles = 0, 1, component_size)"
     )
-    return grouped.select("doc_id", "n_shingles", *alone, "digest")
+    return grouped.select("doc_id", "n_shingles", *alone, "digest", "component_digest")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of the `near_duplicate_groups`: one with the least `doc_id`."""
     members = near_duplicate_groups(docs, similarity).where("component_size > 1")
-    verdicts = members.groupBy("digest").agg(*named(first_id="min(doc_id)", stays="bool_or(doc_id <=> component_id)"))
+    verdicts = members.groupBy("digest").agg(*named(first_id="min(doc_id)", stays="any(digest = component_digest)"))
     verdicts = materialize(verdicts)
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", _digest("text").alias("digest"))
     judged = lookup(keyed, verdicts, ["digest"], "doc_id", table_rows=verdicts.count())

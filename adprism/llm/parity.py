@@ -115,7 +115,7 @@ class Similarity:
 
     def _verify(self, first: np.ndarray, second: np.ndarray) -> bool:
         common = np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
-        return 100 * common >= self.percent * (len(first) + len(second) - common)
+        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
     def _max_difference(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
         """The largest symmetric difference of linked sets of these sizes."""

@@ -114,7 +114,7 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact and near copies."""
-    return near_duplicate_groups(read_table(spark, folder, "documents")).drop("digest")
+    return near_duplicate_groups(read_table(spark, folder, "documents")).drop("digest", "component_digest")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
