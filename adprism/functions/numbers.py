@@ -26,6 +26,12 @@ def digits_to_integer(digits: str) -> str:
     return f"try_cast(translate(nullif({digits}, ''), {literal(_DIGITS)}, {literal(_ASCII_DIGITS)}) AS bigint)"
 
 
+def to_bigint(count: str) -> str:
+    """A decimal count as a bigint. Unlike the rest here it fails if it must, as a missing count would mislead."""
+    too_large = f"raise_error(concat('a count of ', {count}, ' does not fit a bigint'))"
+    return f"if(abs({count}) > {2**63 - 1}, {too_large}, CAST({count} AS bigint))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient in double precision; null when the denominator is zero."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -3,19 +3,64 @@
 from adprism.functions.numbers import to_number
 from adprism.functions.sql import let, literal
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+ACTION_FIELDS = "action_type string, value string"
+# By default the parser gives up on a string of 20 million characters, and a whole export can be one string.
+ANY_STRING_LENGTH = str(2**31 - 1)
 
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": ANY_STRING_LENGTH}
+_QUOTE_BEFORE_BRACE = literal(r'"(?=\{|\\u007[bB])')
 
-def parse_json(text: str, data_type: str) -> str:
-    """`text` as a value of `data_type`; null if it is malformed or another kind of value.
 
-    A field of the wrong kind nulls only itself, and a field declared as a string receives nested JSON
-    as text. `from_json` alone ignores anything after the first value and turns bad input into a
-    struct of nulls, so the text is put into an envelope whose last field shows that all of it was read.
+def parse_object(text: str, fields: str) -> str:
+    """`text` as a struct of `fields`; null unless all of it is one JSON object.
+
+    A field of the wrong kind nulls only itself, and a field declared as a string receives nested JSON as text.
+    """
+    return _parse_whole(text, f"struct<{fields}, _seal string>", '{"_seal":"#"}', "pair[1]._seal")
+
+
+def parse_array(text: str) -> str:
+    """Each element as its `text` and whether it `is_object`; null unless all of `text` is one JSON array."""
+
+    def elements(array: str) -> str:
+        return _parse_whole(array, "array<string>", '["#"]', "get(pair[1], 0)")
+
+    told_apart = f"if(whole RLIKE {_QUOTE_BEFORE_BRACE}, {elements(without_lookalikes('whole'))}, texts)"
+    paired = f"zip_with(texts, {told_apart}, (text, told) -> struct(text, {is_object('told')} AS is_object))"
+    return let("whole", text, let("texts", elements("whole"), paired))
+
+
+def without_lookalikes(text: str) -> str:
+    """JSON with a space at the start of each string that, once parsed as text, could pass for an object."""
+    return f"""regexp_replace({text}, {_QUOTE_BEFORE_BRACE}, '" ')"""
+
+
+def is_object(value: str) -> str:
+    """Whether a value that was parsed as text, from JSON `without_lookalikes`, is an object."""
+    return f"startswith({value}, '{{')"
+
+
+def _parse_whole(text: str, data_type: str, seal_template: str, parsed_seal: str) -> str:
+    """`from_json` alone ignores whatever follows the first value, and turns bad input into a struct of nulls.
+
+    So the text is parsed as the first of exactly two array elements. The second holds the text's own hash,
+    which shows that the parser got there and which the text cannot imitate.
+    """
+    sealed = f"concat('[', raw, ',', replace({literal(seal_template)}, '#', string(xxhash64(raw))), ']')"
+    options = ", ".join(literal(part) for option in _PARSER_OPTIONS.items() for part in option)
+    parsed = f"from_json({sealed}, {literal(f'array<{data_type}>')}, map({options}))"
+    checked = f"if(size(pair) = 2 AND {parsed_seal} = string(xxhash64(raw)), pair[0], NULL)"
+    return let("raw", text, let("pair", parsed, checked))
+
+
+def actions_one_by_one(payload_text: str, key: str) -> str:
+    """A payload's array of actions, with null for each element that is not an object.
+
+    This is slower than declaring the array's type, under which one stray element voids all the others.
     """
-    envelope = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
-    parsed = f"from_json({envelope}, {literal(f'value {data_type}, closed boolean')}, {_STRICT})"
-    return let("envelope", parsed, "if(envelope.closed, envelope.value, NULL)")
+    elements = parse_object(without_lookalikes(payload_text), f"{key} array<string>") + f".{key}"
+    action = f"if({is_object('element')}, {parse_object('element', ACTION_FIELDS)}, NULL)"
+    return f"transform({elements}, element -> {let('action', action, 'struct(action.action_type, action.value)')})"
 
 
 def first_action_value(actions: str, action_type: str | None = None) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from adprism.functions.numbers import clearly_apart, clip, highest_clearly_below, ratio
+from adprism.functions.numbers import clearly_apart, clip, highest_clearly_below, ratio, to_bigint
 from adprism.functions.sampling import seeded_hash
 from adprism.functions.sql import array, columns, named, struct
 from adprism.operators.keys import lookup
@@ -96,7 +96,7 @@ def pairwise_win_rate(scored: DataFrame, ranks: DataFrame, by: Sequence[str], mi
     pairs = f"2 * {unordered_pairs(f'kind = {everyone}')}"
     wins = f"2 * {unordered_pairs('kind >= 0')} + {unordered_pairs(f'kind = {same_score}')}"
     return swept.groupBy(*by).agg(
-        *named(pairs=f"try_cast({pairs} AS bigint)", wins=f"try_cast({wins} AS bigint)", win_rate=ratio(wins, pairs))
+        *named(pairs=to_bigint(pairs), wins=to_bigint(wins), win_rate=ratio(wins, pairs))
     )
 
 

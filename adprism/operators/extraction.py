@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from adprism.functions.aggregates import total
 from adprism.functions.dates import month_label
 from adprism.functions.numbers import finite, to_number
-from adprism.functions.payloads import first_action_value, parse_json
+from adprism.functions.payloads import ACTION_FIELDS, actions_one_by_one, first_action_value, parse_object
 from adprism.functions.sql import columns, named
 from adprism.sources.schemas import AD_DAILY, ORDERS, RANKINGS, ddl, of_type
 
@@ -21,9 +21,10 @@ _VIDEO_KEYS = {
     **{f"video_p{percent}": f"video_p{percent}_watched_actions" for percent in (25, 50, 75, 95, 100)},
     "video_avg_watch_s": "video_avg_time_watched_actions",
 }
+_ACTION_KEYS = ("actions", *_VIDEO_KEYS.values())
 _PAYLOAD = {
     **of_type("string", *_LABEL_KEYS, *_NUMBER_KEYS.values()),
-    **of_type("array<struct<action_type:string,value:string>>", "actions", *_VIDEO_KEYS.values()),
+    **of_type(f"array<struct<{ACTION_FIELDS}>>", *_ACTION_KEYS),
 }
 
 
@@ -34,16 +35,23 @@ def parse_money(insights: DataFrame) -> DataFrame:
 
 def flatten_payload(insights: DataFrame) -> DataFrame:
     """Replace the JSON payload by eighteen columns, all null where it cannot be read."""
-    purchases = first_action_value("payload.actions", "purchase")
-    purchases_on_any_channel = first_action_value("payload.actions", "omni_purchase")
+    purchases = first_action_value("actions", "purchase")
+    purchases_on_any_channel = first_action_value("actions", "omni_purchase")
     flat = columns(
         **{key: f"payload.{key}" for key in _LABEL_KEYS},
         **{name: to_number(f"payload.{key}") for name, key in _NUMBER_KEYS.items()},
-        **{name: first_action_value(f"payload.{key}") for name, key in _VIDEO_KEYS.items()},
+        **{name: first_action_value(key) for name, key in _VIDEO_KEYS.items()},
         purchases_meta=f"coalesce(nullif({purchases}, 0), {purchases_on_any_channel})",
     )
-    parsed = insights.withColumns(columns(payload=parse_json("json", f"struct<{ddl(_PAYLOAD)}>")))
-    return parsed.withColumns(flat).drop("json", "payload")
+    parsed = insights.withColumns(columns(payload=parse_object("json", ddl(_PAYLOAD))))
+    with_actions = parsed.withColumns(columns(**{key: _actions(key) for key in _ACTION_KEYS}))
+    return with_actions.withColumns(flat).drop("json", "payload", *_ACTION_KEYS)
+
+
+def _actions(key: str) -> str:
+    """An array of the parsed payload; read again with care if it is missing although the text may hold its key."""
+    may_be_there = rf"payload IS NOT NULL AND (contains(json, '\"{key}\"') OR contains(json, '\\u00'))"
+    return f"coalesce(payload.{key}, if({may_be_there}, {actions_one_by_one('json', key)}, NULL))"
 
 
 def extract_ad_days(raw_insights: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def insight_quality_by_month(raw_insights: DataFrame) -> DataFrame:
         "no_ad_id": f"{LIVE} AND coalesce(ad_id, '') = ''",
         "no_account": f"{LIVE} AND account_id IS NULL",
         "bad_money": f"{LIVE} AND ({' OR '.join(junk_money)})",
-        "bad_payload": f"{LIVE} AND {parse_json('json', 'struct<objective:string>')} IS NULL",
+        "bad_payload": f"{LIVE} AND {parse_object('json', 'objective string')} IS NULL",
     }
     ad_day = f"if({LIVE} AND {HAS_AD_ID} AND date IS NOT NULL, struct(ad_id, offering_id), NULL)"
     checked = raw_insights.select("date", *named(ad_day=ad_day, **checks))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from adprism.functions.payloads import parse_json
+from adprism.functions.payloads import parse_array, parse_object
 from adprism.functions.sql import columns, first_case, named
 from adprism.sources.schemas import Schema, ddl
 
 
 def explode_records(files: DataFrame, array_text: str, schema: Schema, has_id: str) -> DataFrame:
-    """One row per array element, as `record` at `position`, beside the file's other columns.
+    """One row per array element, as `record` and `record_text` at `position`, beside the file's other columns.
 
     A file that is unreadable or holds an empty array has one row without a position. `problem` says
     what is wrong with a file or record, if anything, and `rejected_text` then keeps it as it came.
@@ -16,7 +16,7 @@ def explode_records(files: DataFrame, array_text: str, schema: Schema, has_id: s
     """
     carried = [name for name in files.columns if name != "content"]
     elements = (
-        files.withColumns(columns(elements=parse_json(array_text, "array<string>")))
+        files.withColumns(columns(elements=parse_array(array_text)))
         .select(*carried, "elements", *named(unreadable="elements IS NULL", text="if(elements IS NULL, content, NULL)"))
         .selectExpr(*carried, "unreadable", "text", "posexplode_outer(elements) AS (position, element)")
     )
@@ -27,10 +27,11 @@ def explode_records(files: DataFrame, array_text: str, schema: Schema, has_id: s
         ]
     )
     return (
-        elements.withColumns(columns(record=parse_json("element", f"struct<{ddl(schema)}>")))
+        elements.withColumns(columns(record_text="if(element.is_object, element.text, NULL)"))
+        .withColumns(columns(record=parse_object("record_text", ddl(schema))))
         .withColumns(columns(problem=problem))
-        .withColumns(columns(rejected_text="if(problem IS NULL, NULL, coalesce(element, text))"))
-        .select(*carried, "position", "record", "problem", "rejected_text")
+        .withColumns(columns(rejected_text="if(problem IS NULL, NULL, coalesce(element.text, text))"))
+        .select(*carried, "position", "record", "record_text", "problem", "rejected_text")
     )
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from adprism.functions.aggregates import weighted_mean
 from adprism.functions.money import money_total
 from adprism.functions.numbers import to_number
-from adprism.functions.payloads import parse_json
+from adprism.functions.payloads import is_object, parse_object, without_lookalikes
 from adprism.functions.sql import columns, named, struct
 from adprism.operators.keys import lookup
 from adprism.operators.records import accepted, explode_records
+from adprism.sources.schemas import ddl
 
 PANEL_METHODS = ("panel_majority", "panel_users", "panel_rev", "panel_conf")
 
@@ -22,8 +23,15 @@ def side(a_wins: str) -> str:
 
 
 def vote_records(files: DataFrame) -> DataFrame:
-    """The records of vote files, in the form that `explode_records` describes."""
-    return explode_records(files, "content", _RECORD, has_id="record.pair_id IS NOT NULL")
+    """The records of vote files, in the form that `explode_records` describes.
+
+    A record's `votes` list each `persona_id` with the text of its `vote`, which is null unless it is an object.
+    """
+    records = explode_records(files, "content", _RECORD, has_id="record.pair_id IS NOT NULL")
+    told_apart = f"map_values({parse_object(without_lookalikes('record_text'), ddl(_RECORD))}.votes)"
+    vote = f"struct(entry.key AS persona_id, if({is_object('told')}, entry.value, NULL) AS vote)"
+    votes = f"zip_with(map_entries(record.votes), {told_apart}, (entry, told) -> {vote})"
+    return records.withColumns(columns(record=f"struct(record.pair_id, {votes} AS votes)")).drop("record_text")
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -39,10 +47,10 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def _with_one_row_per_voter(latest: DataFrame) -> DataFrame:
     """A record without votes keeps one row, with a null persona. Of a key given twice, the last entry counts."""
-    entries = latest.selectExpr("*", "posexplode_outer(votes) AS (entry, persona_id, vote)")
-    is_last = "entry = size(votes) - array_position(reverse(map_keys(votes)), persona_id)"
+    entries = latest.selectExpr("*", "posexplode_outer(votes) AS (entry, voter)").select("*", "voter.*")
+    is_last = "entry = size(votes) - array_position(reverse(votes.persona_id), persona_id)"
     parsed = entries.where(f"entry IS NULL OR {is_last}").withColumns(
-        columns(vote=parse_json("vote", "struct<choice:string,conf:string>"))
+        columns(vote=parse_object("vote", "choice string, conf string"))
     )
     answers = named(choice="vote.choice", conf=to_number("vote.conf"))
     return parsed.select("pair_id", "persona_id", *answers, "file_name", "n_records")

@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from adprism.functions import arrays, dates, money, numbers, payloads, text
 from adprism.functions.sql import literal
@@ -91,11 +92,26 @@ def test_json_must_be_whole_and_of_the_declared_kind(spark):
     # Made-up payloads, most of them broken on purpose.
     readable = ["{}", ' {"a": 1} ', '{"a": "x", "b": "not an array"}']
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", '"a"', "", None]
-    parsed = payloads.parse_json("x", "struct<a:string,b:array<string>>")
+    broken += ['{"a": 1},"x":1', '{"a": 1},{}', '{"a": 1},{"_seal":"0"}]', '{"a": 1}]']
+    parsed = payloads.parse_object("x", "a string, b array<string>")
     assert_maps(spark, f"{parsed} IS NOT NULL", {**dict.fromkeys(readable, True), **dict.fromkeys(broken, False)})
     assert_maps(spark, f"{parsed}.a", {readable[-1]: "x"})
 
 
+def test_an_array_must_be_whole_and_strings_in_it_are_not_objects(spark):
+    # Made-up arrays, some broken on purpose.
+    kinds = {"[]": [], r'[{"a": "{"}, "{}", "\u007b}", " {}", 5, [{}]]': [True, *[False] * 5], "[null]": [None]}
+    broken = ['[{}],"x":1', "[{}],[]", '[{}],["0"]]', "[{}", "{}", '"[]"', "null", "", None]
+    assert_maps(spark, f"{payloads.parse_array('x')}.is_object", kinds | dict.fromkeys(broken))
+
+
+def test_a_count_beyond_a_bigint_is_an_error(spark):
+    counted = numbers.to_bigint("CAST(x AS decimal(38, 0))")
+    assert_maps(spark, counted, {str(2**63 - 1): 2**63 - 1, None: None})
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        evaluate(spark, counted, [str(2**63)])
+
+
 def test_statistics_within_an_array(spark):
     assert_maps(spark, arrays.median_of("x"), {(): None, (3.0,): 3.0, (9.0, 1.0, 2.0, 4.0): 3.0}, "array<double>")
     modes = {(): None, ("b", "a"): "a", tuple("cbcab"): "b", tuple("acbcc"): "c"}
