@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -33,6 +34,7 @@ COMMANDS = (
     history.build_ads_master,
     harvest.append_ad_files,
     harvest.pending_creative_batches,
+    harvest.next_creative_batch,
     harvest.append_creative_files,
     history.build_ads_with_copy,
     history.build_copy_table,
@@ -101,5 +103,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     match function(build_session(), **arguments):
         case DataFrame() as result:
             result.show(truncate=40)
+        case dict() as answer:
+            print(json.dumps(answer))
         case StreamingQuery() as stream:
             stream.awaitTermination()

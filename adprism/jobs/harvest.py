@@ -11,7 +11,8 @@ from adprism.functions.sql import named
 from adprism.operators import harvest
 from adprism.operators.records import rejected
 from adprism.sources.files import read_export_files
-from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
+from adprism.sources.log_index import IndexedLog
+from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.sources.tables import write_figures, write_json_lines
 from adprism.workspace import materialize
 
@@ -27,65 +28,82 @@ class AppendCounts:
     total: int
 
 
-def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCounts:
+def append_exports(files: DataFrame, target: IndexedLog) -> tuple[DataFrame, AppendCounts]:
     """Append the first record of every id that the log lacks, and set aside what cannot be used.
 
-    What is new is decided against the log itself, so a replayed file or a rerun after a stop adds nothing twice.
+    Returns the new lines and the counts. What is new is decided against the log itself, so a replayed file
+    or a rerun after a stop adds nothing twice.
     """
-    spark = files.sparkSession
-    parsed = harvest.export_records(files, log)
-    records, held = concurrently(spark, lambda: materialize(parsed), lambda: log.read_ids(spark, log_dir))
-
-    def append() -> int:
-        additions = harvest.new_lines(records, held, log)
-        if n_additions := additions.count():
-            log.append(additions, log_dir)
-        return n_additions
-
-    new, offered, held_before = concurrently(
-        spark, append, lambda: _set_aside(records, log, log_dir), held.select(log.key).distinct().count
-    )
-    counts = AppendCounts(offered, new, held_before + new)
+    log = target.log
+    records = materialize(harvest.export_records(files, log))
+
+    def append() -> tuple[DataFrame, int]:
+        lines = materialize(harvest.new_lines(records, target.held_among(records), target.manifest.last_seq, log))
+        return lines, target.append(lines)
+
+    (additions, new), offered = concurrently(files.sparkSession, append, lambda: _set_aside(records, target))
+    counts = AppendCounts(offered, new, target.manifest.distinct_ids)
     logger.info("%s: %s", log.name, counts)
-    return counts
+    return additions, counts
 
 
-def _set_aside(records: DataFrame, log: HarvestLog, log_dir: str) -> int:
-    """Store the rejects under a name derived from the files, which a rerun shares, and count the records."""
-    files = records.groupBy("export_id", "file_name").agg(*named(records="max(position) + 1"))
-    fingerprint = "hex(coalesce(bit_xor(xxhash64(export_id, file_name)), 0))"
-    delivery = files.agg(*named(offered=total("records"), name=fingerprint)).first()
-    write_json_lines(rejected(records).distinct(), f"{log_dir}/rejected/{log.name}", delivery.name)
+def _set_aside(records: DataFrame, target: IndexedLog) -> int:
+    """Store the rejects under a name derived from their content, which only a rerun shares, and count the records."""
+    reject = "if(problem IS NULL, NULL, struct(file_name, position, rejected_text))"
+    files = records.groupBy("export_id", "file_name").agg(
+        *named(records="max(position) + 1", rejects=f"sum(DISTINCT CAST(xxhash64({reject}) AS decimal(19, 0)))")
+    )
+    delivery = files.agg(*named(offered=total("records"), name="hex(xxhash64(sum(rejects)))")).first()
+    write_json_lines(rejected(records).distinct(), f"{target.folder}/rejected/{target.log.name}", delivery.name)
     return delivery.offered
 
 
-def _append_and_report(files: DataFrame, log: HarvestLog, log_dir: str) -> DataFrame:
-    spark = files.sparkSession
-    write_figures(spark, log_dir, log.name, **asdict(append_exports(files, log, log_dir)))
-    lines = harvest.current_lines(log.read(spark, log_dir), log)
+def _append_and_report(files: DataFrame, target: IndexedLog) -> DataFrame:
+    spark, log = files.sparkSession, target.log
+    _, counts = append_exports(files, target)
+    write_figures(spark, target.folder, log.name, **asdict(counts))
+    lines = harvest.current_lines(log.read(spark, target.folder), log)
     return lines.select(*log.fields, *named(is_new="export_id IS NOT NULL"))
 
 
 def append_ad_map(files: DataFrame, log_dir: str) -> DataFrame:
     """Add ad export files to the ad-to-creative log; returns the map, marking the ads that exports brought."""
-    return _append_and_report(files, AD_MAP, log_dir)
+    return _append_and_report(files, IndexedLog(files.sparkSession, AD_MAP, log_dir))
 
 
 def append_creatives(files: DataFrame, log_dir: str) -> DataFrame:
     """Add creative export files to the creative log; returns the creatives, marking those that exports brought."""
-    return _append_and_report(files, CREATIVES, log_dir)
+    return _append_and_report(files, IndexedLog(files.sparkSession, CREATIVES, log_dir))
 
 
 def append_ad_files(spark: SparkSession, files_path: str, account_id: str, log_dir: str) -> DataFrame:
     """Add a folder or glob of one account's downloaded ad exports to the ad-to-creative log."""
-    return append_ad_map(read_export_files(spark, files_path, account_id), log_dir)
+    target = IndexedLog(spark, AD_MAP, log_dir)
+    return _append_and_report(read_export_files(spark, files_path, target.manifest.last_export_id, account_id), target)
 
 
 def append_creative_files(spark: SparkSession, files_path: str, log_dir: str) -> DataFrame:
     """Add a folder or glob of downloaded creative exports to the creative log."""
-    return append_creatives(read_export_files(spark, files_path), log_dir)
-
-
-def pending_creative_batches(spark: SparkSession, log_dir: str, batch_size: int = 100) -> DataFrame:
-    """List each account's mapped but unfetched creatives in batches, so that a stopped harvest can resume."""
-    return harvest.pending_batches(AD_MAP.read(spark, log_dir), CREATIVES.read(spark, log_dir), batch_size)
+    target = IndexedLog(spark, CREATIVES, log_dir)
+    return _append_and_report(read_export_files(spark, files_path, target.manifest.last_export_id), target)
+
+
+def pending_creative_batches(
+    spark: SparkSession, log_dir: str, batch_size: int = 100, account_id: str | None = None
+) -> DataFrame:
+    """List the mapped but unfetched creatives of one account or all in batches, so that a harvest can resume."""
+    ad_map = AD_MAP.read(spark, log_dir)
+    if account_id is not None:
+        ad_map = ad_map.where(ad_map.account_id == account_id)
+    return harvest.pending_batches(ad_map, CREATIVES.read(spark, log_dir), batch_size)
+
+
+def next_creative_batch(spark: SparkSession, log_dir: str, account_id: str, batch_size: int = 100) -> dict[str, object]:
+    """Give the ids of the creatives to fetch next for an account, in order, and how many it has left and in all."""
+    queue = pending_creative_batches(spark, log_dir, batch_size, account_id)
+    first = queue.where("batch_no <= 1").orderBy("queue_position").collect()
+    return {
+        "creative_ids": [row.creative_id for row in first if row.batch_no == 1],
+        "remaining": first[0].remaining if first else 0,
+        "mapped": first[0].mapped if first else 0,
+    }

@@ -1,8 +1,10 @@
 """From raw rows and export files to the ad and copy tables. Each job overwrites its table and reports on it."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from adprism.functions.sql import columns
 from adprism.jobs.harvest import append_ad_map, append_creatives
 from adprism.operators import ad_totals, ads, copies, copy_reports, extraction, summaries
 from adprism.sources.database import conform, read_database_table
-from adprism.sources.folders import completed_at
+from adprism.sources.folders import files_fingerprint, read_text, write_text
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.schemas import REFRESHED_AD_TOTALS
@@ -20,8 +22,8 @@ from adprism.sources.tables import (
     is_staged,
     read_raw,
     read_staged,
-    report_path,
     stage_table,
+    table_path,
     write_report,
 )
 
@@ -52,13 +54,21 @@ def extract_attributed_orders(spark: SparkSession, source: str | DataFrame, outp
 
 
 def extract_from_database(
-    spark: SparkSession, url: str, insights_table: str, orders_table: str, output_dir: str, connections: int = 16
+    spark: SparkSession,
+    url: str,
+    insights_table: str,
+    orders_table: str,
+    output_dir: str,
+    connections: int = 16,
+    options_file: str | None = None,
 ) -> None:
-    """Stage `ad_daily` and `orders_attributed` straight from the tables behind a JDBC URL."""
-    insights = read_database_table(spark, {"url": url, "dbtable": insights_table}, connections)
-    extract_ad_daily(spark, insights, output_dir)
-    orders = read_database_table(spark, {"url": url, "dbtable": orders_table}, connections)
-    extract_attributed_orders(spark, orders, output_dir)
+    """Stage `ad_daily` and `orders_attributed` straight from the tables behind a JDBC URL.
+
+    `options_file` is a local JSON object of further JDBC options. It keeps the user and password off the command line.
+    """
+    options = {"url": url, **(json.loads(Path(options_file).read_text("utf-8")) if options_file else {})}
+    for extract, table in ((extract_ad_daily, insights_table), (extract_attributed_orders, orders_table)):
+        extract(spark, read_database_table(spark, {**options, "dbtable": table}, connections), output_dir)
 
 
 def build_ads_master(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -86,35 +96,45 @@ def build_copy_table(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 def rebuild_copy_history(spark: SparkSession, data_dir: str, output_dir: str, resume: bool = True) -> DataFrame:
     """Run every stage from the raw tables and export files to the `copies` table.
 
-    With `resume`, the stages that an earlier run finished in `output_dir` are skipped. Turn it off when
-    the inputs have changed: the tables are then rebuilt, and the logs take in whatever is new.
+    With `resume`, a stage is skipped if an earlier run finished it from the same input files. New exports are
+    added to the logs, but a log whose earlier harvest has changed is started over beside the old one.
     """
     inputs = ["ad_insights_raw", AD_MAP.name, AD_MAP.export_table, CREATIVES.name, CREATIVES.export_table]
     concurrently(spark, *(partial(check_raw_schema, spark, data_dir, name) for name in inputs))
 
-    def finished_at(stage: str) -> int | None:
-        """A stage writes its report last, so that marks it as finished."""
-        return completed_at(spark, report_path(output_dir, stage)) if resume else None
+    def record_of(stage: str) -> str:
+        return f"{output_dir}/stages/{stage}"
+
+    def run(stage: str, input_paths: Sequence[str], job: Callable[[], object], has_output: bool = True) -> None:
+        given = " ".join(files_fingerprint(spark, path) for path in input_paths)
+        if resume and has_output and read_text(spark, record_of(stage)) == given:
+            logger.info("%s is up to date", stage)
+            return
+        write_text(spark, record_of(stage), "running")
+        job()
+        write_text(spark, record_of(stage), given)
 
-    def build(table: str, job: Callable[..., DataFrame], after: Sequence[str], input_dir: str = output_dir) -> None:
-        finished = finished_at(table) if is_staged(spark, output_dir, table) else None
-        if finished is None or any(finished_at(stage) > finished for stage in after):
-            job(spark, input_dir, output_dir)
-        else:
-            logger.info("%s is up to date", table)
+    def build(table: str, job: Callable[..., DataFrame], input_dir: str, source: str, *logs: HarvestLog) -> None:
+        paths = [table_path(input_dir, source), *(log.path(spark, input_dir) for log in logs)]
+        run(table, paths, partial(job, spark, input_dir, output_dir), is_staged(spark, output_dir, table))
 
     def build_ads() -> None:
-        build("ad_daily", extract_ad_daily, after=[], input_dir=data_dir)
-        build("ads_master", build_ads_master, after=["ad_daily"])
+        build("ad_daily", extract_ad_daily, data_dir, "ad_insights_raw")
+        build("ads_master", build_ads_master, output_dir, "ad_daily")
 
     def fill(log: HarvestLog, append: Callable[[DataFrame, str], DataFrame]) -> None:
-        if finished_at(log.name) is None:
-            log.import_once(read_raw(spark, data_dir, log.name), output_dir)
-            append(read_raw(spark, data_dir, log.export_table), output_dir)
+        earlier_harvest = files_fingerprint(spark, table_path(data_dir, log.name))
+        if (imported := read_text(spark, record_of(log.name))) != earlier_harvest:
+            if imported is not None:
+                log.start_over(spark, output_dir)
+            write_text(spark, record_of(log.name), earlier_harvest)
+        log.import_once(read_raw(spark, data_dir, log.name), output_dir)
+        paths = [table_path(data_dir, log.export_table), f"{log.path(spark, output_dir)}/imported"]
+        run(log.export_table, paths, lambda: append(read_raw(spark, data_dir, log.export_table), output_dir))
 
     concurrently(spark, build_ads, partial(fill, AD_MAP, append_ad_map), partial(fill, CREATIVES, append_creatives))
-    build("ads_with_copy", build_ads_with_copy, after=["ads_master", AD_MAP.name, CREATIVES.name])
-    build("copies", build_copy_table, after=["ads_with_copy"])
+    build("ads_with_copy", build_ads_with_copy, output_dir, "ads_master", AD_MAP, CREATIVES)
+    build("copies", build_copy_table, output_dir, "ads_with_copy")
     return read_staged(spark, output_dir, "copies")
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from adprism.functions.payloads import parse_json
+from adprism.functions.payloads import parse_object
 from adprism.functions.sql import columns, named
-from adprism.operators.keys import keep_first
+from adprism.operators.keys import join_groups, keep_first
 from adprism.operators.ordering import row_numbers, running_totals
 from adprism.operators.records import accepted, explode_records
 from adprism.sources.logs import HarvestLog
@@ -18,7 +18,7 @@ def export_records(files: DataFrame, log: HarvestLog) -> DataFrame:
     A file holds its array either inline or encoded as a JSON string. Reading the field as a string
     yields the array's text in both cases.
     """
-    array_text = parse_json("content", f"struct<{log.array_key}:string>") + f".{log.array_key}"
+    array_text = parse_object("content", f"{log.array_key} string") + f".{log.array_key}"
     records = explode_records(files, array_text, of_type("string", *log.record_keys), has_id="record.id <> ''")
     return records.select("export_id", "file_name", "position", "problem", "rejected_text", *named(**log.field_values))
 
@@ -34,13 +34,9 @@ def unseen_records(records: DataFrame, lines: DataFrame, log: HarvestLog) -> Dat
     return firsts.join(lines.select(log.key).distinct(), log.key, "left_anti")
 
 
-def new_lines(records: DataFrame, lines: DataFrame, log: HarvestLog) -> DataFrame:
-    """The lines to append, numbered on from the log's last one.
-
-    Numbering stores them, so the result no longer reads the log and can safely be appended to it.
-    """
-    last_seq = lines.agg(*named(last_seq="coalesce(max(seq), 0)")).first().last_seq
-    numbered = row_numbers(unseen_records(records, lines, log), by=[], order=["export_id", "position"], name="arrival")
+def new_lines(records: DataFrame, held: DataFrame, last_seq: int, log: HarvestLog) -> DataFrame:
+    """The lines to append for the ids that are not `held`, numbered on from the log's last one."""
+    numbered = row_numbers(unseen_records(records, held, log), by=[], order=["export_id", "position"], name="arrival")
     return numbered.withColumns(columns(seq=f"{last_seq} + arrival")).select(*log.schema)
 
 
@@ -109,3 +105,10 @@ def harvest_progress(mapped: DataFrame, creative_lines: DataFrame) -> DataFrame:
         )
     )
     return progress.withColumns(columns(done="remaining = 0"))
+
+
+def progress_after(progress: DataFrame, newly_fetched: DataFrame) -> DataFrame:
+    """`harvest_progress` once exports have brought the creatives in these further rows of `mapped_creatives`."""
+    gains = newly_fetched.groupBy("account_id").agg(*named(gain="count(*)"))
+    advanced = columns(fetched="fetched + gain", remaining="remaining - gain", done="remaining = gain")
+    return join_groups(progress, gains, ["account_id"]).fillna(0, ["gain"]).withColumns(advanced).drop("gain")

@@ -77,6 +77,17 @@ def _hot_keys(facts: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     return sized.where("_shares > 1").orderBy(F.desc("_shares"), *on).limit(_MAX_HOT_KEYS)
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose key is in the stored frame `batch`.
+
+    The batch's key range is pushed into the scan, and if the batch is small the table is not shuffled.
+    """
+    rows, least, greatest = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+    keys = batch.select(key).where(F.col(key).isNotNull())
+    in_range = table.where(F.col(key).between(least, greatest))
+    return in_range.join(F.broadcast(keys) if rows <= MAX_BROADCAST_ROWS else keys, key, "left_semi")
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join a table of one row per group, where null is a group like any other."""
     group = F.struct(*by)

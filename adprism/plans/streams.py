@@ -16,7 +16,8 @@ def stream_ad_map_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad-to-creative map that the ad exports build up from nothing, arriving in download order."""
     landing, folder = new_run_folder(spark), new_run_folder(spark)
     files = Dataset(spark, data_dir).raw(AD_MAP.export_table)
-    backfill(files, "export_id", landing, [partial(harvest.start_ad_map, spark, landing, folder)])
+    # The files of one delivery land in no particular order, so a batch must not cut through them.
+    backfill(files, "export_id", landing, [partial(harvest.start_ad_map, spark, landing, folder, batch_bytes=0)])
     return AD_MAP.read(spark, folder).drop("seq")
 
 

@@ -1,4 +1,6 @@
-"""Looking at folders through Hadoop's file system, so that any URI that Spark can read works."""
+"""Folders and small files through Hadoop's file system, so that any URI that Spark can read works."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,40 @@ def completed_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the paths, sizes and modification times of the files at or under `path`."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    count, hashes = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}:{hashes}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, line: str) -> None:
+    """Write a file of one line, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The line that `write_text` wrote; None if the file is missing or was cut off."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        content = bytes(stream.readAllBytes())
+    return content[:-1].decode() if content.endswith(b"\n") else None
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.sql import named
-from adprism.operators.keys import keep_last
+from adprism.operators.keys import keep_last, with_keys_of
 from adprism.sources.folders import is_complete, numbered_children
 from adprism.sources.schemas import Schema, ddl
 from adprism.sources.tables import empty_table
@@ -29,8 +29,13 @@ class KeyedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_versions(spark).drop("batch")
 
-    def read_versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows, or those current before a batch, each with the `batch` that last changed it."""
+    def read_versions(
+        self, spark: SparkSession, before: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or those current before a batch, each with the `batch` that last changed it.
+
+        Given the stored frame `among`, only its keys are read.
+        """
         stored_schema = {**self.schema, "batch": "bigint"}
         folders = []
         for batch in reversed(numbered_children(spark, self.path, "batch-")):
@@ -41,6 +46,8 @@ class KeyedTable:
         if not folders:
             return empty_table(spark, stored_schema)
         versions = spark.read.schema(ddl(stored_schema)).parquet(*folders)
+        if among is not None:
+            versions = with_keys_of(versions, among, self.key)
         return versions if len(folders) == 1 else keep_last(versions, self.key, order="batch")
 
     def has_batch(self, spark: SparkSession, batch: int) -> bool:

@@ -1,0 +1,112 @@
+"""What a harvest log holds, kept beside it so that an append neither reads nor counts the log.
+
+The ids are in a few Parquet segments, each sorted by id. A manifest names them and has the log's totals.
+Both follow from the log, and catch up with it if an append was stopped halfway.
+"""
+
+import json
+import uuid
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from adprism.functions.sql import named
+from adprism.operators.keys import with_keys_of
+from adprism.sources.folders import children, modified_at, numbered_children, read_text, write_text
+from adprism.sources.logs import HarvestLog, append_number
+from adprism.sources.schemas import ddl
+from adprism.sources.tables import empty_table
+from adprism.workspace import materialize
+
+_MANIFEST_PREFIX = "manifest-"
+# A new segment takes in the earlier ones that are less than this many times its size, so they stay few.
+_GROWTH = 2
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """Covers the log's appends up to `number`, and its `other_parts` as of their modification times."""
+
+    number: int = 0
+    last_seq: int = 0
+    last_export_id: int = 0
+    segment_sizes: dict[str, int] = field(default_factory=dict)
+    other_parts: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def distinct_ids(self) -> int:
+        return sum(self.segment_sizes.values())
+
+
+class IndexedLog:
+    """A log opened by its one writer. Superseded segments and manifests can be left to the storage's retention."""
+
+    def __init__(self, spark: SparkSession, log: HarvestLog, folder: str) -> None:
+        self.log, self.folder = log, folder
+        self._spark = spark
+        self._lines_path = log.path(spark, folder)
+        self._index_path = self._lines_path.removesuffix(".jsonl") + ".ids"
+        self.manifest = self._newest_manifest()
+        self._catch_up()
+
+    def held_among(self, candidates: DataFrame) -> DataFrame:
+        """Those of the ids in the stored frame `candidates` that the log holds."""
+        return with_keys_of(self._ids(list(self.manifest.segment_sizes)), candidates, self.log.key)
+
+    def append(self, lines: DataFrame) -> int:
+        """Add stored lines, one for each of some ids that the log lacks, and count them."""
+        totals = self._totals(lines)
+        if totals.ids:
+            self.log.append(lines, self._lines_path, self.manifest.number + 1)
+            self._index(lines, totals, self.manifest.other_parts)
+        return totals.ids
+
+    def _newest_manifest(self) -> Manifest:
+        for number in reversed(numbered_children(self._spark, self._index_path, _MANIFEST_PREFIX)):
+            if text := read_text(self._spark, f"{self._index_path}/{_MANIFEST_PREFIX}{number}"):
+                return Manifest(**json.loads(text))
+        return Manifest()
+
+    def _catch_up(self) -> None:
+        numbers = {part: append_number(part) for part in children(self._spark, self._lines_path)}
+        others = {
+            part: modified_at(self._spark, f"{self._lines_path}/{part}") for part in numbers if not numbers[part]
+        }
+        missed = [part for part in numbers if numbers[part] > self.manifest.number]
+        missed += [part for part in others if others[part] != self.manifest.other_parts.get(part)]
+        if not missed:
+            return
+        lines = self.log.read_parts(self._spark, [f"{self._lines_path}/{part}" for part in missed])
+        per_id = materialize(lines.groupBy(self.log.key).agg(*named(seq="max(seq)", export_id="max(export_id)")))
+        held = self.held_among(per_id).select(self.log.key, *named(held="true"))
+        marked = per_id.join(held, self.log.key, "left")
+        self.manifest = replace(self.manifest, number=max(self.manifest.number, *numbers.values()))
+        self._index(marked.where("held IS NULL"), self._totals(marked, is_new="held IS NULL"), others)
+
+    def _totals(self, lines: DataFrame, is_new: str = "true") -> Row:
+        return lines.agg(
+            *named(
+                ids=f"count_if({is_new})",
+                last_seq=f"greatest(max(seq), {self.manifest.last_seq})",
+                last_export_id=f"greatest(max(export_id), {self.manifest.last_export_id})",
+            )
+        ).first()
+
+    def _index(self, new_ids: DataFrame, totals: Row, other_parts: dict[str, int]) -> None:
+        sizes, size, merged = dict(self.manifest.segment_sizes), totals.ids, []
+        while sizes and next(reversed(sizes.values())) <= _GROWTH * size:
+            segment, absorbed = sizes.popitem()
+            merged.append(segment)
+            size += absorbed
+        segment, key = f"segment-{uuid.uuid4().hex}", self.log.key
+        new_ids.select(key).union(self._ids(merged)).sort(key).write.parquet(f"{self._index_path}/{segment}")
+
+        number = self.manifest.number + 1
+        self.manifest = Manifest(number, totals.last_seq, totals.last_export_id, sizes | {segment: size}, other_parts)
+        write_text(self._spark, f"{self._index_path}/{_MANIFEST_PREFIX}{number}", json.dumps(asdict(self.manifest)))
+
+    def _ids(self, segments: list[str]) -> DataFrame:
+        schema = {self.log.key: self.log.schema[self.log.key]}
+        if not segments:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(ddl(schema)).parquet(*(f"{self._index_path}/{name}" for name in segments))

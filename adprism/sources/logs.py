@@ -1,5 +1,6 @@
 """The two append-only JSON Lines logs that the creative harvest fills. Each has one writer at a time."""
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.dates import leading_date
-from adprism.sources.folders import children, completed_at, exists, is_complete
+from adprism.functions.payloads import ANY_STRING_LENGTH
+from adprism.sources.folders import exists, is_complete, make_folder, numbered_children
 from adprism.sources.schemas import AD_MAP_FIELDS, CREATIVE_FIELDS, Schema, ddl
 from adprism.sources.tables import empty_table
 
@@ -32,49 +34,45 @@ class HarvestLog:
     def schema(self) -> Schema:
         return {"seq": "bigint", **self.fields, "export_id": "bigint"}
 
-    def path(self, folder: str) -> str:
-        return f"{folder}/{self.name}.jsonl"
+    def path(self, spark: SparkSession, folder: str) -> str:
+        """The folder of the log's parts: NAME.jsonl, or one for each time that the log was started over."""
+        return self._path(folder, self._restarts(spark, folder))
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All lines; a log that does not exist yet is empty."""
-        if not exists(spark, self.path(folder)):
-            return empty_table(spark, self.schema)
-        return self._read_lines(spark, self.path(folder))
-
-    def read_ids(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The `seq`, key and `export_id` of all lines, for the log's writer.
-
-        A finished part of the log never changes, so its ids are kept as Parquet the first time that they
-        are needed. Later appends then check against those instead of parsing the whole log again.
-        """
-        schema = {name: self.schema[name] for name in ("seq", self.key, "export_id")}
-        kept, unfinished = [], []
-        for part in children(spark, self.path(folder)):
-            lines, ids = f"{self.path(folder)}/{part}", f"{folder}/{self.name}.ids/{part}"
-            if (written := completed_at(spark, lines)) is None:
-                unfinished.append(lines)
-                continue
-            if (completed_at(spark, ids) or 0) < written:
-                self._read_lines(spark, lines).select(*schema).write.mode("overwrite").parquet(ids)
-            kept.append(ids)
-        if not kept:
-            return self.read(spark, folder).select(*schema)
-        known = spark.read.schema(ddl(schema)).parquet(*kept)
-        return known.union(self._read_lines(spark, unfinished).select(*schema)) if unfinished else known
-
-    def _read_lines(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
-        return spark.read.schema(ddl(self.schema)).json(path, mode="FAILFAST", recursiveFileLookup=True)
-
-    def append(self, lines: DataFrame, folder: str) -> None:
+        path = self.path(spark, folder)
+        return self.read_parts(spark, [path]) if exists(spark, path) else empty_table(spark, self.schema)
+
+    def read_parts(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(ddl(self.schema)).option("maxStringLen", ANY_STRING_LENGTH)
+        return reader.json(paths, mode="FAILFAST", recursiveFileLookup=True)
+
+    def append(self, lines: DataFrame, path: str, number: int) -> None:
         """Add lines in a new subfolder. In a shared one, the commit would also publish a killed job's leftovers."""
-        lines.select(*self.schema).write.json(f"{self.path(folder)}/appended-{uuid.uuid4().hex}")
+        lines.select(*self.schema).write.json(f"{path}/appended-{number}-{uuid.uuid4().hex}")
 
     def import_once(self, lines: DataFrame, folder: str) -> None:
         """Start the log with the lines of an earlier harvest, unless that has been done."""
-        path = f"{self.path(folder)}/imported"
+        path = f"{self.path(lines.sparkSession, folder)}/imported"
         if not is_complete(lines.sparkSession, path):
             lines.select("seq", *self.fields).write.mode("overwrite").json(path)
 
+    def start_over(self, spark: SparkSession, folder: str) -> None:
+        """Go on with an empty log. The lines so far stay where they are, but are no longer read."""
+        make_folder(spark, self._path(folder, self._restarts(spark, folder) + 1))
+
+    def _restarts(self, spark: SparkSession, folder: str) -> int:
+        return max(numbered_children(spark, folder, f"{self.name}.restart-"), default=0)
+
+    def _path(self, folder: str, restarts: int) -> str:
+        return f"{folder}/{self.name}.restart-{restarts}/lines.jsonl" if restarts else f"{folder}/{self.name}.jsonl"
+
+
+def append_number(part: str) -> int:
+    """The number of the append that wrote a part of a log; 0 if it came there in another way."""
+    numbered = re.fullmatch(r"appended-(\d+)-\w+", part)
+    return int(numbered[1]) if numbered else 0
+
 
 AD_MAP = HarvestLog(
     name="ad_creative_map",

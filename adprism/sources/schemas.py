@@ -92,6 +92,8 @@ COPIES = {
     **of_type("double", "ctr", "roas"),
 }
 
+BUYER_QUARTERS = {"user_id": "bigint", **of_type("string", "first_quarter", "first_social_quarter")}
+
 USER_SEGMENTS = {
     **of_type("bigint", "user_id", "n_orders"),
     **of_type("double", "total_amount", "med_amount", "puja_share", "ig_share", "reels_share"),
@@ -154,4 +156,5 @@ STAGED: Mapping[str, Schema] = {
     "ads_with_copy": ADS_WITH_COPY,
     "copies": {**COPIES, "recovered_ads": "bigint"},
     "user_segments": USER_SEGMENTS,
+    "buyer_quarters": BUYER_QUARTERS,
 }

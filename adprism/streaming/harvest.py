@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adprism.jobs.harvest import append_exports
-from adprism.operators.harvest import harvest_progress, mapped_creatives
+from adprism.operators.harvest import harvest_progress, mapped_creatives, progress_after
+from adprism.operators.keys import with_keys_of
 from adprism.sources.keyed_table import KeyedTable
+from adprism.sources.log_index import IndexedLog
 from adprism.sources.logs import AD_MAP, CREATIVES
-from adprism.sources.schemas import of_type
-from adprism.streaming.runner import read_landing, start
-from adprism.workspace import materialize
+from adprism.sources.schemas import RAW, of_type
+from adprism.streaming.runner import BATCH_BYTES, read_landing, start
+from adprism.workspace import materialize, stored
 
 _PROGRESS = {
     "account_id": "string",
@@ -27,28 +29,36 @@ def progress_table(log_dir: str) -> KeyedTable:
     return KeyedTable(f"{log_dir}/harvest_progress", "account_id", _PROGRESS)
 
 
-def start_ad_map(spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_ad_map(
+    spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Add `ad_entity_exports` to the ad-to-creative log as they land; an ad's first record stays for good."""
+    target = IndexedLog(spark, AD_MAP, log_dir)
 
     def take_in(files: DataFrame, _batch: int) -> None:
-        append_exports(files, AD_MAP, log_dir)
+        append_exports(files, target)
 
-    writer = read_landing(spark, landing_dir, AD_MAP.export_table).writeStream.foreachBatch(take_in)
-    return start(spark, writer, log_dir, AD_MAP.name, interval)
+    landed = read_landing(spark, landing_dir, RAW[AD_MAP.export_table], batch_bytes)
+    return start(spark, landed.writeStream.foreachBatch(take_in), log_dir, AD_MAP.name, interval)
 
 
 def start_creative_backlog(
-    spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None
+    spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Add `creative_exports` to the creative log as they land, and keep each account's progress current.
 
-    Progress is measured against the ad-to-creative log as it is when the stream starts.
+    Progress is counted from the two logs as they are when the stream starts, and each batch adds its own share.
     """
-    mapped = materialize(mapped_creatives(AD_MAP.read(spark, log_dir)))
+    target = IndexedLog(spark, CREATIVES, log_dir)
+    mapped = stored(mapped_creatives(AD_MAP.read(spark, log_dir)).sortWithinPartitions("creative_id"))
+    progress = materialize(harvest_progress(mapped, CREATIVES.read(spark, log_dir)))
 
     def take_in(files: DataFrame, batch: int) -> None:
-        append_exports(files, CREATIVES, log_dir)
-        progress_table(log_dir).upsert(harvest_progress(mapped, CREATIVES.read_ids(spark, log_dir)), batch)
+        nonlocal progress
+        additions, _ = append_exports(files, target)
+        fetched = with_keys_of(mapped, additions.withColumnRenamed("id", "creative_id"), "creative_id")
+        progress = materialize(progress_after(progress, fetched))
+        progress_table(log_dir).upsert(progress, batch)
 
-    writer = read_landing(spark, landing_dir, CREATIVES.export_table).writeStream.foreachBatch(take_in)
-    return start(spark, writer, log_dir, CREATIVES.name, interval)
+    landed = read_landing(spark, landing_dir, RAW[CREATIVES.export_table], batch_bytes)
+    return start(spark, landed.writeStream.foreachBatch(take_in), log_dir, CREATIVES.name, interval)

@@ -8,9 +8,9 @@ from adprism.operators.records import rejected
 from adprism.operators.votes import latest_records, merge_tallies, tally_votes, vote_records
 from adprism.sources.files import read_personas
 from adprism.sources.keyed_table import KeyedTable
-from adprism.sources.schemas import ddl, of_type
+from adprism.sources.schemas import RAW, of_type
 from adprism.sources.tables import table_path, write_json_lines
-from adprism.streaming.runner import read_landing, start, upserts
+from adprism.streaming.runner import BATCH_BYTES, read_landing, start, upserts
 from adprism.workspace import materialize
 
 _TALLIES = {
@@ -33,7 +33,12 @@ def leaders_table(output_dir: str) -> KeyedTable:
 
 
 def start_vote_tallies(
-    spark: SparkSession, landing_dir: str, personas_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    personas_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep each pair's tally current as `panel_vote_files` land, in any order.
 
@@ -44,25 +49,32 @@ def start_vote_tallies(
     def take_in(files: DataFrame, batch: int) -> None:
         records = materialize(vote_records(files))
         write_json_lines(rejected(records), f"{output_dir}/rejected/vote_records", f"batch-{batch}")
-        arrived = tally_votes(latest_records(records), read_personas(spark, personas_path))
-        table.upsert(merge_tallies(table.read_versions(spark, before=batch), arrived), batch)
+        arrived = materialize(tally_votes(latest_records(records), read_personas(spark, personas_path)))
+        table.upsert(merge_tallies(table.read_versions(spark, before=batch, among=arrived), arrived), batch)
 
-    writer = read_landing(spark, landing_dir, "panel_vote_files").writeStream.foreachBatch(take_in)
+    writer = read_landing(spark, landing_dir, RAW["panel_vote_files"], batch_bytes).writeStream.foreachBatch(take_in)
     return start(spark, writer, output_dir, "pair_tallies", interval)
 
 
 def start_draft_scores(
-    spark: SparkSession, landing_dir: str, personas_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    personas_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Score `copy_drafts` with the panel as they land, adding each draft to `draft_scores` exactly once."""
-    drafts = read_landing(spark, landing_dir, "copy_drafts")
+    drafts = read_landing(spark, landing_dir, RAW["copy_drafts"], batch_bytes)
     scores = score_drafts(drafts, read_personas(spark, personas_path)).select(*_SCORES)
     writer = scores.writeStream.format("parquet").option("path", table_path(output_dir, "draft_scores"))
     return start(spark, writer, output_dir, "draft_scores", interval)
 
 
-def start_group_leaders(spark: SparkSession, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_group_leaders(
+    spark: SparkSession, output_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Keep each group's leading draft current as `draft_scores` grows."""
-    scores = spark.readStream.schema(ddl(_SCORES)).parquet(table_path(output_dir, "draft_scores"))
+    scores = read_landing(spark, table_path(output_dir, "draft_scores"), _SCORES, batch_bytes)
     writer = upserts(group_leaders(scores), leaders_table(output_dir))
     return start(spark, writer, output_dir, "group_leaders", interval)

@@ -1,6 +1,7 @@
 """What all the streams share: their source, their start, and backfilling them from a stored table."""
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,15 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adprism.functions.sql import literal, named
 from adprism.sources.keyed_table import KeyedTable
-from adprism.sources.schemas import RAW, ddl
+from adprism.sources.schemas import Schema, ddl
+
+# A backlog of landed files is taken in batches of about this size.
+BATCH_BYTES = 8 << 30
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The rows of the raw `table` as its files land."""
-    return spark.readStream.schema(ddl(RAW[table])).parquet(landing_dir)
+def read_landing(spark: SparkSession, landing_dir: str, schema: Schema, batch_bytes: int) -> DataFrame:
+    """The rows of Parquet files as they land, oldest first. With 0 `batch_bytes`, a backlog is one batch."""
+    reader = spark.readStream.schema(ddl(schema))
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(landing_dir)
 
 
 def upserts(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -33,7 +39,7 @@ def start(
     With an `interval` such as '1 minute' it keeps running; without, it stops once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
 
 

@@ -8,8 +8,8 @@ from adprism.operators.buyers import SHARES, buyer_totals
 from adprism.operators.extraction import extract_orders
 from adprism.operators.orders import tag_orders
 from adprism.sources.keyed_table import KeyedTable
-from adprism.sources.schemas import of_type
-from adprism.streaming.runner import read_landing, start, upserts
+from adprism.sources.schemas import RAW, of_type
+from adprism.streaming.runner import BATCH_BYTES, read_landing, start, upserts
 
 _AD_TOTALS = {
     **of_type("string", "ad_id", "ad_name"),
@@ -38,16 +38,16 @@ def buyer_totals_table(output_dir: str) -> KeyedTable:
 
 
 def start_ad_totals(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Keep each ad's totals, latest name and reliability current as `ad_insights_raw` rows land."""
-    totals = running_ad_totals(read_landing(spark, landing_dir, "ad_insights_raw"))
+    totals = running_ad_totals(read_landing(spark, landing_dir, RAW["ad_insights_raw"], batch_bytes))
     return start(spark, upserts(totals, ad_totals_table(output_dir)), output_dir, "ad_totals", interval)
 
 
 def start_buyer_totals(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Keep each buyer's order count, spend, shares and first quarter current as `orders_raw` rows land."""
-    totals = buyer_totals(tag_orders(extract_orders(read_landing(spark, landing_dir, "orders_raw"))))
+    totals = buyer_totals(tag_orders(extract_orders(read_landing(spark, landing_dir, RAW["orders_raw"], batch_bytes))))
     return start(spark, upserts(totals, buyer_totals_table(output_dir)), output_dir, "buyer_totals", interval)

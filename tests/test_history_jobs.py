@@ -1,4 +1,6 @@
 import datetime
+import os
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,6 +47,34 @@ def test_a_stopped_rebuild_resumes_and_a_finished_one_changes_nothing(spark, awk
     assert rewritten == {"ads_with_copy", "copies"}
 
 
+def test_changed_inputs_rebuild_just_the_stages_that_they_affect(spark, awkward_dir, sample_dir, tmp_path):
+    data_dir, folder = str(shutil.copytree(awkward_dir, tmp_path / "raw")), str(tmp_path / "out")
+    history.rebuild_copy_history(spark, data_dir, folder)
+    before = stored_files(folder)
+    os.utime(table_path(data_dir, "ad_insights_raw"), (1, 1))
+    history.rebuild_copy_history(spark, data_dir, folder)
+    rewritten = {path.parent.stem for path in stored_files(folder).keys() - before.keys()}
+    assert rewritten == {"ad_daily", "ads_master", "ads_with_copy", "copies"}
+
+    rebuilt = history.rebuild_copy_history(spark, sample_dir, folder)
+    assert_same_rows(rebuilt.toArrow(), run_sql(load_sql("rebuild_copy_history"), sample_dir))
+
+
+def test_database_options_come_from_a_file(spark, tmp_path, folder, monkeypatch):
+    asked = []
+
+    def read_table(_spark, options, _connections):
+        asked.append(options)
+        return raw_table(spark, options["dbtable"])
+
+    # A made-up password.
+    (tmp_path / "login.json").write_text('{"password": "made-up"}')
+    monkeypatch.setattr(history, "read_database_table", read_table)
+    tables = "ad_insights_raw", "orders_raw"
+    history.extract_from_database(spark, "jdbc:x", *tables, folder, options_file=str(tmp_path / "login.json"))
+    assert asked == [{"url": "jdbc:x", "password": "made-up", "dbtable": name} for name in tables]
+
+
 def test_a_rebuild_refuses_an_input_of_the_wrong_shape(spark, tmp_path):
     data_dir = write_raw_tables(tmp_path / "raw", {})
     pq.write_table(pa.table({"seq": [1], "id": [42]}), table_path(data_dir, "creatives"))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from adprism.sources.files import write_personas
 from adprism.sources.keyed_table import KeyedTable
-from adprism.sources.logs import AD_MAP, HarvestLog
+from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.tables import read_raw, table_path
 from adprism.streaming import harvest, panel, totals
 from tests.support import by_key, raw_table
@@ -90,11 +90,36 @@ def test_a_late_vote_file_counts_but_does_not_win(spark, landing, folder, land,
     assert by_key(tallies, "pair_id", "file_name", "n_records", "panel_majority") == {"x": ("votes_2", 2, "A")}
 
 
-def test_a_draft_repeated_in_a_later_batch_counts_once(spark, landing, folder, land, personas_path):
+def test_a_draft_repeated_in_a_later_batch_counts_once(spark, landing, folder, land, personas_path, crash_and_resume):
     plain = {"draft_id": 1, "group_id": "g", "position": 0, "copy": "plain"}
     for drafts in ([plain], [plain, {"draft_id": 2, "group_id": "g", "position": 1, "copy": "hurry"}]):
         land("copy_drafts", *drafts)
         panel.start_draft_scores(spark, landing, personas_path, folder).awaitTermination()
-        panel.start_group_leaders(spark, folder).awaitTermination()
+        crash_and_resume(partial(panel.start_group_leaders, spark, folder), KeyedTable, "upsert")
     assert spark.read.parquet(table_path(folder, "draft_scores")).count() == 2
     assert by_key(panel.leaders_table(folder).read(spark), "group_id", "drafts", "best_draft_id") == {"g": (2, 2)}
+
+
+def test_buyer_totals_count_a_repeated_batch_once(spark, landing, folder, land, crash_and_resume):
+    start = partial(totals.start_buyer_totals, spark, landing, folder)
+    land("orders_raw", {"id": 1, "user_id": 7, "ad_platform": "ig", "total_amount": 0.1})
+    start().awaitTermination()
+    land("orders_raw", {"id": 2, "user_id": 7, "ad_platform": "fb", "total_amount": 0.2})
+    crash_and_resume(start, KeyedTable, "upsert")
+    stored = totals.buyer_totals_table(folder).read(spark)
+    assert by_key(stored, "user_id", "n_orders", "total_amount", "ig_share") == {7: (2, 0.3, 0.5)}
+
+
+def test_a_backlog_of_creatives_drains_in_batches_and_survives_a_crash(spark, landing, folder, land, crash_and_resume):
+    rows = [{"seq": n, "ad_id": str(n), "account_id": "x", "creative_id": name} for n, name in enumerate("abcde")]
+    AD_MAP.import_once(raw_table(spark, "ad_creative_map", *rows), folder)
+    CREATIVES.import_once(raw_table(spark, "creatives", {"seq": 1, "id": "a"}), folder)
+    for number, names in enumerate(["ab", "bc", "dz"]):
+        content = json.dumps({"ad_creatives": [{"id": name} for name in names]})
+        land("creative_exports", {"export_id": number, "file_name": names, "content": content})
+
+    start = partial(harvest.start_creative_backlog, spark, landing, folder, batch_bytes=1)
+    crash_and_resume(start, HarvestLog, "append")
+    progress = harvest.progress_table(folder).read_versions(spark)
+    assert by_key(progress, "account_id", "held_before", "fetched", "remaining", "batch") == {"x": (1, 3, 1, 2)}
+    assert sorted(by_key(CREATIVES.read(spark, folder), "id", "seq").values()) == [1, 2, 3, 4, 5]
