@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adprism.workspace import materialize
+
 Block = dict[str, np.ndarray]
 
 _PACKED = "slot bigint, payload binary"
@@ -70,11 +72,20 @@ class Blocks:
     def __exit__(self, *exception: object) -> None:
         self._blocks.unpersist()
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block. The new ones are stored, so a lost executor does not replay all earlier changes."""
+
+        def changed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_packed(0, change(block)) for block in _unpacked(batches))
+
+        before, self._blocks = self._blocks, materialize(self._blocks.mapInArrow(changed, _PACKED)).persist()
+        before.unpersist()
+
     def aggregate(self, summarize: Callable[[Block], Any], combine: Callable[[Any, Any], Any] = add_up) -> Any:
         """One pass: summarize every block and merge the summaries, in a tree when there are many."""
 
         def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarize(pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["payload"])
+            summaries = map(summarize, _unpacked(batches))
             if (first := next(summaries, None)) is not None:
                 yield _packed(TaskContext.get().partitionId(), functools.reduce(combine, summaries, first))
 
@@ -94,6 +105,10 @@ def _packed(slot: int, value: Any) -> pa.RecordBatch:
     return pa.record_batch({"slot": pa.array([slot], pa.int64()), "payload": pa.array([payload], pa.binary())})
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["payload"])
+
+
 def _in_slot_order(partials: pa.Table) -> Iterator[Any]:
     return (pickle.loads(partials["payload"][row].as_buffer()) for row in np.argsort(partials["slot"].to_numpy()))
 

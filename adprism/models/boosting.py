@@ -1,15 +1,16 @@
 """Gradient-boosted regression trees with squared error, grown from histograms of all rows.
 
-MLlib's `GBTRegressor` has no L2 penalty, and runs a job per level of every tree: 900 for one ranker.
-With a small learning rate the residuals move slowly, so here a batch of trees chooses its splits in
-shared passes, each tree from its own random features. One more pass counts how the batch's leaves
-overlap. That is enough to set the leaf values tree after tree, on exactly the residuals that the
-earlier trees leave. Several models can share the same passes.
+Every tree is fitted on the residuals of all earlier ones and may split on any feature, in one pass per level.
+MLlib's `GBTRegressor` does likewise, but has no L2 penalty, takes its bins from a sample and cannot let several
+models share their passes.
+
+The number of trees is chosen on held-out rows without withholding any from the model: a twin of it grows
+alongside on four fifths of the rows, and both stop once the twin no longer improves on the other fifth.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,27 +18,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adprism.functions.sampling import seeded_uniform
+from adprism.functions.sql import named
 from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
-from adprism.operators.sampling import sample_rows
+from adprism.operators.ordering import value_ranks
 
-_MIN_TASK_ROWS = 2500
-_SAMPLE_ROWS_PER_BIN = 64
+_MIN_TASK_ROWS = 20_000
 # No bin is above this cut, so a node that has it sends every row to the left.
 _NO_SPLIT = 255
+# Finished trees are taken off the stored residuals this many at a time, and until then in every pass.
+_TREES_PER_UPDATE = 20
+_HELD_OUT_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """With `trees_per_batch=1` and `feature_share=1` this is textbook boosting."""
+    """Growth ends at `n_trees`, or after `patience` trees without a lower held-out error.
+
+    Any leaf size is allowed by default: it is the L2 penalty that keeps small leaves modest.
+    """
 
     n_trees: int = 300
+    patience: int = 20
     depth: int = 3
     rate: float = 0.05
     l2: float = 1.0
-    min_leaf_rows: int = 20
-    n_bins: int = 32
-    trees_per_batch: int = 50
-    feature_share: float = 0.2
+    min_leaf_rows: int = 1
+    n_bins: int = 255
 
 
 class Goal(NamedTuple):
@@ -59,12 +66,18 @@ class Ensemble(NamedTuple):
     def depth(self) -> int:
         return self.cuts.shape[1].bit_length()
 
+    def trees(self, start: int, stop: int) -> "Ensemble":
+        """Some of the trees, sharing their arrays. The base goes with the first."""
+        return Ensemble(0.0 if start else self.base, *(table[start:stop] for table in self[1:]))
 
-class _Growth(NamedTuple):
-    """One model during a pass: its finished trees, and the batch that is being grown."""
 
-    fitted: Ensemble
-    batch: Ensemble
+class _Fit(NamedTuple):
+    """A model being grown, on row `slot` of the residuals. Each feature's histogram cells start at `offsets`."""
+
+    slot: int
+    is_twin: bool
+    offsets: np.ndarray
+    ensemble: Ensemble
 
 
 def prediction(ensemble: Ensemble, features: str = "features") -> Column:
@@ -82,100 +95,149 @@ def fit_ensembles(
     examples: DataFrame, key: str, n_rows: int, goals: Sequence[Goal], params: BoostingParams, seed: int
 ) -> list[Ensemble]:
     """Fit one ensemble per goal on stored rows with a unique key, `features` and the goals' labels."""
-    edges = _bin_edges(examples, key, n_rows, params.n_bins, seed)
-    labels = [goal.label for goal in goals]
+    edges = _bin_edges(examples, params.n_bins)
+    offsets = np.cumsum([0, *(np.isfinite(edges).sum(axis=1) + 1)])
+    labels = [goal.label for goal in goals] * 2
 
     def to_block(batch: pa.RecordBatch) -> Block:
-        by_feature = to_matrix(batch["features"]).T
-        bins = [np.searchsorted(own, values) for own, values in zip(edges, by_feature, strict=True)]
-        return {"bins": np.array(bins, np.uint8), "labels": np.array([batch[label].to_numpy() for label in labels])}
-
-    n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
-    with Blocks(examples, key, ["features", *sorted(set(labels))], to_block, n_tasks) as rows:
-        means = rows.aggregate(lambda block: block["labels"].sum(axis=1)) / n_rows
-        ensembles = [_unsplit_trees(float(mean), 0, params.depth) for mean in means]
-        for done in range(0, params.n_trees, params.trees_per_batch):
-            size = min(params.trees_per_batch, params.n_trees - done)
-            models = [_Growth(fitted, _unsplit_trees(0.0, size, params.depth)) for fitted in ensembles]
-            for level in range(params.depth):
-                offers = [_offer_features(goal, size, params, [seed, done, level]) for goal in goals]
-                _split_level(rows, models, offers, level, params)
-            _set_leaf_values(rows, models, params)
-            ensembles = [_joined(*model) for model in models]
+        by_feature = zip(edges, to_matrix(batch["features"]).T, strict=True)
+        return {
+            "bins": np.array([np.searchsorted(own, values) for own, values in by_feature], np.uint8),
+            "residuals": np.array([batch[label].to_numpy() for label in labels]),
+            "held_out": batch["held_out"].to_numpy(zero_copy_only=False),
+        }
+
+    inputs = ["features", *sorted(set(labels)), *named(held_out=f"{seeded_uniform(seed, key)} <= {_HELD_OUT_SHARE}")]
+    with Blocks(examples, key, inputs, to_block, task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)) as rows:
+        means = rows.aggregate(lambda block: block["residuals"].sum(axis=1)) / n_rows
+        fits = [
+            _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(float(means[slot]), params))
+            for slot, goal in enumerate([*goals, *goals])
+        ]
+        ensembles = [fits[goal].ensemble.trees(0, size) for goal, size in enumerate(_boost(rows, fits, params))]
 
     # Cuts turn from bin numbers into feature values; the last bin's edge, infinity, stands for no split.
     last_bin = params.n_bins - 1
     return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
 
-def _bin_edges(examples: DataFrame, key: str, n_rows: int, n_bins: int, seed: int) -> np.ndarray:
-    """The upper edge of each feature's bins, from a bounded sample. Unused bins end at infinity."""
+def _boost(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams) -> list[int]:
+    """Grow the models, which are followed by their twins, and return how many trees each one got."""
+    errors = [[] for fit in fits if fit.is_twin]
+    for tree in range(params.n_trees):
+        first = tree - tree % _TREES_PER_UPDATE
+        recent = [fit._replace(ensemble=fit.ensemble.trees(first, tree + 1)) for fit in fits]
+        for fit, error in zip(recent, _grow_last_trees(rows, recent, params), strict=True):
+            if fit.is_twin:
+                errors[fit.slot % len(errors)].append(error)
+        fits = [fit for fit in fits if tree - np.argmin(errors[fit.slot % len(errors)]) < params.patience]
+        if not fits:
+            break
+        if tree + 1 == first + _TREES_PER_UPDATE:
+            rows.update(partial(_with_trees_taken_off, recent))
+    return list(map(len, errors))
+
+
+def _bin_edges(examples: DataFrame, n_bins: int) -> np.ndarray:
+    """The upper edge of each feature's bins, from exact ranks over all rows. Unused bins end at infinity.
+
+    With few enough distinct values each has its own bin. Otherwise a bin ends after each quantile.
+    """
     if not 2 <= n_bins <= _NO_SPLIT:
         raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
-    sample = sample_rows(examples, key, n_bins * _SAMPLE_ROWS_PER_BIN, n_rows, seed).select("features")
-    by_feature = to_matrix(sample.toArrow()["features"].combine_chunks()).T.astype(float)
-    edges = np.full((len(by_feature), n_bins), np.inf)
-    for own, values in zip(edges, by_feature, strict=True):
-        tops = distinct = np.unique(values)
-        if len(distinct) >= n_bins:
-            tops = np.unique(np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower"))
-        following = distinct[np.minimum(np.searchsorted(distinct, tops) + 1, len(distinct) - 1)]
-        own[: len(tops)] = (tops + following) / 2
+    ranks = value_ranks(examples.selectExpr("posexplode(features) AS (feature, value)"), ["feature"], "value")
+    number = f"if(distinct_values <= {n_bins}, dense_rank, (through - ties) * {n_bins} div group_size) AS bin"
+    bins = ranks.groupBy("feature", F.expr(number)).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    bins = bins.toArrow().sort_by([("feature", "ascending"), ("bin", "ascending")])
+
+    feature, low, high = (bins[name].to_numpy() for name in ("feature", "low", "high"))
+    edges = np.full((feature[-1] + 1, n_bins), np.inf)
+    inner = np.flatnonzero(feature[:-1] == feature[1:])
+    place = inner - np.searchsorted(feature, feature[inner])
+    edges[feature[inner], place] = (high[inner].astype(float) + low[inner + 1]) / 2
     return edges
 
 
-def _unsplit_trees(base: float, count: int, depth: int) -> Ensemble:
-    nodes = (count, 2**depth - 1)
-    return Ensemble(base, np.zeros(nodes, np.int32), np.full(nodes, _NO_SPLIT, np.uint8), np.zeros((count, 2**depth)))
-
-
-def _joined(first: Ensemble, second: Ensemble) -> Ensemble:
-    return Ensemble(first.base + second.base, *map(np.concatenate, zip(first[1:], second[1:], strict=True)))
-
-
-def _offer_features(goal: Goal, n_trees: int, params: BoostingParams, seed: Sequence[int]) -> np.ndarray:
-    """For each tree of a batch, the random features that it may split on at one level."""
-    shuffled = np.argsort(np.random.default_rng(seed).random((n_trees, goal.n_features)))
-    return shuffled[:, : math.ceil(goal.n_features * params.feature_share)]
-
-
-def _split_level(
-    rows: Blocks, models: Sequence[_Growth], offers: Sequence[np.ndarray], level: int, params: BoostingParams
-) -> None:
-    """One pass, which fills in the splits of every batch at one level."""
-
-    def summarize(block: Block) -> list[np.ndarray]:
-        per_model = zip(block["labels"], models, offers, strict=True)
-        return [_histogram(block["bins"], *inputs, level, params.n_bins) for inputs in per_model]
-
-    nodes = _nodes(level)
-    for model, offered, histogram in zip(models, offers, rows.aggregate(summarize), strict=True):
-        model.batch.features[:, nodes], model.batch.cuts[:, nodes] = _best_splits(histogram, offered, params)
+def _unsplit_trees(base: float, params: BoostingParams) -> Ensemble:
+    nodes, leaves = (params.n_trees, 2**params.depth - 1), (params.n_trees, 2**params.depth)
+    return Ensemble(base, np.zeros(nodes, np.int32), np.full(nodes, _NO_SPLIT, np.uint8), np.zeros(leaves))
+
+
+def _grow_last_trees(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams) -> list[float]:
+    """Fill in the last tree of each fit, and return its held-out squared error before that tree.
+
+    Passes count only left children, since a right one holds the rest of its parent.
+    """
+    histograms, errors = rows.aggregate(partial(_statistics, fits, 0))
+    for level in range(params.depth):
+        if level:
+            lefts, _ = rows.aggregate(partial(_statistics, fits, level))
+            histograms = [_interleaved(left, parent - left) for left, parent in zip(lefts, histograms, strict=True)]
+        for (_, _, offsets, trees), histogram in zip(fits, histograms, strict=True):
+            features, cuts, (sums, counts) = _best_splits(histogram, offsets, params)
+            trees.features[-1, _nodes(level)], trees.cuts[-1, _nodes(level)] = features, cuts
+            if level == params.depth - 1:
+                trees.leaf_values[-1] = params.rate * sums * (counts > 0) / np.maximum(counts + params.l2, 1)
+    return errors
+
+
+def _with_trees_taken_off(fits: Sequence[_Fit], block: Block) -> Block:
+    residuals = block["residuals"].copy()
+    for fit in fits:
+        residuals[fit.slot] -= _predict(fit.ensemble, block["bins"])
+    return {**block, "residuals": residuals}
+
+
+def _statistics(fits: Sequence[_Fit], level: int, block: Block) -> tuple[list[np.ndarray], list[float]]:
+    """Per fit: residual sums and row counts by (which of the two, left node, cell), and the held-out squared error."""
+    histograms, errors, bins = [], [], block["bins"]
+    all_residuals = _with_trees_taken_off(fits, block)["residuals"]
+    for slot, is_twin, offsets, trees in fits:
+        (reached,) = _descend(trees.features[-1:], trees.cuts[-1:], bins, level)
+        chosen = np.flatnonzero((reached % 2 == 0) & ~(block["held_out"] & is_twin))
+        n_features, n_cells, n_nodes = len(offsets) - 1, offsets[-1], max(2**level // 2, 1)
+        cells = (bins[:n_features, chosen] + offsets[:-1, None] + reached[chosen] // 2 * n_cells).ravel()
+        sums = np.bincount(cells, np.tile(all_residuals[slot, chosen], n_features), n_nodes * n_cells)
+        histograms.append(np.array([sums, np.bincount(cells, minlength=len(sums))], float).reshape(2, n_nodes, -1))
+        errors.append(np.square(all_residuals[slot, block["held_out"]]).sum())
+    return histograms, errors
+
+
+def _best_splits(
+    histogram: np.ndarray, offsets: np.ndarray, params: BoostingParams
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the feature and bin whose split lowers the penalised error most, and its children's totals."""
+    running = histogram.cumsum(axis=-1)
+    left = running - np.repeat((running - histogram)[..., offsets[:-1]], np.diff(offsets), axis=-1)
+    whole = left[..., -1:]
+    right = whole - left
 
+    def fit_of(residual_sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return residual_sums**2 / np.maximum(counts + params.l2, 1)
 
-def _set_leaf_values(rows: Blocks, models: Sequence[_Growth], params: BoostingParams) -> None:
-    """One pass. Each tree's step is then taken off the residual sums of the leaves that share its rows."""
+    allowed = np.minimum(left[1], right[1]) >= params.min_leaf_rows
+    gains = np.where(allowed, fit_of(*left) + fit_of(*right) - fit_of(*whole), 0)
+    worthwhile = gains.max(axis=-1) > 0
+    cell, node = np.where(worthwhile, gains.argmax(axis=-1), offsets[-1] - 1), np.arange(len(gains))
+    feature = np.searchsorted(offsets, cell, "right") - 1
+    cut = np.where(worthwhile, cell - offsets[feature], _NO_SPLIT)
+    return feature, cut, _interleaved(left[:, node, cell], right[:, node, cell])
 
-    def summarize(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [_leaf_overlaps(block["bins"], *inputs) for inputs in zip(block["labels"], models, strict=True)]
 
-    for model, (residual_sums, shared_rows) in zip(models, rows.aggregate(summarize), strict=True):
-        values = model.batch.leaf_values
-        for tree, leaves in enumerate(np.arange(values.size).reshape(values.shape)):
-            leaf_rows = shared_rows[leaves, leaves]
-            values[tree] = params.rate * residual_sums[leaves] / np.maximum(leaf_rows + params.l2, 1)
-            residual_sums = residual_sums - shared_rows[:, leaves] @ values[tree]
+def _interleaved(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The next level's nodes, along the second axis."""
+    return np.stack([left, right], axis=2).reshape(len(left), -1, *left.shape[2:])
 
 
 def _nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
-def _descend(trees: Ensemble, by_feature: np.ndarray, levels: int) -> np.ndarray:
+def _descend(features: np.ndarray, cuts: np.ndarray, by_feature: np.ndarray, levels: int) -> np.ndarray:
     """For each tree and row, which node the row reaches after so many levels, counted from the left."""
-    reached = np.zeros((len(trees.features), by_feature.shape[1]), np.uint8)
+    reached = np.zeros((len(features), by_feature.shape[1]), np.uint8)
     for level in range(levels):
-        above = by_feature[trees.features[:, _nodes(level)]] > trees.cuts[:, _nodes(level), None]
+        above = by_feature[features[:, _nodes(level)]] > cuts[:, _nodes(level), None]
         at_node = reached[:, None, :] == np.arange(2**level, dtype=np.uint8)[:, None]
         reached = 2 * reached + (above & at_node).any(axis=1)
     return reached
@@ -183,48 +245,7 @@ def _descend(trees: Ensemble, by_feature: np.ndarray, levels: int) -> np.ndarray
 
 def _predict(trees: Ensemble, by_feature: np.ndarray) -> np.ndarray:
     total = np.full(by_feature.shape[1], trees.base)
-    leaves = _descend(trees, by_feature, trees.depth)
+    leaves = _descend(trees.features, trees.cuts, by_feature, trees.depth)
     for values, reached in zip(trees.leaf_values, leaves, strict=True):
         total += values.take(reached)
     return total
-
-
-def _histogram(
-    bins: np.ndarray, labels: np.ndarray, model: _Growth, offers: np.ndarray, level: int, n_bins: int
-) -> np.ndarray:
-    """Residual sums and row counts, indexed by (tree, which of the two, offered feature, node, bin)."""
-    n_offered, n_nodes = offers.shape[1], 2**level
-    residuals = np.tile(labels - _predict(model.fitted, bins), n_offered)
-    first_cell = np.arange(n_offered)[:, None] * n_nodes * n_bins
-    histogram = np.empty((len(offers), 2, n_offered * n_nodes * n_bins))
-    for tree, reached in enumerate(_descend(model.batch, bins, level)):
-        cells = (first_cell + (reached.astype(np.uint16) * n_bins + bins[offers[tree]])).ravel()
-        histogram[tree] = [np.bincount(cells, weights, histogram.shape[-1]) for weights in (residuals, None)]
-    return histogram.reshape(len(offers), 2, n_offered, n_nodes, n_bins)
-
-
-def _best_splits(histogram: np.ndarray, offers: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree and node, the feature and bin whose split lowers the penalised error the most."""
-    # Indexed by (sums or counts, tree, node, offered feature, highest bin that goes left).
-    left = histogram.cumsum(axis=-1).transpose(1, 0, 3, 2, 4)
-    whole = left[..., -1:]
-    right = whole - left
-
-    def fit_of(residual_sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return residual_sums**2 / np.maximum(counts + params.l2, 1)
-
-    allowed = np.minimum(left[1], right[1]) >= params.min_leaf_rows
-    gains = np.where(allowed, fit_of(*left) + fit_of(*right) - fit_of(*whole), 0).reshape(*allowed.shape[:2], -1)
-    offer, cut = np.divmod(gains.argmax(axis=-1), params.n_bins)
-    return np.take_along_axis(offers, offer, axis=1), np.where(gains.max(axis=-1) > 0, cut, _NO_SPLIT)
-
-
-def _leaf_overlaps(bins: np.ndarray, labels: np.ndarray, model: _Growth) -> tuple[np.ndarray, np.ndarray]:
-    """The residual sum of each leaf of the batch, and the number of rows that any two leaves share."""
-    depth = model.batch.depth
-    in_leaf = _descend(model.batch, bins, depth)[:, None, :] == np.arange(2**depth, dtype=np.uint8)[:, None]
-    members = in_leaf.reshape(-1, len(labels))
-    residual_sums = np.einsum("lr,r->l", members, labels - _predict(model.fitted, bins))
-    # Single precision counts the rows of one block exactly.
-    indicators = members.astype(np.float32)
-    return residual_sums, (indicators @ indicators.T).astype(float)

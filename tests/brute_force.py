@@ -63,7 +63,7 @@ def silhouette(points: np.ndarray, labels: np.ndarray) -> float:
 
 
 def boosted_predictions(features: np.ndarray, labels: np.ndarray, n_trees: int) -> np.ndarray:
-    """Boosting at depth 3 and rate 0.05, with an L2 penalty of 1 and at least 20 rows per leaf."""
+    """Boosting at depth 3 and rate 0.05, with an L2 penalty of 1."""
     predictions = np.full(len(labels), labels.mean())
     for _ in range(n_trees):
         residuals = labels - predictions
@@ -77,5 +77,5 @@ def boosted_predictions(features: np.ndarray, labels: np.ndarray, n_trees: int)
 
 def _best_partition(features: np.ndarray, residuals: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     splits = [[rows[values <= cut], rows[values > cut]] for values in features[rows].T for cut in np.unique(values)]
-    options = [[rows], *(parts for parts in splits if min(map(len, parts)) >= 20)]
+    options = [[rows], *(parts for parts in splits if min(map(len, parts)) >= 1)]
     return max(options, key=lambda parts: sum(residuals[part].sum() ** 2 / (len(part) + 1) for part in parts))

@@ -17,46 +17,49 @@ def predict(frame, trees):
 
 @pytest.fixture(scope="module")
 def planted():
-    """A slope, an interaction and noise, on features with few distinct values."""
+    """A slope, a three-way interaction and noise, on features with few distinct values."""
     generator = np.random.default_rng(0)
     features = generator.integers(0, 12, (900, 10)).astype(float)
-    signal = 0.05 * features[:, 0] + 0.5 * ((features[:, 8] > 5) & (features[:, 9] > 3))
+    signal = 0.05 * features[:, 0] + 0.5 * ((features[:, 7] > 2) & (features[:, 8] > 5) & (features[:, 9] > 3))
     return features, signal + generator.normal(0, 0.1, len(signal))
 
 
-def test_one_tree_per_batch_is_textbook_boosting(spark, planted):
-    frame = examples_of(spark, *planted)
-    params = BoostingParams(n_trees=4, trees_per_batch=1, feature_share=1)
-    (trees,) = fit_ensembles(frame, "id", 900, [Goal("label", 10)], params, seed=0)
-    np.testing.assert_allclose(predict(frame, trees), brute_force.boosted_predictions(*planted, n_trees=4))
+def fit(frame, n_rows, n_features, **settings):
+    (trees,) = fit_ensembles(frame, "id", n_rows, [Goal("label", n_features)], BoostingParams(**settings), seed=0)
+    return trees
 
 
-def test_batched_trees_step_on_exact_residuals_and_generalise(spark, planted):
+def test_the_defaults_are_textbook_boosting_and_recover_a_three_way_interaction(spark, planted):
     features, labels = planted
     frame = examples_of(spark, features, labels)
-    goals = [Goal("label", 10), Goal("label", 8)]
+    goals = [Goal("label", 10), Goal("label", 7)]
     full, blinkered = fit_ensembles(frame.where("id < 600"), "id", 600, goals, BoostingParams(), seed=0)
 
-    assert len(full.leaf_values) == 300
-    residuals = labels[:600] - full.base
-    for split_features, cuts, values in zip(full.features, full.cuts, full.leaf_values, strict=True):
-        nodes = np.zeros(600, int)
-        for _ in range(3):
-            nodes = 2 * nodes + 1 + (features[np.arange(600), split_features[nodes]] > cuts[nodes])
-        leaves = nodes - 7
-        step = 0.05 * np.bincount(leaves, residuals, 8) / (np.bincount(leaves, minlength=8) + 1)
-        np.testing.assert_allclose(values, step, atol=1e-12)
-        residuals -= step[leaves]
+    textbook = brute_force.boosted_predictions(features[:600], labels[:600], n_trees=len(full.leaf_values))
+    np.testing.assert_allclose(predict(frame, full)[:600], textbook)
 
     def held_out_error(trees):
         return np.sqrt(np.mean(np.square(predict(frame, trees) - labels)[600:]))
 
     assert held_out_error(full) < 0.125
-    assert blinkered.features.max() < 8
+    assert blinkered.features.max() < 7 and len(blinkered.leaf_values) < len(full.leaf_values)
     assert 0.2 < held_out_error(blinkered) < labels[600:].std()
 
 
-def test_too_few_rows_to_split_predict_their_mean(spark, planted):
-    frame = examples_of(spark, planted[0][:30], planted[1][:30])
-    (trees,) = fit_ensembles(frame, "id", 30, [Goal("label", 10)], BoostingParams(n_trees=5), seed=0)
-    np.testing.assert_allclose(predict(frame, trees), planted[1][:30].mean())
+def test_a_flag_on_a_few_rows_is_learned(spark):
+    flag = (np.arange(120) < 15).astype(float)
+    frame = examples_of(spark, np.column_stack([np.zeros(120), flag]), flag)
+    trees = fit(frame, 120, 2, n_trees=25)
+    assert len(trees.leaf_values) == 25
+    assert np.mean(np.square(predict(frame, trees) - flag)) < 0.1 * flag.var()
+
+
+def test_bins_come_from_all_rows_and_resolve_the_top_percent(spark):
+    values = np.random.default_rng(0).permutation(25_500).astype(float)
+    trees = fit(examples_of(spark, values[:, None], (values >= 25_300).astype(float)), len(values), 1, n_trees=1)
+    assert trees.cuts[0, 0] == 25_299.5
+
+
+def test_rows_that_nothing_tells_apart_get_their_mean(spark, planted):
+    frame = examples_of(spark, np.ones((30, 3)), planted[1][:30])
+    np.testing.assert_allclose(predict(frame, fit(frame, 30, 3, n_trees=2)), planted[1][:30].mean())
