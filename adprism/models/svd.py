@@ -8,30 +8,39 @@ from functools import partial
 import numpy as np
 
 from adprism.models.blocks import Block, Blocks
+from adprism.models.convergence import NotConvergedError
 from adprism.models.sparse import dense_tiles, project
 
 _SPARE_DIRECTIONS = 20
-_MAX_PASSES = 12
-# The basis has settled once X'X maps its leading directions back into it to this degree.
-_SETTLED = 0.98
+# The basis has settled once X'X maps only a small share of its leading directions out of it. On a flat spectrum
+# that leak is small from the start, so it must also have fallen well below its peak, unless it is negligible.
+_SMALL_LEAK = 2e-3
+_LEAK_DECLINE = 0.2
+_NEGLIGIBLE_LEAK = 1e-4
 # Directions with less than this share of the leading one's energy lie beyond the matrix's rank.
 _RANK_TOLERANCE = 1e-12
 
 
-def truncated_svd(rows: Blocks, width: int, rank: int, seed: int) -> np.ndarray:
+def truncated_svd(rows: Blocks, width: int, rank: int, seed: int, max_passes: int = 100) -> np.ndarray:
     """The `rank` leading right singular vectors, one per row.
 
     Vectors beyond the matrix's rank are zero. Each one's largest entry is positive, which fixes its sign.
+    A basis that has not settled after `max_passes` is an error.
     """
     basis = _orthonormal(np.random.default_rng(seed).standard_normal((min(rank + _SPARE_DIRECTIONS, width), width)))
-    for _ in range(_MAX_PASSES):
+    peak = 0.0
+    for _ in range(max_passes):
         # Single precision halves what travels to and from every task, and is ample for finding a subspace.
         image = rows.aggregate(partial(_gram_image, basis=basis.astype(np.float32))).astype(float)
         within = np.linalg.eigvalsh(basis @ image.T)[-rank:].sum()
         overall = np.sqrt(np.linalg.eigvalsh(image @ image.T)[-rank:].clip(0)).sum()
         basis = _orthonormal(_orthonormal(image))
-        if within >= _SETTLED * overall:
+        leak = 1 - within / overall
+        peak = max(peak, leak)
+        if leak <= np.clip(_LEAK_DECLINE * peak, _NEGLIGIBLE_LEAK, _SMALL_LEAK):
             break
+    else:
+        raise NotConvergedError("the text components", max_passes)
 
     energies, rotation = np.linalg.eigh(rows.aggregate(partial(_projected_gram, basis=basis)))
     found = min(rank, np.count_nonzero(energies > _RANK_TOLERANCE * energies.max()))

@@ -5,8 +5,10 @@ from functools import partial
 import numpy as np
 import pytest
 
+from adprism.models.convergence import NotConvergedError
 from adprism.models.copy_features import TextEncoder
 from adprism.models.sparse import project
+from adprism.models.svd import truncated_svd
 from adprism.models.tfidf import CHARACTER_NGRAMS, WORDS, Corpus, Vocabulary
 from adprism.models.topics import TopicModel, top_terms
 from tests.support import table, to_pandas
@@ -66,6 +68,19 @@ def test_components_capture_what_the_exact_decomposition_does(spark, themed_text
     assert np.array_equal(vectors(TextEncoder.load(spark, folder).transform(corpus), "components"), values)
 
 
+def test_a_flat_spectrum_settles_and_too_few_passes_are_an_error(spark):
+    generator = random.Random(0)
+    corpus = corpus_of(spark, [" ".join(f"w{generator.randrange(900):03}" for _ in range(6)) for _ in range(900)])
+    vocabulary = Vocabulary.fit(corpus, WORDS)
+    weights = weight_matrix(vocabulary, corpus)
+    with vocabulary.blocks(corpus, 1000) as rows:
+        components = truncated_svd(rows, len(vocabulary), 20, seed=0)
+        with pytest.raises(NotConvergedError, match="in 2 iterations"):
+            truncated_svd(rows, len(vocabulary), 20, seed=0, max_passes=2)
+    best_possible = np.square(np.linalg.svd(weights, compute_uv=False)[:20]).sum()
+    assert np.square(weights @ components.T).sum() >= 0.97 * best_possible
+
+
 def test_components_beyond_the_rank_are_zero(spark):
     encoder = TextEncoder.fit(corpus_of(spark, ["lamp of light", "LAMP of light", "sacred river"] * 3))
     np.testing.assert_allclose(np.linalg.norm(encoder.components, axis=1), [1, 1] + [0] * 6, atol=1e-9)
