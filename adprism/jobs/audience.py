@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
-from adprism.functions.sql import columns, named
+from adprism.functions.sql import columns, literal, named
 from adprism.jobs import clustering
 from adprism.models import segmentation
 from adprism.models.buyer_features import BuyerScaling
@@ -11,11 +11,11 @@ from adprism.models.segment_model import SegmentModel
 from adprism.models.topics import TopicModel, distinct_bodies, top_terms, topic_names
 from adprism.operators import drift, segments
 from adprism.operators.ad_reports import theme_whitespace
-from adprism.operators.buyers import ad_topics, buyer_totals, rollup_buyers
+from adprism.operators.buyers import ad_topics, rollup_buyers
 from adprism.operators.orders import tag_orders
 from adprism.settings import RECENT_QUARTER
 from adprism.sources.files import write_personas
-from adprism.sources.schemas import USER_SEGMENTS
+from adprism.sources.schemas import BUYER_QUARTERS, USER_SEGMENTS
 from adprism.sources.tables import read_staged, stage_table, write_figures, write_report
 from adprism.workspace import materialize
 
@@ -58,6 +58,7 @@ def learn_segments(orders: DataFrame, ads: DataFrame, output_dir: str, seed: int
     model = SegmentModel(scaling, list(range(len(found.centres))), found.centres.tolist())
     concurrently(
         spark,
+        lambda: stage_table(buyers.select(*BUYER_QUARTERS), output_dir, "buyer_quarters"),
         lambda: topics.save(spark, output_dir),
         lambda: model.save(spark, output_dir),
         lambda: report_topics(spark, topics, output_dir),
@@ -67,21 +68,28 @@ def learn_segments(orders: DataFrame, ads: DataFrame, output_dir: str, seed: int
     return stored
 
 
-def place_new_buyers(spark: SparkSession, input_dir: str, segments_dir: str, output_dir: str) -> DataFrame:
+def place_new_buyers(
+    spark: SparkSession, input_dir: str, segments_dir: str, output_dir: str, since: str | None = None
+) -> DataFrame:
     """Give a learned segment to each buyer who has appeared since the discovery in `segments_dir`.
 
     Nothing is fitted again, so segment numbers keep their meaning. The result goes to `new_buyer_segments`.
+    With `since`, a buyer whose first order on any platform was before that quarter is not new.
     """
     orders, ads = read_inputs(spark, input_dir)
     body_topics = TopicModel.load(spark, segments_dir).transform(distinct_bodies(ads))
     buyers = rollup_buyers(orders, ad_topics(ads, body_topics))
     new_buyers = buyers.join(read_staged(spark, segments_dir, "user_segments"), "user_id", "left_anti")
+    if since is not None:
+        new_buyers = new_buyers.where(f"(first_quarter < {literal(since)}) IS NOT TRUE")
     placed = SegmentModel.load(spark, segments_dir).assign(new_buyers)
     result = placed.select("user_id", "first_quarter", *named(segment="assigned_segment"), "distance")
     return stage_table(result, output_dir, "new_buyer_segments")
 
 
-def report_creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame, output_dir: str) -> DataFrame:
+def report_creative_lift(
+    orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame | None, output_dir: str
+) -> DataFrame:
     """Report the copy attributes that each segment buys on, as shares and as lifts over the baseline."""
     lift = materialize(segments.creative_lift(orders, ads_with_copy, buyers))
     write_report(segments.attribute_shares(lift), output_dir, "segment_attribute_shares")
@@ -97,7 +105,7 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
     """
     orders, ads = read_inputs(spark, input_dir)
     buyers = read_staged(spark, input_dir, "user_segments")
-    cohorts = buyer_totals(orders).select("user_id", "first_social_quarter").join(buyers, "user_id")
+    cohorts = _dated_buyers(spark, input_dir)
 
     def report_sub_segments() -> None:
         members = stage_table(segmentation.split_largest_segments(buyers, seed=seed), output_dir, "sub_segments")
@@ -117,15 +125,14 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
     return value
 
 
-def _dated_buyers(spark: SparkSession, input_dir: str, orders: DataFrame) -> DataFrame:
-    quarters = buyer_totals(orders).select("user_id", "first_quarter")
-    return materialize(read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left"))
+def _dated_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
+    quarters = read_staged(spark, input_dir, "buyer_quarters")
+    return read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left")
 
 
 def audit_segments(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Return how well each quarter's buyers fit the stored `user_segments` as they are, and report their silhouette."""
-    orders, _ = read_inputs(spark, input_dir)
-    flagged = clustering.flag_misfit_buyers(_dated_buyers(spark, input_dir, orders))
+    flagged = clustering.flag_misfit_buyers(materialize(_dated_buyers(spark, input_dir)))
     write_report(segmentation.segment_silhouette(flagged), output_dir, "segment_silhouette")
     return drift.drift_by_quarter(flagged)
 
@@ -138,8 +145,8 @@ def forecast_segment_drift(
     Also reports emerging segments among the misfits won from `since` on, how the stored segments
     are growing, and which themes get little budget for their return.
     """
-    orders, ads = read_inputs(spark, input_dir)
-    buyers = _dated_buyers(spark, input_dir, orders)
+    ads = read_staged(spark, input_dir, "ads_with_copy")
+    buyers = materialize(_dated_buyers(spark, input_dir))
 
     def measure_fit() -> DataFrame:
         flagged = drift.flag_misfits(clustering.cluster_buyers(buyers, output_dir, k, seed))

@@ -11,7 +11,7 @@ from adprism.functions.sql import columns, named
 from adprism.functions.text import digest
 from adprism.operators.keys import grouped_mode, lookup
 from adprism.operators.ordering import quantiles
-from adprism.operators.orders import IS_SOCIAL, with_winning_ad
+from adprism.operators.orders import IS_SOCIAL, with_social_ad
 from adprism.operators.sampling import sample_rows
 from adprism.settings import TOPIC_COUNT
 from adprism.workspace import materialize
@@ -21,6 +21,7 @@ SHARES = {"puja_share": "otype = 'puja'", "ig_share": "plat = 'instagram'", "ree
 # The most orders of one buyer whose amounts and states are gathered in a single row.
 MAX_GATHERED_ORDERS = 20_000
 
+_SAMPLED_AT_LIMIT = 100
 _TOTALS = {
     "n_orders": f"count_if({IS_SOCIAL})",
     "total_amount": money_total(f"if({IS_SOCIAL}, total_amount, NULL)"),
@@ -30,7 +31,7 @@ _TOTALS = {
 }
 
 
-def buyer_totals(orders: DataFrame, **more_measures: str) -> DataFrame:
+def buyer_totals(orders: DataFrame, /, **more_measures: str) -> DataFrame:
     """Order count, spend and shares over each buyer's social orders, from a table or a stream.
 
     `first_quarter` goes by the buyer's orders on any platform, `first_social_quarter` by the social ones.
@@ -50,8 +51,8 @@ def _totals_with_topics(orders: DataFrame, ads: DataFrame | None, n_topics: int,
     """`buyer_totals`, and the mean topics of the `ad_topics` that won the buyer's social orders, if given."""
     if ads is None:
         return buyer_totals(orders, **measures)
-    won = with_winning_ad(orders.withColumns(columns(adname=f"if({IS_SOCIAL}, adname, NULL)")), ads)
-    return buyer_totals(won, **measures, orders_with_copy="count(topics)", topics=mean_vector("topics", n_topics))
+    topics = mean_vector("topics", n_topics)
+    return buyer_totals(with_social_ad(orders, ads), **measures, orders_with_copy="count(topics)", topics=topics)
 
 
 def topic_affinity(orders: DataFrame, ads: DataFrame, n_topics: int = TOPIC_COUNT) -> DataFrame:
@@ -77,8 +78,7 @@ def rollup_buyers(
         amounts, states = (f"collect_list(if({gathered}, {column}, NULL))" for column in ("total_amount", "stateinfo"))
         return _totals_with_topics(rows, ads, n_topics, med_amount=median_of(amounts), state=mode_of(states))
 
-    above_limit = buyer_totals(orders).where(f"n_orders > {max_gathered}")
-    heavy = materialize(above_limit.select("user_id", *named(heavy="true")))
+    heavy = materialize(_heavy_buyers(orders, max_gathered))
     n_heavy = heavy.count()
     if n_heavy == 0:
         return roll_up(orders, gathered=IS_SOCIAL)
@@ -93,6 +93,17 @@ def rollup_buyers(
     return joined.withColumns(completed).select(*buyers.columns)
 
 
+def _heavy_buyers(orders: DataFrame, limit: int) -> DataFrame:
+    """The buyers who may have more than `limit` social orders, judged from a thin sample of one column.
+
+    Either way a buyer's measures are exact. One at the limit is missed about once in 10^8.
+    """
+    rate = _SAMPLED_AT_LIMIT / max(limit, _SAMPLED_AT_LIMIT)
+    sampled = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("user_id").sample(rate, seed=0)
+    suspects = sampled.groupBy("user_id").count().where(f"count > {limit * rate / 2}")
+    return suspects.select("user_id", *named(heavy="true"))
+
+
 def sample_buyers(buyers: DataFrame, size: int = 15_000, seed: int = 0) -> DataFrame:
     """A uniform sample of buyers, each with the size of the `population` that it was drawn from."""
     stored = materialize(buyers)

@@ -48,6 +48,11 @@ def with_winning_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
     return lookup(orders, by_name.withColumnRenamed("ad_name", "adname"), ["adname"], spread_by="id")
 
 
+def with_social_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
+    """All orders, of which only the social ones get the columns of their `with_winning_ad`."""
+    return with_winning_ad(orders.withColumns(columns(adname=f"if({IS_SOCIAL}, adname, NULL)")), ads)
+
+
 def attribute_orders(orders: DataFrame, ads_with_copy: DataFrame) -> DataFrame:
     """The social orders, each with the ad and the creative that won it."""
     kept = ["id", "user_id", "created_date", "total_amount", "plat", "otype", "place"]

@@ -13,7 +13,7 @@ from adprism.functions.arrays import index_of_max
 from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio, round_ratio
 from adprism.functions.sql import columns, named
-from adprism.operators.buyers import SHARES
+from adprism.operators.buyers import SHARES, buyer_totals
 from adprism.operators.copy_text import ATTRIBUTES, with_cue_flags
 from adprism.operators.ordering import quantiles, ranked
 from adprism.operators.orders import IS_SOCIAL, with_winning_ad
@@ -98,18 +98,20 @@ def cluster_profile(buyers: DataFrame, by: Sequence[str], n_topics: int = TOPIC_
     return _habits(buyers, by, n_topics).select(*by, "users", "ltv", "mean_orders", "median_order", *SHARES, *dominance)
 
 
-def creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame) -> DataFrame:
+def creative_lift(orders: DataFrame, ads_with_copy: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
     """How much more or less often each segment's orders come from copy with each attribute than all orders do.
 
+    The segments are those of `buyers`, or else the habit segments, which come from the same aggregate by buyer.
     Texts are read once per ad, before the join, so orders carry seven flags and never a text.
     """
     ads = with_cue_flags(ads_with_copy, "copy_body").select("ad_id", "ad_name", "has_copy", *ATTRIBUTES)
-    social = orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL").select("id", "user_id", "adname")
-    counted = {"orders": "has_copy", **{flag: flag for flag in ATTRIBUTES}}
-    per_buyer = with_winning_ad(social, ads).groupBy("user_id").agg(
-        *named(**{name: f"count_if({condition})" for name, condition in counted.items()})
-    )
-    segmented = per_buyer.where("orders > 0").join(buyers.select("user_id", "segment"), "user_id")
+    won = with_winning_ad(orders.where(f"{IS_SOCIAL} AND user_id IS NOT NULL"), ads)
+    counted = {"orders": "count_if(has_copy)", **{flag: f"count_if({flag})" for flag in ATTRIBUTES}}
+    per_buyer = buyer_totals(won, **counted).where("orders > 0")
+    if buyers is None:
+        segmented = with_habit_segment(per_buyer)
+    else:
+        segmented = per_buyer.join(buyers.select("user_id", "segment"), "user_id")
     counts = segmented.groupBy("segment").agg(*named(**{name: f"sum({name})" for name in counted}))
 
     overall = columns(

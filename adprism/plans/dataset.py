@@ -14,8 +14,8 @@ from adprism.sources.tables import read_raw, stage_table
 from adprism.workspace import materialize, new_run_folder
 
 # What the model jobs read of the staged tables. Staging no more than this spares parsing any JSON payload.
-_AD_COLUMNS = ("ad_id", "spend", "orders", "revenue", "copy_body", "has_copy")
-_RANKING_AD_COLUMNS = (*_AD_COLUMNS, "first_date", "impressions", "link_clicks", "copy_title", *CATEGORIES.values())
+_AD_COLUMNS = ("ad_id", "first_date", "spend", "orders", "revenue", "copy_body", "has_copy")
+_RANKING_AD_COLUMNS = (*_AD_COLUMNS, "impressions", "link_clicks", "copy_title", *CATEGORIES.values())
 _AUDIENCE_AD_COLUMNS = (*_AD_COLUMNS, "ad_name", "campaign")
 AUDIENCE_ORDER_COLUMNS = (
     "id",

@@ -134,9 +134,9 @@ def test_a_sample_of_few_buyers_is_all_of_them(result, exact):
 
 
 @runs("awkward", "place_recent_buyers")
-def test_buyers_without_an_earlier_social_order_are_placed(result, exact):
-    rows, orders = result.to_pandas(), exact("social_orders").to_pandas().dropna(subset="user_id")
-    assert sorted(rows.user_id) == sorted(set(orders.user_id) - set(orders.user_id[orders.created_date < "2026"]))
+def test_buyers_whose_first_order_is_recent_are_placed(result, exact):
+    rows, buyers = result.to_pandas(), exact("rollup_buyers").to_pandas()
+    assert sorted(rows.user_id) == sorted(buyers.user_id[~(buyers.first_quarter < "2026Q1")])
     assert rows.segment.between(0, 11).all() and rows.segment.nunique() > 1
 
 
