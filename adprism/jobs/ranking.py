@@ -13,7 +13,7 @@ from adprism.operators import evaluation, pairs
 from adprism.operators.copies import TARGETS, rollup_copies, temporal_split, with_percentile_labels
 from adprism.operators.keys import with_every_label
 from adprism.sources.tables import read_staged, stage_table, write_figures, write_json_lines
-from adprism.workspace import materialize
+from adprism.workspace import materialize, stored
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ BACKTEST_MODELS = (*_READS_TEXT, "random")
 
 def read_copies(spark: SparkSession, input_dir: str) -> DataFrame:
     """The copy table, pooled once from the staged `ads_with_copy`."""
-    return materialize(rollup_copies(read_staged(spark, input_dir, "ads_with_copy")))
+    return stored(rollup_copies(read_staged(spark, input_dir, "ads_with_copy")))
 
 
 def backtest_copy_ranker(spark: SparkSession, input_dir: str, output_dir: str, seed: int = 0) -> DataFrame:

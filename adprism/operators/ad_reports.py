@@ -75,9 +75,15 @@ def language_breakdown(ads: DataFrame) -> DataFrame:
 
 
 def top_reliable_ads(ads: DataFrame, top: int = 20) -> DataFrame:
-    """The reliable ads that return the most revenue per unit of spend."""
+    """The reliable ads that return the most revenue per unit of spend.
+
+    The winners are found from numbers alone and then looked up. If `ads` is still a plan over the daily rows,
+    that spares sorting all of those for their latest labels.
+    """
+    order = F.desc("roas"), "ad_id"
+    winners = [row.ad_id for row in ads.where("reliable").select("ad_id", "roas").orderBy(*order).take(top)]
     shown = ["ad_id", "ad_name", "offering_type", "spend", "revenue", "impressions", "orders", "ctr", "roas"]
-    best = ranked(ads.where("reliable").select(*shown), "roas_rank", F.desc("roas"), "ad_id", top=top)
+    best = ranked(ads.where(F.col("ad_id").isin(winners)).select(*shown), "roas_rank", *order, top=top)
     return best.select("roas_rank", *shown)
 
 
