@@ -42,7 +42,8 @@ def judge_copy_drafts(
     def explain() -> None:
         texts = drafts.select("draft_id", "copy")
         stage_table(with_scoring_attributes(texts, "copy").drop("copy"), output_dir, "draft_attributes")
-        stage_table(panel.persona_appeals(drafts, personas), output_dir, "draft_appeals")
+        appeals = panel.persona_appeals(drafts, personas, persona_name="name", persona_segment="segment")
+        stage_table(appeals, output_dir, "draft_appeals")
 
     verdicts, _ = concurrently(spark, judge, explain)
     return verdicts

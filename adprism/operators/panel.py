@@ -46,11 +46,16 @@ def _appeals(personas: DataFrame) -> DataFrame:
     return combinations.withColumns(columns(tenths=f"int(rint(10 * ({appeal})))"))
 
 
-def persona_appeals(drafts: DataFrame, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES) -> DataFrame:
-    """One row per submitted draft and persona, with the `appeal` and its rank among the personas."""
+def persona_appeals(
+    drafts: DataFrame, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES, **labels: str
+) -> DataFrame:
+    """One row per submitted draft and persona, with the `appeal` and its rank among the personas.
+
+    `labels` name further columns of the personas to show.
+    """
     reactions = _appeals(personas).select(
         "combination",
-        *named(persona_id="id", appeal="tenths / 10"),
+        *named(persona_id="id", **labels, appeal="tenths / 10"),
         *named(appeal_rank="row_number() OVER (PARTITION BY combination ORDER BY tenths DESC, id)"),
     )
     texts = _with_combination(drafts.select("draft_id", "copy"), "copy", cues)

@@ -35,10 +35,9 @@ def with_model_calls(judged: DataFrame, issued_pairs: DataFrame, scored_copies:
     scored_pairs = match_sides(issued_pairs, scored_copies, ["score"])
     differences = scored_pairs.select("pair_id", *named(ml_diff="a.score - b.score"))
     leaning = f"2 * (share_users - 0.5) + {clip('4 * ml_diff', -1, 1)}"
-    joined = judged.join(differences.withColumns(columns(has_model="true")), "pair_id", "left")
+    joined = judged.join(differences, "pair_id", "left").withColumns(columns(has_model="ml_diff IS NOT NULL"))
     return joined.withColumns(
         columns(
-            has_model="has_model IS NOT NULL",
             ml=f"if(has_model, {side('ml_diff > 0')}, NULL)",
             ensemble=f"if(has_model, {side(f'{leaning} > 0')}, NULL)",
         )

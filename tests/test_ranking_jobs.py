@@ -121,7 +121,10 @@ def test_drafts_are_judged_by_panel_and_model_together(spark, awkward_dir, train
     ordered = rows.sort_values(["combined", "position", "draft_id"], ascending=[False, True, True])
     assert (ordered.groupby("group_id").cumcount() + 1 == ordered.draft_rank).all()
     appeals = spark.read.parquet(table_path(folder, "draft_appeals"))
-    assert_same_rows(appeals.toArrow(), run_sql(load_sql("persona_draft_appeal"), awkward_dir))
+    labels = ["persona_name", "persona_segment"]
+    assert_same_rows(appeals.drop(*labels).toArrow(), run_sql(load_sql("persona_draft_appeal"), awkward_dir))
+    personas = by_key(spark.read.parquet(table_path(awkward_dir, "personas")), "id", "name", "segment")
+    assert by_key(appeals.select("persona_id", *labels).distinct(), "persona_id", *labels) == personas
 
 
 def test_without_a_model_the_panel_judges_alone(spark, awkward_dir, folder):
