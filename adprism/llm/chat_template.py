@@ -65,8 +65,9 @@ def masked_text(text: Column | str, loss_mask: Column | str) -> Column:
         """The stretch with each unmasked run replaced by a marker that no escaped text holds."""
 
         def read(so_far: Column, run: Column) -> Column:
-            part = F.when(run.startswith("1"), F.substr(stretch, so_far["next"], F.length(run))).otherwise(TURN_END)
-            return F.struct((so_far["next"] + F.length(run)).alias("next"), F.concat(so_far["kept"], part).alias("kept"))
+            start, size = so_far["next"], F.length(run)
+            part = F.when(run.startswith("1"), F.substr(stretch, start, size)).otherwise(TURN_END)
+            return F.struct((start + size).alias("next"), F.concat(so_far["kept"], part).alias("kept"))
 
         runs = F.regexp_extract_all(mask, F.lit("0++|1++"), 0)
         return F.aggregate(runs, F.struct(F.lit(1).alias("next"), F.lit("").alias("kept")), read)["kept"]

@@ -158,8 +158,8 @@ def _calibrate(examples: _Examples, vectors: SparseRows, settings: ToxicitySetti
     """Platt scaling: the logistic curve from each example's vote, taken without itself, to its label."""
     entries, cosines = examples.index.search(vectors, settings.neighbours + 1)
     own = entries == np.arange(len(entries))[:, None]
-    others = examples.counts[entries] - own
-    votes = np.concatenate([_vote(cosines, others, examples.toxic[entries] - own * label, settings) for label in (1, 0)])
+    voters, toxic_voters = examples.counts[entries], examples.toxic[entries]
+    votes = np.concatenate([_vote(cosines, voters - own, toxic_voters - own * label, settings) for label in (1, 0)])
     toxic, clean = examples.toxic[:-1], (examples.counts - examples.toxic)[:-1]
     rows = np.concatenate([toxic, clean])
     targets = np.repeat([(toxic.sum() + 1) / (toxic.sum() + 2), 1 / (clean.sum() + 2)], len(entries))

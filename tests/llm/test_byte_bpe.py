@@ -20,7 +20,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 @cache
 def unsplit_encoders() -> tuple[PrefixEncoder, tiktoken.Encoding]:
     ranks = read_ranks(queries.tokenizer_path(queries.BYTE_RANKS))
-    return PrefixEncoder(ranks), tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return PrefixEncoder(ranks), expected
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_edits_and_appends_equal_encoding_afresh(spark, codec, encode):
         for position, (text, other) in enumerate(zip(texts, reversed(texts), strict=True))
     ]
     rows = table(spark, "id int, ids array<int>, start int, stop int, new string", [*edits, (-1, *[None] * 4)])
-    changed = rows.withColumns({"edit": codec.edit("ids", "start", "stop", "new"), "append": codec.append("ids", "new")})
+    edited = rows.withColumn("edit", codec.edit("ids", "start", "stop", "new"))
+    changed = edited.withColumn("append", codec.append("ids", "new"))
     assert by_key(changed, "id", "edit", "append") == {-1: ([], [])} | {
         position: (encode(text[:start] + new + text[stop:]), encode(text + new))
         for text, (position, _, start, stop, new) in zip(texts, edits, strict=True)

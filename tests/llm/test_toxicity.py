@@ -1,5 +1,7 @@
 """The insults here are made-up words."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def model(spark, corpus):
 
 def test_the_index_finds_exactly_the_best_entries_and_skips_most_blocks(monkeypatch):
     generator = np.random.default_rng(0)
-    entries, searches = (generator.integers(1, 9, (rows, 60)) * (generator.random((rows, 60)) < 0.04) for rows in (3000, 200))
+    entries, searches = np.split(generator.integers(1, 9, (3200, 60)) * (generator.random((3200, 60)) < 0.04), [3000])
     entries = entries[np.lexsort(entries.T)] / 8
     copies = generator.integers(1, 3, len(entries))
     index, blocks_read = BlockMaxIndex(sparse(entries), copies, 60), []
@@ -82,7 +84,8 @@ def test_the_evidence_has_the_nearest_examples_by_tf_idf_cosine(spark, model, co
     voters = [voter.cosine for voter in found.evidence for _ in range(voter.examples)]
     assert voters[:15] == pytest.approx(np.sort(cosines)[::-1][:15])
     for voter in found.evidence:
-        assert (voter.cosine, voter.toxic) == pytest.approx((cosines[voter.doc_id], labels[voter.doc_id] * voter.examples))
+        assert voter.cosine == pytest.approx(cosines[voter.doc_id])
+        assert voter.toxic == labels[voter.doc_id] * voter.examples
 
 
 def test_new_insults_are_caught_even_at_the_end_and_odd_texts_are_clean(spark, model):
@@ -105,9 +108,9 @@ def test_without_toxic_examples_every_text_gets_the_prior(spark, labels, expecte
     assert [found.score for found in score(spark, model, ["snarg", None])] == pytest.approx([expected] * 2, abs=0.01)
 
 
-def test_the_query_separates_held_out_documents_and_is_calibrated(spark, sample_dir):
-    result = queries.toxicity_scores(spark, sample_dir.replace("sf0.01", "sf0.1"))
-    labels = queries.read_table(spark, sample_dir.replace("sf0.01", "sf0.1"), "labels")
+def test_the_query_separates_held_out_documents_and_is_calibrated(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    result, labels = queries.toxicity_scores(spark, folder), queries.read_table(spark, folder, "labels")
     found = to_pandas(result.drop("evidence").join(labels, "doc_id").where("held_out"))
     assert found.predicted[found.toxic == 1].mean() > 0.9 and found.predicted[found.toxic == 0].mean() < 0.01
     for _, group in found.groupby("predicted"):

@@ -20,6 +20,7 @@ def outcomes_of(spark, tallies):
 
 
 def test_urls_are_split_and_the_longest_fitting_rule_decides(spark):
+    long_host, long_path = "a." * 50_000 + "net", "/es/" + "b" * 10**6
     expected = {
         "https://WWW.Example.com/en/a?x=/1#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://blog.example.com/en/": ("blog.example.com", "/en/", "example.com/en/", "block"),
@@ -31,7 +32,7 @@ def test_urls_are_split_and_the_longest_fitting_rule_decides(spark):
         "a.net/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
-        f"http://{'a.' * 50_000}net/es/{'b' * 10**6}": (f"{'a.' * 50_000}net", f"/es/{'b' * 10**6}", "net/es/", "block"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "net/es/", "block"),
     }
     pages = table(spark, "url string", [[url] for url in expected])
     judged = judge_urls(pages, table(spark, OUTCOMES, []), queries.URL_RULES)
