@@ -22,12 +22,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_SUCCESS}")
 
 
-def completed_at(spark: SparkSession, path: str) -> int | None:
-    """When the job that wrote this folder committed, in milliseconds; None if it did not."""
-    file_system, marker = _locate(spark, f"{path}/{_SUCCESS}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
-
-
 def modified_at(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
