@@ -15,11 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
-from adprism.llm.batches import as_lists, as_structs, map_texts, owners, per_worker, run_starts, text_slices
+from adprism.llm.batches import as_lists, as_structs, map_texts, owners, per_worker, text_slices
 from adprism.llm.block_max import SparseRows
 from adprism.llm.words import WHITESPACE_AND_PUNCTUATION, WordMemo, find_words
 
 _STEM_LENGTHS = range(3, 9)
+# A text speaks for a form once for each different word that has it, but at most this often.
+_MAX_HITS = 3
+# A telling form is at least this many times as common in toxic texts as in the others.
+_MIN_LIFT = 8
 
 
 class TermCounter:
@@ -62,25 +66,27 @@ def choose_forms(examples: DataFrame, max_terms: int) -> list[str]:
     least_evidence = 2 * math.log(max(size / 20, 10))
 
     def telling(counts: DataFrame) -> list:
-        summed = counts.groupBy("form").agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
-        scored = summed.where(f"toxic / texts > {toxic / total}").withColumn("evidence", _g_statistic(total, toxic))
+        summed = counts.groupBy("form").agg(*named(hits="sum(hits)", toxic="sum(toxic)"))
+        lifted = summed.where(f"toxic / {toxic} >= {_MIN_LIFT} * (hits - toxic) / {total - toxic}")
+        scored = lifted.withColumn("evidence", _g_statistic(_MAX_HITS * total, _MAX_HITS * toxic))
         best = scored.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), F.desc("form"))
         return [row.form for row in best.limit(max_terms).collect()]
 
-    forms = telling(examples.select("text", "toxic").mapInArrow(_count_forms, "form string, texts long, toxic long"))
+    forms = telling(examples.select("text", "toxic").mapInArrow(_count_forms, "form string, hits long, toxic long"))
     # A short stem may owe its evidence to a longer one, so the test is repeated on the words that each form keeps.
     kept = examples.select("toxic", F.inline_outer(term_counts(spark, forms, "text"))).where(f"term < {len(forms)}")
-    return [forms[term] for term in sorted(telling(kept.select(*named(form="term", texts="1", toxic="int(toxic)"))))]
+    hits = named(form="term", hits=f"least(count, {_MAX_HITS})", toxic=f"least(count, {_MAX_HITS}) * int(toxic)")
+    return [forms[term] for term in sorted(telling(kept.select(*hits)))]
 
 
 def _g_statistic(total: int, toxic: int) -> Column:
-    """The likelihood-ratio statistic for a form that is in `texts` examples, `toxic` of them toxic."""
-    with_form, toxic_with = F.col("texts"), F.col("toxic")
+    """The likelihood-ratio statistic of a form's `hits` and `toxic` hits, out of so many possible ones."""
+    hits, toxic_hits = F.col("hits"), F.col("toxic")
     cells = [
-        (toxic_with, with_form * toxic),
-        (with_form - toxic_with, with_form * (total - toxic)),
-        (toxic - toxic_with, (total - with_form) * toxic),
-        (total - toxic - with_form + toxic_with, (total - with_form) * (total - toxic)),
+        (toxic_hits, hits * toxic),
+        (hits - toxic_hits, hits * (total - toxic)),
+        (toxic - toxic_hits, (total - hits) * toxic),
+        (total - toxic - hits + toxic_hits, (total - hits) * (total - toxic)),
     ]
     return 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
 
@@ -97,22 +103,18 @@ def _forms(words: pa.StringArray) -> list[pa.StringArray]:
 
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def distinct_pairs(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(texts << 32 | codes)
-        pairs = pairs[run_starts(pairs)]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+    def count_pairs(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, counts = np.unique(texts << 32 | codes, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
     for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         words = find_words(batch["text"], WHITESPACE_AND_PUNCTUATION)
         distinct = words.strings().dictionary_encode()
-        word_texts, word_codes = distinct_pairs(owners(words.offsets), distinct.indices.to_numpy())
+        word_texts, word_codes, _ = count_pairs(owners(words.offsets), distinct.indices.to_numpy())
         for forms in _forms(distinct.dictionary):
             encoded = forms.dictionary_encode(null_encoding="encode")
-            texts, codes = distinct_pairs(word_texts, encoded.indices.to_numpy()[word_codes])
-            counted = {
-                "form": encoded.dictionary,
-                "texts": np.bincount(codes),
-                "toxic": np.bincount(codes[is_toxic[texts]], minlength=len(encoded.dictionary)),
-            }
-            yield pa.record_batch(counted).drop_null()
+            texts, codes, counts = count_pairs(word_texts, encoded.indices.to_numpy()[word_codes])
+            hits = np.minimum(counts, _MAX_HITS)
+            totals = [np.bincount(codes, weights).astype(np.int64) for weights in (hits, hits * is_toxic[texts])]
+            yield pa.record_batch([encoded.dictionary, *totals], ["form", "hits", "toxic"]).drop_null()
