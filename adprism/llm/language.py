@@ -76,10 +76,10 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose `text` is mostly in one of `languages`, by default any that was learned.
 
-    A model that has learned no language cannot judge, and keeps every row.
+    A model that has learned no language cannot judge, and keeps every text that has a letter.
     """
     if not model.languages:
-        return docs
+        return docs.where(_has_letter("text"))
     found = model.identify("text")
     wanted = model.languages if languages is None else list(languages)
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
@@ -116,7 +116,7 @@ def _sample_passages(docs: DataFrame, sample: TrainingSample) -> list:
         place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
         return frame.distinct().withColumn("place", place).where(F.col("place") <= count)
 
-    labelled = docs.where(F.col("lang").isNotNull() & (F.regexp_instr("text", F.lit(r"\p{L}")) > 0))
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text"))
     labelled = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     drawn = first_drawn(labelled.select("lang", "draw"), sample.texts_per_language)
     last_draws = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(sample.max_languages + 1).collect()
@@ -128,7 +128,7 @@ def _sample_passages(docs: DataFrame, sample: TrainingSample) -> list:
     last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row))[F.col("lang")]
     passage = F.explode(F.regexp_extract_all(valid_text("text"), F.lit(_PASSAGE), 0)).alias("passage")
     passages = labelled.where(F.col("draw") <= last_draw).distinct().select("lang", passage)
-    passages = passages.where(F.col("passage").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("passage"))
+    passages = passages.where(_has_letter("passage")).withColumn("draw", F.xxhash64("passage"))
     return sorted(first_drawn(passages, sample.passages_per_language).select("lang", "passage").collect())
 
 
@@ -153,6 +153,10 @@ def _spliced(words: pa.StringArray, offsets: np.ndarray, labels: np.ndarray, epo
         epoch += 1
 
 
+def _has_letter(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
 def _letters(words: pa.StringArray) -> pa.StringArray:
     """Each word's letters and their marks, in lower case; empty if it has no letter."""
     return pc.replace_substring_regex(pc.utf8_lower(words), r"^\PL+|[^\pL\pM]+", "")

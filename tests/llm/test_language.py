@@ -81,8 +81,8 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
     assert keep_identified(docs, model, languages=["north"]).collect() == [(*rows[0], "mine")]
 
 
-def test_without_labels_nothing_is_identified_and_nothing_is_dropped(spark):
-    model, docs = fit_language_model(table(spark, LABELLED, [])), documents(spark, ["words"])
+def test_without_labels_nothing_is_identified_and_only_texts_without_letters_are_dropped(spark):
+    model, docs = fit_language_model(table(spark, LABELLED, [])), documents(spark, ["words", "12", None])
     assert identify(spark, model, ["words"]) == [("und", 0.0, [])]
     assert keep_identified(docs, model).count() == 1
 
