@@ -16,7 +16,7 @@ from adprism.workspace import stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not even half in one language.
 
-    Languages are learned from the rows that have a `lang`. If none has, every row stays.
+    Languages are learned from the rows that have a `lang`. If none has, every text with a letter stays.
     """
     return keep_identified(docs, fit_language_model(docs))
 
