@@ -11,8 +11,8 @@ from adprism.workspace import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (node, other), each `node` with its `component`, the least node that it reaches.
 
-    A node that is the least of its component has no row. In every round each node's parent is its least
-    neighbour, and both ends of each link move to their parents; a chain takes a logarithmic number of rounds.
+    A node that is the least of its component has no row. In every step each node's parent is its least
+    neighbour, and both ends of each link move to their parents; a chain takes a logarithmic number of steps.
     """
     while True:
         oriented = links.select(*named(high="greatest(node, other)", low="least(node, other)"))
