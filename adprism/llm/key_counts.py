@@ -22,6 +22,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _MIN_SHARDS = 16
+_BYTES_PER_FETCH = 512 << 10
 _KEYS_BETWEEN_MERGES = 2 << 20
 
 
@@ -59,7 +60,7 @@ class KeyCounts:
 
     def _apply_broadcast(self, frame: DataFrame, finish: Finish, returns: str, size: int) -> DataFrame:
         shards, describe, read = self.shards, self.describe, self.read
-        rows = self.table.select("shard", "summary").coalesce(1 + size // (16 << 20)).toLocalIterator()
+        rows = self.table.select("shard", "summary").coalesce(1 + size // _BYTES_PER_FETCH).toLocalIterator()
         summaries = frame.sparkSession.sparkContext.broadcast({shard: bytes(summary) for shard, summary in rows})
 
         def finish_slice(batch: pa.RecordBatch) -> pa.RecordBatch:

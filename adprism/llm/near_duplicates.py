@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adprism.functions.sql import columns, named
 from adprism.llm.batches import as_lists, valid_text
 from adprism.llm.components import connected_components
-from adprism.llm.key_counts import MAX_BROADCAST_BYTES, count_keys, exact_summary, read_exact
+from adprism.llm.key_counts import MAX_BROADCAST_BYTES, count_keys
 from adprism.llm.parity import BAND_MASK, Blocks, Similarity
 from adprism.operators.keys import MAX_BROADCAST_ROWS, lookup
 from adprism.workspace import materialize, stored
@@ -30,6 +30,7 @@ TILE_SHINGLES = 500_000
 
 # A text takes this much room in a tile besides its shingles, which bounds the number of pairs in a tile.
 _ROOM_PER_TEXT = 500
+_LEVELS_PER_DOUBLING = 5
 
 
 def near_duplicate_groups(
@@ -97,7 +98,7 @@ def _distinct_texts(keyed: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _sketch(texts: DataFrame, similarity: Similarity, max_broadcast_bytes: int) -> DataFrame:
     """Number the texts as `node`. One that offers a shared block has those `blocks` and keeps its `text`."""
-    counts = count_keys(texts, similarity.blocks, _shared_blocks, read_exact)
+    counts = count_keys(texts, similarity.blocks, _shared_blocks, _read_shared_blocks)
     returns = "digest binary, n_shingles long, typicality double, blocks array<long>, text string"
     sketched = counts.apply(texts, _offer_blocks, returns, max_broadcast_bytes)
     # Texts that tie would each choose the other as leader, and be checked twice.
@@ -106,7 +107,27 @@ def _sketch(texts: DataFrame, similarity: Similarity, max_broadcast_bytes: int)
 
 
 def _shared_blocks(keys: np.ndarray, counts: np.ndarray) -> dict[str, object]:
-    return {"summary": exact_summary(keys[counts > 1], counts[counts > 1])}
+    """Five bytes for each block that several texts have: a part of its key, and its rough count.
+
+    The join stays exact. It needs only that a shared block reads as shared, and alike for every text.
+    """
+    tags, first = np.unique(_tags(keys[counts > 1]), return_index=True)
+    levels = np.rint(_LEVELS_PER_DOUBLING * np.log2(counts[counts > 1][first])).astype(np.uint8)
+    return {"summary": tags.tobytes() + levels.tobytes()}
+
+
+def _read_shared_blocks(summary: bytes, keys: np.ndarray) -> np.ndarray:
+    known, counts = np.frombuffer(summary, np.uint32, len(summary) // 5), np.zeros(len(keys), np.int64)
+    if len(known):
+        tags, levels = _tags(keys), np.frombuffer(summary, np.uint8, offset=known.nbytes)
+        nearest = np.minimum(np.searchsorted(known, tags), len(known) - 1)
+        found = known[nearest] == tags
+        counts[found] = np.rint(2 ** (levels[nearest[found]] / _LEVELS_PER_DOUBLING))
+    return counts
+
+
+def _tags(keys: np.ndarray) -> np.ndarray:
+    return (keys >> BAND_MASK.bit_length()).astype(np.uint32)
 
 
 def _offer_blocks(batch: pa.RecordBatch, blocks: Blocks, counts: np.ndarray) -> pa.RecordBatch:
