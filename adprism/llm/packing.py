@@ -5,10 +5,12 @@ not on the corpus. Pieces then find their slots by their rank among the pieces o
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from adprism.functions.sql import named
 from adprism.llm.pieces import ID_TYPE
 from adprism.operators.keys import lookup
 from adprism.operators.ordering import row_numbers
-from adprism.sources.tables import small_table
 from adprism.workspace import stored
 
 # The ranks of each length are cut into this many ranges, which turns the search for a slot into an equi-join.
@@ -76,24 +77,18 @@ def place_pieces(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
     Other columns are carried along, except that these two replace any of their names. Ties go by `doc_id`
     and `start`, nulls first, and repeated rows each get a place. A length outside 1 to `max_length` is an error.
     """
-    spark = pieces.sparkSession
     rows = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length"))
     misfit = f"length IS NULL OR length NOT BETWEEN 1 AND {max_length}"
     histogram = dict(rows.groupBy(F.expr(f"if({misfit}, 0, length)")).count().collect())
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces do not have 1 to {max_length} tokens")
 
-    plan = []
-    for slots in plan_packing(histogram, max_length):
-        width = histogram[slots.length] // _RANK_RANGES + 1
-        first, last = slots.first_rank // width, (slots.first_rank + slots.pieces - 1) // width
-        plan += [{**slots._asdict(), "rank_range": number} for number in range(first, last + 1)]
-    plan_table = small_table(spark, plan, dict.fromkeys([*Slots._fields, "rank_range"], "bigint"))
-
+    plan = _plan_by_rank_range(histogram, max_length)
     numbered = row_numbers(rows, ["length"], ["piece.doc_id", "piece.start"], "number")
     ranks = named(rank="number - 1", rank_range=f"(number - 1) div (number_overall div {_RANK_RANGES} + 1)")
     ranked = numbered.select("piece", "length", *ranks)
-    matched = lookup(ranked, plan_table, ["length", "rank_range"], "rank", "inner", table_rows=len(plan))
+    slots = pieces.sparkSession.createDataFrame(plan)
+    matched = lookup(ranked, slots, ["length", "rank_range"], "rank", "inner", table_rows=len(plan))
     place = named(
         sequence_id="first_sequence + (rank - first_rank) div per_sequence",
         offset="first_offset + (rank - first_rank) % per_sequence * length",
@@ -101,6 +96,17 @@ def place_pieces(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
     return matched.where("rank - first_rank BETWEEN 0 AND pieces - 1").select("piece.*", *place)
 
 
+def _plan_by_rank_range(histogram: Mapping[int, int], max_length: int) -> pa.Table:
+    """The planned slots, once for each range of ranks that they serve."""
+    plan = array("q")
+    for slots in plan_packing(histogram, max_length):
+        width = histogram[slots.length] // _RANK_RANGES + 1
+        first, last = slots.first_rank // width, (slots.first_rank + slots.pieces - 1) // width
+        plan.extend(value for rank_range in range(first, last + 1) for value in (*slots, rank_range))
+    names = [*Slots._fields, "rank_range"]
+    return pa.table(list(np.array(plan, np.int64).reshape(-1, len(names)).T), names)
+
+
 def build_sequences(placed: DataFrame, max_length: int = 4096, pad_id: int = 0) -> DataFrame:
     """Join placed pieces into one row per `sequence_id`.
 
