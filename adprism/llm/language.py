@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adprism.llm.batches import (
@@ -28,6 +28,7 @@ from adprism.llm.batches import (
 )
 from adprism.llm.crf import Crf, LabelledChains, forward_backward, train_crf
 from adprism.llm.words import WHITESPACE_AND_PUNCTUATION, WordMemo, find_words
+from adprism.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -91,7 +92,7 @@ def fit_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample(
     The sample is drawn by a hash of the text, so copies count once and ids play no part.
     """
     passages = _sample_passages(docs, sample)
-    words = find_words(pa.array([row.passage for row in passages], pa.string()), WHITESPACE_AND_PUNCTUATION)
+    words = find_words(pa.array([row.text for row in passages], pa.string()), WHITESPACE_AND_PUNCTUATION)
     spelled = _letters(words.strings())
     kept = np.flatnonzero(pc.binary_length(spelled).to_numpy())
     if not len(kept):
@@ -111,25 +112,27 @@ def fit_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample(
     return LanguageModel(docs.sparkSession, languages.tolist(), crf)
 
 
-def _sample_passages(docs: DataFrame, sample: TrainingSample) -> list:
-    def first_drawn(frame: DataFrame, count: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        return frame.distinct().withColumn("place", place).where(F.col("place") <= count)
-
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text"))
-    labelled = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
-    drawn = first_drawn(labelled.select("lang", "draw"), sample.texts_per_language)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(sample.max_languages + 1).collect()
-    if len(last_draws) > sample.max_languages:
-        raise ValueError(f"more than {sample.max_languages} languages are labelled")
-    if not last_draws:
-        return []
-
-    last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row))[F.col("lang")]
-    passage = F.explode(F.regexp_extract_all(valid_text("text"), F.lit(_PASSAGE), 0)).alias("passage")
-    passages = labelled.where(F.col("draw") <= last_draw).distinct().select("lang", passage)
-    passages = passages.where(_has_letter("passage")).withColumn("draw", F.xxhash64("passage"))
-    return sorted(first_drawn(passages, sample.passages_per_language).select("lang", "passage").collect())
+def _sample_passages(docs: DataFrame, sample: TrainingSample) -> list[Row]:
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text")).select(F.col("lang").cast("string"), "text")
+    texts = _draw(labelled, sample.texts_per_language, sample.max_languages)
+    passage = F.explode(F.regexp_extract_all(valid_text("text"), F.lit(_PASSAGE), 0)).alias("text")
+    passages = materialize(texts.select("lang", passage).where(_has_letter("text")))
+    return sorted(_draw(passages, sample.passages_per_language, sample.max_languages).collect())
+
+
+def _draw(rows: DataFrame, count: int, max_languages: int) -> DataFrame:
+    """Of each `lang`, the `count` distinct texts with the least hashes.
+
+    A sketch of how many there are says where those hashes end, so only about that many rows are shuffled.
+    """
+    hashed = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("draw")).orderBy("lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages are labelled")
+    shares = F.create_map(*(F.lit(part) for lang, size in sizes for part in (lang, (1.25 * count + 30) / size)))
+    likely = hashed.where(F.col("draw") <= shares.cast("map<string, double>")[F.col("lang")]).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return likely.withColumn("place", place).where(F.col("place") <= count).select("lang", "text")
 
 
 def _spliced(words: pa.StringArray, offsets: np.ndarray, labels: np.ndarray, epochs: int) -> Iterator[LabelledChains]:
