@@ -24,6 +24,8 @@ _TEXT_BYTES_PER_SHARD = 8 << 20
 _MIN_SHARDS = 16
 _BYTES_PER_FETCH = 512 << 10
 _KEYS_BETWEEN_MERGES = 2 << 20
+# Workers that hold the broadcast summaries have less room for working arrays.
+_LOOKUP_SLICE_BYTES = 3 << 19
 
 
 class Keyed(Protocol):
@@ -73,7 +75,7 @@ class KeyCounts:
                     counts[start:stop] = read(summaries.value[shard], keys[start:stop])
             return finish(batch, described, counts[positions])
 
-        return frame.mapInArrow(lambda batches: map(finish_slice, _sliced(batches)), returns)
+        return frame.mapInArrow(lambda batches: map(finish_slice, _sliced(batches, _LOOKUP_SLICE_BYTES)), returns)
 
     def _apply_shuffled(self, frame: DataFrame, finish: Finish, returns: str) -> DataFrame:
         shards, describe, read = self.shards, self.describe, self.read
@@ -162,8 +164,8 @@ def _text_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def _sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
 
 
 def _shard_runs(ascending_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
