@@ -6,6 +6,7 @@ shuffle them as packed, sorted runs, one run for each shard of the key space.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -16,15 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adprism.llm.batches import SLICE_BYTES, as_binary, bytes_of, ranges, run_starts, text_slices
+from adprism.llm.mapped import broadcast_mapped
 from adprism.workspace import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _MIN_SHARDS = 16
-_BYTES_PER_FETCH = 512 << 10
 _KEYS_BETWEEN_MERGES = 2 << 20
-# Workers that hold the broadcast summaries have less room for working arrays.
+# Executors that hold the broadcast summaries have less room for working arrays.
 _LOOKUP_SLICE_BYTES = 3 << 19
 
 
@@ -35,6 +36,7 @@ class Keyed(Protocol):
 
 
 Describe = Callable[[pa.Array], Keyed]
+Read = Callable[[bytes | memoryview, np.ndarray], np.ndarray]
 Finish = Callable[[pa.RecordBatch, Keyed, np.ndarray], pa.RecordBatch]
 
 
@@ -45,7 +47,7 @@ class KeyCounts:
     table: DataFrame
     shards: int
     describe: Describe
-    read: Callable[[bytes, np.ndarray], np.ndarray]
+    read: Read
 
     def apply(
         self, frame: DataFrame, finish: Finish, returns: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -62,20 +64,22 @@ class KeyCounts:
 
     def _apply_broadcast(self, frame: DataFrame, finish: Finish, returns: str, size: int) -> DataFrame:
         shards, describe, read = self.shards, self.describe, self.read
-        rows = self.table.select("shard", "summary").coalesce(1 + size // _BYTES_PER_FETCH).toLocalIterator()
-        summaries = frame.sparkSession.sparkContext.broadcast({shard: bytes(summary) for shard, summary in rows})
+        sent = broadcast_mapped(self.table.select("shard", "summary"), size)
 
-        def finish_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
+        def finish_slice(summaries: dict[int, memoryview], batch: pa.RecordBatch) -> pa.RecordBatch:
             described = describe(batch["text"])
             keys, positions = np.unique(described.keys, return_inverse=True)
             counts = np.zeros(len(keys), np.int64)
             numbers, offsets = _shard_runs(keys, shards)
             for shard, start, stop in zip(numbers.tolist(), offsets, offsets[1:]):
-                if shard in summaries.value:
-                    counts[start:stop] = read(summaries.value[shard], keys[start:stop])
+                if shard in summaries:
+                    counts[start:stop] = read(summaries[shard], keys[start:stop])
             return finish(batch, described, counts[positions])
 
-        return frame.mapInArrow(lambda batches: map(finish_slice, _sliced(batches, _LOOKUP_SLICE_BYTES)), returns)
+        def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(partial(finish_slice, sent.open()), _sliced(batches, _LOOKUP_SLICE_BYTES))
+
+        return frame.mapInArrow(finish_all, returns)
 
     def _apply_shuffled(self, frame: DataFrame, finish: Finish, returns: str) -> DataFrame:
         shards, describe, read = self.shards, self.describe, self.read
@@ -115,7 +119,7 @@ def count_keys(
     frame: DataFrame,
     describe: Describe,
     summarise: Callable[[np.ndarray, np.ndarray], dict[str, object]],
-    read: Callable[[bytes, np.ndarray], np.ndarray],
+    read: Read,
     summary_schema: str = "summary binary",
 ) -> KeyCounts:
     """Count the keys that `describe` finds in the non-null column `text`.

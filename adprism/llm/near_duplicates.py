@@ -116,7 +116,7 @@ def _shared_blocks(keys: np.ndarray, counts: np.ndarray) -> dict[str, object]:
     return {"summary": tags.tobytes() + levels.tobytes()}
 
 
-def _read_shared_blocks(summary: bytes, keys: np.ndarray) -> np.ndarray:
+def _read_shared_blocks(summary: bytes | memoryview, keys: np.ndarray) -> np.ndarray:
     known, counts = np.frombuffer(summary, np.uint32, len(summary) // 5), np.zeros(len(keys), np.int64)
     if len(known):
         tags, levels = _tags(keys), np.frombuffer(summary, np.uint8, offset=known.nbytes)

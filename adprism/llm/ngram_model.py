@@ -107,7 +107,7 @@ def _summarise(layout: LogFrequencyFilter, keys: np.ndarray, counts: np.ndarray)
     }
 
 
-def _read(layout: LogFrequencyFilter, summary: bytes, keys: np.ndarray) -> np.ndarray:
+def _read(layout: LogFrequencyFilter, summary: bytes | memoryview, keys: np.ndarray) -> np.ndarray:
     filter_start = 8 + int.from_bytes(summary[:8])
     single = keys & 1 == 0
     counts = np.empty(len(keys), np.int64)
