@@ -25,6 +25,11 @@ class LogFrequencyFilter:
         self._least_counts = np.array(least[:-1])
         self._typical_counts = np.array([0, *((low + high - 1) // 2 for low, high in zip(least, least[1:]))])
 
+    def key_mask(self, max_keys: int) -> np.uint64:
+        """The leading bits of a key that matter: so many keys agree in them far more rarely than a probe errs."""
+        dropped = min(max(64 - max_keys.bit_length() - self._bits, 0), 32)
+        return ~np.uint64((1 << dropped) - 1)
+
     def quantise(self, counts: np.ndarray) -> np.ndarray:
         """The counts as they are read back when no probe errs."""
         return self._typical_counts[self._levels(counts)]

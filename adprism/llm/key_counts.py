@@ -25,8 +25,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _MIN_SHARDS = 16
 _KEYS_BETWEEN_MERGES = 2 << 20
-# Executors that hold the broadcast summaries have less room for working arrays.
-_LOOKUP_SLICE_BYTES = 3 << 19
+_LARGE_COUNT = 255
 
 
 class Keyed(Protocol):
@@ -77,7 +76,7 @@ class KeyCounts:
             return finish(batch, described, counts[positions])
 
         def finish_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(partial(finish_slice, sent.open()), _sliced(batches, _LOOKUP_SLICE_BYTES))
+            return map(partial(finish_slice, sent.open()), _sliced(batches))
 
         return frame.mapInArrow(finish_all, returns)
 
@@ -108,7 +107,7 @@ class KeyCounts:
             return pa.Table.from_batches([finish(batch, described, counts[positions])])
 
         # Batches follow from the rows' content, so a repeated task asks the same questions.
-        batch = F.pmod(F.xxhash64(*frame.columns), F.lit(1 + _text_bytes(frame) // SLICE_BYTES)).cast("int")
+        batch = F.pmod(F.xxhash64(*frame.columns), F.lit(1 + text_bytes(frame) // SLICE_BYTES)).cast("int")
         batches = frame.withColumn("batch", batch).groupBy("batch")
         questions = batches.applyInArrow(ask, "batch int, shard int, keys binary")
         answers = questions.groupBy("shard").cogroup(self.table.groupBy("shard")).applyInArrow(answer, answer_schema)
@@ -117,16 +116,17 @@ class KeyCounts:
 
 def count_keys(
     frame: DataFrame,
+    size: int,
     describe: Describe,
     summarise: Callable[[np.ndarray, np.ndarray], dict[str, object]],
     read: Read,
     summary_schema: str = "summary binary",
 ) -> KeyCounts:
-    """Count the keys that `describe` finds in the non-null column `text`.
+    """Count the keys that `describe` finds in the non-null column `text`, whose `text_bytes` are `size`.
 
     `summarise` turns a shard's ascending keys and their exact counts into a row of `summary_schema`.
     """
-    shards = max(_MIN_SHARDS, _text_bytes(frame) // _TEXT_BYTES_PER_SHARD)
+    shards = max(_MIN_SHARDS, size // _TEXT_BYTES_PER_SHARD)
     returns = StructType.fromDDL(f"shard int, {summary_schema}")
     arrow_schema = to_arrow_schema(returns)
 
@@ -151,25 +151,35 @@ def count_keys(
 
 
 def exact_summary(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Ascending keys and their counts, for `read_exact`."""
-    return keys.tobytes() + counts.astype(np.int64).tobytes()
+    """Ascending keys and their counts, for `read_exact`: one byte a count, and the few large ones listed apart."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    numbers = np.concatenate([[len(keys), len(large)], keys.view(np.int64), large, counts[large]], dtype=np.int64)
+    small = np.pad(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), (0, -len(keys) % 8))
+    return numbers.tobytes() + small.tobytes()
 
 
 def read_exact(summary: bytes | memoryview, keys: np.ndarray) -> np.ndarray:
     """The count of each key in an `exact_summary`; 0 for a key that it lacks."""
-    known, counts = np.frombuffer(summary, np.uint64).reshape(2, -1)
-    if not len(known):
+    n_keys, n_large = np.frombuffer(summary, np.int64, 2).tolist()
+    if not n_keys:
         return np.zeros(len(keys), np.int64)
-    nearest = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[nearest] == keys, counts[nearest].view(np.int64), 0)
+    numbers = np.frombuffer(summary, np.int64, 2 + n_keys + 2 * n_large)
+    known, large_places, large_counts = np.split(numbers[2:], [n_keys, n_keys + n_large])
+    known, small = known.view(np.uint64), np.frombuffer(summary, np.uint8, offset=numbers.nbytes)
 
+    nearest = np.minimum(np.searchsorted(known, keys), n_keys - 1)
+    counts = np.where(known[nearest] == keys, small[nearest], 0).astype(np.int64)
+    large = counts == _LARGE_COUNT
+    counts[large] = large_counts[np.searchsorted(large_places, nearest[large])]
+    return counts
 
-def _text_bytes(frame: DataFrame) -> int:
+
+def text_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], slice_bytes))
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
 def _shard_runs(ascending_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:

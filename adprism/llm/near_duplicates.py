@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adprism.functions.sql import columns, named
 from adprism.llm.batches import as_lists, valid_text
 from adprism.llm.components import connected_components
-from adprism.llm.key_counts import MAX_BROADCAST_BYTES, count_keys
+from adprism.llm.key_counts import MAX_BROADCAST_BYTES, count_keys, text_bytes
 from adprism.llm.parity import BAND_MASK, Blocks, Similarity
 from adprism.operators.keys import MAX_BROADCAST_ROWS, lookup
 from adprism.workspace import materialize, stored
@@ -98,7 +98,7 @@ def _distinct_texts(keyed: DataFrame, copies: DataFrame) -> DataFrame:
 
 def _sketch(texts: DataFrame, similarity: Similarity, max_broadcast_bytes: int) -> DataFrame:
     """Number the texts as `node`. One that offers a shared block has those `blocks` and keeps its `text`."""
-    counts = count_keys(texts, similarity.blocks, _shared_blocks, _read_shared_blocks)
+    counts = count_keys(texts, text_bytes(texts), similarity.blocks, _shared_blocks, _read_shared_blocks)
     returns = "digest binary, n_shingles long, typicality double, blocks array<long>, text string"
     sketched = counts.apply(texts, _offer_blocks, returns, max_broadcast_bytes)
     # Texts that tie would each choose the other as leader, and be checked twice.

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from adprism.llm.batches import offsets_of, ranges, valid_text
 from adprism.llm.bloom import LogFrequencyFilter
-from adprism.llm.key_counts import MAX_BROADCAST_BYTES, KeyCounts, count_keys, exact_summary, read_exact
+from adprism.llm.key_counts import MAX_BROADCAST_BYTES, KeyCounts, count_keys, exact_summary, read_exact, text_bytes
 from adprism.llm.words import chain, find_words
 
+_LEAST_BYTES_PER_WORD = 2
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -69,9 +71,12 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, layout: LogFrequencyFilter
 
     Without rows the model knows only the unknown token, which then has probability 1.
     """
+    texts = docs.select(valid_text("text").alias("text"))
+    size = text_bytes(texts)
     counts = count_keys(
-        docs.select(valid_text("text").alias("text")),
-        partial(_find_ngrams, order),
+        texts,
+        size,
+        partial(_find_ngrams, order, layout.key_mask((order - 1) * size // _LEAST_BYTES_PER_WORD)),
         partial(_summarise, layout),
         partial(_read, layout),
         "summary binary, tokens long, distinct_tokens long",
@@ -80,7 +85,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, layout: LogFrequencyFilter
     return NgramModel(counts, tokens or 0, distinct_tokens or 0)
 
 
-def _find_ngrams(order: int, texts: pa.Array) -> _Ngrams:
+def _find_ngrams(order: int, key_mask: np.uint64, texts: pa.Array) -> _Ngrams:
     words = find_words(texts)
     sizes = np.diff(words.offsets) + 1
     offsets = offsets_of(sizes)
@@ -92,7 +97,7 @@ def _find_ngrams(order: int, texts: pa.Array) -> _Ngrams:
     for context in range(1, order):
         rolled = chain(np.roll(rolled, 1), tokens)
         ends.append(ranges(offsets[:-1] + context, np.maximum(sizes - context, 0)))
-        keys.append(rolled[ends[-1]] | 1)
+        keys.append(rolled[ends[-1]] & key_mask | 1)
     return _Ngrams(np.concatenate(keys), ends, offsets)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from adprism.llm import queries
 from adprism.llm.bloom import LogFrequencyFilter
+from adprism.llm.key_counts import exact_summary, read_exact
 from adprism.llm.ngram_model import fit_ngram_model
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, sorted_rows
@@ -24,6 +25,20 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     assert cells.nbytes < 4 * len(keys)
 
 
+def test_shortened_keys_collide_far_more_rarely_than_the_filter_errs():
+    keys, layout = np.random.default_rng(0).integers(2**64, size=2_000_000, dtype=np.uint64), LogFrequencyFilter()
+    assert (np.diff(np.sort(keys & layout.key_mask(len(keys)))) == 0).mean() < 0.0003
+    assert layout.key_mask(2**60) == 2**64 - 1
+
+
+@pytest.mark.parametrize("counts", [[], [1], [255], [254, 255, 256, 1, 10**15, 3, 2**32, 7, 9]])
+def test_exact_counts_survive_on_both_sides_of_one_byte(counts):
+    keys = np.sort(np.random.default_rng(0).integers(2**64, size=2 * len(counts) + 1, dtype=np.uint64))
+    summary = exact_summary(keys[1::2], np.array(counts, np.int64))
+    assert read_exact(summary, keys[1::2]).tolist() == counts
+    assert not read_exact(summary, keys[::2]).any()
+
+
 def test_a_roomy_filter_gives_the_exact_model_by_broadcast_and_by_shuffle(spark):
     generator = np.random.default_rng(0)
     texts = [*ODD_TEXTS, *["a hot line"] * 30, *(prose(generator, size, "ka Lo mi") for size in range(60))]
