@@ -56,12 +56,12 @@ def backtest_copy_ranker(spark: SparkSession, input_dir: str, output_dir: str, s
 
 
 def _evaluate(scored: DataFrame, by: list[str]) -> DataFrame:
-    ranks = evaluation.axis_ranks(scored, by)
+    ranked = evaluation.rank_scores(scored, by)
     correlations, win_rates, precisions = concurrently(
         scored.sparkSession,
-        lambda: materialize(evaluation.spearman(scored, ranks, by)),
-        lambda: evaluation.pairwise_win_rate(scored, ranks, by),
-        lambda: materialize(evaluation.top_quartile_precision(scored, ranks, by)),
+        lambda: materialize(evaluation.spearman(ranked)),
+        lambda: evaluation.pairwise_win_rate(ranked),
+        lambda: materialize(evaluation.top_quartile_precision(ranked)),
     )
     return correlations.join(win_rates, by).join(precisions, by)
 

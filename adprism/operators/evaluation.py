@@ -1,10 +1,11 @@
 """How well scores rank real results.
 
-Each measure takes rows with a `score` and an `actual` value, neither null, and evaluates every group of
+The measures start from rows with a `score` and an `actual` value, neither null, and evaluate every group of
 the `by` columns on its own: one group per target and model, say. Groups are few, and may be of any size.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,19 @@ _NEGLIGIBLE = 1e-9
 _AXES = ("score", "actual")
 
 
-def axis_ranks(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `value_ranks` of scores and of actual values, sorted once for all measures that need them."""
-    values = scored.unpivot(list(by), list(_AXES), "axis", "value")
-    return materialize(value_ranks(values, [*by, "axis"], "value"))
+class RankedScores(NamedTuple):
+    """The `cells` of equal score and result with their `n` rows, and the `value_ranks` along both axes."""
 
+    cells: DataFrame
+    ranks: DataFrame
+    by: Sequence[str]
 
-def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct combination of score and result once, with its `n` rows."""
-    return scored.groupBy(*by, *_AXES).agg(*named(n="count(*)"))
+
+def rank_scores(scored: DataFrame, by: Sequence[str]) -> RankedScores:
+    """Read, count and sort the rows once for all exact measures."""
+    cells = materialize(scored.groupBy(*by, *_AXES).agg(*named(n="count(*)")))
+    values = cells.unpivot([*by, "n"], list(_AXES), "axis", "value")
+    return RankedScores(cells, materialize(value_ranks(values, [*by, "axis"], "value", weight="n")), by)
 
 
 def _with_rank(cells: DataFrame, ranks: DataFrame, by: Sequence[str], axis: str, **measures: str) -> DataFrame:
@@ -37,29 +42,31 @@ def _with_rank(cells: DataFrame, ranks: DataFrame, by: Sequence[str], axis: str,
     return lookup(cells, of_axis, [*by, axis], spread_by=struct(_AXES))
 
 
-def spearman(scored: DataFrame, ranks: DataFrame, by: Sequence[str]) -> DataFrame:
+def spearman(scores: RankedScores) -> DataFrame:
     """The correlation of the two rankings, ties averaged; null if either side is constant."""
-    cells, centred = _cells(scored, by), "mean_rank - (group_size + 1) / 2"
+    cells, ranks, by = scores
+    centred = "mean_rank - (group_size + 1) / 2"
     by_score = _with_rank(cells, ranks, by, "score", x=centred)
     placed = by_score.join(_with_rank(cells, ranks, by, "actual", y=centred), cells.columns)
     correlation = ratio("sum(n * x * y)", "sqrt(sum(n * x * x) * sum(n * y * y))")
     return placed.groupBy(*by).agg(*named(n="sum(n)", spearman=clip(correlation, -1, 1)))
 
 
-def top_quartile_precision(scored: DataFrame, ranks: DataFrame, by: Sequence[str]) -> DataFrame:
+def top_quartile_precision(scores: RankedScores) -> DataFrame:
     """Of the rows scored at or above the 75th percentile, the share that really were in the top quarter."""
+    cells, ranks, by = scores
     cuts = quantiles_of_ranks(ranks, [*by, "axis"], "value", p75=0.75).groupBy(*by).agg(
         *named(**{f"{axis}_p75": f"max(p75) FILTER (WHERE axis = '{axis}')" for axis in _AXES})
     )
     picked = "score >= score_p75"
-    judged = lookup(_cells(scored, by), cuts, by, spread_by=struct(_AXES))
+    judged = lookup(cells, cuts, by, spread_by=struct(_AXES))
     counts = judged.groupBy(*by, "score_p75", "actual_p75").agg(
         *named(picked=f"sum(if({picked}, n, 0))", hits=f"sum(if({picked} AND actual >= actual_p75, n, 0))")
     )
     return counts.withColumns(columns(top_quartile_precision=ratio("hits", "picked")))
 
 
-def pairwise_win_rate(scored: DataFrame, ranks: DataFrame, by: Sequence[str], min_gap: float = CLEAR_GAP) -> DataFrame:
+def pairwise_win_rate(scores: RankedScores, min_gap: float = CLEAR_GAP) -> DataFrame:
     """Over all ordered pairs with clearly different results, how often the score orders them correctly.
 
     A pair with equal scores wins in one of its two orders. The count is exact, yet forms no pair. Rows
@@ -73,7 +80,7 @@ def pairwise_win_rate(scored: DataFrame, ranks: DataFrame, by: Sequence[str], mi
 
     The work is that of sorting n log2(distinct scores) narrow rows.
     """
-    cells = _cells(scored, by)
+    cells, ranks, by = scores
     levelled = _with_rank(cells, ranks, by, "score", level="dense_rank - 1", bits="length(bin(distinct_values - 1))")
     bounded = levelled.withColumns(columns(reach=highest_clearly_below("actual", min_gap, _NEGLIGIBLE)))
 

@@ -57,14 +57,14 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     return running_totals(frame, by, order, {name: "1L"})
 
 
-def value_ranks(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, placed in ascending order.
+def value_ranks(frame: DataFrame, by: Sequence[str], value: str, weight: str = "1L") -> DataFrame:
+    """One row per group and distinct non-null value, placed in ascending order. A row counts `weight` times.
 
     `ties` counts the rows with that value, `through` those up to and including it, and `group_size`
     all of the group's. `mean_rank` is the average rank of the tied rows and `dense_rank` numbers
     the group's `distinct_values`, both from 1.
     """
-    counts = frame.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(ties="count(*)"))
+    counts = frame.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(ties=f"sum({weight})"))
     placed = running_totals(counts, by, [value], {"through": "ties", "dense_rank": "1L"})
     derived = named(
         group_size="through_overall", distinct_values="dense_rank_overall", mean_rank="through - (ties - 1) / 2"

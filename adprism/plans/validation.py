@@ -87,14 +87,14 @@ def _panel_scored_history(spark: SparkSession, data_dir: str, *labels: str) -> D
 def panel_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the panel's score ranks past copies by CTR and by ROAS."""
     scored = _panel_scored_history(spark, data_dir)
-    report = evaluation.spearman(scored, evaluation.axis_ranks(scored, _BY_TARGET), _BY_TARGET)
+    report = evaluation.spearman(evaluation.rank_scores(scored, _BY_TARGET))
     return with_every_label(report.withColumnRenamed("n", "copies"), zeros=["copies"], target=TARGETS)
 
 
 def panel_pairwise_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over all pairs of past copies with clearly different results, how often the panel picks the better one."""
     scored = _panel_scored_history(spark, data_dir)
-    report = evaluation.pairwise_win_rate(scored, evaluation.axis_ranks(scored, _BY_TARGET), _BY_TARGET)
+    report = evaluation.pairwise_win_rate(evaluation.rank_scores(scored, _BY_TARGET))
     return with_every_label(report, zeros=["pairs", "wins"], target=TARGETS)
 
 
@@ -102,7 +102,7 @@ def within_offering_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise win rate among copies of one offering type, which leaves out credit for telling products apart."""
     by = ["target", "offering_type"]
     scored = _panel_scored_history(spark, data_dir, "offering_type").fillna("unknown", ["offering_type"])
-    return evaluation.pairwise_win_rate(scored, evaluation.axis_ranks(scored, by), by)
+    return evaluation.pairwise_win_rate(evaluation.rank_scores(scored, by))
 
 
 def sampled_pairwise_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +114,5 @@ def sampled_pairwise_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_top_quartile_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the copies that the panel puts in the top quarter really were in it."""
     scored = _panel_scored_history(spark, data_dir)
-    report = evaluation.top_quartile_precision(scored, evaluation.axis_ranks(scored, _BY_TARGET), _BY_TARGET)
+    report = evaluation.top_quartile_precision(evaluation.rank_scores(scored, _BY_TARGET))
     return with_every_label(report, zeros=["picked", "hits"], target=TARGETS)
