@@ -7,6 +7,7 @@ shuffle them as packed, sorted runs, one run for each shard of the key space.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -24,6 +25,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _MIN_SHARDS = 16
+_SLICES_PER_RUN = 5
 _KEYS_BETWEEN_MERGES = 2 << 20
 _LARGE_COUNT = 255
 
@@ -130,12 +132,16 @@ def count_keys(
     returns = StructType.fromDDL(f"shard int, {summary_schema}")
     arrow_schema = to_arrow_schema(returns)
 
-    def count_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, counts = np.unique(describe(batch["text"]).keys, return_counts=True)
+    def as_runs(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         numbers, offsets = _shard_runs(keys, shards)
         packed = {"keys": _pack(keys, offsets), "counts": _pack(counts.astype(np.int32), offsets)}
         return pa.record_batch({"shard": numbers, **packed})
 
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = (np.unique(describe(batch["text"]).keys, return_counts=True) for batch in _sliced(batches))
+        while parts := list(islice(counted, _SLICES_PER_RUN)):
+            yield as_runs(*_add_up(parts))
+
     def merge_shard(shard: tuple[pa.Scalar, ...], runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for run in runs:
@@ -144,9 +150,7 @@ def count_keys(
                 parts = [_add_up(parts)]
         yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), **summarise(*_add_up(parts))}], arrow_schema)
 
-    runs = frame.select("text").mapInArrow(
-        lambda batches: map(count_slice, _sliced(batches)), "shard int, keys binary, counts binary"
-    )
+    runs = frame.select("text").mapInArrow(count_task, "shard int, keys binary, counts binary")
     return KeyCounts(materialize(runs.groupBy("shard").applyInArrow(merge_shard, returns)), shards, describe, read)
 
 
