@@ -42,13 +42,13 @@ def near_duplicate_groups(
     """One row for each row of `docs` (doc_id, text), with its group.
 
     `n_shingles` is the size of its shingle set, `component_id` the least `doc_id` that links lead to, its own
-    included, and `component_size` the number of rows they lead to. `digest` identifies its exact text, and
-    `component_digest` that of the group's first row.
+    included, and `component_size` the number of rows they lead to. `digest` identifies its exact text,
+    `component_digest` that of the group's first row, and `typical_digest` that of its most typical one.
 
     A text that is null or has no word is linked to nothing. Rows that repeat an id or have none are documents
     like any other, and a group without any id has a null `component_id`. Other columns are ignored.
     """
-    keyed = docs.select("doc_id", _digest("text").alias("digest"), valid_text("text").alias("text"))
+    keyed = docs.select("doc_id", text_digest("text").alias("digest"), valid_text("text").alias("text"))
     rows = materialize(keyed.select("doc_id", "digest"))
     copies = materialize(rows.groupBy("digest").agg(*named(first_id="min(doc_id)", copies="count(*)")))
     texts = _sketch(_distinct_texts(keyed.drop("doc_id"), copies), similarity, max_broadcast_bytes)
@@ -59,17 +59,19 @@ def near_duplicate_groups(
     further_links = check(_across_components(_with_component(candidates, components)), among_visitors=True)
     components = connected_components(further_links.union(components))
 
-    placed = _with_component(texts.select("digest", "node", "n_shingles"), components).join(copies, "digest")
-    placed = materialize(placed)
-    first_text = "min_by(digest, struct(first_id IS NULL, first_id, digest))"
-    groups = placed.groupBy("component").agg(
-        *named(component_id="min(first_id)", component_size="sum(copies)", component_digest=first_text)
+    placed = materialize(_with_component(texts.drop("blocks", "text"), components).join(copies, "digest"))
+    summary = named(
+        component_id="min(first_id)",
+        component_size="sum(copies)",
+        component_digest="min_by(digest, struct(first_id IS NULL, first_id, digest))",
+        typical_digest="max_by(digest, struct(typicality, digest))",
     )
+    groups = placed.groupBy("component").agg(*summary)
     grouped = lookup(rows, lookup(placed, groups, ["component"], "node"), ["digest"], "doc_id")
     alone = named(
         component_id="if(n_shingles = 0, doc_id, component_id)", component_size="if(n_shingles = 0, 1, component_size)"
     )
-    return grouped.select("doc_id", "n_shingles", *alone, "digest", "component_digest")
+    return grouped.select("doc_id", "n_shingles", *alone, "digest", "component_digest", "typical_digest")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,16 +79,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = near_duplicate_groups(docs, similarity).where("component_size > 1")
     verdicts = members.groupBy("digest").agg(*named(first_id="min(doc_id)", stays="any(digest = component_digest)"))
     verdicts = materialize(verdicts)
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", _digest("text").alias("digest"))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_digest("text").alias("digest"))
     judged = lookup(keyed, verdicts, ["digest"], "doc_id", table_rows=verdicts.count())
     firsts = judged.where("stays AND doc_id <=> first_id").dropDuplicates(["digest"])
     return judged.where("stays IS NULL").union(firsts).select("row.*")
 
 
-def _digest(text: str) -> Column:
+def text_digest(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(valid_text(text), 256), 1, 32))
 
 
+def tile_count(condition: str, tile_shingles: int) -> str:
+    """An aggregate: how many tiles the texts that meet `condition` fill, by their `n_shingles`."""
+    return f"int(ceil(sum(if({condition}, n_shingles + {_ROOM_PER_TEXT}, 0)) / {tile_shingles}))"
+
+
 def _distinct_texts(keyed: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per digest. If the repeated digests are few enough to broadcast, only their texts are shuffled."""
     repeated = copies.where("copies > 1").select("digest")
@@ -176,11 +183,7 @@ def _check_tiles(
     The members from component `home` are dealt into tiles, and the visitors into others, which are numbered
     first. Every visitors' tile meets every home tile and, if `among_visitors`, every other visitors' tile.
     """
-    members = materialize(members)
-
-    def tiles(condition: str) -> str:
-        return f"int(ceil(sum(if({condition}, n_shingles + {_ROOM_PER_TEXT}, 0)) / {tile_shingles}))"
-
+    members, tiles = materialize(members), partial(tile_count, tile_shingles=tile_shingles)
     sizes = members.groupBy("home", "band").agg(
         *named(visiting=tiles("component != home"), resident=tiles("component = home"))
     )

@@ -24,6 +24,7 @@ BAND_MASK = 63
 _SPARE_BLOCKS = 64
 _BLOCKS_PER_DIFFERENCE = 1.75
 _FOLDED_BITS_PER_SHINGLE = 8
+_SHINGLES_PER_PRODUCT = 2048
 
 
 class Blocks(NamedTuple):
@@ -113,15 +114,46 @@ class Similarity:
                     others = others[components[others] != kept]
         return components
 
+    def within_half(self, texts: pa.Array, centres: pa.Array) -> np.ndarray:
+        """Whether each text is so close to its centre that it is linked to every other text that is too."""
+        distinct = centres.dictionary_encode()
+        own, central = (find_shingles(side, self.shingle_words) for side in (texts, distinct.dictionary))
+        sizes, centre_of = np.diff(own.offsets), distinct.indices.to_numpy()
+        common = np.array([_common(own.of(text), central.of(centre)) for text, centre in enumerate(centre_of)])
+        differences = sizes + np.diff(central.offsets)[centre_of] - 2 * common
+        return (sizes > 0) & (differences <= self._max_difference(sizes, 0))
+
+    def link_matrix(self, texts: pa.Array) -> np.ndarray:
+        """For every two different rows of a tile of texts, whether they are linked."""
+        shingles = find_shingles(texts, self.shingle_words)
+        order = np.argsort(shingles.hashes)
+        holders = np.diff(run_starts(shingles.hashes[order]), append=len(order))
+        rows = owners(shingles.offsets)[order][np.repeat(holders > 1, holders)]
+        offsets = offsets_of(holders[holders > 1])
+        common = np.zeros((len(texts), len(texts)))
+        for first in range(0, len(offsets) - 1, _SHINGLES_PER_PRODUCT):
+            bounds = offsets[first : first + _SHINGLES_PER_PRODUCT + 1]
+            holds = np.zeros((len(texts), len(bounds) - 1), np.float32)
+            holds[rows[bounds[0] : bounds[-1]], owners(bounds)] = 1
+            common += holds @ holds.T
+        np.fill_diagonal(common, 0)
+        sizes = np.diff(shingles.offsets)
+        return (common > 0) & ((100 + self.percent) * common >= self.percent * (sizes[:, None] + sizes))
+
     def _verify(self, first: np.ndarray, second: np.ndarray) -> bool:
-        common = np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
+        common = _common(first, second)
         return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
-    def _max_difference(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def _max_difference(self, sizes: np.ndarray, other_sizes: np.ndarray | int) -> np.ndarray:
         """The largest symmetric difference of linked sets of these sizes."""
         return (sizes + other_sizes) * (100 - self.percent) // (100 + self.percent)
 
 
+def _common(first: np.ndarray, second: np.ndarray) -> int:
+    """How many values two ascending arrays share."""
+    return len(second) and np.count_nonzero(second.take(np.searchsorted(second, first), mode="clip") == first)
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)
 

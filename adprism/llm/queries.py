@@ -114,7 +114,8 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact and near copies."""
-    return near_duplicate_groups(read_table(spark, folder, "documents")).drop("digest", "component_digest")
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,11 @@ def linked_groups(texts: Sequence[str | None], width: int = 5, percent: int = 75
     return group.tolist()
 
 
+def link_counts(texts: Sequence[str | None], width: int = 5, percent: int = 75) -> list[int]:
+    sets = [shingles(text, width) for text in texts]
+    return [sum(100 * len(a & b) >= percent * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+
+
 def ngram_counts(texts: Iterable[str | None], order: int) -> Counter:
     counts = Counter()
     for text in texts:

@@ -13,23 +13,10 @@ from adprism.llm.parity import Similarity
 from adprism.llm.sql import NEAR_DUPLICATES
 from adprism.operators import keys
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, prose, sorted_rows, sql_rows
+from tests.llm.support import ODD_TEXTS, borderline_texts, documents, prose, sorted_rows, sql_rows
 from tests.support import by_key, table
 
 
-def borderline_texts(seed: int, sizes: tuple[int, ...], copies: int) -> list[str]:
-    """Families of texts, each made from an earlier one by an edit that leaves it near the threshold."""
-    generator, texts = np.random.default_rng(seed), []
-    for size in sizes:
-        family = [prose(generator, size).split()]
-        for _ in range(copies):
-            words = family[generator.integers(len(family))]
-            dropped, added = generator.integers(2 + size // 4, size=2)
-            family.append(words[dropped:] + prose(generator, added).split())
-        texts += map(" ".join, family)
-    return [texts[position] for position in generator.permutation(len(texts))]
-
-
 def assert_groups_are_exact(groups, texts):
     expected = brute_force.linked_groups(texts)
     sizes = Counter(expected)
