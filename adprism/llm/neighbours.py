@@ -1,17 +1,18 @@
 """Approximate nearest neighbours by cosine, from windows along several shifted Hilbert curves.
 
 Vectors and queries are range-partitioned by their key on each curve and numbered along it. A query is
-compared with the vectors within a window of its own places, on one-byte components. The best of all its
-windows are merged and then reranked on the original vectors.
+compared with the vectors within a window of its own places, on one-byte components. Those bound each cosine
+from both sides, and every vector that could be among the best is reranked on the original vectors. Where the
+bounds rule out too little, as among near copies, the page is scored on the original vectors instead. So no
+neighbour within a window is missed.
 
 How wide a window must be depends on the data: a few dozen places for clustered vectors, but a fixed share of
 all of them for vectors without structure. So the width is measured, by brute force on a few of the queries.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,29 @@ logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, vec_id long, score double"
 _ARROW_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_BOUNDS = "query_id long, vec_id long, low double, high double, curve int, page long"
+_ARROW_BOUNDS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "vec_id": pa.int64(),
+        "low": pa.float64(),
+        "high": pa.float64(),
+        "curve": pa.int32(),
+        "page": pa.int64(),
+    }
+)
 _PAGE_ROWS = range(256, 4097)
 _SCORES_AT_ONCE = 1 << 21
+# More than the order of summation can move a cosine.
+_ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The window is the narrowest that holds `recall` of the true neighbours of at most `probes` queries.
 
-    It reaches `min_window` places to either side at least. Each query reranks `rerank_factor` * k vectors.
+    It reaches `min_window` places to either side at least. A page that leaves a query more than `rerank_factor` * k
+    candidates is scored on the original vectors, which changes the cost but not the result.
     """
 
     curves: int = 24
@@ -67,17 +82,19 @@ def nearest_neighbours(
     width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
     curves = Curves.draw(_mean_direction(points, width), settings.curves, settings.seed)
     places = _places_along_curves(points, curves)
-    window = _measure_window(points, places, width, k, settings)
+    truth = _neighbours_of_probes(points, width, k, settings.probes)
+    window = _measure_window(places, truth, settings)
 
-    shortlist = _shortlist(places, width, window, k * settings.rerank_factor)
-    query_vectors = points.where("is_query").select(*named(query_id="vec_id", query="embedding"))
-    pairs = lookup(shortlist, points.where("NOT is_query"), ["vec_id"], "query_id").join(query_vectors, "query_id")
+    readers, entries = _pages(places, window)
+    bounds = _bound_on_codes(readers, entries, width, k, k * settings.rerank_factor)
+    reranked = _rerank(bounds.where("vec_id IS NOT NULL"), points, width, k)
+    rescored = _score_on_originals(bounds.where("vec_id IS NULL"), entries, points, width, k)
+    hits = reranked.union(rescored).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = materialize(best_hits(hits, k))
 
-    @F.arrow_udf("double")
-    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array((_units(first, width) * _units(second, width)).sum(axis=1).clip(-1, 1))
-
-    return best_hits(pairs.select("query_id", "vec_id", cosine("query", "embedding").alias("score")), k)
+    recalled = found.join(truth, ["query_id", "vec_id"], "semi").count()
+    logger.info("windows of %d places found %d of the probes' %d neighbours", window, recalled, truth.count())
+    return found
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -87,6 +104,11 @@ def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Of unit vectors, row by row. Unlike a matrix product, this gives a pair the same bits wherever it stands."""
+    return (first * second).sum(axis=1).clip(-1, 1)
+
+
 def _mean_direction(points: DataFrame, width: int) -> np.ndarray:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,78 +124,150 @@ def _mean_direction(points: DataFrame, width: int) -> np.ndarray:
 
 
 def _places_along_curves(points: DataFrame, curves: Curves) -> DataFrame:
-    """A row per point and `curve`: its one-byte `code`, and its `place`, which counts the vectors up to it."""
+    """A row per point and `curve`: its one-byte `code`, and its `place`, which counts the vectors up to it.
+
+    `error` is the distance between the directions of the point and of its code, rounded up.
+    """
     width = len(curves.centre)
 
-    @F.arrow_udf("struct<code: binary, keys: array<long>>")
+    @F.arrow_udf("struct<code: binary, error: float, keys: array<long>>")
     def encode(vectors: pa.Array) -> pa.Array:
         units, rows = _units(vectors, width), np.arange(len(vectors) + 1)
         codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+        errors = np.linalg.norm(units - _directions(codes), axis=1).astype(np.float32)
         keys = curves.keys(units)
-        return as_structs(code=as_binary(codes, rows * width), keys=as_lists(keys.ravel(), rows * keys.shape[1]))
+        return as_structs(
+            code=as_binary(codes, rows * width),
+            error=np.nextafter(errors, np.float32(np.inf)),
+            keys=as_lists(keys.ravel(), rows * keys.shape[1]),
+        )
 
     encoded = materialize(points.select("vec_id", "is_query", encode("embedding").alias("encoded")))
     keyed = encoded.selectExpr("vec_id", "is_query", "posexplode(encoded.keys) AS (curve, key)")
     placed = running_totals(keyed, ["curve"], ["key", "vec_id", "is_query"], {"place": "bigint(NOT is_query)"})
     places = stored(placed.select("vec_id", "is_query", "curve", "place"))
-    return places.join(encoded.select("vec_id", "is_query", "encoded.code"), ["vec_id", "is_query"])
+    return places.join(encoded.select("vec_id", "is_query", "encoded.code", "encoded.error"), ["vec_id", "is_query"])
 
 
-def _measure_window(points: DataFrame, places: DataFrame, width: int, k: int, settings: SearchSettings) -> int:
-    drawn = points.where("is_query").orderBy(F.xxhash64("vec_id")).limit(settings.probes).toArrow()
+def _neighbours_of_probes(points: DataFrame, width: int, k: int, max_probes: int) -> DataFrame:
+    drawn = points.where("is_query").orderBy(F.xxhash64("vec_id")).limit(max_probes).toArrow()
     probe_ids, probes = drawn["vec_id"].to_numpy(), _units(drawn["embedding"], width)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.sort_by("vec_id") for batch in batches):
-            yield from _best_of(probe_ids, probes, batch["vec_id"].to_numpy(), _units(batch["embedding"], width), k)
+        for batch in batches:
+            yield _best_of(probe_ids, probes, batch["vec_id"].to_numpy(), _units(batch["embedding"], width), k)
 
-    truth = F.broadcast(materialize(best_hits(points.where("NOT is_query").mapInArrow(brute_force, _HITS), k)))
+    return F.broadcast(materialize(best_hits(points.where("NOT is_query").mapInArrow(brute_force, _HITS), k)))
+
+
+def _measure_window(places: DataFrame, truth: DataFrame, settings: SearchSettings) -> int:
     query_places = places.where("is_query").select("curve", *named(query_id="vec_id", query_place="place"))
     wanted = F.broadcast(query_places.join(truth, "query_id"))
     pairs = places.where("NOT is_query").join(wanted, ["vec_id", "curve"]).groupBy("query_id", "vec_id")
     gaps = [row.gap for row in pairs.agg(*named(gap="min(abs(place - query_place))")).collect()] or [0]
-    window = max(settings.min_window, int(np.quantile(gaps, settings.recall, method="higher")))
-    held = np.mean(np.array(gaps) <= window)
-    logger.info("windows of %d places hold %.3f of the neighbours of %d probes", window, held, len(probes))
-    return window
+    return max(settings.min_window, int(np.quantile(gaps, settings.recall, method="higher")))
 
 
-def _shortlist(places: DataFrame, width: int, window: int, size: int) -> DataFrame:
-    """For each query, the `size` most promising vectors on the pages of the curves that its windows touch."""
+def _pages(places: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The queries with each `page` of a curve that their windows touch, and the vectors with the one they are on."""
     page_rows = int(np.clip(window, _PAGE_ROWS[0], _PAGE_ROWS[-1]))
     pages = f"explode(sequence(greatest(place - {window}, 0) div {page_rows}, (place + {window}) div {page_rows}))"
-    readers = places.where("is_query").select("curve", "vec_id", "code", *named(page=pages))
-    entries = places.where("NOT is_query").select("curve", "vec_id", "code", *named(page=f"place div {page_rows}"))
+    coded = ["curve", "vec_id", "code", "error"]
+    readers = places.where("is_query").select(*coded, *named(page=pages))
+    return readers, places.where("NOT is_query").select(*coded, *named(page=f"place div {page_rows}"))
+
+
+def _search_pages(
+    readers: DataFrame, entries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     # Both sides come from one frame, and Spark tells their columns apart only once they are named anew.
-    tiles = readers.toDF(*readers.columns).groupBy("curve", "page")
-    tiles = tiles.cogroup(entries.toDF(*entries.columns).groupBy("curve", "page"))
+    readers, entries = (side.toDF(*side.columns).groupBy("curve", "page") for side in (readers, entries))
+    return readers.cogroup(entries).applyInArrow(search, schema)
+
+
+def _bound_on_codes(readers: DataFrame, entries: DataFrame, width: int, k: int, max_listed: int) -> DataFrame:
+    """The vectors that could be among a query's k best of a page, with a `low` and a `high` bound on the cosine.
+
+    If there are more than `max_listed`, one row with a null `vec_id` stands for the whole page.
+    """
 
     def search_page(queries: pa.Table, page: pa.Table) -> pa.Table:
         if not len(queries) or not len(page):
-            return _ARROW_HITS.empty_table()
-        decode = partial(_decode, width)
-        return pa.Table.from_batches(_best_of(*decode(queries), *decode(page.sort_by("vec_id")), size))
+            return _ARROW_BOUNDS.empty_table()
+        vec_ids, vectors, errors = _decode(page, width)
+        kth, step, found = min(k, len(page)), max(1, _SCORES_AT_ONCE // len(page)), []
+        for part in (queries.slice(first, step) for first in range(0, len(queries), step)):
+            query_ids, directions, query_errors = _decode(part, width)
+            scores, margins = directions @ vectors.T, query_errors[:, None] + (errors + _ROUNDING)
+            others = query_ids[:, None] != vec_ids
+            low, high = np.where(others, scores - margins, -np.inf), scores + margins
+            listed = others & (high >= np.partition(low, -kth, axis=1)[:, [-kth]])
+            crowded = listed.sum(axis=1) > max_listed
+            listed[crowded] = np.arange(len(page)) == 0
+            query, vector = np.nonzero(listed)
+            pairs = [query_ids[query], pa.array(vec_ids[vector], mask=crowded[query]), low[listed], high[listed]]
+            found.append(pa.table([*pairs, part["curve"].take(query), part["page"].take(query)], schema=_ARROW_BOUNDS))
+        return pa.concat_tables(found)
+
+    return stored(_search_pages(readers, entries, search_page, _BOUNDS))
+
+
+def _rerank(bounds: DataFrame, points: DataFrame, width: int, k: int) -> DataFrame:
+    """The exact score of each pair, unless the bounds show that k other vectors are nearer to its query."""
+    merged = bounds.groupBy("query_id", "vec_id").agg(*named(low="max(low)", high="max(high)"))
+    to_beat = F.expr(f"nth_value(low, {k}) OVER (PARTITION BY query_id ORDER BY low DESC)")
+    possible = merged.withColumn("to_beat", to_beat).where("to_beat IS NULL OR high >= to_beat")
+    shortlist = materialize(possible.select("query_id", "vec_id"))
+    pairs = lookup(shortlist, points.where("NOT is_query"), ["vec_id"], "query_id").join(_queries(points), "query_id")
+
+    @F.arrow_udf("double")
+    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(_cosines(_units(first, width), _units(second, width)))
+
+    return pairs.select("query_id", "vec_id", cosine("query", "embedding").alias("score"))
+
+
+def _score_on_originals(crowded: DataFrame, entries: DataFrame, points: DataFrame, width: int, k: int) -> DataFrame:
+    """For each (query_id, curve, page) of `crowded`, the query's exact k best of that page."""
+    readers = crowded.select("query_id", "curve", "page").join(_queries(points), "query_id")
+    entries = entries.join(crowded.select("curve", "page").distinct(), ["curve", "page"], "semi")
+    entries = entries.select("vec_id", "curve", "page").join(points.where("NOT is_query"), "vec_id")
+
+    def search_page(queries: pa.Table, page: pa.Table) -> pa.Table:
+        searches = queries["query_id"].to_numpy(), _units(queries["query"], width)
+        return pa.table(_best_of(*searches, page["vec_id"].to_numpy(), _units(page["embedding"], width), k))
+
+    return _search_pages(readers, entries, search_page, _HITS)
+
+
+def _queries(points: DataFrame) -> DataFrame:
+    return points.where("is_query").select(*named(query_id="vec_id", query="embedding"))
+
 
-    hits = tiles.applyInArrow(search_page, _HITS).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return materialize(best_hits(hits, size).select("query_id", "vec_id"))
+def _directions(codes: np.ndarray) -> np.ndarray:
+    codes = codes.astype(np.float64)
+    return codes / np.linalg.norm(codes, axis=1, keepdims=True)
 
 
-def _decode(width: int, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    codes = bytes_of(rows["code"].combine_chunks())[0].view(np.int8).reshape(-1, width).astype(np.float64)
-    return rows["vec_id"].to_numpy(), codes / np.linalg.norm(codes, axis=1, keepdims=True)
+def _decode(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = bytes_of(rows["code"].combine_chunks())[0].view(np.int8).reshape(-1, width)
+    return rows["vec_id"].to_numpy(), _directions(codes), rows["error"].to_numpy().astype(np.float64)
 
 
 def _best_of(
     query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    """Each query's k best of the vectors, whose ids ascend. Scores are rounded so that equal vectors tie."""
+) -> pa.RecordBatch:
+    """Each query's k best of the unit vectors by `_cosines`; ties go to the smaller id."""
     k, step = min(k, len(vectors)), max(1, _SCORES_AT_ONCE // len(vectors))
+    best, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     for first in range(0, len(queries), step):
-        ids = query_ids[first : first + step]
-        scores = (queries[first : first + step] @ vectors.T).round(12)
-        others = ids[:, None] != vec_ids
-        scores[~others] = -np.inf
-        kth = np.partition(scores, -k, axis=1)[:, [-k]]
-        above, tied = scores > kth, scores == kth
-        query, vector = np.nonzero(others & (above | tied & (tied.cumsum(axis=1) <= k - above.sum(1, keepdims=True))))
-        yield pa.record_batch([ids[query], vec_ids[vector], scores[query, vector]], schema=_ARROW_HITS)
+        others = query_ids[first : first + step, None] != vec_ids
+        rough = np.where(others, queries[first : first + step] @ vectors.T, -np.inf)
+        possible = others & (rough >= np.partition(rough, -k, axis=1)[:, [-k]] - _ROUNDING)
+        for query, rows in enumerate(map(np.flatnonzero, possible), first):
+            exact = _cosines(queries[query], vectors[rows])
+            order = np.lexsort((vec_ids[rows], -exact))[:k]
+            best[query, : len(order)], scores[query, : len(order)] = rows[order], exact[order]
+    found = best >= 0
+    hits = [query_ids.repeat(found.sum(axis=1)), vec_ids[best[found]], scores[found]]
+    return pa.record_batch(hits, schema=_ARROW_HITS)

@@ -99,6 +99,33 @@ def test_clustered_vectors_need_narrow_windows_and_a_hot_vector_finds_its_first_
     assert caplog.records[-1].args[0] <= 30
 
 
+@pytest.mark.parametrize("jitter", [1e-2, 1e-3, 1e-5])
+def test_neighbours_are_found_within_a_large_group_of_near_copies(spark, jitter, caplog):
+    generator, ids = np.random.default_rng(0), np.arange(4500)
+    vectors = generator.normal(size=(4500, 64))
+    vectors[3000:] = vectors[3000] + jitter * generator.normal(size=(1500, 64))
+    frame = embeddings(spark, list(enumerate(vectors.tolist())))
+    with caplog.at_level(logging.INFO, "adprism.llm.neighbours"):
+        found = sorted_rows(nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 5))
+
+    in_group = recall([hit for hit in found if hit[0] >= 3000], ids, vectors, range(3000, 4500, 50))
+    overall = recall(found, ids, vectors, range(0, 4500, 50))
+    assert min(in_group, overall) >= 0.9
+    _, recalled, wanted = caplog.records[-1].args
+    assert recalled / wanted == overall
+
+
+def test_the_result_does_not_depend_on_which_pages_are_scored_on_the_original_vectors(spark):
+    generator, ids = np.random.default_rng(0), np.arange(240)
+    vectors = generator.normal(size=(3, 16)).repeat(80, axis=0) + 1e-3 * generator.normal(size=(240, 16))
+    frame = embeddings(spark, list(enumerate(vectors.tolist())))
+    few, many = (
+        sorted_rows(nearest_neighbours(frame, frame, 5, SearchSettings(curves=2, rerank_factor=factor)))
+        for factor in (1, 100)
+    )
+    assert few == many and recall(few, ids, vectors, ids) == 1
+
+
 def test_the_approximate_query_recalls_nine_in_ten_neighbours(spark, sample_dir):
     table = to_pandas(queries.read_table(spark, sample_dir, "embeddings"))
     ids, found = table.vec_id.to_numpy(), sorted_rows(queries.approximate_neighbours(spark, sample_dir))
