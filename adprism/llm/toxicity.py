@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
-from adprism.llm.batches import as_lists, as_structs, map_texts, offsets_of, owners, per_worker, valid_text
+from adprism.llm.batches import as_lists, as_structs, map_texts, offsets_of, owners, per_worker, text_slices, valid_text
 from adprism.llm.block_max import BlockMaxIndex, SparseRows
+from adprism.llm.near_duplicates import near_duplicate_groups
+from adprism.llm.parity import Similarity
 from adprism.llm.telling_terms import TermCounter, choose_forms, term_counts
-from adprism.llm.words import chain, find_shingles
+from adprism.llm.words import find_shingles
 from adprism.workspace import stored
 
 TOXIC_FROM = 0.7
 
-_MIN_HASHES = 4
+_NEAR_COPY = Similarity()
 _EVIDENCE = "array<struct<doc_id: long, cosine: double, examples: long, toxic: long>>"
 
 
@@ -85,8 +87,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic as 0 or 1) for some of them.
 
-    Labels with a null are ignored, a document with any toxic label is toxic, and near copies with the same
-    label count once. With no examples at all, every text scores 0.5.
+    Labels with a null are ignored, and a document with any toxic label is toxic. An example is left out as a
+    near copy only if its 5-word shingles have a Jaccard index of 0.75 or more with those of a kept one that
+    has the same label and a smaller id. With no examples at all, every text scores 0.5.
     """
     spark = docs.sparkSession
     sample = _sample_examples(docs, labels, settings.max_examples)
@@ -114,21 +117,32 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "toxic").agg(F.max("text").alias("text"))
-    hashes = map_texts("text", _min_hashes, "array<long>")
-    sample = stored(texts.select("doc_id", "toxic", valid_text("text").alias("text"), hashes.alias("hashes")))
+    sample = stored(texts.select("doc_id", "toxic", valid_text("text").alias("text")))
 
     # A large group of near copies would make every one of its words look telling.
-    marks = sample.select("doc_id", "toxic", F.explode("hashes").alias("hash"))
-    firsts = marks.select("doc_id", *named(first="min(doc_id) OVER (PARTITION BY toxic, hash)"))
-    later_copies = stored(firsts.where("doc_id > first").select("doc_id"))
-    return sample.drop("hashes").join(F.broadcast(later_copies), "doc_id", "anti")
-
-
-def _min_hashes(texts: pa.Array) -> pa.Array:
-    hashes, offsets = find_shingles(texts, 5)
-    worded = np.diff(offsets) > 0
-    least = [np.minimum.reduceat(chain(hashes, seed), offsets[:-1][worded]) for seed in range(_MIN_HASHES)]
-    return as_lists(np.stack(least, axis=1).ravel().view(np.int64), offsets_of(worded * _MIN_HASHES))
+    members = near_duplicate_groups(sample, _NEAR_COPY).where("component_size > 1").select("doc_id", "component_id")
+    groups = sample.join(F.broadcast(members), "doc_id").groupBy("component_id", "toxic")
+    later_copies = stored(groups.applyInArrow(_later_copies, "doc_id long"))
+    return sample.join(F.broadcast(later_copies), "doc_id", "anti")
+
+
+def _later_copies(group: pa.Table) -> pa.Table:
+    """The ids of the near copies of an earlier text that is kept. A group may be a chain whose ends are unalike."""
+    group = group.sort_by("doc_id")
+    kept, is_copy = [], []
+    for rows in text_slices(group["text"]):
+        texts = group["text"][rows].combine_chunks()
+        shingles = find_shingles(texts, _NEAR_COPY.shingle_words)
+        for own in map(shingles.of, range(len(texts))):
+            is_copy.append(any(_are_near_copies(own, other) for other in reversed(kept)))
+            if not is_copy[-1]:
+                kept.append(own.copy())
+    return group.select(["doc_id"]).filter(pa.array(is_copy))
+
+
+def _are_near_copies(first: np.ndarray, second: np.ndarray) -> bool:
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return 100 * common >= _NEAR_COPY.percent * (len(first) + len(second) - common)
 
 
 def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adprism.llm import queries
 from adprism.llm.batches import offsets_of
 from adprism.llm.block_max import BlockMaxIndex, SparseRows
-from adprism.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity_model
+from adprism.llm.toxicity import ToxicitySettings, _sample_examples, drop_toxic, fit_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, prose, python_steps
 from tests.support import by_key, table, to_pandas
 
@@ -66,6 +66,18 @@ def test_only_the_insults_tell_although_near_copies_outnumber_the_other_toxic_ex
     assert sorted(model.forms) == ["snarg", "zork*"]
 
 
+def test_an_example_is_left_out_only_as_a_near_copy_of_a_kept_one_with_its_label(spark):
+    generator = np.random.default_rng(0)
+    passage, words = prose(generator, 40), prose(generator, 120).split()
+    sharing_a_passage = [f"{passage} {prose(generator, 60)}" for _ in range(50)]
+    chain_of_edits = [" ".join(words[start : start + 100]) for start in (0, 10, 20)]
+    texts = [*sharing_a_passage, *chain_of_edits, *[sharing_a_passage[0]] * 2, None, ""]
+    labels = table(spark, LABELS, [(doc_id, int(doc_id == 54)) for doc_id in range(len(texts))])
+
+    kept = {row.doc_id for row in _sample_examples(documents(spark, texts), labels, len(texts)).collect()}
+    assert len(kept) == 55 and not kept & {51, 53}
+
+
 def test_the_evidence_has_the_nearest_examples_by_tf_idf_cosine(spark, model, corpus):
     def counts(text):
         words = text.split()
