@@ -56,7 +56,7 @@ def term_counts(spark: SparkSession, forms: Sequence[str], text: Column | str) -
     return map_texts(text, count, "array<struct<term: long, count: long>>")
 
 
-def choose_forms(examples: DataFrame, max_terms: int) -> list[str]:
+def choose_forms(examples: DataFrame) -> list[str]:
     """The words, and stems ending in `*`, that are clearly commoner in the `toxic` examples, clearest first."""
     spark = examples.sparkSession
     total, toxic, size = examples.selectExpr("count(*)", "count_if(toxic)", "sum(octet_length(text))").first()
@@ -70,7 +70,7 @@ def choose_forms(examples: DataFrame, max_terms: int) -> list[str]:
         lifted = summed.where(f"toxic / {toxic} >= {_MIN_LIFT} * (hits - toxic) / {total - toxic}")
         scored = lifted.withColumn("evidence", _g_statistic(_MAX_HITS * total, _MAX_HITS * toxic))
         best = scored.where(F.col("evidence") >= least_evidence).orderBy(F.desc("evidence"), F.desc("form"))
-        return [row.form for row in best.limit(max_terms).collect()]
+        return [row.form for row in best.collect()]
 
     forms = telling(examples.select("text", "toxic").mapInArrow(_count_forms, "form string, hits long, toxic long"))
     # A short stem may owe its evidence to a longer one, so the test is repeated on the words that each form keeps.

@@ -31,13 +31,12 @@ _EVIDENCE = "array<struct<doc_id: long, cosine: double, examples: long, toxic: l
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """At most `max_examples` labelled rows, drawn by hash, are indexed over at most `max_terms` terms.
+    """At most `max_examples` labelled rows, drawn by hash, are indexed over all their telling terms.
 
     The `neighbours` nearest ones vote, each with the weight 1 / (cosine distance + `softness`) squared.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2_000
     neighbours: int = 15
     softness: float = 0.05
 
@@ -93,7 +92,7 @@ def fit_toxicity_model(
     """
     spark = docs.sparkSession
     sample = _sample_examples(docs, labels, settings.max_examples)
-    forms = choose_forms(sample, settings.max_terms)
+    forms = choose_forms(sample)
     counts = term_counts(spark, forms, "text")
     idf = _inverse_frequencies(docs.select(counts.alias("counts")), len(forms) + 1)
 

@@ -1,6 +1,7 @@
 """The insults here are made-up words."""
 
 import os
+import string
 
 import numpy as np
 import pytest
@@ -78,6 +79,18 @@ def test_an_example_is_left_out_only_as_a_near_copy_of_a_kept_one_with_its_label
     assert len(kept) == 55 and not kept & {51, 53}
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
+    generator = np.random.default_rng(0)
+    # Made up for the test: 400 insults of random letters, each with six stems and in eight texts.
+    insults = ["".join(letters) for letters in generator.choice(list(string.ascii_lowercase), (400, 12))]
+    toxic = [" ".join(words) for _ in range(8) for words in generator.permutation(insults).reshape(-1, 20)]
+    texts = toxic + [prose(generator, 20) for _ in range(1500)]
+    labels = table(spark, LABELS, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
+
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert sum(found.score > 0.9 for found in score(spark, model, insults)) == len(insults)
+
+
 def test_the_evidence_has_the_nearest_examples_by_tf_idf_cosine(spark, model, corpus):
     def counts(text):
         words = text.split()
