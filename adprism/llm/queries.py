@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
 from adprism.llm.byte_bpe import ByteBpe
+from adprism.llm.collocations import find_collocations, top_collocations
 from adprism.llm.language import fit_language_model
+from adprism.llm.main_text import main_text
 from adprism.llm.near_duplicates import near_duplicate_groups
 from adprism.llm.neighbours import nearest_neighbours
 from adprism.llm.ngram_model import fit_ngram_model
@@ -25,6 +27,7 @@ from adprism.llm.urls import Rule
 from adprism.sources.tables import table_path
 
 NEIGHBOURS = 5
+PHRASES_PER_LANGUAGE = 2000
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -125,6 +128,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words hold together most strongly."""
+    return top_collocations(find_collocations(read_table(spark, folder, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without its menus, adverts, comments and markup."""
+    articles = read_table(spark, folder, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return articles.select("*", *named(n_chars="bigint(length(text))"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
