@@ -19,13 +19,15 @@ WITH pieces AS (
 ), cuts AS (
     SELECT *, words[:cut] AS head, words[cut + 1:] AS rest FROM candidates, range(1, 4) AS places(cut) WHERE cut < size
 ), weakest AS (
-    SELECT c.lang, c.words, c.phrase, c.a, head.f AS l, rest.f AS r, (2000000::HUGEINT * c.a // (l + r))::BIGINT AS score
+    SELECT c.lang, c.words, c.phrase, c.a, head.f AS l, rest.f AS r,
+        (2000000::HUGEINT * c.a // (l + r))::BIGINT AS score
     FROM cuts c
     JOIN counts head ON head.lang = c.lang AND head.words = c.head
     JOIN counts rest ON rest.lang = c.lang AND rest.words = c.rest
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, c.cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest w JOIN totals USING (lang)
 WHERE NOT EXISTS (FROM inner_phrases i WHERE i.lang = w.lang AND i.words = w.words AND 100 * i.a >= 80 * w.a)
 QUALIFY rank <= 2000

@@ -18,6 +18,7 @@ STORY = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p><p>Ok.</p>"
 EXPECTED = f"Flood\n{ONE}\n{TWO}\nOk."
 RANT = "<p>" + "First, let me say, with respect, that I disagree, and strongly, with all of it. " * 9 + "</p>"
 LINKS = "<ul>" + '<li><a href="/more">Another story, from our archive, that you may like</a>' * 6 + "</ul>"
+SCRAPS = '< > </ <! <![ <!-- --> p a li td div article form h1 script href= " & # ; , x'.split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
@@ -29,7 +30,8 @@ LAYOUTS = {
     "comments inside": f'<article>{STORY}<div class="comment-list">{RANT * 3}</div></article>',
     "furniture inside": f'<article><header><h1>Flood</h1></header><p>{ONE}<div class="ad-slot">{RANT}</div><p>{TWO}'
     f"<form>{RANT}<input></form><div><h3>More</h3>{LINKS}</div><p>Ok.<footer>Filed under news</footer></article>",
-    "sections": f"<article><section><h1>Flood</h1></section><section><p>{ONE}<p>{TWO}</section><div>Ok.</div></article>",
+    "sections": f"<article><section><h1>Flood</h1></section><section><p>{ONE}<p>{TWO}</section>"
+    "<div>Ok.</div></article>",
     "siblings": f'<div><h1>Flood</h1><div class="c"><p>{ONE}<p>{TWO}</div><div>Buy</div><div class="c">Ok.</div></div>',
     "table": f"<table><tr><td>{LINKS}<td>Flood<br>{ONE}<br><br>{TWO}<br>Ok.<tr><td>Since 1999</table>",
     "misleading wrapper": f'<div class="has-sidebar comments-open"><main>{STORY}</main><aside>{RANT}</aside></div>',
@@ -48,7 +50,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_all_kinds_of_block_inside_the_article_stay_in_order():
-    parts = "<ul><li>a<li>b<ol><li>c</ol></ul>loose<blockquote>d</blockquote><pre> e\n  f</pre><table><tr><td>g<td>h</table>"
+    parts = "<ul><li>a<li>b<ol><li>c</ol></ul>loose<blockquote>d</blockquote><pre> e\n  f</pre>"
+    parts += "<table><tr><td>g<td>h</table>"
     page = f'<article><p>{ONE} See <a href="x">this</a>.</p>{parts}<p><a href="y">Source</a></article>'
     assert extract_main_text(page).split("\n") == [f"{ONE} See this.", *"abc", "loose", "d", "e f", *"gh", "Source"]
 
@@ -76,7 +79,7 @@ def test_any_paragraphs_come_back_from_their_page(paragraphs):
     assert extract_main_text(page) == "\n".join(filter(None, (" ".join(text.split()) for text in paragraphs)))
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> p a li td div article form h1 script href= \" & # ; , x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(line == line.strip() != "" for line in extract_main_text("".join(parts)).splitlines())
 

@@ -57,7 +57,8 @@ def test_a_radix_tree_holds_its_keys_in_order_without_idle_nodes(keys):
     for key in keys:
         tree.insert(key, key)
     nodes = [node for node, _ in tree.bottom_up()]
-    assert {node.key[: node.depth]: node.value for node in nodes if node.value is not None} == {key: key for key in keys}
+    held = {node.key[: node.depth]: node.value for node in nodes if node.value is not None}
+    assert held == {key: key for key in keys}
     assert all(node is tree.root or node.value is not None or len(node.children) > 1 for node in nodes)
     leaves = [node.key for node in nodes if not node.children]
     assert leaves == sorted(leaves)
