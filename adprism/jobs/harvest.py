@@ -1,7 +1,9 @@
 """Adding downloaded export files to the harvest logs, and listing what is still to be downloaded."""
 
+import json
 import logging
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +11,13 @@ from adprism.concurrency import concurrently
 from adprism.functions.aggregates import total
 from adprism.functions.sql import named
 from adprism.operators import harvest
+from adprism.operators.keys import with_keys_of
 from adprism.operators.records import rejected
+from adprism.sources.downloads import read_downloads
 from adprism.sources.files import read_export_files
-from adprism.sources.log_index import IndexedLog
-from adprism.sources.logs import AD_MAP, CREATIVES
-from adprism.sources.tables import write_figures, write_json_lines
+from adprism.sources.folders import exists, write_text
+from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
+from adprism.sources.tables import read_raw, stage_table, table_path, write_figures, write_json_lines, write_report
 from adprism.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,64 +32,78 @@ class AppendCounts:
     total: int
 
 
-def append_exports(files: DataFrame, target: IndexedLog) -> tuple[DataFrame, AppendCounts]:
+def append_exports(files: DataFrame, log: HarvestLog, log_dir: str) -> tuple[DataFrame, int]:
     """Append the first record of every id that the log lacks, and set aside what cannot be used.
 
-    Returns the new lines and the counts. What is new is decided against the log itself, so a replayed file
-    or a rerun after a stop adds nothing twice.
+    Returns the new lines and the number of records offered. What is new is decided against the log itself, so a
+    replayed file or a rerun after a stop adds nothing twice.
     """
-    log = target.log
-    records = materialize(harvest.export_records(files, log))
+    spark = files.sparkSession
+    parse = partial(materialize, harvest.export_records(files, log))
+    records, held = concurrently(spark, parse, partial(log.read_ids, spark, log_dir))
 
-    def append() -> tuple[DataFrame, int]:
-        lines = materialize(harvest.new_lines(records, target.held_among(records), target.manifest.last_seq, log))
-        return lines, target.append(lines)
+    def append() -> DataFrame:
+        last_seq = _highest(held, "seq")
+        lines = materialize(harvest.new_lines(records, with_keys_of(held, records, log.key), last_seq, log))
+        if not lines.isEmpty():
+            log.append(lines, log.path(spark, log_dir), last_seq + 1)
+        return lines
+
+    additions, offered = concurrently(spark, append, partial(_set_aside, records, f"{log_dir}/rejected/{log.name}"))
+    return additions, offered
 
-    (additions, new), offered = concurrently(files.sparkSession, append, lambda: _set_aside(records, target))
-    counts = AppendCounts(offered, new, target.manifest.distinct_ids)
-    logger.info("%s: %s", log.name, counts)
-    return additions, counts
 
+def _highest(ids: DataFrame, column: str) -> int:
+    return ids.selectExpr(f"greatest(max({column}), 0)").first()[0]
 
-def _set_aside(records: DataFrame, target: IndexedLog) -> int:
+
+def _set_aside(records: DataFrame, folder: str) -> int:
     """Store the rejects under a name derived from their content, which only a rerun shares, and count the records."""
     reject = "if(problem IS NULL, NULL, struct(file_name, position, rejected_text))"
     files = records.groupBy("export_id", "file_name").agg(
         *named(records="max(position) + 1", rejects=f"sum(DISTINCT CAST(xxhash64({reject}) AS decimal(19, 0)))")
     )
     delivery = files.agg(*named(offered=total("records"), name="hex(xxhash64(sum(rejects)))")).first()
-    write_json_lines(rejected(records).distinct(), f"{target.folder}/rejected/{target.log.name}", delivery.name)
+    write_json_lines(rejected(records).distinct(), folder, delivery.name)
     return delivery.offered
 
 
-def _append_and_report(files: DataFrame, target: IndexedLog) -> DataFrame:
-    spark, log = files.sparkSession, target.log
-    _, counts = append_exports(files, target)
-    write_figures(spark, target.folder, log.name, **asdict(counts))
-    lines = harvest.current_lines(log.read(spark, target.folder), log)
+def append_and_report(files: DataFrame, log: HarvestLog, log_dir: str) -> AppendCounts:
+    """`append_exports`, with its counts written as a report under the log's name."""
+    spark = files.sparkSession
+    additions, offered = append_exports(files, log, log_dir)
+    counts = AppendCounts(offered, additions.count(), log.read_ids(spark, log_dir).select(log.key).distinct().count())
+    logger.info("%s: %s", log.name, counts)
+    write_figures(spark, log_dir, log.name, **asdict(counts))
+    return counts
+
+
+def _extended(files: DataFrame, log: HarvestLog, log_dir: str) -> DataFrame:
+    append_and_report(files, log, log_dir)
+    lines = harvest.current_lines(log.read(files.sparkSession, log_dir), log)
     return lines.select(*log.fields, *named(is_new="export_id IS NOT NULL"))
 
 
 def append_ad_map(files: DataFrame, log_dir: str) -> DataFrame:
     """Add ad export files to the ad-to-creative log; returns the map, marking the ads that exports brought."""
-    return _append_and_report(files, IndexedLog(files.sparkSession, AD_MAP, log_dir))
+    return _extended(files, AD_MAP, log_dir)
 
 
 def append_creatives(files: DataFrame, log_dir: str) -> DataFrame:
     """Add creative export files to the creative log; returns the creatives, marking those that exports brought."""
-    return _append_and_report(files, IndexedLog(files.sparkSession, CREATIVES, log_dir))
+    return _extended(files, CREATIVES, log_dir)
 
 
 def append_ad_files(spark: SparkSession, files_path: str, account_id: str, log_dir: str) -> DataFrame:
     """Add a folder or glob of one account's downloaded ad exports to the ad-to-creative log."""
-    target = IndexedLog(spark, AD_MAP, log_dir)
-    return _append_and_report(read_export_files(spark, files_path, target.manifest.last_export_id, account_id), target)
+    last_export_id = _highest(AD_MAP.read_ids(spark, log_dir), "export_id")
+    return append_ad_map(read_export_files(spark, files_path, last_export_id, account_id), log_dir)
 
 
 def append_creative_files(spark: SparkSession, files_path: str, log_dir: str) -> DataFrame:
     """Add a folder or glob of downloaded creative exports to the creative log."""
-    target = IndexedLog(spark, CREATIVES, log_dir)
-    return _append_and_report(read_export_files(spark, files_path, target.manifest.last_export_id), target)
+    last_export_id = _highest(CREATIVES.read_ids(spark, log_dir), "export_id")
+    return append_creatives(read_export_files(spark, files_path, last_export_id), log_dir)
 
 
 def pending_creative_batches(
@@ -107,3 +125,32 @@ def next_creative_batch(spark: SparkSession, log_dir: str, account_id: str, batc
         "remaining": first[0].remaining if first else 0,
         "mapped": first[0].mapped if first else 0,
     }
+
+
+def plan_creative_harvest(
+    spark: SparkSession, exports_dir: str, log_dir: str, batch_size: int = 100, account_id: str | None = None
+) -> DataFrame:
+    """Take all downloaded exports into the logs, then list the batches of creative ids that are left to fetch.
+
+    `exports_dir` holds the two export tables, or else loose files as `start_downloads` expects them. The batches go to
+    `harvest_plan`, and each account's progress to the report of that name. Given an account, only its batches are
+    listed, and the next one is written to `next_batch.json` as one array.
+    """
+
+    def take_in(log: HarvestLog) -> None:
+        if exists(spark, table_path(exports_dir, log.export_table)):
+            files = read_raw(spark, exports_dir, log.export_table)
+        else:
+            files = read_downloads(spark, exports_dir).where(f"kind = '{log.download_kind}'")
+        append_and_report(files, log, log_dir)
+
+    concurrently(spark, partial(take_in, AD_MAP), partial(take_in, CREATIVES))
+    queue = pending_creative_batches(spark, log_dir, batch_size, account_id)
+    plan = stage_table(harvest.batch_lists(queue), log_dir, "harvest_plan")
+    next_batches = plan.where("batch_no <= 1")
+    progress = next_batches.select("account_id", "remaining", "mapped", *named(done="remaining = 0"))
+    write_report(progress, log_dir, "harvest_plan")
+    if account_id is not None:
+        batch = next_batches.first()
+        write_text(spark, f"{log_dir}/next_batch.json", json.dumps(batch.creative_ids if batch else []))
+    return plan

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from adprism.functions.payloads import parse_object
-from adprism.functions.sql import columns, named
+from adprism.functions.sql import columns, named, struct
 from adprism.operators.keys import join_groups, keep_first
 from adprism.operators.ordering import row_numbers, running_totals
 from adprism.operators.records import accepted, explode_records
@@ -11,6 +11,9 @@ from adprism.sources.logs import HarvestLog
 from adprism.sources.schemas import of_type
 from adprism.workspace import materialize
 
+# Files that were downloaded in the same instant go by name.
+_DOWNLOAD_ORDER = ("export_id", "file_name", "position")
+
 
 def export_records(files: DataFrame, log: HarvestLog) -> DataFrame:
     """The records of export files as lines of `log`, in the form that `explode_records` describes.
@@ -30,13 +33,13 @@ def current_lines(lines: DataFrame, log: HarvestLog) -> DataFrame:
 
 def unseen_records(records: DataFrame, lines: DataFrame, log: HarvestLog) -> DataFrame:
     """The first record, by file and then by position, of each id that the log does not hold."""
-    firsts = keep_first(accepted(records), log.key, order="struct(export_id, position)")
+    firsts = keep_first(accepted(records), log.key, order=struct(_DOWNLOAD_ORDER))
     return firsts.join(lines.select(log.key).distinct(), log.key, "left_anti")
 
 
 def new_lines(records: DataFrame, held: DataFrame, last_seq: int, log: HarvestLog) -> DataFrame:
     """The lines to append for the ids that are not `held`, numbered on from the log's last one."""
-    numbered = row_numbers(unseen_records(records, held, log), by=[], order=["export_id", "position"], name="arrival")
+    numbered = row_numbers(unseen_records(records, held, log), by=[], order=_DOWNLOAD_ORDER, name="arrival")
     return numbered.withColumns(columns(seq=f"{last_seq} + arrival")).select(*log.schema)
 
 
@@ -44,7 +47,7 @@ def ingest_stats(records: DataFrame, lines: DataFrame, log: HarvestLog) -> DataF
     """What each file would do to the log, applied in download order, and the dates to page on from."""
     created = "created_time" if "created_time" in log.fields else "date(NULL)"
     delivered_once = materialize(
-        records.select("export_id", "position", "problem", log.key, *named(created=created)).distinct()
+        records.select(*_DOWNLOAD_ORDER, "problem", log.key, *named(created=created)).distinct()
     )
     per_file = delivered_once.groupBy("export_id").agg(
         *named(
@@ -93,6 +96,13 @@ def pending_batches(ad_map: DataFrame, creatives: DataFrame, batch_size: int = 1
     )
 
 
+def batch_lists(queue: DataFrame) -> DataFrame:
+    """`pending_batches` with one row per batch, whose `creative_ids` are in queue order."""
+    ids = "array_compact(sort_array(collect_list(struct(queue_position, creative_id))).creative_id)"
+    batches = queue.groupBy("account_id", "batch_no")
+    return batches.agg(*named(creative_ids=ids, remaining="max(remaining)", mapped="max(mapped)"))
+
+
 def harvest_progress(mapped: DataFrame, creative_lines: DataFrame) -> DataFrame:
     """Per account of `mapped_creatives`: those held from the start, those that exports brought, and the rest."""
     held = creative_lines.groupBy(*named(creative_id="id")).agg(*named(imported="bool_or(export_id IS NULL)"))

@@ -13,7 +13,15 @@ from adprism.sources.schemas import ddl
 
 PANEL_METHODS = ("panel_majority", "panel_users", "panel_rev", "panel_conf")
 
+WINNING_RECORDS = {
+    "pair_id": "string",
+    "file_name": "string",
+    "position": "int",
+    "votes": "array<struct<persona_id: string, vote: string>>",
+}
+
 _RECORD = {"pair_id": "string", "votes": "map<string,string>"}
+_PRECEDENCE = "struct(file_name, position)"
 _FOR_A = "choice <=> 'A'"
 
 
@@ -39,12 +47,24 @@ def latest_records(records: DataFrame) -> DataFrame:
     return accepted(records).groupBy(*named(pair_id="record.pair_id")).agg(
         *named(
             file_name="max(file_name)",
+            position=f"max({_PRECEDENCE}).position",
             n_records="count(*)",
-            votes="max_by(record.votes, struct(file_name, position))",
+            votes=f"max_by(record.votes, {_PRECEDENCE})",
         )
     )
 
 
+def winning_records(records: DataFrame) -> DataFrame:
+    """`latest_records` without their count, so that a file which is read again changes nothing."""
+    return latest_records(records).select(*WINNING_RECORDS)
+
+
+def later_records(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived `winning_records` that replace a stored one, or are the first of their pair."""
+    earlier = stored.select("pair_id", *named(earlier=_PRECEDENCE))
+    return arrived.join(earlier, "pair_id", "left").where(f"({_PRECEDENCE} <= earlier) IS NOT TRUE").drop("earlier")
+
+
 def _with_one_row_per_voter(latest: DataFrame) -> DataFrame:
     """A record without votes keeps one row, with a null persona. Of a key given twice, the last entry counts."""
     entries = latest.selectExpr("*", "posexplode_outer(votes) AS (entry, voter)").select("*", "voter.*")
@@ -53,12 +73,17 @@ def _with_one_row_per_voter(latest: DataFrame) -> DataFrame:
         columns(vote=parse_object("vote", "choice string, conf string"))
     )
     answers = named(choice="vote.choice", conf=to_number("vote.conf"))
-    return parsed.select("pair_id", "persona_id", *answers, "file_name", "n_records")
+    return parsed.select("pair_id", "persona_id", *answers, *latest.drop("pair_id", "votes").columns)
 
 
 def current_votes(records: DataFrame) -> DataFrame:
     """One row per pair and voter, known or not."""
-    return _with_one_row_per_voter(latest_records(records)).where("persona_id IS NOT NULL").drop("n_records")
+    return votes_of(winning_records(records))
+
+
+def votes_of(winners: DataFrame) -> DataFrame:
+    """`current_votes` from `winning_records`."""
+    return _with_one_row_per_voter(winners).where("persona_id IS NOT NULL").drop("position")
 
 
 def _with_voter(votes: DataFrame, personas: DataFrame, how: str) -> DataFrame:

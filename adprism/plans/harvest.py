@@ -39,3 +39,8 @@ def export_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ad_map, creatives = concurrently(spark, partial(audit, "ad_map", AD_MAP), partial(audit, "creatives", CREATIVES))
     return ad_map.unionByName(creatives)
+
+
+def plan_creative_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's batches of creative ids that are left to fetch once all downloaded exports are taken in."""
+    return jobs.plan_creative_harvest(spark, data_dir, Dataset(spark, data_dir).stage(AD_MAP, CREATIVES))

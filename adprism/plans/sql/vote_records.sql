@@ -9,6 +9,7 @@ records AS (SELECT file_name, unnest(records) AS record, generate_subscripts(rec
 SELECT
     record ->> 'pair_id' AS pair_id,
     file_name,
+    place,
     count(*) OVER (PARTITION BY pair_id) AS n_records,
     record -> 'votes' AS votes
 FROM records

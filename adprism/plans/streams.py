@@ -18,7 +18,7 @@ def stream_ad_map_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Dataset(spark, data_dir).raw(AD_MAP.export_table)
     # The files of one delivery land in no particular order, so a batch must not cut through them.
     backfill(files, "export_id", landing, [partial(harvest.start_ad_map, spark, landing, folder, batch_bytes=0)])
-    return AD_MAP.read(spark, folder).drop("seq")
+    return AD_MAP.read(spark, folder).select(*AD_MAP.fields, "export_id")
 
 
 def stream_creative_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders and small files through Hadoop's file system, so that any URI that Spark can read works."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -64,7 +65,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Each N, ascending, for which `folder` has a child named `prefix` + N."""
-    suffixes = (name.removeprefix(prefix) for name in children(spark, folder) if name.startswith(prefix))
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+def complete_children(spark: SparkSession, folder: str) -> list[str]:
+    """Those of the `children` that pass `is_complete`."""
+    file_system, markers = _locate(spark, f"{folder}/*/{_SUCCESS}")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+
+def numbered_children(spark: SparkSession, folder: str, prefix: str, suffix: str = "") -> list[int]:
+    """Each N, ascending, for which `folder` has a child named `prefix` + N + `suffix`."""
+    numbered = re.compile(f"{re.escape(prefix)}([0-9]+){re.escape(suffix)}")
+    return sorted(int(found[1]) for found in map(numbered.fullmatch, children(spark, folder)) if found)

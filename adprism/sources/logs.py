@@ -1,6 +1,5 @@
 """The two append-only JSON Lines logs that the creative harvest fills. Each has one writer at a time."""
 
-import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.dates import leading_date
 from adprism.functions.payloads import ANY_STRING_LENGTH
-from adprism.sources.folders import exists, is_complete, make_folder, numbered_children
+from adprism.sources import downloads
+from adprism.sources.folders import children, complete_children, exists, is_complete, make_folder, numbered_children
 from adprism.sources.schemas import AD_MAP_FIELDS, CREATIVE_FIELDS, Schema, ddl
 from adprism.sources.tables import empty_table
 
@@ -18,21 +18,22 @@ from adprism.sources.tables import empty_table
 class HarvestLog:
     """A log, and how the platform's export files map onto its lines.
 
-    Besides `fields`, a line holds `seq`, its place in arrival order, and `export_id`, the file that
-    brought it. Lines that were imported from an earlier harvest have no `export_id`.
+    Besides `fields`, a line holds `seq`, its place in arrival order, and the `export_id`, `file_name` and
+    `position` of the record that brought it. Lines that were imported from an earlier harvest have no such origin.
     """
 
     name: str
     key: str
     fields: Schema
     export_table: str
+    download_kind: str
     array_key: str
     record_keys: tuple[str, ...]
     field_values: Mapping[str, str]
 
     @property
     def schema(self) -> Schema:
-        return {"seq": "bigint", **self.fields, "export_id": "bigint"}
+        return {"seq": "bigint", **self.fields, "export_id": "bigint", "file_name": "string", "position": "int"}
 
     def path(self, spark: SparkSession, folder: str) -> str:
         """The folder of the log's parts: NAME.jsonl, or one for each time that the log was started over."""
@@ -47,9 +48,22 @@ class HarvestLog:
         reader = spark.read.schema(ddl(self.schema)).option("maxStringLen", ANY_STRING_LENGTH)
         return reader.json(paths, mode="FAILFAST", recursiveFileLookup=True)
 
+    def read_ids(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The id, `seq` and `export_id` of all lines.
+
+        Those three columns of each finished part are copied once to a Parquet table, so that an append parses no text.
+        """
+        path, schema = self.path(spark, folder), {self.key: "string", "seq": "bigint", "export_id": "bigint"}
+        table, finished = path.removesuffix(".jsonl") + "_ids.parquet", complete_children(spark, path)
+        for part in set(finished).difference(name.removeprefix("part=") for name in complete_children(spark, table)):
+            self.read_parts(spark, [f"{path}/{part}"]).select(*schema).write.parquet(f"{table}/part={part}", "append")
+        ids = spark.read.schema(ddl(schema)).parquet(table).drop("part") if finished else empty_table(spark, schema)
+        others = [f"{path}/{part}" for part in set(children(spark, path)).difference(finished)]
+        return ids.union(self.read_parts(spark, others).select(*schema)) if others else ids
+
     def append(self, lines: DataFrame, path: str, number: int) -> None:
         """Add lines in a new subfolder. In a shared one, the commit would also publish a killed job's leftovers."""
-        lines.select(*self.schema).write.json(f"{path}/appended-{number}-{uuid.uuid4().hex}")
+        lines.write.json(f"{path}/appended-{number}-{uuid.uuid4().hex}")
 
     def import_once(self, lines: DataFrame, folder: str) -> None:
         """Start the log with the lines of an earlier harvest, unless that has been done."""
@@ -68,17 +82,12 @@ class HarvestLog:
         return f"{folder}/{self.name}.restart-{restarts}/lines.jsonl" if restarts else f"{folder}/{self.name}.jsonl"
 
 
-def append_number(part: str) -> int:
-    """The number of the append that wrote a part of a log; 0 if it came there in another way."""
-    numbered = re.fullmatch(r"appended-(\d+)-\w+", part)
-    return int(numbered[1]) if numbered else 0
-
-
 AD_MAP = HarvestLog(
     name="ad_creative_map",
     key="ad_id",
     fields=AD_MAP_FIELDS,
     export_table="ad_entity_exports",
+    download_kind=downloads.ADS,
     array_key="ad_entities",
     record_keys=("id", "name", "creative_id", "created_time"),
     field_values={
@@ -95,6 +104,7 @@ CREATIVES = HarvestLog(
     key="id",
     fields=CREATIVE_FIELDS,
     export_table="creative_exports",
+    download_kind=downloads.CREATIVES,
     array_key="ad_creatives",
     record_keys=tuple(CREATIVE_FIELDS),
     field_values={field: f"record.{field}" for field in CREATIVE_FIELDS},

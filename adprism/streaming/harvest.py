@@ -11,7 +11,6 @@ from adprism.jobs.harvest import append_exports
 from adprism.operators.harvest import harvest_progress, mapped_creatives, progress_after
 from adprism.operators.keys import with_keys_of
 from adprism.sources.keyed_table import KeyedTable
-from adprism.sources.log_index import IndexedLog
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.sources.schemas import RAW, of_type
 from adprism.streaming.runner import BATCH_BYTES, read_landing, start
@@ -33,10 +32,9 @@ def start_ad_map(
     spark: SparkSession, landing_dir: str, log_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Add `ad_entity_exports` to the ad-to-creative log as they land; an ad's first record stays for good."""
-    target = IndexedLog(spark, AD_MAP, log_dir)
 
     def take_in(files: DataFrame, _batch: int) -> None:
-        append_exports(files, target)
+        append_exports(files, AD_MAP, log_dir)
 
     landed = read_landing(spark, landing_dir, RAW[AD_MAP.export_table], batch_bytes)
     return start(spark, landed.writeStream.foreachBatch(take_in), log_dir, AD_MAP.name, interval)
@@ -49,13 +47,12 @@ def start_creative_backlog(
 
     Progress is counted from the two logs as they are when the stream starts, and each batch adds its own share.
     """
-    target = IndexedLog(spark, CREATIVES, log_dir)
     mapped = stored(mapped_creatives(AD_MAP.read(spark, log_dir)).sortWithinPartitions("creative_id"))
     progress = materialize(harvest_progress(mapped, CREATIVES.read(spark, log_dir)))
 
     def take_in(files: DataFrame, batch: int) -> None:
         nonlocal progress
-        additions, _ = append_exports(files, target)
+        additions, _ = append_exports(files, CREATIVES, log_dir)
         fetched = with_keys_of(mapped, additions.withColumnRenamed("id", "creative_id"), "creative_id")
         progress = materialize(progress_after(progress, fetched))
         progress_table(log_dir).upsert(progress, batch)
