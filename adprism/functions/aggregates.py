@@ -1,6 +1,17 @@
 """Aggregates with a fixed-size state, so that a hot key is combined before the shuffle."""
 
+from collections.abc import Mapping, Sequence
+
 from adprism.functions.numbers import ratio
+from adprism.functions.sql import array, struct
+
+# The rows of a small report on a whole table. Each maps the report's columns to aggregates.
+Figures = Sequence[Mapping[str, str]]
+
+
+def report_rows(figures: Figures) -> str:
+    """One aggregate that holds all the rows, as an array of structs."""
+    return array(struct(f"{value} AS `{name}`" for name, value in row.items()) for row in figures)
 
 
 def total(count: str) -> str:

@@ -14,9 +14,9 @@ def _rest(amount: str) -> str:
     return f"({amount} - {_millionths(amount)} / 1e6)"
 
 
-def money_total(amount: str) -> str:
-    """The sum of a group's amounts; 0 when there is nothing to add."""
-    return f"coalesce(sum({_millionths(amount)}) / 1e6 + sum({_rest(amount)}), 0)"
+def money_total(amount: str, over: str = "") -> str:
+    """The sum of a group's amounts, or of those in the window of an `over` clause; 0 when there is nothing to add."""
+    return f"coalesce(sum({_millionths(amount)}) {over} / 1e6 + sum({_rest(amount)}) {over}, 0)"
 
 
 def add_money(one: str, other: str) -> str:

@@ -1,7 +1,7 @@
 """Between Python values, SQL expression text and columns."""
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def first_case(branches: Iterable[tuple[str, object]], otherwise: str = "NULL")
     return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
 
 
+def respelled(tag: str, spellings: Mapping[str, str], otherwise: str) -> str:
+    """What a tag stands for, if it is exactly one of the spellings."""
+    return first_case(((f"{tag} = {literal(found)}", meant) for found, meant in spellings.items()), otherwise)
+
+
 def let(name: str, value: str, body: str) -> str:
     """`body` with `name` standing for `value`, which is then computed once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"

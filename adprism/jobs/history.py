@@ -1,4 +1,4 @@
-"""From raw rows and export files to the ad and copy tables. Each job overwrites its table and reports on it."""
+"""From raw rows and export files to the ad and copy tables. Each job replaces its table and reports on it."""
 
 import json
 import logging
@@ -9,20 +9,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
+from adprism.functions.aggregates import Figures
 from adprism.functions.sql import columns
 from adprism.jobs.harvest import append_ad_map, append_creatives
-from adprism.operators import ad_totals, ads, copies, copy_reports, extraction, summaries
-from adprism.sources.database import conform, read_database_table
+from adprism.operators import ad_totals, ads, copies, copy_reports, summaries
+from adprism.sources.database import read_database_table, read_source
 from adprism.sources.folders import files_fingerprint, read_text, write_text
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
-from adprism.sources.schemas import REFRESHED_AD_TOTALS
+from adprism.sources.metered import Metered
+from adprism.sources.monthly import AD_DAY_FACTS, ORDER_FACTS
+from adprism.sources.schemas import AD_DAILY, REFRESHED_AD_TOTALS
 from adprism.sources.tables import (
     check_raw_schema,
     is_staged,
     read_raw,
     read_staged,
     stage_table,
+    staged_path,
     table_path,
     write_report,
 )
@@ -30,27 +34,28 @@ from adprism.sources.tables import (
 logger = logging.getLogger(__name__)
 
 
-def _read_source(spark: SparkSession, source: str | DataFrame, name: str) -> DataFrame:
-    """A raw table from a folder of Parquet tables, or from any DataFrame, such as a database table."""
-    return read_raw(spark, source, name) if isinstance(source, str) else conform(source, name)
-
-
-def _publish(table: DataFrame, output_dir: str, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = stage_table(table, output_dir, name)
-    write_report(report(stored), output_dir, name)
+def _stage_and_report(table: DataFrame, output_dir: str, name: str, figures: Figures) -> DataFrame:
+    metered = Metered(table, figures)
+    stored = stage_table(metered.frame, output_dir, name)
+    write_report(metered.report(), output_dir, name)
     return stored
 
 
 def extract_ad_daily(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
-    """Stage the live ad-day rows, with their JSON payload flattened, as `ad_daily`."""
-    ad_days = extraction.extract_ad_days(_read_source(spark, source, "ad_insights_raw"))
-    return _publish(ad_days, output_dir, "ad_daily", summaries.summarize_ad_days)
+    """Stage the live ad-day rows by month, with their JSON payload flattened, as `ad_daily`."""
+    ad_days = Metered(AD_DAY_FACTS.extract(read_source(spark, source, "ad_insights_raw")), summaries.AD_DAY_FIGURES)
+    stored = AD_DAY_FACTS.stage(ad_days.frame, output_dir)
+    (n_ads,) = stored.selectExpr(summaries.DISTINCT_ADS).first()
+    write_report(ad_days.report().withColumns(columns(n_ads=f"{n_ads}L")), output_dir, "ad_daily")
+    return stored
 
 
 def extract_attributed_orders(spark: SparkSession, source: str | DataFrame, output_dir: str) -> DataFrame:
-    """Stage the live orders, with their ad attribution, as `orders_attributed`."""
-    orders = extraction.extract_orders(_read_source(spark, source, "orders_raw"))
-    return _publish(orders, output_dir, "orders_attributed", summaries.summarize_orders)
+    """Stage the live orders by month, with their ad attribution, as `orders_attributed`."""
+    orders = Metered(ORDER_FACTS.extract(read_source(spark, source, "orders_raw")), summaries.ORDER_FIGURES)
+    stored = ORDER_FACTS.stage(orders.frame, output_dir)
+    write_report(orders.report(), output_dir, "orders_attributed")
+    return stored
 
 
 def extract_from_database(
@@ -71,17 +76,17 @@ def extract_from_database(
         extract(spark, read_database_table(spark, {**options, "dbtable": table}, connections), output_dir)
 
 
-def build_ads_master(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Roll `ad_daily` up to `ads_master`, one row per ad."""
-    master = ads.ads_master(read_staged(spark, input_dir, "ad_daily"))
-    return _publish(master, output_dir, "ads_master", summaries.summarize_ads)
+def build_ads_master(spark: SparkSession, input_dir: str, output_dir: str, days_table: str = "ad_daily") -> DataFrame:
+    """Roll `ad_daily`, or a table like it such as the repaired one, up to `ads_master`: one row per ad."""
+    master = ads.ads_master(read_staged(spark, input_dir, days_table, AD_DAILY))
+    return _stage_and_report(master, output_dir, "ads_master", summaries.AD_FIGURES)
 
 
 def build_ads_with_copy(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Join the text in the two harvest logs onto `ads_master`, giving `ads_with_copy`."""
     master = read_staged(spark, input_dir, "ads_master")
     joined = copies.attach_copy(master, AD_MAP.read(spark, input_dir), CREATIVES.read(spark, input_dir))
-    return _publish(joined, output_dir, "ads_with_copy", copy_reports.copy_coverage)
+    return _stage_and_report(joined, output_dir, "ads_with_copy", copy_reports.COVERAGE_FIGURES)
 
 
 def build_copy_table(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def build_copy_table(spark: SparkSession, input_dir: str, output_dir: str) -> Da
         read_staged(spark, input_dir, "ads_with_copy"), AD_MAP.read(spark, input_dir), CREATIVES.read(spark, input_dir)
     )
     pooled = copies.rollup_copies(flagged, recovered_ads="count_if(recovered)")
-    return _publish(pooled, output_dir, "copies", summaries.summarize_copies)
+    return _stage_and_report(pooled, output_dir, "copies", summaries.COPY_FIGURES)
 
 
 def rebuild_copy_history(spark: SparkSession, data_dir: str, output_dir: str, resume: bool = True) -> DataFrame:
@@ -115,7 +120,8 @@ def rebuild_copy_history(spark: SparkSession, data_dir: str, output_dir: str, re
         write_text(spark, record_of(stage), given)
 
     def build(table: str, job: Callable[..., DataFrame], input_dir: str, source: str, *logs: HarvestLog) -> None:
-        paths = [table_path(input_dir, source), *(log.path(spark, input_dir) for log in logs)]
+        source_path = table_path(input_dir, source) if source in inputs else staged_path(spark, input_dir, source)
+        paths = [source_path, *(log.path(spark, input_dir) for log in logs)]
         run(table, paths, partial(job, spark, input_dir, output_dir), is_staged(spark, output_dir, table))
 
     def build_ads() -> None:

@@ -5,19 +5,26 @@ from pyspark.sql import DataFrame
 from adprism.functions.aggregates import share, total
 from adprism.functions.dates import month_label
 from adprism.functions.numbers import ratio, round_ratio
-from adprism.functions.sql import columns, named
+from adprism.functions.sql import columns, literal, named
 from adprism.functions.text import digest
 from adprism.operators.copies import ads_by_copy
 from adprism.operators.copy_text import with_cue_flags
-from adprism.operators.keys import with_every_label
+from adprism.operators.summaries import summarize
+
+
+def _coverage(scope: str, among: str) -> dict[str, str]:
+    tests = ("true", "creative_id IS NOT NULL", "has_copy")
+    ads, mapped, with_copy = (f"count_if({among} AND {test})" for test in tests)
+    shares = {"mapped_share": ratio(mapped, ads), "copy_share": ratio(with_copy, ads)}
+    return {"scope": literal(scope), "ads": ads, "mapped": mapped, "with_copy": with_copy, **shares}
+
+
+COVERAGE_FIGURES = [_coverage("all", "true"), _coverage("reliable", "reliable")]
 
 
 def copy_coverage(ads_with_copy: DataFrame) -> DataFrame:
     """Ads mapped to a creative and ads with text, among all ads and among the reliable ones."""
-    scoped = ads_with_copy.selectExpr("*", "explode(if(reliable, array('all', 'reliable'), array('all'))) AS scope")
-    counts = {"ads": "count(*)", "mapped": "count(creative_id)", "with_copy": "count_if(has_copy)"}
-    report = with_every_label(scoped.groupBy("scope").agg(*named(**counts)), zeros=[*counts], scope=["all", "reliable"])
-    return report.withColumns(columns(mapped_share=ratio("mapped", "ads"), copy_share=ratio("with_copy", "ads")))
+    return summarize(ads_with_copy, COVERAGE_FIGURES)
 
 
 def monthly_copy_coverage(ads_with_copy: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """From the database's raw rows to typed ad days and orders."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 
 from adprism.functions.aggregates import total
 from adprism.functions.dates import month_label
 from adprism.functions.numbers import finite, to_number
 from adprism.functions.payloads import ACTION_FIELDS, actions_one_by_one, first_action_value, parse_object
-from adprism.functions.sql import columns, named
+from adprism.functions.sql import columns, literal, named
 from adprism.sources.schemas import AD_DAILY, ORDERS, RANKINGS, ddl, of_type
 
 LIVE = "deleted_at IS NULL"
@@ -64,6 +66,21 @@ def extract_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(LIVE).withColumns(columns(total_amount=finite("total_amount"))).selectExpr(*ORDERS)
 
 
+def _undeleted_since(raw: DataFrame, day: datetime.date) -> DataFrame:
+    return raw.withColumns(columns(deleted_at=f"if(date(deleted_at) < {literal(day)}, deleted_at, NULL)"))
+
+
+def dated_before(raw: DataFrame, moment: str, day: datetime.date) -> DataFrame:
+    """The raw rows whose `moment` lies before a day, without the deletions made from that day on."""
+    return _undeleted_since(raw.where(f"date({moment}) < {literal(day)}"), day)
+
+
+def arrived_before(raw: DataFrame, moment: str, day: datetime.date) -> DataFrame:
+    """A raw table as it stood when a day began. Ids rise with arrival, so that is before the day's first row."""
+    (mark,) = raw.where(f"date({moment}) >= {literal(day)}").selectExpr("min(id)").first()
+    return _undeleted_since(raw if mark is None else raw.where(f"id < {mark}"), day)
+
+
 def insight_quality_by_month(raw_insights: DataFrame) -> DataFrame:
     """Per month: raw rows, deleted rows, and live rows that are unusable, incomplete or repeated."""
     junk_money = (f"({column} IS NOT NULL AND {to_number(column)} IS NULL)" for column in ("spend", "revenue"))

@@ -2,45 +2,42 @@
 
 from pyspark.sql import DataFrame
 
-from adprism.functions.aggregates import total
+from adprism.functions.aggregates import Figures, report_rows, total
 from adprism.functions.money import money_total
 from adprism.functions.sql import literal, named
-from adprism.operators.keys import with_every_label
 
 
-def _measures(n_ads: str, first_day: str, last_day: str) -> dict[str, str]:
+def _measures(dataset: str, ads: str, first_day: str, last_day: str, among: str = "true") -> dict[str, str]:
+    def only(value: str) -> str:
+        return f"if({among}, {value}, NULL)"
+
     return {
-        "n_rows": "count(*)",
-        "n_ads": n_ads,
-        "first_date": f"min({first_day})",
-        "last_date": f"max({last_day})",
-        "spend": money_total("spend"),
-        "orders": total("orders"),
-        "revenue": money_total("revenue"),
+        "dataset": literal(dataset),
+        "n_rows": f"count_if({among})",
+        "n_ads": ads,
+        "first_date": f"min({only(first_day)})",
+        "last_date": f"max({only(last_day)})",
+        "spend": money_total(only("spend")),
+        "orders": total(only("orders")),
+        "revenue": money_total(only("revenue")),
     }
 
 
-def _summary(frame: DataFrame, dataset: str, measures: dict[str, str]) -> DataFrame:
-    return frame.agg(*named(dataset=literal(dataset), **measures))
-
-
-def summarize_ad_days(ad_days: DataFrame) -> DataFrame:
-    return _summary(ad_days, "ad_daily", _measures("count(DISTINCT ad_id)", "date", "date"))
-
-
-def summarize_orders(orders: DataFrame) -> DataFrame:
-    measures = _measures("bigint(NULL)", "date(created_date)", "date(created_date)")
-    measures.update(spend="double(NULL)", orders="count(*)", revenue=money_total("total_amount"))
-    return _summary(orders, "orders", measures)
-
+# None of these needs a shuffle of rows, so they can be taken while a table is written.
+AD_DAY_FIGURES = [_measures("ad_daily", "bigint(NULL)", "date", "date")]
+ORDER_FIGURES = [
+    _measures("orders", "bigint(NULL)", "date(created_date)", "date(created_date)")
+    | {"spend": "double(NULL)", "orders": "count(*)", "revenue": money_total("total_amount")}
+]
+AD_FIGURES = [
+    _measures("ads", "count(*)", "first_date", "last_date"),
+    _measures("reliable_ads", "count_if(reliable)", "first_date", "last_date", among="reliable"),
+]
+COPY_FIGURES = [_measures("copies", total("n_ads"), "first_seen", "first_seen")]
 
-def summarize_ads(ads: DataFrame) -> DataFrame:
-    """Two rows from one pass: all ads, and the reliable ones."""
-    scoped = ads.selectExpr("*", "explode(if(reliable, array('ads', 'reliable_ads'), array('ads'))) AS dataset")
-    summary = scoped.groupBy("dataset").agg(*named(**_measures("count(*)", "first_date", "last_date")))
-    sums = ["n_rows", "n_ads", "spend", "orders", "revenue"]
-    return with_every_label(summary, zeros=sums, dataset=["ads", "reliable_ads"])
+DISTINCT_ADS = "count(DISTINCT ad_id)"
 
 
-def summarize_copies(copies: DataFrame) -> DataFrame:
-    return _summary(copies, "copies", _measures(total("n_ads"), "first_seen", "first_seen"))
+def summarize(table: DataFrame, figures: Figures) -> DataFrame:
+    """All rows of the figures from one pass."""
+    return table.agg(*named(report=report_rows(figures))).selectExpr("inline(report)")

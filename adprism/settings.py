@@ -1,5 +1,6 @@
 """The advertiser's vocabulary and thresholds. Operators take these as default arguments."""
 
+import datetime
 from dataclasses import dataclass
 
 
@@ -87,6 +88,9 @@ SOCIAL_PLATFORMS = {"fb": "facebook", "facebook": "facebook", "ig": "instagram",
 ORDER_TYPE_ALIASES = {"chadawa": "chadhawa"}
 PLACEMENTS = ("reels", "feed", "stories")
 
+# Older spellings of the offering types in the ad history, and the current ones.
+AD_TYPE_ALIASES = {"puja": "pooja", "chadhawa": "chadhaava"}
+
 # The product line assumed for a draft that names none.
 DEFAULT_OFFERING = "pooja"
 
@@ -100,4 +104,10 @@ NO_VERDICT = "too close to call"
 # Buyers won in this quarter or later count as recent.
 RECENT_QUARTER = "2026Q1"
 
+# A refit of the segments is compared with those learned from the orders before this day.
+REFIT_DAY = datetime.date(2026, 1, 1)
+
+# A launch is expected to cost and convert like its offering did over this many days before it.
+PRIOR_DAYS = 28
+
 TOPIC_COUNT = 8

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.sql import named
 from adprism.sources.schemas import RAW
+from adprism.sources.tables import read_raw
 
 # Database columns that are spelled differently in the declared schemas.
 COLUMN_ALIASES = {"deletedAt": "deleted_at"}
@@ -32,3 +33,8 @@ def conform(source: DataFrame, name: str) -> DataFrame:
     """Give any source the column names, order and types that are declared for the raw table `name`."""
     casts = {column: f"CAST(`{column}` AS {data_type})" for column, data_type in RAW[name].items()}
     return source.withColumnsRenamed(COLUMN_ALIASES).select(*named(**casts))
+
+
+def read_source(spark: SparkSession, source: str | DataFrame, name: str) -> DataFrame:
+    """A raw table from a folder of Parquet tables, or from any DataFrame, such as a database table."""
+    return read_raw(spark, source, name) if isinstance(source, str) else conform(source, name)

@@ -1,4 +1,9 @@
-"""Parquet tables and reports. A table called NAME lives at FOLDER/NAME.parquet."""
+"""Parquet tables and reports.
+
+A table that comes from elsewhere is at FOLDER/NAME.parquet. A job writes its table to FOLDER/NAME/version-N.parquet,
+beside the earlier versions, and readers take the newest that Spark has committed. So a write that fails or is killed
+leaves the last good table in use, and a reader is never disturbed. Old versions are left to the storage's retention.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -9,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adprism.functions.sql import literal, named
-from adprism.sources.folders import is_complete
+from adprism.sources.folders import is_complete, numbered_children
 from adprism.sources.schemas import RAW, STAGED, Schema, ddl
 
 logger = logging.getLogger(__name__)
 
+_VERSION_PREFIX = "version-"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -47,23 +54,41 @@ def check_raw_schema(spark: SparkSession, folder: str, name: str) -> None:
         raise ValueError(f"{name}: {'; '.join(problems)}")
 
 
+def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
+    return numbered_children(spark, f"{folder}/{name}", _VERSION_PREFIX, ".parquet")
+
+
+def _version_path(folder: str, name: str, number: int) -> str:
+    return table_path(f"{folder}/{name}", f"{_VERSION_PREFIX}{number}")
+
+
+def _current_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    newest_first = [_version_path(folder, name, number) for number in reversed(_versions(spark, folder, name))]
+    return next((path for path in [*newest_first, table_path(folder, name)] if is_complete(spark, path)), None)
+
+
 def is_staged(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the table has been written completely."""
-    return is_complete(spark, table_path(folder, name))
+    """Whether the table has ever been written completely."""
+    return _current_path(spark, folder, name) is not None
+
+
+def staged_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table's current version is. A half-written one is passed over."""
+    if (path := _current_path(spark, folder, name)) is None:
+        raise FileNotFoundError(f"no complete table {name} in {folder}; run the job that writes it")
+    return path
 
 
 def read_staged(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:
-    """A table that an earlier job wrote. A half-written one is refused."""
-    path = table_path(folder, name)
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"no complete table at {path}; run the job that writes it")
-    return spark.read.schema(ddl(schema or STAGED[name])).parquet(path)
+    """The current version of a table that an earlier job wrote."""
+    schema = schema or STAGED[name]
+    return spark.read.schema(ddl(schema)).parquet(staged_path(spark, folder, name)).selectExpr(*schema)
 
 
-def stage_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite a table and return its rows as stored."""
-    path = table_path(folder, name)
-    frame.write.mode("overwrite").parquet(path)
+def stage_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table by a new version, and return its rows as stored."""
+    path = _version_path(folder, name, max(_versions(frame.sparkSession, folder, name), default=0) + 1)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     logger.info("wrote table %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adprism.sources.schemas import RAW, ddl
-from adprism.sources.tables import report_path, small_table, table_path
+from adprism.sources.schemas import RAW, STAGED, ddl
+from adprism.sources.tables import report_path, small_table, stage_table, staged_path, table_path
 
 # Keeps Spark from merging small partitions and broadcasting small tables, so that groups span several tasks.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -39,6 +39,20 @@ def write_raw_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> s
     return str(folder)
 
 
+def stage_rows(spark: SparkSession, folder: str, name: str, *rows: Mapping) -> None:
+    """Rows of a staged table; the columns that are left out are null."""
+    stage_table(small_table(spark, rows, STAGED[name]), folder, name)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(staged_path(spark, folder, name))
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """The data files under a folder, with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def evaluate(spark: SparkSession, expression: str, inputs: Sequence, data_type: str = "string") -> list:
     """An expression over the column `x`, for each of the inputs."""
     rows = table(spark, f"x {data_type}", [[value] for value in inputs])
@@ -73,7 +87,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, doubles agreeing to nine digits."""
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
-    order = [(name, "ascending") for name in actual.column_names if name not in inexact]
+    nested = [field.name for field in actual.schema if pa.types.is_nested(field.type)]
+    order = [(name, "ascending") for name in actual.column_names if name not in inexact + nested]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in inexact:
@@ -89,6 +104,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plans of everything that ran inside, writes included."""
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recorded = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {one.executionId(): one.physicalPlanDescription() for one in map(recorded.apply, range(recorded.size()))}
+
+    plans, earlier = [], executions()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    plans.extend(plan for number, plan in executions().items() if number not in earlier)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

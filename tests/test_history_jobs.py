@@ -11,17 +11,26 @@ from pyspark.sql import functions as F
 from adprism.jobs import history
 from adprism.plans.sql import load_sql
 from adprism.sources.tables import read_staged, table_path
-from tests.support import assert_same_rows, by_key, raw_table, read_report, run_sql, session_settings, write_raw_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    raw_table,
+    read_report,
+    run_sql,
+    session_settings,
+    stored_files,
+    write_raw_tables,
+)
 
 
-def stored_files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+def rewritten_tables(folder, before):
+    return {path.relative_to(folder).parts[0] for path in stored_files(folder).keys() - before.keys()} - {"reports"}
 
 
 def test_a_stopped_rebuild_resumes_and_a_finished_one_changes_nothing(spark, awkward_dir, folder, monkeypatch):
     def stop_while_writing(_spark, _input_dir, output_dir):
-        half_written = Path(table_path(output_dir, "ads_with_copy"))
-        half_written.mkdir()
+        half_written = Path(table_path(output_dir, "ads_with_copy/version-1"))
+        half_written.mkdir(parents=True)
         (half_written / "part-0.parquet").write_text("cut off")
         raise RuntimeError("stopped")
 
@@ -43,8 +52,7 @@ def test_a_stopped_rebuild_resumes_and_a_finished_one_changes_nothing(spark, awk
 
     history.build_ads_with_copy(spark, folder, folder)
     history.rebuild_copy_history(spark, awkward_dir, folder)
-    rewritten = {path.parent.stem for path in stored_files(folder).keys() - complete.keys()}
-    assert rewritten == {"ads_with_copy", "copies"}
+    assert rewritten_tables(folder, complete) == {"ads_with_copy", "copies"}
 
 
 def test_changed_inputs_rebuild_just_the_stages_that_they_affect(spark, awkward_dir, sample_dir, tmp_path):
@@ -53,8 +61,7 @@ def test_changed_inputs_rebuild_just_the_stages_that_they_affect(spark, awkward_
     before = stored_files(folder)
     os.utime(table_path(data_dir, "ad_insights_raw"), (1, 1))
     history.rebuild_copy_history(spark, data_dir, folder)
-    rewritten = {path.parent.stem for path in stored_files(folder).keys() - before.keys()}
-    assert rewritten == {"ad_daily", "ads_master", "ads_with_copy", "copies"}
+    assert rewritten_tables(folder, before) == {"ad_daily", "ads_master", "ads_with_copy", "copies"}
 
     rebuilt = history.rebuild_copy_history(spark, sample_dir, folder)
     assert_same_rows(rebuilt.toArrow(), run_sql(load_sql("rebuild_copy_history"), sample_dir))

@@ -4,7 +4,6 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from adprism.functions.sql import columns
@@ -18,7 +17,7 @@ from adprism.sources.files import write_personas
 from adprism.sources.schemas import COPIES
 from adprism.sources.tables import read_raw, small_table, table_path
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, read_report, run_sql, to_pandas
+from tests.support import assert_same_rows, by_key, read_report, read_table, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +43,7 @@ def trained(spark, staged, tmp_path_factory):
 
 def test_the_backtest_beats_chance_and_follows_from_its_written_scores(spark, staged, folder, held_out):
     report = to_pandas(ranking.backtest_copy_ranker(spark, staged, folder)).set_index(["target", "model"])
-    scores = pd.read_parquet(table_path(folder, "backtest_scores")).groupby(["target", "model"])
+    scores = to_pandas(read_table(spark, folder, "backtest_scores")).groupby(["target", "model"])
     assert len(report) == len(scores) == 6
     for key, rows in scores:
         pairs, wins = brute_force.pairs_and_wins(rows)
@@ -120,7 +119,7 @@ def test_drafts_are_judged_by_panel_and_model_together(spark, awkward_dir, train
     np.testing.assert_allclose(rows.combined, (rows.panel_users + rows.ml_percentile) / 2, atol=0.0501)
     ordered = rows.sort_values(["combined", "position", "draft_id"], ascending=[False, True, True])
     assert (ordered.groupby("group_id").cumcount() + 1 == ordered.draft_rank).all()
-    appeals = spark.read.parquet(table_path(folder, "draft_appeals"))
+    appeals = read_table(spark, folder, "draft_appeals")
     labels = ["persona_name", "persona_segment"]
     assert_same_rows(appeals.drop(*labels).toArrow(), run_sql(load_sql("persona_draft_appeal"), awkward_dir))
     personas = by_key(spark.read.parquet(table_path(awkward_dir, "personas")), "id", "name", "segment")
