@@ -4,16 +4,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from adprism.functions.aggregates import share
+from adprism.functions.aggregates import share, total
 from adprism.functions.dates import month_label
 from adprism.functions.money import money_total
-from adprism.functions.sql import columns, first_case, literal, named
+from adprism.functions.sql import columns, literal, named, respelled
 from adprism.operators.keys import join_groups, keep_first, lookup
 from adprism.operators.ordering import quantiles
 from adprism.settings import ORDER_TYPE_ALIASES, PLACEMENTS, SOCIAL_PLATFORMS
+from adprism.workspace import materialize
 
 IS_SOCIAL = "plat IS NOT NULL"
 
+_NARROW_NAME_BYTES = 100
+
 
 def tag_orders(
     orders: DataFrame,
@@ -28,24 +31,22 @@ def tag_orders(
     placement = "replace(lower(placement), 'mobile_', '')"
     return orders.withColumns(
         columns(
-            plat=_respelled("lower(ad_platform)", platforms, otherwise="NULL"),
-            otype=_respelled("order_type", type_aliases, otherwise="order_type"),
+            plat=respelled("lower(ad_platform)", platforms, otherwise="NULL"),
+            otype=respelled("order_type", type_aliases, otherwise="order_type"),
             place=f"if(array_contains({literal(placements)}, {placement}), {placement}, 'unknown')",
         )
     )
 
 
-def _respelled(tag: str, spellings: Mapping[str, str], otherwise: str) -> str:
-    return first_case(((f"{tag} = {literal(found)}", meant) for found, meant in spellings.items()), otherwise)
-
-
 def with_winning_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
     """Add the columns of `ads`, taken from the least ad id that bears the order's `adname`.
 
     The name is an order's only link to an ad. Ads share names, so picking one keeps orders from multiplying.
+    The names are measured first, a long one counting as several. If they fit a broadcast, orders are read once.
     """
-    by_name = keep_first(ads.where("ad_name IS NOT NULL"), "ad_name", order="ad_id")
-    return lookup(orders, by_name.withColumnRenamed("ad_name", "adname"), ["adname"], spread_by="id")
+    by_name = materialize(keep_first(ads.where("ad_name IS NOT NULL"), "ad_name", order="ad_id"))
+    (size,) = by_name.selectExpr(total(f"1 + octet_length(ad_name) div {_NARROW_NAME_BYTES}")).first()
+    return lookup(orders, by_name.withColumnRenamed("ad_name", "adname"), ["adname"], spread_by="id", table_rows=size)
 
 
 def with_social_ad(orders: DataFrame, ads: DataFrame) -> DataFrame:
