@@ -5,14 +5,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adprism.jobs import forecasting, publishing, quality, sync
 from adprism.jobs import history as jobs
 from adprism.operators import ad_totals, extraction, summaries
 from adprism.operators.copies import attach_copy, rollup_copies
-from adprism.plans.dataset import Dataset
+from adprism.plans.dataset import AUDIENCE_ORDER_COLUMNS, Dataset
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.workspace import materialize, new_run_folder
 
 FIRST_LOAD_DAY = datetime.date(2026, 6, 1)
+SNAPSHOT_DAY = datetime.date(2026, 7, 4)
+
+_DAY_METRICS = ("spend", "impressions", "link_click", "orders", "revenue")
 
 
 def extract_ad_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +65,13 @@ def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     totals = ["first_date", "last_date", "spend", "impressions", "link_clicks", "orders", "revenue", "reliable"]
     ads = materialize(data.ads_master.select("ad_id", "offering_type", "language", "format", *totals))
+    copies = rollup_copies(attach_copy(ads, data.raw("ad_creative_map"), data.raw("creatives")))
+    ad_day_figures = [row | {"n_ads": summaries.DISTINCT_ADS} for row in summaries.AD_DAY_FIGURES]
     stages = [
-        summaries.summarize_ad_days(data.ad_daily),
-        summaries.summarize_orders(data.orders_attributed),
-        summaries.summarize_ads(ads),
-        summaries.summarize_copies(rollup_copies(attach_copy(ads, data.raw("ad_creative_map"), data.raw("creatives")))),
+        summaries.summarize(data.ad_daily, ad_day_figures),
+        summaries.summarize(data.orders_attributed, summaries.ORDER_FIGURES),
+        summaries.summarize(ads, summaries.AD_FIGURES),
+        summaries.summarize(copies, summaries.COPY_FIGURES),
     ]
     return reduce(DataFrame.unionByName, stages)
 
@@ -73,3 +79,47 @@ def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the raw ad rows that are deleted, unusable, repeated or without an account."""
     return extraction.insight_quality_by_month(Dataset(spark, data_dir).raw("ad_insights_raw"))
+
+
+def repair_ad_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivery: ad days without their repeats, with current type spellings and accounts filled in."""
+    data = Dataset(spark, data_dir)
+    folder = data.stage(AD_MAP, ad_daily=data.ad_daily)
+    labels = ("id", "ad_id", "date", "offering_id", "type", "account_id")
+    return quality.repair_ad_days(spark, folder, folder).select(*labels, *_DAY_METRICS, "merged_rows", "account_filled")
+
+
+def reconcile_ad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By ad name and month, the orders and revenue that the ads tracked beside those that the shop attributed."""
+    data = Dataset(spark, data_dir)
+    folder = data.stage(
+        ad_daily=data.ad_daily.select("id", "ad_id", "date", *_DAY_METRICS, "purchases_meta"),
+        ads_master=data.ads_master.select("ad_id", "ad_name"),
+        orders_attributed=data.orders_attributed.select(*AUDIENCE_ORDER_COLUMNS),
+    )
+    return quality.reconcile_ad_orders(spark, folder, folder)
+
+
+def publish_history_versions(spark: SparkSession, data_dir: str, first_day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
+    """How each copy differs between the history published as of one day and the history published now."""
+    folder = new_run_folder(spark)
+    publishing.publish_history(spark, data_dir, folder, as_of=first_day)
+    publishing.publish_history(spark, data_dir, folder)
+    return publishing.compare_history_versions(spark, folder)
+
+
+def sync_monthly_facts(spark: SparkSession, data_dir: str, first_day: datetime.date = SNAPSHOT_DAY) -> DataFrame:
+    """What a sync does to each month of ad days and orders that were last synced on an earlier day."""
+    folder = new_run_folder(spark)
+    sync.sync_monthly_facts(spark, data_dir, data_dir, folder, as_of=first_day)
+    return sync.sync_monthly_facts(spark, data_dir, data_dir, folder)
+
+
+def forecast_launch_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's return as forecast from its offering's last four weeks and its text's past, beside the real one."""
+    data = Dataset(spark, data_dir)
+    launch = ("ad_id", "first_date", "offering_type", "copy_body", "has_copy", "roas", "reliable")
+    folder = data.stage(
+        ad_daily=data.ad_daily.select("ad_id", "date", *_DAY_METRICS), ads_with_copy=data.ads_with_copy.select(*launch)
+    )
+    return forecasting.forecast_launch_returns(spark, folder, folder).drop("reliable")
