@@ -1,5 +1,6 @@
 """What the ranker sees of a copy. Everything that is learned here is learned from the train copies alone."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from adprism.models.tfidf import CHARACTER_NGRAMS, Corpus, Vocabulary
 from adprism.operators.copies import CATEGORIES
 from adprism.operators.copy_text import STRUCTURE_FEATURES, with_structure_features
 
+FEATURE_GROUPS = ("structure", "n_ads", *CATEGORIES, "text")
+
 _MIN_TASK_ROWS = 800
 
 
@@ -109,6 +112,13 @@ class CopyEncoder:
     def n_features(self) -> int:
         return self.n_metadata_features + self.text.n_components
 
+    @property
+    def feature_groups(self) -> dict[str, range]:
+        """The places that each of `FEATURE_GROUPS` takes in the vector."""
+        indicators = (len(self.metadata.levels[category]) for category in CATEGORIES)
+        bounds = itertools.accumulate([0, len(STRUCTURE_FEATURES), 1, *indicators, self.text.n_components])
+        return dict(zip(FEATURE_GROUPS, itertools.starmap(range, itertools.pairwise(bounds)), strict=True))
+
     def transform(self, copies: DataFrame, n_copies: int | None = None) -> DataFrame:
         """Add `features`. Single precision is ample for trees and hides noise in the last bits."""
         encoded = self.metadata.transform(self.text.transform(copy_corpus(copies, n_copies)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.functions.sql import array, literal, named
+from adprism.jobs import holdout
 from adprism.jobs import ranking as jobs
 from adprism.models.copy_features import MetadataEncoder, TextEncoder, copy_corpus
 from adprism.models.ranker import RankerSpec, holdout_scores
@@ -70,3 +71,9 @@ def train_copy_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy's label, and its score from the production ranker that is fitted on all of them."""
     folder = Dataset(spark, data_dir).stage_for_ranking()
     return jobs.train_copy_ranker(spark, folder, f"{folder}/ranker")
+
+
+def explain_copy_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the held-out ranker's rank correlation is lost when each group of features is shuffled."""
+    folder = Dataset(spark, data_dir).stage_for_ranking()
+    return holdout.explain_copy_ranker(spark, folder, folder)

@@ -1,5 +1,7 @@
 """Direct, single-machine versions of the measures and models, for small inputs."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 
@@ -79,3 +81,17 @@ def _best_partition(features: np.ndarray, residuals: np.ndarray, rows: np.ndarra
     splits = [[rows[values <= cut], rows[values > cut]] for values in features[rows].T for cut in np.unique(values)]
     options = [[rows], *(parts for parts in splits if min(map(len, parts)) >= 1)]
     return max(options, key=lambda parts: sum(residuals[part].sum() ** 2 / (len(part) + 1) for part in parts))
+
+
+def verdict_counts(copies: pd.DataFrame) -> dict[tuple[str, str], tuple[int, int, int]]:
+    """The pairs, decided pairs and correct ones per verdict and gap band."""
+    rows = itertools.product(("clear", "lean", "too close to call"), ("wide", "narrow"))
+    counts = {row: np.zeros(3, int) for row in rows}
+    for a, b in itertools.combinations(copies.dropna(subset="combined").fillna("?").itertuples(), 2):
+        low, high = sorted([a.ctr, b.ctr])
+        if a.offering_type == b.offering_type and high - low >= 0.2 * high:
+            lead = round(10 * a.combined) - round(10 * b.combined)
+            verdict = "clear" if abs(lead) >= 80 else "lean" if abs(lead) >= 30 else "too close to call"
+            agreement = lead * (a.ctr - b.ctr)
+            counts[verdict, "wide" if high >= 2 * low else "narrow"] += (1, agreement != 0, agreement > 0)
+    return {row: tuple(found.tolist()) for row, found in counts.items()}
