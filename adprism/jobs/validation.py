@@ -5,20 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.concurrency import concurrently
-from adprism.functions.sql import named
+from adprism.functions.sql import literal, named
 from adprism.jobs.ranking import read_copies
 from adprism.models.ranker import RankerSpec, holdout_scores
-from adprism.operators import validation
+from adprism.operators import calibration, validation
 from adprism.operators.copies import temporal_split
 from adprism.operators.pairs import pair_truth
 from adprism.operators.records import rejected
 from adprism.operators.votes import PANEL_METHODS, current_votes, panel_calls, unknown_votes, vote_records
-from adprism.sources.files import read_blind_pairs, read_personas, read_vote_files
-from adprism.sources.tables import read_raw, write_json_lines, write_report
+from adprism.sources.files import read_blind_pairs, read_personas, read_vote_files, write_personas
+from adprism.sources.tables import read_raw, stage_table, write_json_lines, write_report
 from adprism.workspace import materialize
 
 CALL_COLUMNS = ("pair_id", "actual", *PANEL_METHODS, "share_users", "has_model", "ml_diff", "ml", "ensemble", "wide")
 
+_PANEL_TABLES = ("panel_pairs", "panel_vote_files", "personas")
+
 
 def load_votes(files: DataFrame, output_dir: str) -> DataFrame:
     """One vote per pair and persona. Unreadable files and records without a pair id are set aside."""
@@ -41,7 +43,7 @@ def validate_panel_against_model(
 
     `input_dir` holds `ads_with_copy`; `panel_dir` holds the tables `panel_pairs`, `panel_vote_files` and `personas`.
     """
-    panel = (read_raw(spark, panel_dir, name) for name in ("panel_pairs", "panel_vote_files", "personas"))
+    panel = (read_raw(spark, panel_dir, name) for name in _PANEL_TABLES)
     return _validate(*panel, input_dir, output_dir, seed)
 
 
@@ -83,3 +85,27 @@ def _validate(
         partial(write_report, validation.persona_accuracy(votes, truth, personas), output_dir, "persona_accuracy"),
     )
     return judged
+
+
+def recalibrate_persona_panel(spark: SparkSession, input_dir: str, panel_dir: str, output_dir: str) -> DataFrame:
+    """Reweight the personas by their record on the earlier pairs, and test the new panel on the later ones.
+
+    The folders are as for `validate_panel_against_model`. The personas that beat chance go to
+    `recalibrated_personas.json`, each later pair's calls to `recalibrated_calls`, and both panels' accuracies with
+    their 95% intervals to the report `recalibration`.
+    """
+    issued, files, personas = (read_raw(spark, panel_dir, name) for name in _PANEL_TABLES)
+    votes, copies = concurrently(
+        spark, lambda: materialize(load_votes(files, output_dir)), partial(read_copies, spark, input_dir)
+    )
+    pairs = calibration.split_pairs(issued, copies, call_pairs(votes, personas, output_dir))
+    reweighted = materialize(calibration.reweight(personas, votes, pairs))
+    panel = calibration.new_panel(reweighted)
+    write_personas(panel, output_dir, "recalibrated_personas")
+
+    recalled = stage_table(calibration.recall_pairs(pairs.test, votes, panel), output_dir, "recalibrated_calls")
+    accuracy = materialize(calibration.call_accuracy(recalled))
+    write_report(accuracy, output_dir, "recalibration")
+    outcome = {f"{row.panel}_accuracy": f"double({literal(row.accuracy)})" for row in accuracy.collect()}
+    results = named(new_weight="double(new_weight)", test_pairs=f"{pairs.n_test}L", **outcome)
+    return reweighted.select(*named(persona_id="id"), *calibration.RECORD, *results)

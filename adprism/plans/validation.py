@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adprism.jobs import holdout
 from adprism.jobs import ranking as ranking_jobs
 from adprism.jobs import validation as jobs
 from adprism.operators import evaluation, pairs, validation, votes
@@ -9,6 +10,7 @@ from adprism.operators.copies import TARGETS
 from adprism.operators.keys import with_every_label
 from adprism.operators.panel import with_panel_scores
 from adprism.plans.dataset import Dataset
+from adprism.sources.files import write_personas
 from adprism.workspace import materialize, new_run_folder
 
 _BY_TARGET = ["target"]
@@ -116,3 +118,23 @@ def panel_top_quartile_precision(spark: SparkSession, data_dir: str) -> DataFram
     scored = _panel_scored_history(spark, data_dir)
     report = evaluation.top_quartile_precision(evaluation.rank_scores(scored, _BY_TARGET))
     return with_every_label(report, zeros=["picked", "hits"], target=TARGETS)
+
+
+def recalibrate_persona_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each persona's new weight from its record on earlier pairs, and both panels' accuracy on later ones."""
+    folder = Dataset(spark, data_dir).stage_for_ranking()
+    return jobs.recalibrate_persona_panel(spark, folder, data_dir, folder)
+
+
+def backtest_draft_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often clear, lean and too-close verdicts on pairs of held-out copies favour the one that really won."""
+    data = Dataset(spark, data_dir)
+    folder = data.stage_for_ranking()
+    return holdout.backtest_draft_verdicts(spark, folder, write_personas(data.raw("personas"), folder), folder)
+
+
+def holdout_within_offering_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the held-out ranker and the panel pick the better of two later copies of one offering type."""
+    data = Dataset(spark, data_dir)
+    folder = data.stage_for_ranking()
+    return holdout.holdout_within_offering_win_rate(spark, folder, write_personas(data.raw("personas"), folder), folder)
