@@ -1,19 +1,35 @@
 """The command line. A command's arguments are the parameters of the function behind it."""
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import adprism
-from adprism.jobs import audience, harvest, history, ranking, scoring, validation
+from adprism.jobs import (
+    audience,
+    forecasting,
+    harvest,
+    history,
+    holdout,
+    publishing,
+    quality,
+    ranking,
+    refits,
+    scoring,
+    sync,
+    validation,
+)
 from adprism.plans.catalog import QUERIES
 from adprism.session import build_session
 from adprism.sources.tables import stage_table
+from adprism.streaming import downloads
 from adprism.streaming import harvest as harvest_streams
 from adprism.streaming import panel as panel_streams
 from adprism.streaming import totals as total_streams
@@ -31,26 +47,43 @@ COMMANDS = (
     history.extract_ad_daily,
     history.extract_attributed_orders,
     history.extract_from_database,
+    sync.sync_monthly_facts,
+    quality.repair_ad_days,
     history.build_ads_master,
+    quality.reconcile_ad_orders,
     harvest.append_ad_files,
     harvest.pending_creative_batches,
     harvest.next_creative_batch,
     harvest.append_creative_files,
+    harvest.plan_creative_harvest,
     history.build_ads_with_copy,
     history.build_copy_table,
     history.rebuild_copy_history,
+    publishing.publish_history,
+    publishing.history_version,
+    publishing.compare_history_versions,
+    forecasting.forecast_launch_returns,
     ranking.backtest_copy_ranker,
+    holdout.explain_copy_ranker,
+    holdout.holdout_within_offering_win_rate,
+    holdout.backtest_draft_verdicts,
     ranking.train_copy_ranker,
     ranking.export_blind_pairs,
     validation.validate_panel_against_model,
     validation.validate_vote_files,
+    validation.recalibrate_persona_panel,
     audience.discover_buyer_segments,
     audience.place_new_buyers,
     audience.profile_discovered_segments,
+    audience.learned_segment_personas,
+    refits.track_segments_across_refits,
     audience.audit_segments,
     audience.forecast_segment_drift,
     scoring.score_drafts_with_model,
     scoring.judge_copy_drafts,
+    scoring.pick_drafts_by_segment,
+    downloads.start_downloads,
+    downloads.trace_downloads,
     harvest_streams.start_ad_map,
     harvest_streams.start_creative_backlog,
     total_streams.start_ad_totals,
@@ -84,9 +117,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
-    conversions = {bool: {"action": argparse.BooleanOptionalAction}, int: {"type": int}}
+    conversions = {
+        bool: {"action": argparse.BooleanOptionalAction},
+        int: {"type": int},
+        datetime.date: {"type": datetime.date.fromisoformat},
+    }
+    value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     option = f"--{parameter.name.replace('_', '-')}"
-    conversion = conversions.get(parameter.annotation, {})
+    conversion = conversions.get(value_type, {})
     command.add_argument(option, default=parameter.default, help="default: %(default)s", **conversion)
 
 

@@ -19,6 +19,8 @@ from adprism.sources.schemas import BUYER_QUARTERS, USER_SEGMENTS
 from adprism.sources.tables import read_staged, stage_table, write_figures, write_report
 from adprism.workspace import materialize
 
+_PERSONA_WEIGHTS = ("weight_users", "weight_revenue")
+
 
 def read_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged orders, tagged, and the staged ads with their texts."""
@@ -103,7 +105,6 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
     Also reports the sub-groups of the two largest, creative response and the mix of newly won buyers, and
     writes the segments as a persona file with which drafts can be judged.
     """
-    orders, ads = read_inputs(spark, input_dir)
     buyers = read_staged(spark, input_dir, "user_segments")
     cohorts = _dated_buyers(spark, input_dir)
 
@@ -111,20 +112,29 @@ def profile_discovered_segments(spark: SparkSession, input_dir: str, output_dir:
         members = stage_table(segmentation.split_largest_segments(buyers, seed=seed), output_dir, "sub_segments")
         write_report(segments.cluster_profile(members, ["segment", "sub_segment"]), output_dir, "sub_segments")
 
-    def report_response() -> None:
-        lift = report_creative_lift(orders, ads, buyers, output_dir)
-        write_personas(segments.measured_personas(buyers, lift), output_dir, "measured_personas")
-
     value, *_ = concurrently(
         spark,
         lambda: stage_table(segments.segment_value(buyers), output_dir, "segment_value"),
         report_sub_segments,
-        report_response,
+        lambda: learned_segment_personas(spark, input_dir, output_dir),
         lambda: write_report(segments.acquisition_mix(cohorts), output_dir, "acquisition_mix"),
     )
     return value
 
 
+def learned_segment_personas(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Turn the stored `user_segments` into `measured_personas.json`, a panel with which drafts can be judged.
+
+    Returns the counts behind each persona's weights and lifts.
+    """
+    buyers = read_staged(spark, input_dir, "user_segments")
+    lift = report_creative_lift(*read_inputs(spark, input_dir), buyers, output_dir)
+    weights = {name: f"CAST(bround(coalesce({name}, 0), 6) AS decimal(38, 6))" for name in _PERSONA_WEIGHTS}
+    personas = segments.measured_personas(buyers, lift).withColumns(columns(**weights))
+    write_personas(personas, output_dir, "measured_personas")
+    return segments.persona_measures(buyers, lift)
+
+
 def _dated_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     quarters = read_staged(spark, input_dir, "buyer_quarters")
     return read_staged(spark, input_dir, "user_segments").join(quarters, "user_id", "left")

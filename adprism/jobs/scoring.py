@@ -42,8 +42,27 @@ def judge_copy_drafts(
     def explain() -> None:
         texts = drafts.select("draft_id", "copy")
         stage_table(with_scoring_attributes(texts, "copy").drop("copy"), output_dir, "draft_attributes")
-        appeals = panel.persona_appeals(drafts, personas, persona_name="name", persona_segment="segment")
-        stage_table(appeals, output_dir, "draft_appeals")
+        _stage_appeals(drafts, personas, output_dir)
 
     verdicts, _ = concurrently(spark, judge, explain)
     return verdicts
+
+
+def pick_drafts_by_segment(spark: SparkSession, drafts_dir: str, personas_path: str, output_dir: str) -> DataFrame:
+    """Pick the best of each group of `copy_drafts` for every audience segment, giving `segment_picks`.
+
+    The appeals behind the picks go to `draft_appeals`.
+    """
+    drafts = materialize(panel.submitted_drafts(read_raw(spark, drafts_dir, "copy_drafts")))
+    personas = read_personas(spark, personas_path)
+    picks, _ = concurrently(
+        spark,
+        lambda: stage_table(panel.segment_picks(drafts, personas), output_dir, "segment_picks"),
+        lambda: _stage_appeals(drafts, personas, output_dir),
+    )
+    return picks
+
+
+def _stage_appeals(drafts: DataFrame, personas: DataFrame, output_dir: str) -> None:
+    appeals = panel.persona_appeals(drafts, personas, persona_name="name", persona_segment="segment")
+    stage_table(appeals, output_dir, "draft_appeals")

@@ -17,11 +17,17 @@ from adprism.operators.copy_text import ATTRIBUTES, with_scoring_attributes
 from adprism.operators.keys import lookup
 from adprism.operators.ordering import row_numbers
 from adprism.settings import NO_VERDICT, SCORING_CUES, VERDICT_GAPS
+from adprism.workspace import materialize
 
 # Steepness of the logistic curve that turns a persona's summed lifts into an appeal from 0 to 100.
 APPEAL_SLOPE = 1.2
 
 _COMBINATIONS = 2 ** len(ATTRIBUTES)
+# The exact numerator and denominator of the user-weighted mean appeal.
+_USER_WEIGHTED = {
+    "_points": "CAST(sum(weight_users * tenths) AS decimal(24, 12))",
+    "_weight": "CAST(sum(weight_users) AS decimal(20, 12))",
+}
 
 
 def submitted_drafts(drafts: DataFrame) -> DataFrame:
@@ -76,13 +82,16 @@ def with_panel_scores(
     `combined` is `panel_users`, averaged with the `model_score` column where that is given and not
     null, and rounded exactly to one decimal. Works on streams too.
     """
+    return _scored_combinations(_with_combination(frame, text, cues), personas, model_score).drop("combination")
+
+
+def _scored_combinations(frame: DataFrame, personas: DataFrame, model_score: str | None = None) -> DataFrame:
     verdicts = _appeals(personas).groupBy("combination").agg(
         *named(
             panel_users=weighted_mean("tenths", "weight_users", divisor=10),
             panel_revenue=weighted_mean("tenths", "weight_revenue", divisor=10),
             best_segment="min_by(segment, struct(-tenths, id))",
-            _points="CAST(sum(weight_users * tenths) AS decimal(24, 12))",
-            _weight="CAST(sum(weight_users) AS decimal(20, 12))",
+            **_USER_WEIGHTED,
         )
     )
     tenths = round_ratio("_points", "_weight")
@@ -90,7 +99,7 @@ def with_panel_scores(
         blended = round_ratio(f"_points + _weight * int(rint(10 * {model_score}))", "2 * _weight")
         tenths = f"coalesce({blended}, {tenths})"
     # One row per combination, however large the panel is.
-    scored = _with_combination(frame, text, cues).join(F.broadcast(verdicts), "combination", "left")
+    scored = frame.join(F.broadcast(verdicts), "combination", "left")
     combined = named(combined=f"{tenths} / 10")
     return scored.select(*frame.columns, "panel_users", "panel_revenue", "best_segment", *combined)
 
@@ -132,3 +141,27 @@ def group_leaders(scored: DataFrame) -> DataFrame:
             best_score="max(combined)",
         )
     )
+
+
+def segment_picks(drafts: DataFrame, personas: DataFrame, cues: Mapping[str, str] = SCORING_CUES) -> DataFrame:
+    """For each group of submitted drafts and each segment, the draft that the segment's personas like best.
+
+    `gap` and `verdict` set it against the runner-up, `top_persona` is its keenest reader in the segment, and `differs`
+    tells whether the whole panel prefers another. A segment without weight has no pick.
+    """
+    tastes = _appeals(personas).groupBy("combination", "segment").agg(
+        *named(**_USER_WEIGHTED, top_persona="min_by(name, struct(-tenths, id))")
+    )
+    appeal = named(combined=f"{round_ratio('_points', '_weight')} / 10")
+    weighted = tastes.where("_weight <> 0").select("combination", "segment", "top_persona", *appeal)
+
+    texts = drafts.select("draft_id", "group_id", "position", "copy")
+    entrants = materialize(_with_combination(texts, "copy", cues).drop("copy"))
+    leaders = group_leaders(_scored_combinations(entrants, personas)).withColumnRenamed("best_draft_id", "panel_pick")
+    n_tastes = _COMBINATIONS * personas.count()
+    contests = lookup(entrants, weighted, ["combination"], spread_by="draft_id", how="inner", table_rows=n_tastes)
+
+    ranked = rank_drafts(contests.withColumns(columns(group_id="struct(group_id, segment)", label="string(NULL)")))
+    picks = ranked.where("draft_rank = 1").withColumns(columns(group_id="group_id.group_id")).join(leaders, "group_id")
+    pick, differs = named(best_draft_id="draft_id", appeal="combined"), named(differs="draft_id <> panel_pick")
+    return picks.select("group_id", "segment", "drafts", *pick, "gap", "verdict", "top_persona", *differs)

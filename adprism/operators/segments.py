@@ -12,7 +12,7 @@ from adprism.functions.aggregates import mean_vector, share
 from adprism.functions.arrays import index_of_max
 from adprism.functions.money import money_total
 from adprism.functions.numbers import ratio, round_ratio
-from adprism.functions.sql import columns, named
+from adprism.functions.sql import columns, literal, named
 from adprism.operators.buyers import SHARES, buyer_totals
 from adprism.operators.copy_text import ATTRIBUTES, with_cue_flags
 from adprism.operators.ordering import quantiles, ranked
@@ -173,3 +173,12 @@ def measured_personas(buyers: DataFrame, lift: DataFrame) -> DataFrame:
         *named(weight_users="user_share", weight_revenue="rev_share"),
         "creative_lifts",
     )
+
+
+def persona_measures(buyers: DataFrame, lift: DataFrame) -> DataFrame:
+    """What `measured_personas` rest on, per segment and attribute. A segment that bought from no text has rows too."""
+    cells = _segment_totals(buyers).selectExpr("*", f"explode({literal(ATTRIBUTES)}) AS attribute")
+    measured = cells.join(lift, ["segment", "attribute"], "left").fillna(0, ["orders", "flagged"])
+    weights = named(weight_users="user_share", weight_revenue="rev_share")
+    baseline = named(baseline="max(baseline) OVER (PARTITION BY attribute)")
+    return measured.select("segment", "attribute", "users", *weights, "orders", "flagged", *baseline, "lift_pct")

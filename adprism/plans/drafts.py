@@ -58,3 +58,10 @@ def score_drafts_with_measured_personas(spark: SparkSession, data_dir: str) -> D
     scored = panel.score_drafts(data.raw("copy_drafts"), personas)
     best_segment = named(best_segment="int(best_segment)")
     return scored.select("draft_id", "group_id", "panel_users", "panel_revenue", *best_segment)
+
+
+def pick_drafts_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best draft of each group for every audience segment, and how decisive that pick is."""
+    folder = new_run_folder(spark)
+    personas_path = write_personas(Dataset(spark, data_dir).raw("personas"), folder)
+    return scoring.pick_drafts_by_segment(spark, data_dir, personas_path, folder)

@@ -1,14 +1,19 @@
+import datetime
+
 import pytest
 
 from adprism import cli
 from adprism.jobs.history import rebuild_copy_history
-from adprism.sources.tables import table_path
+from tests.support import read_table
 
 
 def test_options_follow_the_function_signature():
     parsed = cli.build_parser().parse_args(["rebuild-copy-history", "raw", "out", "--no-resume"])
     assert vars(parsed) == {"function": rebuild_copy_history, "data_dir": "raw", "output_dir": "out", "resume": False}
     assert cli.build_parser().parse_args(["export-blind-pairs", "in", "out", "--count", "7"]).count == 7
+    dated = cli.build_parser().parse_args(["publish-history", "raw", "out", "--as-of", "2026-07-04"])
+    assert dated.as_of == datetime.date(2026, 7, 4)
+    assert cli.build_parser().parse_args(["history-version", "out", "--number", "2"]).number == 2
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -19,6 +24,6 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_a_query_is_shown_and_kept(spark, awkward_dir, folder, capsys):
     cli.main(["query", "copy_coverage", awkward_dir, "--output-dir", folder])
     assert "reliable" in capsys.readouterr().out
-    assert spark.read.parquet(table_path(folder, "copy_coverage")).count() == 2
+    assert read_table(spark, folder, "copy_coverage").count() == 2
     with pytest.raises(SystemExit, match="no query is called"):
         cli.main(["query", "unheard_of", awkward_dir])

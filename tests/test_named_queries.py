@@ -19,6 +19,9 @@ FIXED_ROW_COUNTS = {
     "approx_kpi_distribution": 24,
     "approx_copy_reuse": 1,
     "backtest_copy_ranker": 6,
+    "backtest_draft_verdicts": 6,
+    "explain_copy_ranker": 7,
+    "holdout_within_offering_win_rate": 2,
     "model_accuracy_by_gap": 3,
     "sampled_pairwise_win_rate": 2,
 }
