@@ -1,8 +1,9 @@
-"""Exact top-k inner products of sparse non-negative vectors, from a block-max inverted index.
+"""Exact top-k cosines of sparse non-negative unit vectors, from a block-max inverted index.
 
-Entries are numbered so that similar ones share a block, and each term records its largest weight in every
-block. That bounds a query's score in a block from above. Blocks are read best bound first, until no unread
-one can reach the k-th score (Ding and Suel, 2011; Mallia, Suel and Tonellotto, 2024).
+The search is block-max MaxScore (Ding and Suel, 2011; Dimopoulos, Nepomnyachiy and Suel, 2013). A query's short
+lists, and those that weigh heavily in it, are read in full, which gives a score that k entries are sure to reach.
+Its other lists hold most of the postings and are not read: each records its largest weight in every block of entries,
+which bounds what it can add. Only entries that could still reach that score are completed from their own terms.
 """
 
 from typing import NamedTuple
@@ -11,78 +12,94 @@ import numpy as np
 
 from adprism.llm.batches import offsets_of, owners, ranges, slices
 
-_BLOCK = 64
-_ROUNDING = 1e-12
-_QUERY_TERMS_AT_ONCE = 8192
+_BLOCK = 32
+_SHORT_LIST = 256
+_HEAVY_WEIGHT = 0.1
+# Bounds are worked out in single precision, and widened by more than that can lose.
+_BOUND_MARGIN = 1.001
+_SCORES_AT_ONCE = 1 << 19
+_POSTINGS_AT_ONCE = 1 << 19
 
 
 class SparseRows(NamedTuple):
-    terms: np.ndarray
+    """Row i has `weights` in `columns`, both from `offsets[i]` to `offsets[i + 1]`."""
+
+    columns: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
 
+    def sizes(self, rows: np.ndarray) -> np.ndarray:
+        return self.offsets[rows + 1] - self.offsets[rows]
+
     def take(self, rows: np.ndarray) -> "SparseRows":
-        sizes = np.diff(self.offsets)[rows]
+        sizes = self.sizes(rows)
         cells = ranges(self.offsets[rows], sizes)
-        return SparseRows(self.terms[cells], self.weights[cells], offsets_of(sizes))
+        return SparseRows(self.columns[cells], self.weights[cells], offsets_of(sizes))
 
 
 class BlockMaxIndex:
-    """An index of `entries` over `terms` terms, in which entry i stands for `copies[i]` identical vectors."""
-
-    def __init__(self, entries: SparseRows, copies: np.ndarray, terms: int) -> None:
-        self._copies = np.append(copies, 0)
-        self._blocks = -(-len(copies) // _BLOCK)
-        entry = owners(entries.offsets)
-        lists = entries.terms.astype(np.int64) * self._blocks + entry // _BLOCK
-        order = np.argsort(lists, kind="stable")
-        self._places, self._weights = (entry % _BLOCK)[order], entries.weights[order]
-        self._list_offsets = offsets_of(np.bincount(lists, minlength=terms * self._blocks))
-        self._block_max = np.zeros((terms, self._blocks))
-        np.maximum.at(self._block_max.ravel(), lists, entries.weights)
-
-    def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the best entries that together stand for k vectors, and their scores.
-
-        Both have k columns, best first and ties to the lower entry, filled up with entry -1 and score 0.
-        An entry that shares no term with the query is never returned.
+    """`postings` has a row per term and a column per entry.
+
+    Only long lists keep maxima, and never more of them than they have postings.
+    """
+
+    def __init__(self, postings: SparseRows, n_entries: int) -> None:
+        self._postings, self._blocks = postings, n_entries // _BLOCK + 1
+        long_terms = np.flatnonzero(np.diff(postings.offsets) >= max(self._blocks, _SHORT_LIST))
+        self._long_place = np.full(len(postings.offsets) - 1, -1, np.int32)
+        self._long_place[long_terms] = np.arange(len(long_terms))
+
+        entries, weights, offsets = postings.take(long_terms)
+        places = owners(offsets).astype(np.min_scalar_type(len(long_terms)))
+        self._block_max = np.zeros((len(long_terms), self._blocks), np.float32)
+        np.maximum.at(self._block_max, (places, entries // _BLOCK), weights.astype(np.float32))
+        by_entry, sizes = np.argsort(entries, kind="stable"), np.bincount(entries, minlength=self._blocks * _BLOCK)
+        self._long_terms_of = SparseRows(places[by_entry], weights[by_entry], offsets_of(sizes))
+
+    def search(self, queries: SparseRows, k: int) -> SparseRows:
+        """For each query, its k best entries and their cosines to twelve decimals, best first.
+
+        Ties go to the lower entry. One that shares no term with the query is never returned.
         """
-        sizes = np.diff(queries.offsets)
-        entries, scores = np.full((len(sizes), k), -1), np.zeros((len(sizes), k))
-        with_terms = np.flatnonzero(sizes)
-        for part in slices(sizes[with_terms], _QUERY_TERMS_AT_ONCE):
-            rows = with_terms[part]
-            entries[rows], scores[rows] = self._search_together(queries.take(rows), k)
-        return entries, scores
-
-    def _search_together(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = np.add.reduceat(self._block_max[queries.terms] * queries.weights[:, None], queries.offsets[:-1])
-        entries, scores = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
-        to_beat, active = np.zeros(len(bounds)), np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, blocks[active]]
-            active = active[(bound > 0) & (bound + _ROUNDING >= to_beat[active])]
-            if not len(active):
-                break
-            all_scores = np.hstack([scores[active], self._score_blocks(queries.take(active), blocks[active])])
-            all_entries = np.hstack([entries[active], blocks[active, None] * _BLOCK + np.arange(_BLOCK)])
-            best = np.lexsort((all_entries, -all_scores))[:, :k]
-            best_scores = np.take_along_axis(all_scores, best, axis=1)
-            best_entries = np.where(best_scores > 0, np.take_along_axis(all_entries, best, axis=1), -1)
-
-            copies = self._copies[best_entries]
-            covered = np.cumsum(copies, axis=1)
-            needed = covered - copies < k
-            entries[active], scores[active] = np.where(needed, best_entries, -1), best_scores * needed
-            to_beat[active] = (best_scores * (covered >= k)).max(axis=1)
-        return entries, scores
-
-    def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Each query's exact scores for the entries of one block of its own."""
-        query = owners(queries.offsets)
-        lists = queries.terms.astype(np.int64) * self._blocks + blocks[query]
-        sizes = self._list_offsets[lists + 1] - self._list_offsets[lists]
-        postings = ranges(self._list_offsets[lists], sizes)
-        cells = np.repeat(query * _BLOCK, sizes) + self._places[postings]
-        products = np.repeat(queries.weights, sizes) * self._weights[postings]
-        return np.bincount(cells, products, minlength=len(blocks) * _BLOCK).reshape(-1, _BLOCK)
+        rows, step = np.arange(len(queries.offsets) - 1), max(_SCORES_AT_ONCE // (self._blocks * _BLOCK), 1)
+        found = [self._search(queries.take(part), k) for part in np.split(rows, rows[step::step])]
+        entries, cosines, sizes = map(np.concatenate, zip(*found, strict=True))
+        return SparseRows(entries, cosines, offsets_of(sizes))
+
+    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n_queries, owner, place = len(queries.offsets) - 1, owners(queries.offsets), self._long_place[queries.columns]
+        read = (place < 0) | (queries.weights >= _HEAVY_WEIGHT)
+        partial = self._read_lists(n_queries, owner[read], queries.columns[read], queries.weights[read])
+        unread = np.zeros((n_queries, len(self._block_max)))
+        unread[owner[~read], place[~read]] = queries.weights[~read]
+
+        block_best, may_add = partial.max(axis=2), unread.astype(np.float32) @ self._block_max * _BOUND_MARGIN
+        assured = np.partition(block_best, -k, axis=1)[:, -k] if self._blocks >= k else np.zeros(n_queries)
+        needed = assured[:, None] - may_add - 1e-11
+        query, block = np.nonzero((block_best >= needed) & (block_best + may_add > 0))
+        pair, slot = np.nonzero(partial[query, block] >= needed[query, block, None])
+        query, block = query[pair], block[pair]
+        entry = block * _BLOCK + slot
+        cosine = (partial[query, block, slot] + self._complete(unread, query, entry)).round(12)
+
+        order = np.lexsort((-cosine, query))
+        best = order[(np.arange(len(order)) - np.searchsorted(query, query) < k) & (cosine[order] > 0)]
+        return entry[best], cosine[best], np.bincount(query[best], minlength=n_queries)
+
+    def _read_lists(self, n_queries: int, owner: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these terms add to every score, by query, block and place in the block."""
+        scores, sizes = np.zeros(n_queries * self._blocks * _BLOCK), self._postings.sizes(terms)
+        for part in slices(sizes, _POSTINGS_AT_ONCE):
+            lists = self._postings.take(terms[part])
+            cells = np.repeat(owner[part] * (self._blocks * _BLOCK), sizes[part]) + lists.columns
+            np.add.at(scores, cells, np.repeat(weights[part], sizes[part]) * lists.weights)
+        return scores.reshape(n_queries, self._blocks, _BLOCK)
+
+    def _complete(self, unread: np.ndarray, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """What the unread terms add to the score of each pair."""
+        added = np.zeros(len(entry))
+        for part in slices(self._long_terms_of.sizes(entry), _POSTINGS_AT_ONCE):
+            places, weights, offsets = self._long_terms_of.take(entry[part])
+            pair = owners(offsets)
+            added[part] = np.bincount(pair, weights * unread[query[part][pair], places], len(offsets) - 1)
+        return added

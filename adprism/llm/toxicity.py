@@ -1,83 +1,98 @@
-"""Toxicity scores from the labelled examples that are nearest by TF-IDF cosine.
+"""Toxicity scores from the labelled examples that are nearest by exact TF-IDF cosine over all words.
 
-Term weights are (1 + ln tf) * (1 + ln((1 + N) / (1 + df))), with N and df from the whole corpus, over the
-vocabulary of `telling_terms`. The search is exact. The examples' index is bounded by `ToxicitySettings` and
-goes to every worker, so scoring shuffles nothing.
+The examples are bounded by `ToxicitySettings`, and their index goes to every worker. So the corpus is read once for
+scoring, and is not shuffled.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
-from adprism.llm.batches import as_lists, as_structs, map_texts, offsets_of, owners, per_worker, text_slices, valid_text
-from adprism.llm.block_max import BlockMaxIndex, SparseRows
-from adprism.llm.near_duplicates import near_duplicate_groups
-from adprism.llm.parity import Similarity
-from adprism.llm.telling_terms import TermCounter, choose_forms, term_counts
-from adprism.llm.words import find_shingles
+from adprism.functions.text import digest
+from adprism.llm.batches import as_lists, as_structs, map_texts, owners, per_worker, valid_text
+from adprism.llm.block_max import SparseRows
+from adprism.llm.example_index import ExampleIndex, Labels, TermScaling, send_postings
+from adprism.llm.words import chain, find_shingles
 from adprism.workspace import stored
 
 TOXIC_FROM = 0.7
 
-_NEAR_COPY = Similarity()
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 8
 _EVIDENCE = "array<struct<doc_id: long, cosine: double, examples: long, toxic: long>>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """At most `max_examples` labelled rows, drawn by hash, are indexed over all their telling terms.
+    """Labelled rows are drawn by hash until there are `max_examples`, or their whole texts fill `max_example_bytes`.
 
-    The `neighbours` nearest ones vote, each with the weight 1 / (cosine distance + `softness`) squared.
+    The `neighbours` nearest ones vote, each with the weight cosine / (cosine distance + `softness`). One more voter,
+    at `doubt_cosine`, says clean, so that a few remote examples convict nobody.
     """
 
     max_examples: int = 20_000
+    max_example_bytes: int = 128 << 20
     neighbours: int = 15
     softness: float = 0.05
+    doubt_cosine: float = 0.1
+    scaling: TermScaling = TermScaling()
 
+    def vote_weight(self, cosine: np.ndarray | float) -> np.ndarray | float:
+        return cosine / (1 - cosine + self.softness)
 
-class _Examples(NamedTuple):
-    """Labelled examples, one entry per distinct vector: its first `doc_id`, its `count`, and how many are `toxic`."""
 
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    counts: np.ndarray
+class _Voters(NamedTuple):
+    """The examples by number. Those with the same text are one voter, under the least `doc_id`."""
+
+    doc_id: np.ndarray
+    examples: np.ndarray
     toxic: np.ndarray
 
+    def toxic_vote(self, nearest: SparseRows, settings: ToxicitySettings) -> np.ndarray:
+        """For each text, the share of the votes that call it toxic."""
+        voter, cosine, offsets = nearest
+        text, weight, n_texts = owners(offsets), settings.vote_weight(cosine), len(offsets) - 1
+        toxic = np.bincount(text, weight * self.toxic[voter] / self.examples[voter], n_texts)
+        cast = np.bincount(text, weight, n_texts) + settings.vote_weight(settings.doubt_cosine)
+        return toxic / np.where(cast > 0, cast, 1)
+
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    def __init__(
-        self,
-        spark: SparkSession,
-        forms: list[str],
-        idf: np.ndarray,
-        examples: _Examples,
-        calibration: np.ndarray,
-        settings: ToxicitySettings,
-    ) -> None:
-        self.forms = forms
-        self._score = per_worker(
-            spark, lambda: partial(_score, TermCounter(forms), idf, examples, calibration, settings)
-        )
+    """`calibration` has rising votes and, below them, their probabilities. Others are interpolated."""
+
+    index: Broadcast
+    voters: _Voters
+    calibration: np.ndarray
+    settings: ToxicitySettings
 
     def score(self, text: Column | str) -> Column:
-        """A struct of `score`, the calibrated probability that the text is toxic, and the `evidence` for it.
+        """A struct of `score`, the probability that the text is toxic, the `vote` behind it and the `evidence`.
 
-        The evidence lists the voters, nearest first: a `doc_id`, its `cosine`, and how many `examples` have
-        the same vector and how many of those are `toxic`. A text that is null or has no word has no voters,
-        and scores like one whose voters are all clean.
+        The evidence lists the voters, nearest first and ties to the smaller id: a `doc_id`, its `cosine`, and how many
+        `examples` have that text and how many of those are `toxic`. A text of any length is read whole. One that is
+        null or shares no word with an example has no voters, and scores like one whose voters are all clean.
         """
-        score = self._score
-        return map_texts(text, lambda texts: score.value(texts), f"struct<score: double, evidence: {_EVIDENCE}>")
+
+        def score_texts(texts: pa.Array) -> pa.StructArray:
+            nearest = self.index.value.search(texts, self.settings.neighbours)
+            doc_id, examples, toxic = (column[nearest.columns] for column in self.voters)
+            evidence = as_structs(doc_id=doc_id, cosine=nearest.weights, examples=examples, toxic=toxic)
+            vote = self.voters.toxic_vote(nearest, self.settings)
+            score = np.interp(vote, *self.calibration)
+            return as_structs(score=score, vote=vote, evidence=as_lists(evidence, nearest.offsets))
+
+        return map_texts(text, score_texts, f"struct<score: double, vote: double, evidence: {_EVIDENCE}>")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows, unchanged, whose `text` scores below `threshold`."""
+    """The rows, unchanged and whatever their other columns, whose `text` scores below `threshold`."""
     return docs.where(model.score("text")["score"] < threshold)
 
 
@@ -86,131 +101,83 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic as 0 or 1) for some of them.
 
-    Labels with a null are ignored, and a document with any toxic label is toxic. An example is left out as a
-    near copy only if its 5-word shingles have a Jaccard index of 0.75 or more with those of a kept one that
-    has the same label and a smaller id. With no examples at all, every text scores 0.5.
+    Labels with a null are ignored, a document with any toxic label is toxic, and a repeated id counts once. Near
+    copies all stay in the index, but weigh about as much as one example in what is learned from the labels. With no
+    examples at all, every text scores 0.5.
     """
-    spark = docs.sparkSession
-    sample = _sample_examples(docs, labels, settings.max_examples)
-    forms = choose_forms(sample)
-    counts = term_counts(spark, forms, "text")
-    idf = _inverse_frequencies(docs.select(counts.alias("counts")), len(forms) + 1)
-
-    totals = named(doc_id="min(doc_id)", examples="count(*)", toxic="count_if(toxic)")
-    # A single term gives the same unit vector whatever its count.
-    direction = "transform(counts, c -> struct(c.term, if(size(counts) = 1, 1, c.count) AS count))"
-    entries = sample.select("doc_id", "toxic", counts.alias("counts")).groupBy(*named(counts=direction)).agg(*totals)
-    # In this order, entries with the same telling terms share the index's blocks.
-    entries = entries.orderBy("counts").limit(settings.max_examples).toArrow()
-    lists = entries["counts"].combine_chunks()
-    terms, frequencies = (field.to_numpy() for field in lists.flatten().flatten())
-    vectors = _tf_idf(SparseRows(terms, frequencies, offsets_of(lists.value_lengths().to_numpy())), idf)
-    doc_ids, copies, toxic = (entries[name].to_numpy() for name in ("doc_id", "examples", "toxic"))
-    examples = _Examples(BlockMaxIndex(vectors, copies, len(idf)), doc_ids, np.append(copies, 0), np.append(toxic, 0))
-    return ToxicityModel(spark, forms, idf, examples, _calibrate(examples, vectors, settings), settings)
-
-
-def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    spark, sample = docs.sparkSession, stored(_sample_examples(docs, labels, settings))
+    # At most `max_examples` narrow rows.
+    listed = sample.select(*_Voters._fields, _min_hashes("text").alias("sketch")).toArrow().sort_by("doc_id")
+    voters = _Voters(*(listed[name].to_numpy() for name in _Voters._fields))
+    known = Labels(voters.toxic / voters.examples, 1 / _group_sizes(listed["sketch"].combine_chunks()))
+
+    number = F.arrow_udf(lambda ids: pa.array(np.searchsorted(voters.doc_id, ids), pa.int32()), "int")
+    examples = sample.select(number("doc_id").alias("number"), "text")
+    postings = send_postings(examples, known, settings.scaling)
+    index = per_worker(spark, lambda: ExampleIndex(dict(sorted(postings.open().items())).values(), len(known.toxic)))
+    votes = _votes_of_the_others(examples, index, voters, settings)
+    return ToxicityModel(index, voters, _calibrate(votes, known), settings)
+
+
+def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text("text").alias("text"))
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "semi")
     verdicts = usable.groupBy("doc_id").agg(*named(toxic="max(int(toxic)) > 0"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "toxic").agg(F.max("text").alias("text"))
-    sample = stored(texts.select("doc_id", "toxic", valid_text("text").alias("text")))
-
-    # A large group of near copies would make every one of its words look telling.
-    members = near_duplicate_groups(sample, _NEAR_COPY).where("component_size > 1").select("doc_id", "component_id")
-    groups = sample.join(F.broadcast(members), "doc_id").groupBy("component_id", "toxic")
-    later_copies = stored(groups.applyInArrow(_later_copies, "doc_id long"))
-    return sample.join(F.broadcast(later_copies), "doc_id", "anti")
-
-
-def _later_copies(group: pa.Table) -> pa.Table:
-    """The ids of the near copies of an earlier text that is kept. A group may be a chain whose ends are unalike."""
-    group = group.sort_by("doc_id")
-    kept, is_copy = [], []
-    for rows in text_slices(group["text"]):
-        texts = group["text"][rows].combine_chunks()
-        shingles = find_shingles(texts, _NEAR_COPY.shingle_words)
-        for own in map(shingles.of, range(len(texts))):
-            is_copy.append(any(_are_near_copies(own, other) for other in reversed(kept)))
-            if not is_copy[-1]:
-                kept.append(own.copy())
-    return group.select(["doc_id"]).filter(pa.array(is_copy))
-
-
-def _are_near_copies(first: np.ndarray, second: np.ndarray) -> bool:
-    common = len(np.intersect1d(first, second, assume_unique=True))
-    return 100 * common >= _NEAR_COPY.percent * (len(first) + len(second) - common)
-
-
-def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
-    # The extra term is in every row, and so counts them.
-    present = counted.select(F.explode_outer(F.array_append("counts.term", terms)).alias("term"))
-    frequencies = np.zeros(terms + 1)
-    for term, rows in present.groupBy("term").count().collect():
-        frequencies[term] = rows
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
-
-
-def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
-    row = owners(counts.offsets)
-    return counts._replace(weights=weights / np.sqrt(np.bincount(row, weights**2))[row])
-
-
-def _vote(cosines: np.ndarray, counts: np.ndarray, toxic: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
-    """The toxic share of the votes. Examples that have the same vector share the seats that are left."""
-    seats = np.clip(settings.neighbours - (np.cumsum(counts, axis=1) - counts), 0, counts)
-    weights = seats / (1 - cosines + settings.softness) ** 2
-    totals = weights.sum(axis=1)
-    return (weights * toxic / np.maximum(counts, 1)).sum(axis=1) / np.where(totals > 0, totals, 1)
-
-
-def _calibrate(examples: _Examples, vectors: SparseRows, settings: ToxicitySettings) -> np.ndarray:
-    """Platt scaling: the logistic curve from each example's vote, taken without itself, to its label."""
-    entries, cosines = examples.index.search(vectors, settings.neighbours + 1)
-    own = entries == np.arange(len(entries))[:, None]
-    voters, toxic_voters = examples.counts[entries], examples.toxic[entries]
-    votes = np.concatenate([_vote(cosines, voters - own, toxic_voters - own * label, settings) for label in (1, 0)])
-    toxic, clean = examples.toxic[:-1], (examples.counts - examples.toxic)[:-1]
-    rows = np.concatenate([toxic, clean])
-    targets = np.repeat([(toxic.sum() + 1) / (toxic.sum() + 2), 1 / (clean.sum() + 2)], len(entries))
-
-    design, ridge, curve = _curve_inputs(votes), 1e-3, np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(design @ curve)
-        gradient = design.T @ (rows * (targets - fitted)) - ridge * curve
-        step = np.linalg.solve((design.T * (rows * fitted * (1 - fitted))) @ design + ridge * np.eye(2), gradient)
-        curve += step / max(1, np.abs(step).max())
-    return curve
-
-
-def _curve_inputs(votes: np.ndarray) -> np.ndarray:
-    return np.stack([votes, np.ones(len(votes))], axis=1)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
-
-
-def _score(
-    count_terms: TermCounter,
-    idf: np.ndarray,
-    examples: _Examples,
-    calibration: np.ndarray,
-    settings: ToxicitySettings,
-    texts: pa.Array,
-) -> pa.StructArray:
-    entries, cosines = examples.index.search(_tf_idf(count_terms(texts), idf), settings.neighbours)
-    votes = _vote(cosines, examples.counts[entries], examples.toxic[entries], settings)
-    found = entries >= 0
-    voters = entries[found]
-    evidence = as_structs(
-        doc_id=examples.doc_ids[voters],
-        cosine=cosines[found],
-        examples=examples.counts[voters],
-        toxic=examples.toxic[voters],
-    )
-    scores = _logistic(_curve_inputs(votes) @ calibration)
-    return as_structs(score=scores, evidence=as_lists(evidence, offsets_of(found.sum(axis=1))))
+    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
+    labelled = stored(texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(*named(text="max(text)")))
+
+    sizes = labelled.select("doc_id", *named(size="octet_length(text)")).where(f"size <= {settings.max_example_bytes}")
+    filled = sizes.select("doc_id", *named(filled="sum(size) OVER (ORDER BY xxhash64(doc_id))"))
+    within = labelled.join(F.broadcast(filled.where(f"filled <= {settings.max_example_bytes}")), "doc_id", "semi")
+    totals = named(doc_id="min(doc_id)", examples="count(*)", toxic="count_if(toxic)")
+    distinct = within.groupBy(*named(digest=digest("text"))).agg(*totals).drop("digest")
+    return labelled.drop("toxic").join(F.broadcast(distinct), "doc_id")
+
+
+def _min_hashes(text: str) -> Column:
+    def sketch(texts: pa.Array) -> pa.Array:
+        shingles = find_shingles(texts, _SHINGLE_WORDS)
+        least, worded = np.zeros((len(texts), _MIN_HASHES), np.uint64), np.flatnonzero(np.diff(shingles.offsets))
+        for seed in range(_MIN_HASHES):
+            least[worded, seed] = np.minimum.reduceat(chain(shingles.hashes, seed), shingles.offsets[worded])
+        return as_lists(least.ravel().view(np.int64), np.arange(len(texts) + 1) * _MIN_HASHES)
+
+    return map_texts(text, sketch, "array<long>")
+
+
+def _group_sizes(sketches: pa.ListArray) -> np.ndarray:
+    """The most examples that share a min-hash with each one. A large group would make all its words look telling."""
+    sizes = np.ones(len(sketches))
+    for hashes in sketches.flatten().to_numpy().reshape(-1, _MIN_HASHES).T:
+        _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        sizes = np.maximum(sizes, counts[group])
+    return sizes
+
+
+def _votes_of_the_others(
+    examples: DataFrame, index: Broadcast, voters: _Voters, settings: ToxicitySettings
+) -> np.ndarray:
+    """The vote on each example, by number, when it is not among its own neighbours."""
+
+    def nearest(texts: pa.Array) -> pa.Array:
+        voter, cosine, offsets = index.value.search(texts, settings.neighbours + 1)
+        return as_lists(as_structs(voter=voter, cosine=cosine), offsets)
+
+    found = examples.withColumn("nearest", map_texts("text", nearest, "array<struct<voter: long, cosine: double>>"))
+    others = named(others=f"slice(filter(nearest, one -> one.voter <> number), 1, {settings.neighbours})")
+    lists = found.select("number", *others).toArrow().sort_by("number")["others"].combine_chunks()
+    voter, cosine = (field.to_numpy() for field in lists.values.flatten())
+    return voters.toxic_vote(SparseRows(voter, cosine, lists.offsets.to_numpy()), settings)
+
+
+def _calibrate(votes: np.ndarray, known: Labels) -> np.ndarray:
+    """Centred isotonic regression (Oron and Flournoy, 2017), on labels drawn in a little from 0 and 1 as Platt does."""
+    toxic, clean = known.weight @ known.toxic, known.weight @ (1 - known.toxic)
+    targets = known.toxic * (toxic + 1) / (toxic + 2) + (1 - known.toxic) / (clean + 2)
+    _, level = np.unique(votes, return_inverse=True)
+    pools: list[np.ndarray] = []
+    for pool in np.stack([np.bincount(level, known.weight * values) for values in (votes, targets, 1)], axis=1):
+        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2] + 1e-12:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    return np.array([pool[:2] / pool[2] for pool in pools] or [[0, 0.5]]).T

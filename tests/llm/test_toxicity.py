@@ -1,7 +1,11 @@
 """The insults here are made-up words."""
 
+import math
 import os
+import re
 import string
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,16 +14,73 @@ from pyspark.sql import functions as F
 from adprism.llm import queries
 from adprism.llm.batches import offsets_of
 from adprism.llm.block_max import BlockMaxIndex, SparseRows
-from adprism.llm.toxicity import ToxicitySettings, _sample_examples, drop_toxic, fit_toxicity_model
+from adprism.llm.example_index import TermScaling
+from adprism.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, prose, python_steps
 from tests.support import by_key, table, to_pandas
 
 LABELS = "doc_id long, toxic int"
 
 
+class PlainModel:
+    """The whole method with dictionaries and loops, for examples {doc_id: (text, toxic)} that weigh the same."""
+
+    def __init__(self, examples, scaling):
+        self.labels, self.scaling = {doc_id: toxic for doc_id, (_, toxic) in examples.items()}, scaling
+        self.holders = defaultdict(set)
+        for doc_id, (text, _) in examples.items():
+            for form in {form for word in self.words(text) for form in self.forms(word)}:
+                self.holders[form].add(doc_id)
+        self.weights = {}
+        self.vectors = {doc_id: self.vector(text) for doc_id, (text, _) in examples.items()}
+
+    @staticmethod
+    def words(text):
+        pieces = re.split(f"[ \t-\r{re.escape(string.punctuation)}]", (text or "").lower())
+        return Counter(filter(None, ("".join(c for c in p if unicodedata.category(c)[0] in "LMN") for p in pieces)))
+
+    @staticmethod
+    def forms(word):
+        return [(word, None), *((word[:length], length) for length in range(3, 9))]
+
+    def weight(self, word):
+        n, frequency, scaling = len(self.labels), len(self.holders[word, None]), self.scaling
+        usual = (sum(self.labels.values()) + 1) / (n + 2)
+        said = [math.log((1 - scaling.toxic_share) / (1 - usual)), math.log(scaling.toxic_share / usual)]
+        evidence = max(sum(said[self.labels[doc]] for doc in self.holders[form]) for form in self.forms(word))
+        telling = 1 / (1 + math.exp(min(-evidence, 600)) / scaling.prior_odds) if frequency else 0
+        scale = telling * scaling.boost + (1 - telling) / math.sqrt(1 + frequency / scaling.harmless_at)
+        return (1 + math.log((1 + n) / (1 + frequency))) * scale
+
+    def vector(self, text):
+        counts = self.words(text)
+        self.weights.update({word: self.weight(word) for word in counts if word not in self.weights})
+        weights = {word: (1 + math.log(count)) * self.weights[word] for word, count in counts.items()}
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    def nearest(self, text, without=None):
+        own = self.vector(text)
+        cosines = {doc: sum(own[w] * row[w] for w in own.keys() & row.keys()) for doc, row in self.vectors.items()}
+        ranked = sorted((-round(cosine, 10), doc) for doc, cosine in cosines.items() if cosine and doc != without)
+        return {doc: cosines[doc] for _, doc in ranked[:15]}
+
+    def vote(self, nearest):
+        weights = {doc: cosine / (1.05 - cosine) for doc, cosine in nearest.items()}
+        return sum(weight * self.labels[doc] for doc, weight in weights.items()) / (sum(weights.values()) + 0.1 / 0.95)
+
+
+def isotonic_curve(votes, targets):
+    """Merge any two neighbouring groups whose mean targets fall, until none do."""
+    groups = [votes == vote for vote in np.unique(votes)]
+    while len(falls := np.flatnonzero(np.diff([targets[group].mean() for group in groups]) < -1e-12)):
+        groups[falls[-1]] |= groups.pop(falls[-1] + 1)
+    return [[values[group].mean() for group in groups] for values in (votes, targets)]
+
+
 def sparse(dense):
-    rows, terms = np.nonzero(dense)
-    return SparseRows(terms, dense[rows, terms], offsets_of(np.count_nonzero(dense, axis=1)))
+    rows, columns = np.nonzero(dense)
+    return SparseRows(columns, dense[rows, columns], offsets_of(np.count_nonzero(dense, axis=1)))
 
 
 def score(spark, model, texts):
@@ -27,6 +88,11 @@ def score(spark, model, texts):
     return [found[position] for position in range(len(texts))]
 
 
+def fit(spark, texts, labels, **settings):
+    known = table(spark, LABELS, list(enumerate(labels)))
+    return fit_toxicity_model(documents(spark, texts), known, ToxicitySettings(**settings))
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Texts, of which the first 40 and the last 100, near copies of one of those, are toxic."""
@@ -35,7 +101,7 @@ def corpus():
     for position in range(40):
         insults = ["snarg", f"zork{prose(generator, 1)}", f"zork{prose(generator, 1)}"]
         texts[position] += " " + " ".join(insults[position % 2 :])
-    texts += [f"{texts[0]} {prose(generator, 1)}" for _ in range(100)]
+    texts += [f"{texts[0]} bystander {prose(generator, 1)}" for _ in range(100)]
     return texts, [int(not 40 <= position < 300) for position in range(len(texts))]
 
 
@@ -46,37 +112,49 @@ def model(spark, corpus):
     return fit_toxicity_model(documents(spark, texts).withColumn("toxic", F.lit("clash")), table(spark, LABELS, rows))
 
 
-def test_the_index_finds_exactly_the_best_entries_and_skips_most_blocks(monkeypatch):
-    generator = np.random.default_rng(0)
-    entries, searches = np.split(generator.integers(1, 9, (3200, 60)) * (generator.random((3200, 60)) < 0.04), [3000])
-    entries = entries[np.lexsort(entries.T)] / 8
-    copies = generator.integers(1, 3, len(entries))
-    index, blocks_read = BlockMaxIndex(sparse(entries), copies, 60), []
-    read = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda rows, blocks: blocks_read.extend(blocks) or read(rows, blocks))
-
-    for found, scores, exact in zip(*index.search(sparse(searches / 8), 6), searches / 8 @ entries.T, strict=True):
-        best = np.argsort(-exact, kind="stable")[: np.count_nonzero(exact)]
-        best = best[np.cumsum(copies[best]) - copies[best] < 6]
-        assert found[found >= 0].tolist() == best.tolist()
-        assert scores[found >= 0].tolist() == exact[best].tolist()
-    assert len(blocks_read) < 0.5 * len(searches) * len(entries) / 64
-
-
-def test_only_the_insults_tell_although_near_copies_outnumber_the_other_toxic_examples(model):
-    assert sorted(model.forms) == ["snarg", "zork*"]
-
-
-def test_an_example_is_left_out_only_as_a_near_copy_of_a_kept_one_with_its_label(spark):
-    generator = np.random.default_rng(0)
-    passage, words = prose(generator, 40), prose(generator, 120).split()
-    sharing_a_passage = [f"{passage} {prose(generator, 60)}" for _ in range(50)]
-    chain_of_edits = [" ".join(words[start : start + 100]) for start in (0, 10, 20)]
-    texts = [*sharing_a_passage, *chain_of_edits, *[sharing_a_passage[0]] * 2, None, ""]
-    labels = table(spark, LABELS, [(doc_id, int(doc_id == 54)) for doc_id in range(len(texts))])
-
-    kept = {row.doc_id for row in _sample_examples(documents(spark, texts), labels, len(texts)).collect()}
-    assert len(kept) == 55 and not kept & {51, 53}
+def test_the_index_finds_exactly_the_best_entries_and_completes_few(monkeypatch):
+    generator, commonness = np.random.default_rng(0), np.minimum(8 / np.arange(1, 2001), 0.9)
+    vectors = generator.integers(1, 4, (3200, 2000)) * (generator.random((3200, 2000)) < commonness) / commonness**0.7
+    vectors[1:900:3], vectors[3000:3020] = vectors[:900:3], vectors[:20]
+    vectors[3190:, 10:] = 0
+    entries, searches = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [3000])
+    index, completed = BlockMaxIndex(sparse(entries.T), len(entries)), []
+    complete = index._complete
+    monkeypatch.setattr(index, "_complete", lambda *given: completed.extend(given[-1]) or complete(*given))
+
+    found, exact = index.search(sparse(searches), 6), searches @ entries.T
+    best = np.argsort(-exact.round(10), axis=1, kind="stable")[:, :6]
+    assert found.columns.tolist() == best.ravel().tolist()
+    np.testing.assert_allclose(found.weights, np.take_along_axis(exact, best, axis=1).ravel(), atol=1e-12)
+    assert len(completed) < 0.05 * exact.size
+
+
+@pytest.mark.parametrize("scaling", [TermScaling(), TermScaling(boost=1, harmless_at=math.inf)])
+def test_evidence_votes_and_scores_equal_a_plain_search_over_all_words(spark, sample_dir, monkeypatch, scaling):
+    monkeypatch.setattr("adprism.llm.toxicity._group_sizes", lambda sketches: np.ones(len(sketches)))
+    docs = queries.read_table(spark, sample_dir, "documents")
+    labelled = to_pandas(docs.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")).drop_duplicates("text")
+    examples = {row.doc_id: (row.text, row.toxic) for row in labelled.itertuples()}
+    plain, texts = PlainModel(examples, scaling), [*to_pandas(docs).text[::3], *ODD_TEXTS[:7]]
+    labels = table(spark, LABELS, list(plain.labels.items()))
+    model = fit_toxicity_model(docs, labels, ToxicitySettings(scaling=scaling))
+
+    votes = np.array([plain.vote(plain.nearest(text, without=doc_id)) for doc_id, (text, _) in examples.items()])
+    toxic, clean = labelled.toxic.sum(), (1 - labelled.toxic).sum()
+    curve = isotonic_curve(votes, np.where(labelled.toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2)))
+    for text, found in zip(texts, score(spark, model, texts), strict=True):
+        nearest = plain.nearest(text)
+        assert [voter.doc_id for voter in found.evidence] == list(nearest)
+        assert [voter.cosine for voter in found.evidence] == pytest.approx(list(nearest.values()), abs=1e-11)
+        vote = plain.vote(nearest)
+        assert (found.vote, found.score) == pytest.approx((vote, np.interp(vote, *curve)), abs=1e-7)
+
+
+def test_near_copies_all_vote_but_do_not_make_their_words_telling(spark, model, corpus):
+    assert len(model.voters.doc_id) == len(set(corpus[0])) and model.voters.examples.sum() == 400
+    harmless = prose(np.random.default_rng(2), 60)
+    with_their_word, with_the_insult = score(spark, model, [f"{harmless} bystander", f"{harmless} snarg"])
+    assert with_their_word.score < 0.1 and with_the_insult.score > 0.9
 
 
 def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
@@ -84,35 +162,10 @@ def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
     # Made up for the test: 400 insults of random letters, each with six stems and in eight texts.
     insults = ["".join(letters) for letters in generator.choice(list(string.ascii_lowercase), (400, 12))]
     toxic = [" ".join(words) for _ in range(8) for words in generator.permutation(insults).reshape(-1, 20)]
-    texts = toxic + [prose(generator, 20) for _ in range(1500)]
-    labels = table(spark, LABELS, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
-
-    model = fit_toxicity_model(documents(spark, texts), labels)
+    model = fit(spark, toxic + [prose(generator, 20) for _ in range(1500)], [1] * len(toxic) + [0] * 1500)
     assert sum(found.score > 0.9 for found in score(spark, model, insults)) == len(insults)
 
 
-def test_the_evidence_has_the_nearest_examples_by_tf_idf_cosine(spark, model, corpus):
-    def counts(text):
-        words = text.split()
-        insults = [words.count("snarg"), sum(word.startswith("zork") for word in words)]
-        return [*insults, len(words) - sum(insults)]
-
-    texts, labels = corpus
-    query = "ka lo mi snarg snarg zorkish"
-    matrix = np.array([counts(text) for text in [*texts, query]])
-    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(matrix[:-1], axis=0)))
-    vectors = (matrix > 0) * (1 + np.log(matrix.clip(1))) * idf
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = vectors[:300] @ vectors[-1]
-
-    (found,) = score(spark, model, [query])
-    voters = [voter.cosine for voter in found.evidence for _ in range(voter.examples)]
-    assert voters[:15] == pytest.approx(np.sort(cosines)[::-1][:15])
-    for voter in found.evidence:
-        assert voter.cosine == pytest.approx(cosines[voter.doc_id])
-        assert voter.toxic == labels[voter.doc_id] * voter.examples
-
-
 def test_new_insults_are_caught_even_at_the_end_and_odd_texts_are_clean(spark, model):
     clean = prose(np.random.default_rng(1), 40_000)
     found = score(spark, model, ["ka lo, «ZORKISH» snarg!", clean + " snarg zorky" * 400, clean * 20, *ODD_TEXTS])
@@ -121,15 +174,25 @@ def test_new_insults_are_caught_even_at_the_end_and_odd_texts_are_clean(spark, m
     assert [result.evidence for result in found[3:6]] == [[]] * 3
 
 
+def test_tied_examples_vote_in_id_order_and_copies_as_one(spark):
+    model = fit(spark, ["ka lo", "lo ka", "ka lo", "LO, KA", None], [1, 0, 0, 1, 1], neighbours=2, doubt_cosine=0)
+    (found,) = score(spark, model, ["ka lo"])
+    assert ([tuple(voter) for voter in found.evidence], found.vote) == ([(0, 1.0, 2, 1), (1, 1.0, 1, 0)], 0.25)
+
+
+def test_the_examples_are_bounded_in_bytes_without_cutting_any(spark):
+    texts = [f"word{number:02}" * 10 for number in range(50)] + ["giant " * 1000]
+    assert len(fit(spark, texts, [0] * 51, max_example_bytes=630).voters.doc_id) == 10
+
+
 def test_the_filter_keeps_clean_rows_as_they_are(spark, model):
     rows = [(None, "ka lo", "mine"), (1, None, "mine"), (1, None, "mine"), (2, "ka lo mi snarg zorka", "mine")]
     assert drop_toxic(table(spark, "doc_id long, text string, score string", rows), model).collect() == rows[:3]
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(0, 0), (1, 0), (2, 0)], 0.25)])
+@pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([0, 0, 0], 0.25)])
 def test_without_toxic_examples_every_text_gets_the_prior(spark, labels, expected):
-    docs = documents(spark, ["ka", "lo", "mi"] if labels else [])
-    model = fit_toxicity_model(docs, table(spark, LABELS, labels), ToxicitySettings(max_examples=2))
+    model = fit(spark, ["ka", "lo", "mi"] if labels else [], labels, max_examples=2)
     assert [found.score for found in score(spark, model, ["snarg", None])] == pytest.approx([expected] * 2, abs=0.01)
 
 
