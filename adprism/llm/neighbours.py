@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
+from adprism.functions.text import digest
 from adprism.llm.batches import as_binary, as_lists, as_structs, bytes_of
 from adprism.llm.hilbert import Curves
 from adprism.llm.vectors import as_matrix, best_hits, finite_vectors
@@ -31,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, vec_id long, score double"
 _ARROW_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_BOUNDS = "query_id long, vec_id long, low double, high double, curve int, page long"
+_BOUNDS = "query_id long, vec_id long, low double, high double, curve int, page long, share int"
 _ARROW_BOUNDS = pa.schema(
     {
         "query_id": pa.int64(),
@@ -40,8 +41,11 @@ _ARROW_BOUNDS = pa.schema(
         "high": pa.float64(),
         "curve": pa.int32(),
         "page": pa.int64(),
+        "share": pa.int32(),
     }
 )
+_HIT = ("vec_id", "score")
+_TASK = ["curve", "page", "share"]
 _PAGE_ROWS = range(256, 4097)
 _SCORES_AT_ONCE = 1 << 21
 # More than the order of summation can move a cosine.
@@ -53,7 +57,8 @@ class SearchSettings:
     """The window is the narrowest that holds `recall` of the true neighbours of at most `probes` queries.
 
     It reaches `min_window` places to either side at least. A page that leaves a query more than `rerank_factor` * k
-    candidates is scored on the original vectors, which changes the cost but not the result.
+    candidates is scored on the original vectors, and about `readers_per_task` queries read a page together. Those
+    two change the cost but not the result.
     """
 
     curves: int = 24
@@ -61,6 +66,7 @@ class SearchSettings:
     probes: int = 256
     min_window: int = 16
     rerank_factor: int = 4
+    readers_per_task: int = 2048
     seed: int = 0
 
 
@@ -71,32 +77,43 @@ def nearest_neighbours(
 
     Both inputs are (vec_id, embedding), of which the non-zero `finite_vectors` take part; a query never finds
     its own id. The score is the exact cosine, with a shorter vector filled up with zeros, and ties go to the
-    smaller id.
+    smaller id. An empty input gives no rows.
     """
     vectors, queries = (finite_vectors(frame).where("exists(embedding, x -> x != 0)") for frame in (vectors, queries))
-    # Copies of a vector tie, so its first k + 1 ids stand for all of them.
+    # Copies of a query share one search, for one hit more, since each of them has to leave out its own id.
+    wanted, queries = k + 1, materialize(queries)
+    searches = queries.groupBy("embedding").agg(*named(vec_id="min(vec_id)", is_query="true"))
+    # Copies of a vector tie, so its first ids stand for all of them.
     copy = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"
-    indexed = vectors.withColumn("copy", F.expr(copy)).where(f"copy <= {k + 1}").drop("copy")
-    points = materialize(indexed.withColumn("is_query", F.lit(False)).union(queries.withColumn("_", F.lit(True))))
+    indexed = vectors.withColumn("copy", F.expr(copy)).where(f"copy <= {wanted}").drop("copy")
+    points = materialize(indexed.withColumn("is_query", F.lit(False)).unionByName(searches))
 
-    width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
+    width, n_searches = points.selectExpr("coalesce(max(size(embedding)), 1)", "count_if(is_query)").first()
     curves = Curves.draw(_mean_direction(points, width), settings.curves, settings.seed)
     places = _places_along_curves(points, curves)
     truth = _neighbours_of_probes(points, width, k, settings.probes)
     window = _measure_window(places, truth, settings)
 
-    readers, entries = _pages(places, window)
-    bounds = _bound_on_codes(readers, entries, width, k, k * settings.rerank_factor)
-    reranked = _rerank(bounds.where("vec_id IS NOT NULL"), points, width, k)
-    rescored = _score_on_originals(bounds.where("vec_id IS NULL"), entries, points, width, k)
+    readers, entries = _pages(places, window, settings.readers_per_task)
+    bounds = _bound_on_codes(readers, entries, width, wanted, wanted * settings.rerank_factor)
+    reranked = _rerank(bounds.where("vec_id IS NOT NULL"), points, width, wanted)
+    rescored = _score_on_originals(bounds.where("vec_id IS NULL"), entries, points, width, wanted)
     hits = reranked.union(rescored).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    found = materialize(best_hits(hits, k))
+    answers = best_hits(hits, wanted).join(_queries(points), "query_id").select(*named(asked=_digest("query")), *_HIT)
+    askers = queries.select(*named(query_id="vec_id", asked=_digest("embedding")))
+    shared = lookup(askers, answers, ["asked"], spread_by="query_id", how="inner", table_rows=wanted * n_searches)
+    found = materialize(best_hits(shared.where("vec_id <> query_id"), k))
 
     recalled = found.join(truth, ["query_id", "vec_id"], "semi").count()
     logger.info("windows of %d places found %d of the probes' %d neighbours", window, recalled, truth.count())
     return found
 
 
+def _digest(vector: str) -> str:
+    """The same for vectors that group together; adding zero turns a negative zero positive."""
+    return digest(f"to_json(transform({vector}, x -> x + 0D))")
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = as_matrix(vectors, width)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
@@ -155,9 +172,10 @@ def _neighbours_of_probes(points: DataFrame, width: int, k: int, max_probes: int
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _best_of(probe_ids, probes, batch["vec_id"].to_numpy(), _units(batch["embedding"], width), k)
+            yield _best_of(probe_ids, probes, batch["vec_id"].to_numpy(), _units(batch["embedding"], width), k + 1)
 
-    return F.broadcast(materialize(best_hits(points.where("NOT is_query").mapInArrow(brute_force, _HITS), k)))
+    hits = points.where("NOT is_query").mapInArrow(brute_force, _HITS)
+    return F.broadcast(materialize(best_hits(hits.where("vec_id <> query_id"), k)))
 
 
 def _measure_window(places: DataFrame, truth: DataFrame, settings: SearchSettings) -> int:
@@ -168,20 +186,32 @@ def _measure_window(places: DataFrame, truth: DataFrame, settings: SearchSetting
     return max(settings.min_window, int(np.quantile(gaps, settings.recall, method="higher")))
 
 
-def _pages(places: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The queries with each `page` of a curve that their windows touch, and the vectors with the one they are on."""
+def _pages(places: DataFrame, window: int, readers_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The queries with each `page` of a curve that their windows touch, and the vectors with the one they are on.
+
+    The readers of a busy page are dealt into several `share`s, each with its own copy of the page.
+    """
     page_rows = int(np.clip(window, _PAGE_ROWS[0], _PAGE_ROWS[-1]))
     pages = f"explode(sequence(greatest(place - {window}, 0) div {page_rows}, (place + {window}) div {page_rows}))"
     coded = ["curve", "vec_id", "code", "error"]
     readers = places.where("is_query").select(*coded, *named(page=pages))
-    return readers, places.where("NOT is_query").select(*coded, *named(page=f"place div {page_rows}"))
+    entries = places.where("NOT is_query").select(*coded, *named(page=f"place div {page_rows}"))
+    demand = readers.groupBy("curve", "page").agg(*named(shares=f"int(ceil(count(*) / {readers_per_task}))"))
+    busy = materialize(demand.where("shares > 1"))
+    n_busy = busy.count()
+
+    def with_share(side: DataFrame, share: str) -> DataFrame:
+        sized = lookup(side, busy, ["curve", "page"], spread_by="vec_id", table_rows=n_busy).fillna(1, ["shares"])
+        return sized.select(*side.columns, *named(share=share))
+
+    return with_share(readers, "pmod(hash(vec_id), shares)"), with_share(entries, "explode(sequence(0, shares - 1))")
 
 
 def _search_pages(
     readers: DataFrame, entries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     # Both sides come from one frame, and Spark tells their columns apart only once they are named anew.
-    readers, entries = (side.toDF(*side.columns).groupBy("curve", "page") for side in (readers, entries))
+    readers, entries = (side.toDF(*side.columns).groupBy(*_TASK) for side in (readers, entries))
     return readers.cogroup(entries).applyInArrow(search, schema)
 
 
@@ -199,14 +229,13 @@ def _bound_on_codes(readers: DataFrame, entries: DataFrame, width: int, k: int,
         for part in (queries.slice(first, step) for first in range(0, len(queries), step)):
             query_ids, directions, query_errors = _decode(part, width)
             scores, margins = directions @ vectors.T, query_errors[:, None] + (errors + _ROUNDING)
-            others = query_ids[:, None] != vec_ids
-            low, high = np.where(others, scores - margins, -np.inf), scores + margins
-            listed = others & (high >= np.partition(low, -kth, axis=1)[:, [-kth]])
+            low, high = scores - margins, scores + margins
+            listed = high >= np.partition(low, -kth, axis=1)[:, [-kth]]
             crowded = listed.sum(axis=1) > max_listed
             listed[crowded] = np.arange(len(page)) == 0
             query, vector = np.nonzero(listed)
             pairs = [query_ids[query], pa.array(vec_ids[vector], mask=crowded[query]), low[listed], high[listed]]
-            found.append(pa.table([*pairs, part["curve"].take(query), part["page"].take(query)], schema=_ARROW_BOUNDS))
+            found.append(pa.table([*pairs, *part.select(_TASK).take(query).columns], schema=_ARROW_BOUNDS))
         return pa.concat_tables(found)
 
     return stored(_search_pages(readers, entries, search_page, _BOUNDS))
@@ -228,10 +257,10 @@ def _rerank(bounds: DataFrame, points: DataFrame, width: int, k: int) -> DataFra
 
 
 def _score_on_originals(crowded: DataFrame, entries: DataFrame, points: DataFrame, width: int, k: int) -> DataFrame:
-    """For each (query_id, curve, page) of `crowded`, the query's exact k best of that page."""
-    readers = crowded.select("query_id", "curve", "page").join(_queries(points), "query_id")
-    entries = entries.join(crowded.select("curve", "page").distinct(), ["curve", "page"], "semi")
-    entries = entries.select("vec_id", "curve", "page").join(points.where("NOT is_query"), "vec_id")
+    """For each query and page of `crowded`, the query's exact k best of that page."""
+    readers = crowded.select("query_id", *_TASK).join(_queries(points), "query_id")
+    entries = entries.join(crowded.select(*_TASK).distinct(), _TASK, "semi")
+    entries = entries.select("vec_id", *_TASK).join(points.where("NOT is_query"), "vec_id")
 
     def search_page(queries: pa.Table, page: pa.Table) -> pa.Table:
         searches = queries["query_id"].to_numpy(), _units(queries["query"], width)
@@ -261,9 +290,8 @@ def _best_of(
     k, step = min(k, len(vectors)), max(1, _SCORES_AT_ONCE // len(vectors))
     best, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     for first in range(0, len(queries), step):
-        others = query_ids[first : first + step, None] != vec_ids
-        rough = np.where(others, queries[first : first + step] @ vectors.T, -np.inf)
-        possible = others & (rough >= np.partition(rough, -k, axis=1)[:, [-k]] - _ROUNDING)
+        rough = queries[first : first + step] @ vectors.T
+        possible = rough >= np.partition(rough, -k, axis=1)[:, [-k]] - _ROUNDING
         for query, rows in enumerate(map(np.flatnonzero, possible), first):
             exact = _cosines(queries[query], vectors[rows])
             order = np.lexsort((vec_ids[rows], -exact))[:k]

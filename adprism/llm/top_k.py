@@ -5,14 +5,14 @@ Each pass counts a query's scores in the range known to hold its k-th best one,
 narrows that range 512-fold. Once it is a single value, a last pass keeps the scores that reach it.
 """
 
-import math
+import itertools
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from adprism.functions.sql import columns, named
@@ -42,15 +42,18 @@ def top_k_inner_products(
 
     Both inputs are (vec_id, embedding), of which the `finite_vectors` take part; a query never finds its own
     id. A component x counts as floor(`scale` * x), so scores are exact integers, and a shorter vector is
-    filled up with zeros. Vectors so large that a score might not fit in 60 bits are an error.
+    filled up with zeros. An empty input gives no rows. A query and a candidate so large that their score might not
+    fit in 60 bits are an error.
     """
     vectors, queries = (_quantised(frame, scale) for frame in (vectors, queries))
     sizes = [_measure(frame) for frame in (vectors, queries)]
-    (vector_rows, query_rows), widths, norms = zip(*sizes)
-    if not math.prod(norms) < 2**60:
+    (vector_rows, query_rows), widths, longest = zip(*sizes)
+    pairs = itertools.product(*longest)
+    reach = max((vector.norm * query.norm for vector, query in pairs if vector.vec_id != query.vec_id), default=0)
+    if not reach < 2**60:
         raise ValueError("the vectors are too large for 64-bit scores; lower the scale")
     # By Cauchy and Schwarz, the scores lie in a range of this many bits around zero.
-    bits = int(math.prod(norms) * (1 + 1e-9) + 1).bit_length() + 1
+    bits = int(reach * (1 + 1e-9) + 1).bit_length() + 1
 
     spread = min(vectors.sparkSession.sparkContext.defaultParallelism, vector_rows // _MIN_BLOCK_ROWS)
     vector_blocks, query_blocks = max(1 + vector_rows // block_rows, spread), 1 + query_rows // block_rows
@@ -80,10 +83,11 @@ def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     return materialize(finite_vectors(vectors).withColumn("embedding", integers))
 
 
-def _measure(vectors: DataFrame) -> tuple[int, int, float]:
-    norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-    rows, width, longest = vectors.selectExpr("count(*)", "max(size(embedding))", f"max({norm})").first()
-    return rows, width or 0, longest or 0.0
+def _measure(vectors: DataFrame) -> tuple[int, int, list[Row]]:
+    """The rows, the greatest width, and the `vec_id` and `norm` of the two longest vectors."""
+    norm = named(norm="sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))")
+    rows, width = vectors.selectExpr("count(*)", "max(size(embedding))").first()
+    return rows, width or 0, vectors.select("vec_id", *norm).orderBy(F.desc("norm")).take(2)
 
 
 def _own_block(blocks: int) -> Column:
@@ -101,9 +105,9 @@ def _strips(width: int, exact_type: type, queries: pa.Table, vectors: pa.Table)
     vec_ids, candidates = vectors["vec_id"].to_numpy(), as_matrix(vectors["embedding"], width, exact_type)
     for batch in queries.to_batches(max(1, _SCORES_AT_ONCE // max(len(vectors), 1 << _BITS_PER_PASS))):
         query_ids, floors, needed = (batch[name].to_numpy() for name in ("vec_id", "floor", "needed"))
-        scores = (as_matrix(batch["embedding"], width, exact_type) @ candidates.T).astype(np.int64)
+        scores = as_matrix(batch["embedding"], width, exact_type) @ candidates.T
         scores[query_ids[:, None] == vec_ids] = _EXCLUDED
-        yield _Strip(query_ids, floors[:, None], needed[:, None], vec_ids, scores)
+        yield _Strip(query_ids, floors[:, None], needed[:, None], vec_ids, scores.astype(np.int64))
 
 
 def _histograms(bits: int, shift: int, strip: _Strip) -> list[np.ndarray]:

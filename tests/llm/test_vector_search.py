@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adprism.llm import queries
+from adprism.llm import neighbours, queries
 from adprism.llm.hilbert import hilbert_keys
 from adprism.llm.neighbours import SearchSettings, nearest_neighbours
 from adprism.llm.sql import EXACT_TOP_K
@@ -77,6 +77,34 @@ def test_scores_that_would_overflow_are_an_error(spark):
         top_k_inner_products(frame, frame, 1)
 
 
+@pytest.mark.parametrize("size", [5e6, 5e12])
+def test_a_huge_vector_is_answered_if_only_its_score_with_itself_would_overflow(spark, size):
+    frame = embeddings(spark, [(0, [size, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    found = top_k_inner_products(frame, frame.where("vec_id = 0"), 5)
+    assert sorted_rows(found) == [(0, 1, 1, int(size) * 65536), (0, 2, 2, 0)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_neither_copies_of_a_query_nor_the_readers_of_one_page_meet_in_one_task(spark, monkeypatch):
+    generator, groups, search_pages = np.random.default_rng(0), [], neighbours._search_pages
+    vectors = generator.normal(size=(1200, 8))
+    vectors[600:] = vectors[600]
+    strangers = vectors[0] + 1e-6 * generator.normal(size=(600, 8))
+    frame = embeddings(spark, list(enumerate(vectors.tolist())))
+    searches = frame.where("vec_id >= 600").union(embeddings(spark, list(enumerate(strangers.tolist(), start=2000))))
+
+    def watched(readers, *others):
+        groups.extend(readers.groupBy(*neighbours._TASK).count().collect())
+        return search_pages(readers, *others)
+
+    monkeypatch.setattr(neighbours, "_search_pages", watched)
+    monkeypatch.setattr("adprism.operators.keys.MAX_BROADCAST_ROWS", 0)
+    found = sorted_rows(nearest_neighbours(frame, searches, 2, SearchSettings(curves=2, readers_per_task=50)))
+    assert max(group["count"] for group in groups) < 80
+    assert [hit[2] for hit in found[:1200]] == [601, 602, 600, 602] + [600, 601] * 598
+    assert [hit[2] for hit in found[1200::2]] == [0] * 600
+
+
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
 def test_the_hilbert_curve_visits_every_cell_in_unit_steps(axes, bits):
     cells = np.array(list(itertools.product(range(2**bits), repeat=axes)))
