@@ -63,7 +63,7 @@ def judge_urls(
     )
     located = located.withColumn("site", F.nullif(site_name("host"), F.lit("")))
     sites = site_reputation(outcomes, located.select("site"), settings)
-    rated = lookup(located, sites, ["site"], "path", table_rows=sites.count())
+    rated = lookup(located, sites, ["site"], spread_by="to_json(page)", table_rows=sites.count())
 
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(F.col("bad_rate_bound") > settings.max_bad_rate, "block").otherwise("allow")

@@ -7,11 +7,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The commonest public suffixes of more than one label. Pass the whole public suffix list to cover the rest.
-COMPOUND_SUFFIXES = (
-    "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "github.io", "gov.uk", "org.uk",
-)
+# Hosting services whose subdomains have different owners. Pass the whole public suffix list to cover the rest.
+COMPOUND_SUFFIXES = ("blogspot.com", "github.io", "herokuapp.com", "netlify.app", "pages.dev", "vercel.app")
+# Labels that make a public suffix in front of any country code, as in co.uk and com.tw.
+_COUNTRY_SECTORS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 
@@ -47,7 +46,9 @@ def registered_domain(site: Column, compound_suffixes: Collection[str] = COMPOUN
         F.when(F.substring_index(site, ".", -count).isin(*compound_suffixes), F.substring_index(site, ".", -count - 1))
         for count in labels
     )
-    return F.coalesce(F.when(_is_address(site), site), *compound, F.substring_index(site, ".", -2))
+    in_country_sector = F.substring_index(site, ".", -2).rlike(rf"\A(?:{'|'.join(_COUNTRY_SECTORS)})\.[a-z]{{2}}\z")
+    by_rule = F.when(in_country_sector, F.substring_index(site, ".", -3)).otherwise(F.substring_index(site, ".", -2))
+    return F.coalesce(F.when(_is_address(site), site), *compound, by_rule)
 
 
 def public_suffix(domain: Column) -> Column:

@@ -9,7 +9,7 @@ from adprism.llm.reputation import beta_lower_bound, is_junk_page, judge_urls
 from adprism.llm.urls import public_suffix, registered_domain, site_name
 from adprism.operators import keys
 from tests.llm.support import python_steps
-from tests.support import by_key, table, to_pandas
+from tests.support import by_key, session_settings, table, to_pandas
 
 OUTCOMES = "url string, bad boolean"
 
@@ -19,6 +19,67 @@ def outcomes_of(spark, tallies):
     return table(spark, OUTCOMES, [*rows, (None, True), ("no host", True), ("http://unlabelled.org/", None)])
 
 
+def plain_posteriors(tallies):
+    """Each name's beta parameters, level by level, for hosts of three labels that all have pages."""
+
+    def counts(name):
+        return np.sum([tally for host, tally in tallies.items() if f".{host}".endswith(f".{name}") or not name], axis=0)
+
+    pages, bad = counts("")
+    posteriors = {"": (bad + 1, pages - bad + 1)}
+    for labels in (1, 2, 3):
+        names = sorted({".".join(host.split(".")[-labels:]) for host in tallies})
+        parents = [name.partition(".")[2] for name in names]
+        (pages, bad), (all_pages, all_bad) = (np.array(list(map(counts, level))).T for level in (names, parents))
+        noise = np.sum(bad * (1 - bad / pages)) / np.sum(pages - 1)
+        between = np.sum(pages * (bad / pages - all_bad / all_pages) ** 2) - (len(names) - len(set(parents))) * noise
+        signal = between / np.sum(pages * (1 - pages / all_pages))
+        spread = np.clip(signal / (signal + noise), 1 / 201, 1 / 3)
+        for name, parent, own_pages, own_bad in zip(names, parents, pages, bad, strict=True):
+            certainty = sum(posteriors[parent])
+            prior = np.array(posteriors[parent]) / certainty * (1 / (spread + (1 - spread) / (certainty + 1)) - 1)
+            posteriors[name] = tuple(prior + (own_bad, own_pages - own_bad))
+    return posteriors
+
+
+def test_rates_bounds_and_verdicts_equal_a_plain_three_level_posterior(spark):
+    generator, tallies = np.random.default_rng(0), {}
+    for suffix, lean in (("com", -2), ("org", -1), ("xyz", 1)):
+        for domain in range(5):
+            domain_lean = lean + generator.normal()
+            for host in "abcd":
+                pages, rate = int(generator.integers(1, 40)), 1 / (1 + np.exp(-domain_lean - generator.normal() / 2))
+                tallies[f"{host}.site{domain}.{suffix}"] = pages, int(generator.binomial(pages, rate))
+    outcomes, posteriors = outcomes_of(spark, tallies), plain_posteriors(tallies)
+    judged = judge_urls(outcomes.where("url LIKE '%/0'"), outcomes).collect()
+    assert len(judged) == 60 and 5 < sum(page.verdict == "block" for page in judged) < 30
+    for page in judged:
+        alpha, beta = posteriors[page.host]
+        bound = np.quantile(generator.beta(alpha, beta, 100_000), 0.05)
+        assert page.bad_rate == pytest.approx(alpha / (alpha + beta))
+        assert page.bad_rate_bound == pytest.approx(bound, abs=0.01)
+        assert page.verdict == ("block" if bound > 0.5 else "allow") or abs(bound - 0.5) < 0.01
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_that_share_a_path_or_have_no_url_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    url = "CASE WHEN id % 2 = 0 THEN 'http://video.org/watch?v=' || id WHEN id % 4 = 1 THEN 'http://a' || id % 99 END"
+    pages = spark.range(120_000).selectExpr("id", f"{url} AS url", "map(1, id) AS unhashable")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        judged = judge_urls(pages, outcomes_of(spark, {"video.org": (3, 0)}))
+        tasks = judged.selectExpr("verdict", "spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks) == 120_000 and np.bincount(tasks).max() < 25_000
+
+
+def test_the_query_blocks_a_planted_junk_host_and_spares_the_others(spark, sample_dir, folder):
+    junk = [(-n, f"http://win.prizes.xyz/{n}", "<p>$$$ win ### !!!" if n > 2 else "<p>Hi") for n in range(1, 40)]
+    given = queries.read_table(spark, sample_dir, "pages")
+    given.union(table(spark, "page_id long, url string, html string", junk)).write.parquet(f"{folder}/pages.parquet")
+    blocked = queries.url_verdicts(spark, folder).where("rule IS NULL AND verdict = 'block'")
+    assert by_key(blocked, "page_id", "host") == {page_id: "win.prizes.xyz" for page_id, *_ in junk}
+
+
 def test_urls_are_split_and_the_longest_fitting_rule_decides(spark):
     long_host, long_path = "a." * 50_000 + "net", "/es/" + "b" * 10**6
     expected = {
@@ -43,6 +104,9 @@ def test_hosts_belong_to_a_registered_domain_and_a_suffix(spark):
     expected = {
         "user:secret@a.b.shop.com.:8080": ("shop.com", "com"),
         "www.shop.co.uk": ("shop.co.uk", "co.uk"),
+        "www.shop.com.tw": ("shop.com.tw", "com.tw"),
+        "www.shop.tw": ("shop.tw", "tw"),
+        "a.someone.github.io": ("someone.github.io", "github.io"),
         "10.0.0.1:80": ("10.0.0.1", ""),
         "[::1]:80": ("[::1]", ""),
         "localhost": ("localhost", ""),
