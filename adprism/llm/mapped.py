@@ -2,11 +2,13 @@
 
 An ordinary broadcast passes through the application's heap, and every worker unpickles a copy of its own.
 These files are written by the executors, and take room once on each executor however many cores it has.
+A shared folder that is mounted as a path is mapped in place; from any other, Spark copies the files to each executor.
 """
 
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 from pyspark import SparkFiles
@@ -21,13 +23,13 @@ _DIGITS = 8
 
 @dataclass(frozen=True)
 class MappedValues:
-    """Numbered binary values that Spark hands to every executor, including one that replaces a lost one."""
+    """Numbered binary values that reach every executor, including one that replaces a lost one."""
 
-    file_names: tuple[str, ...]
+    uris: tuple[str, ...]
 
     def open(self) -> dict[int, memoryview]:
         """Inside a task: each value by its number, read-only and aligned to eight bytes."""
-        return dict(record for name in self.file_names for record in _records(SparkFiles.get(name)))
+        return dict(record for uri in self.uris for record in _records(_local_path(uri)))
 
 
 def broadcast_mapped(values: DataFrame, total_bytes: int) -> MappedValues:
@@ -40,10 +42,19 @@ def broadcast_mapped(values: DataFrame, total_bytes: int) -> MappedValues:
     # The text writer copies the bytes as they are, and its line end completes the padding.
     records = values.toDF("number", "value").selectExpr(f"string({header} || rpad(value, length(value) | 7, X'00'))")
     records.coalesce(1 + total_bytes // _BYTES_PER_FILE).write.text(folder, compression="none", lineSep="\n")
-    paths = spark.read.text(folder).inputFiles()
-    for path in paths:
-        spark.sparkContext.addFile(path)
-    return MappedValues(tuple(path.rpartition("/")[2] for path in paths))
+    uris = tuple(spark.read.text(folder).inputFiles())
+    for uri in uris:
+        if not _is_mounted(uri):
+            spark.sparkContext.addFile(uri)
+    return MappedValues(uris)
+
+
+def _is_mounted(uri: str) -> bool:
+    return urlparse(uri).scheme == "file"
+
+
+def _local_path(uri: str) -> str:
+    return unquote(urlparse(uri).path) if _is_mounted(uri) else SparkFiles.get(uri.rpartition("/")[2])
 
 
 def _records(path: str) -> Iterator[tuple[int, memoryview]]:

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from adprism.llm.batches import offsets_of, ranges, valid_text
 from adprism.llm.bloom import LogFrequencyFilter
-from adprism.llm.key_counts import MAX_BROADCAST_BYTES, KeyCounts, count_keys, exact_summary, read_exact, text_bytes
+from adprism.llm.key_counts import KeyCounts, count_keys, exact_summary, read_exact, text_bytes
 from adprism.llm.words import chain, find_words
 
+# The most that every executor maps, outside its heap. That is the trigrams of about a gigabyte of text.
+MAX_BROADCAST_BYTES = 512 << 20
+
 _LEAST_BYTES_PER_WORD = 2
 
 
@@ -58,7 +61,8 @@ class NgramModel:
 
         `score` is the model's log10 probability of the text and `base_score` that of its exact unigram
         part alone. Of the `n_tokens` tokens, `n_known` were seen in training. The filter is broadcast if it
-        is within `max_broadcast_bytes`; beyond that the probes are shuffled to it, with the same result.
+        is within `max_broadcast_bytes`; beyond that the probes are shuffled to it, with the same result. A very long
+        text is scored to its end.
         """
         total = self.tokens + smoothing.pseudo_count * (self.distinct_tokens + 1)
         texts = docs.select("doc_id", valid_text("text").alias("text"))
@@ -66,7 +70,7 @@ class NgramModel:
         return self.counts.apply(texts, partial(_score, smoothing, total), returns, max_broadcast_bytes)
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 2, layout: LogFrequencyFilter = LogFrequencyFilter()) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, order: int = 3, layout: LogFrequencyFilter = LogFrequencyFilter()) -> NgramModel:
     """Count the n-grams, up to `order` tokens long, of every `text`. Repeated rows count each time.
 
     Without rows the model knows only the unknown token, which then has probability 1.

@@ -68,7 +68,7 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log probability under a bigram model of the corpus, and under its unigram part."""
+    """Each document's log probability under a trigram model of the corpus, and under its unigram part."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=10)
     model = fit_ngram_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")

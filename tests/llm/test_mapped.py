@@ -10,7 +10,9 @@ VALUES = [bytes(range(256)) * 300, b"\n\r\n", b"\xff\xc3", *(b"\0" * length for
 
 
 @pytest.mark.parametrize("values", [VALUES, []], ids=["awkward", "none"])
-def test_tasks_read_every_value_unchanged_and_aligned(spark, monkeypatch, values):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_tasks_read_every_value_unchanged_and_aligned(spark, monkeypatch, values, mounted):
+    monkeypatch.setattr(mapped, "_is_mounted", lambda uri: mounted)
     monkeypatch.setattr(mapped, "_BYTES_PER_FILE", 1000)
     rows = table(spark, "shard int, summary binary", list(enumerate(values))).repartition(3)
     sent = mapped.broadcast_mapped(rows, sum(map(len, values)))

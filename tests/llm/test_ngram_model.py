@@ -75,7 +75,7 @@ def test_repeated_and_unnamed_rows_are_scored_each_even_by_a_model_of_nothing(sp
 def test_the_query_has_exact_unigram_scores_and_beats_them_on_held_out_text(spark, sample_dir):
     texts = by_key(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     scored = to_pandas(queries.ngram_scores(spark, sample_dir))
-    counts = brute_force.ngram_counts(scored.doc_id[~scored.held_out].map(texts), 2)
+    counts = brute_force.ngram_counts(scored.doc_id[~scored.held_out].map(texts), 3)
     total, held_out = brute_force.unigram_total(counts), scored[scored.held_out]
 
     def expected(order):
@@ -83,5 +83,5 @@ def test_the_query_has_exact_unigram_scores_and_beats_them_on_held_out_text(spar
 
     assert len(scored) == len(texts) and set(scored.train_tokens) == {scored.n_tokens[~scored.held_out].sum()}
     assert held_out.base_score.tolist() == pytest.approx(expected(1))
-    assert held_out.score.sum() == pytest.approx(sum(expected(2)), rel=0.01)
-    assert held_out.score.sum() > held_out.base_score.sum()
+    assert held_out.score.sum() == pytest.approx(sum(expected(3)), rel=0.01)
+    assert held_out.score.sum() > sum(expected(2)) > held_out.base_score.sum()
