@@ -96,6 +96,13 @@ def place_pieces(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
     return matched.where("rank - first_rank BETWEEN 0 AND pieces - 1").select("piece.*", *place)
 
 
+def place_with_ids(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
+    """`place_pieces` for pieces that carry their `ids`, which stay out of the ranking and are joined back once."""
+    numbered = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    placed = place_pieces(numbered.drop("ids"), max_length)
+    return placed.join(numbered.select("_piece", "ids"), "_piece").drop("_piece")
+
+
 def _plan_by_rank_range(histogram: Mapping[int, int], max_length: int) -> pa.Table:
     """The planned slots, once for each range of ranks that they serve."""
     plan = array("q")

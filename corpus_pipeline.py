@@ -1,20 +1,29 @@
 """From raw documents to packed training sequences: language, toxicity and duplicate filters, then packing.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and learns what it
-needs from the documents that it is given. The filters return those rows unchanged or not at all.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and learns what it needs from
+the documents that it is given. Every stage reads whole texts of any length and gives no rows for an empty table. The
+filters return rows unchanged or not at all, whatever further columns they have and however those are named.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adprism.llm.language import fit_language_model, keep_identified
 from adprism.llm.near_duplicates import drop_near_duplicates
-from adprism.llm.queries import WORD_TOKENIZER, packing_manifest, read_table, tokenizer_path
+from adprism.llm.packing import build_sequences, place_with_ids
+from adprism.llm.pieces import cut_pieces
+from adprism.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, WORD_TOKENIZER, read_table, tokenizer_path
 from adprism.llm.toxicity import drop_toxic, fit_toxicity_model
-from adprism.workspace import stored
+from adprism.sources.folders import files_fingerprint, read_text, write_text
+from adprism.sources.tables import is_staged, stage_table, staged_path, table_path
+from adprism.workspace import new_run_folder
+
+logger = logging.getLogger(__name__)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not even half in one language.
+    """Drop texts that are null, have no letter, or are not even half in one language. Repeated rows fare alike.
 
     Languages are learned from the rows that have a `lang`. If none has, every text with a letter stays.
     """
@@ -22,18 +31,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose nearest examples in `labels` make them toxic. Without toxic examples, every row stays."""
+    """Drop texts whose nearest examples in `labels` make them toxic. Repeated rows fare alike.
+
+    A null or empty text has no neighbours to convict it, and a row without an id is scored but teaches nothing.
+    Without toxic examples, every row stays.
+    """
     return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies. Texts without words are copies of nothing."""
+    """Keep one row, with the least id, of each group of copies, repeated rows included.
+
+    Texts that are null or have no words are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces in sequences. A null or empty text is just the end id."""
-    return packing_manifest(docs, tokenizer_path(WORD_TOKENIZER))
+    """Tokenize every row, and give each piece of `ids` its place in a sequence. Other columns are left behind.
+
+    A null or empty text is just the end id, and a repeated row is packed again.
+    """
+    pieces = cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_LENGTH, by_word=True)
+    return place_with_ids(pieces, SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -44,9 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as a Parquet table of its stage's name, and read again.
+
+    The tables go to `output_dir`, by default a new folder in the shared scratch space. A stage that an earlier run
+    finished there, from the same files, is not run again.
+    """
+    folder, docs = output_dir or new_run_folder(spark), read_table(spark, sf_dir, "documents")
+    inputs = " ".join(files_fingerprint(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    for name, stage in STAGES:
+        record = f"{folder}/stages/{name}"
+        if is_staged(spark, folder, name) and read_text(spark, record) == inputs:
+            logger.info("%s is up to date", name)
+        else:
+            write_text(spark, record, "running")
+            stage_table(stage(spark, docs, sf_dir), folder, name)
+            write_text(spark, record, inputs)
+        inputs = staged_path(spark, folder, name)
+        docs = spark.read.parquet(inputs)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """`run`, and then join the pieces into the table `sequences`, with one padded training sequence a row."""
+    return stage_table(build_sequences(run(spark, sf_dir, output_dir), SEQUENCE_LENGTH), output_dir, "sequences")

@@ -1,17 +1,29 @@
+import os
+import shutil
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adprism.llm.queries import read_table
+from adprism.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, WORD_TOKENIZER, read_table, tokenizer_path
+from adprism.sources.tables import staged_path
 from adprism.workspace import stored
 from tests.llm import brute_force
-from tests.support import table, to_pandas
+from tests.support import by_key, table, to_pandas
+
+
+def labels_of(spark, folder, toxic):
+    return read_table(spark, folder, "labels").where(f"toxic = {toxic}")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    # Made-up rows: without text, without letters, without an id, and repeated.
+    # Made-up rows: without text, without letters, without an id, repeated, very long, and a near copy of that.
+    long = " ".join(to_pandas(docs.where("lang = 'en'").join(labels_of(spark, sample_dir, 0), "doc_id")).text) * 3
     made_up = [(-1, None), (-2, ""), (-3, "12 + 34"), (None, "The and of the"), *[(-4, "And the of that with")] * 2]
+    made_up += [(-6, long), (-5, f"{long} and the")]
     docs = docs.unionByName(table(spark, "doc_id long, text string", made_up), allowMissingColumns=True)
     outputs = [docs.withColumns({name: F.lit("mine") for name in ("score", "toxic", "digest", "length")})]
     for _, stage in corpus_pipeline.STAGES:
@@ -25,6 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert stays[labels.toxic == 0].mean() > 0.99 and stays[labels.toxic == 1].mean() < 0.3
     groups = clean.assign(group=brute_force.linked_groups(clean.text.tolist())).groupby("group").doc_id.min()
     assert sorted(distinct.doc_id.fillna(-9)) == sorted(groups.fillna(-9))
+    assert {-6, -5} <= set(clean.doc_id) and -5 not in set(distinct.doc_id)
+    assert packed.length[packed.doc_id == -6].sum() > len(long.split()) > 50_000
     assert sorted(packed.doc_id[packed.start == 0].fillna(-9)) == sorted(distinct.doc_id.fillna(-9))
 
 
@@ -33,3 +47,39 @@ def test_a_corpus_without_text_gives_no_pieces(spark, folder, rows):
     table(spark, "doc_id long, text string, lang string", rows).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, toxic int", []).write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_stopped_run_resumes_and_its_sequences_read_back_to_the_kept_documents(spark, tmp_path, folder, monkeypatch):
+    for name in ("documents", "labels"):
+        shutil.copyfile(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+    started, stop_at = [], {"near_duplicates"}
+
+    def watched(name, stage):
+        def run(*given):
+            started.append(name)
+            if name in stop_at:
+                raise RuntimeError(f"stopped at {stop_at.pop()}")
+            return stage(*given)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*entry) for entry in corpus_pipeline.STAGES])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.write_sequences(spark, folder, f"{folder}/out")
+    sequences = corpus_pipeline.write_sequences(spark, folder, f"{folder}/out").collect()
+    assert started == ["language_id", "toxicity", "near_duplicates", "near_duplicates", "packing"]
+
+    pieces = {}
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == SEQUENCE_LENGTH
+        pieces |= {(doc_id, start): ids[offset : offset + length] for offset, length, doc_id, start in row.segments}
+    kept = by_key(spark.read.parquet(staged_path(spark, f"{folder}/out", "near_duplicates")), "doc_id", "text")
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    expected = [[*tokenizer.encode(kept[doc], add_special_tokens=False).ids, END_OF_DOCUMENT] for doc in sorted(kept)]
+    assert [token for key in sorted(pieces) for token in pieces[key]] == [token for ids in expected for token in ids]
+
+    os.utime(tmp_path / "labels.parquet", (1, 1))
+    stop_at.add("language_id")
+    with pytest.raises(RuntimeError, match="stopped at language_id"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
