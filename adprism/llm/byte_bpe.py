@@ -42,7 +42,7 @@ class ByteBpe:
     """A tokenizer without special tokens, from a rank file that only the application has to be able to open.
 
     A null text counts as empty, and null ids as none. Ids that are null or not in the vocabulary decode
-    to nothing.
+    to nothing. A text of any length is encoded whole, and each row on its own.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:

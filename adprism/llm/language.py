@@ -62,7 +62,8 @@ class LanguageModel:
 
         The score is the expected share of the text's words that are in that language. Spans are
         (start, stop, lang) in code points. Ties go to the language first in the alphabet. A text that is null
-        or has no letter is `und` with score 0, and so is every text if no language was learned.
+        or has no letter is `und` with score 0, and so is every text if no language was learned. A very long text is
+        read to its end.
         """
         returns = f"struct<lang: string, score: double, spans: {_SPANS}>"
         if not self.languages:

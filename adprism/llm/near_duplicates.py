@@ -46,7 +46,8 @@ def near_duplicate_groups(
     `component_digest` that of the group's first row, and `typical_digest` that of its most typical one.
 
     A text that is null or has no word is linked to nothing. Rows that repeat an id or have none are documents
-    like any other, and a group without any id has a null `component_id`. Other columns are ignored.
+    like any other, and a group without any id has a null `component_id`. Other columns are ignored. Very long
+    texts are compared whole, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", text_digest("text").alias("digest"), valid_text("text").alias("text"))
     rows = materialize(keyed.select("doc_id", "digest"))

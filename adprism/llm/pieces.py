@@ -36,7 +36,7 @@ def cut_pieces(
     A piece has its `doc_id`, the number of ids before it (`start`), its `length`, its document's
     `doc_tokens`, and its `ids` as little-endian unsigned 32-bit integers. A null or empty text is one piece
     with just the end id, and a repeated row gives its pieces again. Special tokens that a text spells out
-    are ordinary text.
+    are ordinary text. A very long text loses nothing: it just has more pieces.
 
     `tokenizer_path` is a `tokenizers` JSON file that only the application has to be able to open. If that
     tokenizer splits at white space and drops it, set `by_word`: each distinct word is then encoded once.

@@ -1,6 +1,8 @@
 """The two languages here are made up."""
 
+import functools
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from adprism.llm import queries
 from adprism.llm.crf import forward_backward
-from adprism.llm.language import TrainingSample, fit_language_model, keep_identified
+from adprism.llm.language import LanguageModel, TrainingSample, fit_language_model, keep_identified
+from adprism.llm.words import chain
 from tests.llm.support import documents, prose, python_steps
 from tests.support import by_key, table, to_pandas
 
@@ -48,6 +51,34 @@ def test_forward_backward_equals_summing_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+def plain_scores(crf, word):
+    """A word's summed weights: its n-grams of up to three characters, its affixes of up to four, and the lexicon."""
+    padded = f" {word} "
+    parts = [padded[start : start + size] for size in (1, 2, 3) for start in range(len(padded) - max(size - 1, 1))]
+    parts += {affix for size in (4, 5) if size <= len(padded) for affix in (padded[:size], padded[-size:])}
+    rows = [functools.reduce(chain, map(ord, part), np.ones(1, np.uint64))[0] >> 47 for part in parts]
+    listed = dict(zip(crf.lexicon.to_pylist(), crf.listed, strict=False)).get(word, np.zeros(2))
+    return crf.spelling_weights[rows].sum(axis=0) + listed @ crf.lexicon_weights
+
+
+def test_the_tagger_equals_plain_features_summed_over_all_labellings(spark, model):
+    generator = np.random.default_rng(3)
+    texts = [prose(generator, size, "ba ba ba kö lo x") for size in range(1, 9)] + ["ba x", "y"]
+    for text, found in zip(texts, identify(spark, model, texts), strict=True):
+        scores = np.array([plain_scores(model.crf, word) for word in text.split()], float)
+        paths = np.array(list(itertools.product(range(2), repeat=len(scores))))
+        moves = model.crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        south = np.average(paths.mean(axis=1), weights=np.exp(scores[range(len(scores)), paths].sum(axis=1) + moves))
+        assert found.lang == ("south" if south > 0.5 else "north")
+        assert found.score == pytest.approx(max(south, 1 - south), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blank = {name: 0 * getattr(model.crf, name) for name in ("spelling_weights", "lexicon_weights", "transitions")}
+    (found,) = identify(spark, LanguageModel(spark, model.languages, replace(model.crf, **blank)), ["ñilo köter"])
+    assert (found.lang, found.score) == ("north", 0.5)
+
+
 def test_only_labelled_texts_with_letters_teach_and_languages_tend_to_continue(model):
     assert model.languages == ["north", "south"]
     assert np.diag(model.crf.transitions).min() > np.diag(model.crf.transitions[::-1]).max() + 1
