@@ -30,6 +30,11 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A name such as has-sidebar or tag-social tells something about an element, but not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category|layout)[-_]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\W\d]*+(?:(?:reader |user )?comments?|leave a (?:comment|reply)|commentaires|comentarios|kommentare)[\W\d]*+"
+)
 _COMMAS = ",،、，"
 
 # The shares of a paragraph's points that go to its nearest containers.
@@ -38,7 +43,9 @@ _SHORTEST_FULL_PARAGRAPH = 25
 _CHARACTERS_PER_POINT = 100
 _DECLARED_ARTICLE_BONUS = 3
 _CONTENT_NAME_BONUS = 1.5
+_TITLE_BONUS = 1.5
 _SIBLING_SHARE = 0.2
+_LEAST_SIBLING_SCORE = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 2 / 3
 _LONGEST_FORM_TEXT = 500
@@ -64,7 +71,7 @@ def extract_main_text(html: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
 
 
 def _is_article(element: Element) -> bool:
@@ -120,7 +127,7 @@ def _without_furniture(page: Page) -> Page:
     titles = _totals(page, ((element, 1) for element in page.elements if element.tag == "h1"))
     articles = _totals(page, ((element, 1) for element in page.elements if _is_article(element)))
     content = _within(page, lambda element: _is_article(element) or _is_main(element))
-    root = page.elements[0]
+    root, comment_sections = page.elements[0], _headed_as_comments(page)
 
     def is_furniture(element: Element) -> bool:
         words, has_most_prose = _words(element.names), 2 * prose[element] > prose[root]
@@ -130,7 +137,7 @@ def _without_furniture(page: Page) -> Page:
             return element not in content and words.isdisjoint(_CONTENT_WORDS - {"main"})
         if titles[element] and has_most_prose:
             return False
-        if not words.isdisjoint(_COMMENT_WORDS):
+        if element in comment_sections or not words.isdisjoint(_COMMENT_WORDS):
             return True
         if has_most_prose and articles[element] == articles[root] and not mains[root]:
             is_page_form = element.tag == "form" and prose[element] > max(_LONGEST_FORM_TEXT, 0.9 * prose[root])
@@ -141,6 +148,14 @@ def _without_furniture(page: Page) -> Page:
     return _without(page, is_furniture)
 
 
+def _headed_as_comments(page: Page) -> set[Element]:
+    """The elements whose first child is a heading that announces comments."""
+    first_child = {element.parent: element for element in reversed(page.elements)}
+    headings = (block for block in page.blocks if block.element.tag in HEADINGS)
+    announcing = (block.element for block in headings if _COMMENTS_HEADING.fullmatch(block.text))
+    return {heading.parent for heading in announcing if first_child[heading.parent] is heading}
+
+
 def _without_link_lists(page: Page) -> Page:
     """Cut the menus that nothing marks as such: mostly links, without one full paragraph of prose or the title."""
     densities = _link_densities(page)
@@ -175,6 +190,8 @@ def _scores(page: Page, densities: dict[Element, float]) -> dict[Element, float]
             points[container] += earned * share
             if (container := nearest[container.parent]) is None:
                 break
+    for container in {nearest[block.element] for block in page.blocks if block.element.tag == "h1"}:
+        points[container] *= _TITLE_BONUS
     reached = (element for element in page.elements if element in points)
     return {element: points[element] * _bonus(element) * (1 - densities[element]) for element in reached}
 
@@ -192,20 +209,32 @@ def _article_parts(page: Page) -> set[Element]:
     best = max(scores, key=scores.get)
     lineage = _lineage(best)
     article = next(filter(_is_article, lineage), None)
-    if article is not None:
-        top, bar = article, scores[best]
-    else:
-        n_blocks = _totals(page, ((block.element, 1) for block in page.blocks))
-        top = [element for element in filter(_is_container, lineage) if n_blocks[element] == n_blocks[best]][-1]
-        bar = _SIBLING_SHARE * scores[best]
+    # An element that only wraps another stands for it among its siblings.
+    n_blocks, core = _totals(page, ((block.element, 1) for block in page.blocks)), {}
+    for element in filter(_is_container, reversed(page.elements)):
+        core.setdefault(element, element)
+        if n_blocks[element] == n_blocks[element.parent] and _is_container(element.parent):
+            core[element.parent] = core[element]
+    top = article or [element for element in lineage if core.get(element) is core[best]][-1]
+    titles = _totals(page, ((block.element, 1) for block in page.blocks if block.element.tag == "h1"))
+    parents = {element.parent for element in page.elements}
+    boxes = Counter(element.parent for element in parents - {None} if _is_container(element))
 
     def continues(sibling: Element) -> bool:
+        if titles[sibling] and not titles[top]:
+            return n_blocks[sibling] == titles[sibling] or not _is_container(sibling)
         if densities.get(sibling, 1) > _PROSE_LINK_DENSITY:
             return False
         if article is not None:
-            return sibling.tag == "h1" or (_is_article(sibling) and scores.get(sibling, 0) >= _SIBLING_SHARE * bar)
-        is_alike = (sibling.tag, sibling.names) == (top.tag, top.names) and (top.names or top.tag == "section")
-        return bool(is_alike) or not _is_container(sibling) or scores.get(sibling, 0) >= bar
+            return _is_article(sibling) and scores.get(sibling, 0) >= _SIBLING_SHARE * scores[best]
+        if not _is_container(sibling):
+            return True
+        if (sibling.tag, sibling.names) == (top.tag, top.names):
+            if top.names or top.tag == "section" or parents.isdisjoint([top, sibling]):
+                return True
+        # A series of boxes is a feed of comments or teasers rather than running text.
+        is_strong = scores.get(core[sibling], 0) >= max(_SIBLING_SHARE * scores[best], _LEAST_SIBLING_SCORE)
+        return is_strong and boxes[core[sibling]] < 2
 
     return {top, *(element for element in page.elements if element.parent is top.parent and continues(element))}
 

@@ -40,6 +40,10 @@ LAYOUTS = {
     f"<template>{RANT}</template><noscript>{RANT}</noscript><!-- {RANT} -->",
     "scripts": f'<title>Daily</title><style>p{{}}</style><script>x = "</div>{RANT}"</script><div>{STORY}</div>',
     "unclosed": f"<div><h1>Flood</h2><p><b>{ONE}<br><p>{TWO}</b></span><p>Ok.",
+    "unnamed comments": f"<div>{STORY}</div><div>{f'<div><div>Ann</div><p>{TWO}</div>' * 6}</div><div>{ONE}</div>",
+    "announced comments": f"<div>{STORY}<div><h3>12 Comments</h3>{RANT * 3}</div></div>",
+    "title apart": f'<div class="with-sidebar"><div><h1>Flood</h1></div><div><p>{ONE}<p>{TWO}<p>Ok.</div></div>',
+    "bare divisions": f"<div><div>Flood</div><div>{ONE}<br>{TWO}</div><div>Ok.</div></div>",
     "no container": STORY,
 }
 
@@ -49,6 +53,11 @@ def test_only_the_article_is_kept(layout):
     assert extract_main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+def test_a_strong_sibling_continues_the_article():
+    page = f'<div class="a">{RANT * 2}</div><div class="b">{ONE}</div><div class="c"><div>{RANT}</div></div>'
+    assert extract_main_text(page) == "\n".join([RANT[3:-5]] * 3)
+
+
 def test_all_kinds_of_block_inside_the_article_stay_in_order():
     parts = "<ul><li>a<li>b<ol><li>c</ol></ul>loose<blockquote>d</blockquote><pre> e\n  f</pre>"
     parts += "<table><tr><td>g<td>h</table>"
