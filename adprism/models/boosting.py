@@ -5,11 +5,11 @@ MLlib's `GBTRegressor` does likewise, but has no L2 penalty, takes its bins from
 models share their passes.
 
 The number of trees is chosen on held-out rows without withholding any from the model: a twin of it grows
-alongside on four fifths of the rows, and both stop once the twin no longer improves on the other fifth.
+alongside on four fifths of the rows, and the model is cut where the twin did best on the other fifth.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sampling import seeded_uniform
-from adprism.functions.sql import named
-from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix
+from adprism.functions.sql import array, named
+from adprism.models.passes import TrainingRows, cached_rows, in_slices, spread_by_key, task_count, to_matrix, to_vectors
 from adprism.operators.ordering import value_ranks
+from adprism.workspace import materialize
 
 _MIN_TASK_ROWS = 20_000
 # No bin is above this cut, so a node that has it sends every row to the left.
@@ -85,7 +86,7 @@ def prediction(ensemble: Ensemble, features: str = "features") -> Column:
 
     @F.arrow_udf("double")
     def predict(vectors: pa.Array) -> pa.Array:
-        parts = [_predict(ensemble, to_matrix(rows).T.copy()) for rows in in_blocks(vectors)]
+        parts = [_predict(ensemble, to_matrix(rows).T.copy()) for rows in in_slices(vectors)]
         return pa.array(np.concatenate(parts))
 
     return predict(features)
@@ -99,19 +100,18 @@ def fit_ensembles(
     offsets = np.cumsum([0, *(np.isfinite(edges).sum(axis=1) + 1)])
     labels = [goal.label for goal in goals] * 2
 
-    def to_block(batch: pa.RecordBatch) -> Block:
-        by_feature = zip(edges, to_matrix(batch["features"]).T, strict=True)
-        return {
-            "bins": np.array([np.searchsorted(own, values) for own, values in by_feature], np.uint8),
-            "residuals": np.array([batch[label].to_numpy() for label in labels]),
-            "held_out": batch["held_out"].to_numpy(zero_copy_only=False),
-        }
-
-    inputs = ["features", *sorted(set(labels)), *named(held_out=f"{seeded_uniform(seed, key)} <= {_HELD_OUT_SHARE}")]
-    with Blocks(examples, key, inputs, to_block, task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)) as rows:
-        means = rows.aggregate(lambda block: block["residuals"].sum(axis=1)) / n_rows
+    @F.arrow_udf("binary")
+    def binned(vectors: pa.Array) -> pa.Array:
+        bins = np.array(list(map(np.searchsorted, edges, to_matrix(vectors).T)), np.uint8)
+        return pa.array(map(bytes, bins.T), pa.binary())
+
+    n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
+    state = named(residuals=array(labels), held_out=f"{seeded_uniform(seed, key)} <= {_HELD_OUT_SHARE}")
+    table = spread_by_key(examples, key, n_tasks).select(binned("features").alias("bins"), *state)
+    with cached_rows(table, n_tasks) as rows:
+        (sums,) = rows.total(lambda batch: [to_matrix(batch["residuals"]).sum(axis=0)], [(len(labels),)])
         fits = [
-            _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(float(means[slot]), params))
+            _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(sums[slot] / n_rows, params))
             for slot, goal in enumerate([*goals, *goals])
         ]
         ensembles = [fits[goal].ensemble.trees(0, size) for goal, size in enumerate(_boost(rows, fits, params))]
@@ -121,8 +121,8 @@ def fit_ensembles(
     return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
 
-def _boost(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams) -> list[int]:
-    """Grow the models, which are followed by their twins, and return how many trees each one got."""
+def _boost(rows: TrainingRows, fits: Sequence[_Fit], params: BoostingParams) -> list[int]:
+    """Grow the models, which are followed by their twins, and return how many trees each one keeps."""
     errors = [[] for fit in fits if fit.is_twin]
     for tree in range(params.n_trees):
         first = tree - tree % _TREES_PER_UPDATE
@@ -134,8 +134,9 @@ def _boost(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams) -> list[i
         if not fits:
             break
         if tree + 1 == first + _TREES_PER_UPDATE:
-            rows.update(partial(_with_trees_taken_off, recent))
-    return list(map(len, errors))
+            rows = _with_trees_taken_off(recent, rows)
+    unfinished = {fit.slot for fit in fits}
+    return [len(own) if goal in unfinished else max(int(np.argmin(own)), 1) for goal, own in enumerate(errors)]
 
 
 def _bin_edges(examples: DataFrame, n_bins: int) -> np.ndarray:
@@ -163,15 +164,21 @@ def _unsplit_trees(base: float, params: BoostingParams) -> Ensemble:
     return Ensemble(base, np.zeros(nodes, np.int32), np.full(nodes, _NO_SPLIT, np.uint8), np.zeros(leaves))
 
 
-def _grow_last_trees(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams) -> list[float]:
+def _grow_last_trees(rows: TrainingRows, fits: Sequence[_Fit], params: BoostingParams) -> list[np.ndarray]:
     """Fill in the last tree of each fit, and return its held-out squared error before that tree.
 
     Passes count only left children, since a right one holds the rest of its parent.
     """
-    histograms, errors = rows.aggregate(partial(_statistics, fits, 0))
+
+    def measure(level: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        shapes = [shape for fit in fits for shape in ((2, _left_nodes(level), fit.offsets[-1]), ())]
+        totals = rows.total(partial(_statistics, fits, level), shapes)
+        return totals[0::2], totals[1::2]
+
+    histograms, errors = measure(0)
     for level in range(params.depth):
         if level:
-            lefts, _ = rows.aggregate(partial(_statistics, fits, level))
+            lefts, _ = measure(level)
             histograms = [_interleaved(left, parent - left) for left, parent in zip(lefts, histograms, strict=True)]
         for (_, _, offsets, trees), histogram in zip(fits, histograms, strict=True):
             features, cuts, (sums, counts) = _best_splits(histogram, offsets, params)
@@ -181,26 +188,42 @@ def _grow_last_trees(rows: Blocks, fits: Sequence[_Fit], params: BoostingParams)
     return errors
 
 
-def _with_trees_taken_off(fits: Sequence[_Fit], block: Block) -> Block:
-    residuals = block["residuals"].copy()
+def _with_trees_taken_off(fits: Sequence[_Fit], rows: TrainingRows) -> TrainingRows:
+    """The new residuals are stored, so a lost executor does not replay the earlier trees."""
+
+    def take_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in in_slices(batch)):
+            residuals = to_vectors(_current_residuals(fits, part, _bins(part)).T)
+            yield pa.record_batch({"bins": part["bins"], "residuals": residuals, "held_out": part["held_out"]})
+
+    return replace(rows, frame=materialize(rows.frame.mapInArrow(take_off, rows.frame.schema.toNullable())))
+
+
+def _bins(rows: pa.RecordBatch) -> np.ndarray:
+    """With a row per feature."""
+    packed = b"".join(rows["bins"].to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, np.uint8).reshape(len(rows), -1).T.copy()
+
+
+def _current_residuals(fits: Sequence[_Fit], rows: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
+    residuals = to_matrix(rows["residuals"]).T.copy()
     for fit in fits:
-        residuals[fit.slot] -= _predict(fit.ensemble, block["bins"])
-    return {**block, "residuals": residuals}
+        residuals[fit.slot] -= _predict(fit.ensemble, bins)
+    return residuals
 
 
-def _statistics(fits: Sequence[_Fit], level: int, block: Block) -> tuple[list[np.ndarray], list[float]]:
+def _statistics(fits: Sequence[_Fit], level: int, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Per fit: residual sums and row counts by (which of the two, left node, cell), and the held-out squared error."""
-    histograms, errors, bins = [], [], block["bins"]
-    all_residuals = _with_trees_taken_off(fits, block)["residuals"]
+    bins, held_out = _bins(rows), rows["held_out"].to_numpy(zero_copy_only=False)
+    all_residuals = _current_residuals(fits, rows, bins)
     for slot, is_twin, offsets, trees in fits:
         (reached,) = _descend(trees.features[-1:], trees.cuts[-1:], bins, level)
-        chosen = np.flatnonzero((reached % 2 == 0) & ~(block["held_out"] & is_twin))
-        n_features, n_cells, n_nodes = len(offsets) - 1, offsets[-1], max(2**level // 2, 1)
+        chosen = np.flatnonzero((reached % 2 == 0) & ~(held_out & is_twin))
+        n_features, n_cells = len(offsets) - 1, offsets[-1]
         cells = (bins[:n_features, chosen] + offsets[:-1, None] + reached[chosen] // 2 * n_cells).ravel()
-        sums = np.bincount(cells, np.tile(all_residuals[slot, chosen], n_features), n_nodes * n_cells)
-        histograms.append(np.array([sums, np.bincount(cells, minlength=len(sums))], float).reshape(2, n_nodes, -1))
-        errors.append(np.square(all_residuals[slot, block["held_out"]]).sum())
-    return histograms, errors
+        sums = np.bincount(cells, np.tile(all_residuals[slot, chosen], n_features), _left_nodes(level) * n_cells)
+        yield np.array([sums, np.bincount(cells, minlength=len(sums))], float)
+        yield np.square(all_residuals[slot, held_out]).sum()
 
 
 def _best_splits(
@@ -233,6 +256,10 @@ def _nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def _left_nodes(level: int) -> int:
+    return max(2**level // 2, 1)
+
+
 def _descend(features: np.ndarray, cuts: np.ndarray, by_feature: np.ndarray, levels: int) -> np.ndarray:
     """For each tree and row, which node the row reaches after so many levels, counted from the left."""
     reached = np.zeros((len(features), by_feature.shape[1]), np.uint8)

@@ -71,7 +71,7 @@ class TextEncoder:
         rank = min(max_components, len(vocabulary) - 1, corpus.size - 1)
         if rank < 1:
             return cls(vocabulary, np.zeros((0, len(vocabulary))))
-        with vocabulary.blocks(corpus, _MIN_TASK_ROWS) as rows:
+        with vocabulary.training_rows(corpus, _MIN_TASK_ROWS) as rows:
             return cls(vocabulary, truncated_svd(rows, len(vocabulary), rank, seed))
 
     @property

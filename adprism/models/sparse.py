@@ -7,7 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from adprism.models.blocks import Block
+# The `shape` of X, and the `rows`, `columns` and `values` of its cells in row order.
+Block = dict[str, np.ndarray]
+
+SPARSE_ROW = "struct<terms: array<int>, weights: array<double>>"
 
 _TILE_CELLS = 1_000_000
 
@@ -69,6 +72,23 @@ def tfidf_block(rows: np.ndarray, term_ids: np.ndarray, n_rows: int, idf: np.nda
     }
 
 
+def to_sparse_rows(block: Block) -> pa.StructArray:
+    """A column of the type `SPARSE_ROW`."""
+    offsets = np.searchsorted(block["rows"], np.arange(block["shape"][0] + 1)).astype(np.int32)
+    fields = block["columns"].astype(np.int32), block["values"]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, f) for f in fields], ["terms", "weights"])
+
+
+def to_block(rows: pa.RecordBatch, width: int) -> Block:
+    """From rows with the fields of `SPARSE_ROW` as their columns."""
+    return {
+        "shape": np.array([len(rows), width]),
+        "rows": np.repeat(np.arange(len(rows)), rows["terms"].value_lengths()),
+        "columns": rows["terms"].flatten().to_numpy(),
+        "values": rows["weights"].flatten().to_numpy(),
+    }
+
+
 def project(block: Block, vectors: np.ndarray) -> np.ndarray:
     """vectors @ X.T: for each vector over the terms, its dot product with each text."""
     return _multiply(vectors, block["values"], block["columns"], block["rows"], block["shape"][0])

@@ -6,10 +6,11 @@ It takes a handful of passes over the rows, where MLlib's Lanczos solver takes o
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 
-from adprism.models.blocks import Block, Blocks
 from adprism.models.convergence import NotConvergedError
-from adprism.models.sparse import dense_tiles, project
+from adprism.models.passes import TrainingRows
+from adprism.models.sparse import dense_tiles, project, to_block
 
 _SPARE_DIRECTIONS = 20
 # The basis has settled once X'X maps only a small share of its leading directions out of it. On a flat spectrum
@@ -21,7 +22,7 @@ _NEGLIGIBLE_LEAK = 1e-4
 _RANK_TOLERANCE = 1e-12
 
 
-def truncated_svd(rows: Blocks, width: int, rank: int, seed: int, max_passes: int = 100) -> np.ndarray:
+def truncated_svd(rows: TrainingRows, width: int, rank: int, seed: int, max_passes: int = 100) -> np.ndarray:
     """The `rank` leading right singular vectors, one per row.
 
     Vectors beyond the matrix's rank are zero. Each one's largest entry is positive, which fixes its sign.
@@ -30,8 +31,8 @@ def truncated_svd(rows: Blocks, width: int, rank: int, seed: int, max_passes: in
     basis = _orthonormal(np.random.default_rng(seed).standard_normal((min(rank + _SPARE_DIRECTIONS, width), width)))
     peak = 0.0
     for _ in range(max_passes):
-        # Single precision halves what travels to and from every task, and is ample for finding a subspace.
-        image = rows.aggregate(partial(_gram_image, basis=basis.astype(np.float32))).astype(float)
+        # Single precision halves what travels to every task, and is ample for finding a subspace.
+        (image,) = rows.total(partial(_gram_image, basis=basis.astype(np.float32)), [basis.shape])
         within = np.linalg.eigvalsh(basis @ image.T)[-rank:].sum()
         overall = np.sqrt(np.linalg.eigvalsh(image @ image.T)[-rank:].clip(0)).sum()
         basis = _orthonormal(_orthonormal(image))
@@ -42,7 +43,8 @@ def truncated_svd(rows: Blocks, width: int, rank: int, seed: int, max_passes: in
     else:
         raise NotConvergedError("the text components", max_passes)
 
-    energies, rotation = np.linalg.eigh(rows.aggregate(partial(_projected_gram, basis=basis)))
+    (gram,) = rows.total(partial(_projected_gram, basis=basis), [(len(basis), len(basis))])
+    energies, rotation = np.linalg.eigh(gram)
     found = min(rank, np.count_nonzero(energies > _RANK_TOLERANCE * energies.max()))
     vectors = np.zeros((rank, width))
     vectors[:found] = rotation.T[::-1][:found].copy() @ basis
@@ -56,13 +58,13 @@ def _orthonormal(vectors: np.ndarray) -> np.ndarray:
     return (directions / np.sqrt(lengths.clip(1e-15 * lengths.max()))).T @ vectors
 
 
-def _gram_image(block: Block, basis: np.ndarray) -> np.ndarray:
+def _gram_image(rows: pa.RecordBatch, basis: np.ndarray) -> list[np.ndarray]:
     image, part = np.zeros_like(basis), np.empty_like(basis)
-    for tile in dense_tiles(block):
+    for tile in dense_tiles(to_block(rows, basis.shape[1])):
         image += np.matmul(basis @ tile.T, tile, out=part)
-    return image
+    return [image]
 
 
-def _projected_gram(block: Block, basis: np.ndarray) -> np.ndarray:
-    projected = project(block, basis)
-    return projected @ projected.T
+def _projected_gram(rows: pa.RecordBatch, basis: np.ndarray) -> list[np.ndarray]:
+    projected = project(to_block(rows, basis.shape[1]), basis)
+    return [projected @ projected.T]

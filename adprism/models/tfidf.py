@@ -4,6 +4,7 @@ MLlib's `CountVectorizer` breaks ties at the vocabulary cut arbitrarily, and its
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from adprism.functions.sql import columns, named
 from adprism.functions.text import character_ngrams, padded_words, words
-from adprism.models.blocks import Block, Blocks, in_blocks, task_count, to_matrix, to_vectors
-from adprism.models.sparse import find_ngrams, find_words, tfidf_block
+from adprism.models.passes import TrainingRows, cached_rows, in_slices, spread_by_key, task_count, to_matrix, to_vectors
+from adprism.models.sparse import SPARSE_ROW, Block, find_ngrams, find_words, tfidf_block, to_sparse_rows
 from adprism.sources.schemas import ddl
 from adprism.sources.tables import read_staged, stage_table
 
@@ -96,11 +97,17 @@ class Vocabulary:
         find, terms, idf = self.rule.find, self.terms["term"], self.terms["idf"].to_numpy()
         return lambda texts: tfidf_block(*find(texts, terms), len(texts), idf)
 
-    def blocks(self, corpus: Corpus, min_task_rows: int) -> Blocks:
-        """The corpus's weights as sparse blocks to fit a model on."""
-        weigh, texts = self._weigher(), named(text=self.rule.searchable(corpus.text))
-        n_tasks = task_count(corpus.frame.sparkSession, corpus.size, min_task_rows)
-        return Blocks(corpus.frame, corpus.key, texts, lambda batch: weigh(batch["text"]), n_tasks)
+    def training_rows(self, corpus: Corpus, min_task_rows: int) -> AbstractContextManager[TrainingRows]:
+        """Each text's `terms` and `weights`, cached to fit a model on."""
+        weigh, n_tasks = self._weigher(), task_count(corpus.frame.sparkSession, corpus.size, min_task_rows)
+
+        @F.arrow_udf(SPARSE_ROW)
+        def weighted(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([to_sparse_rows(weigh(part)) for part in in_slices(texts)])
+
+        texts = spread_by_key(corpus.frame, corpus.key, n_tasks)
+        rows = texts.select(weighted(F.expr(self.rule.searchable(corpus.text))).alias("row"))
+        return cached_rows(rows.select("row.*"), n_tasks)
 
     def embedding(self, text: str, embed: Callable[[Block], np.ndarray]) -> Column:
         """An array per text, from a function that maps a sparse block to a matrix with a column per text."""
@@ -108,7 +115,7 @@ class Vocabulary:
 
         @F.arrow_udf("array<double>")
         def embedded(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([to_vectors(embed(weigh(part)).T) for part in in_blocks(texts)])
+            return pa.concat_arrays([to_vectors(embed(weigh(part)).T) for part in in_slices(texts)])
 
         return embedded(F.expr(self.rule.searchable(text)))
 

@@ -73,7 +73,7 @@ def test_a_flat_spectrum_settles_and_too_few_passes_are_an_error(spark):
     corpus = corpus_of(spark, [" ".join(f"w{generator.randrange(900):03}" for _ in range(6)) for _ in range(900)])
     vocabulary = Vocabulary.fit(corpus, WORDS)
     weights = weight_matrix(vocabulary, corpus)
-    with vocabulary.blocks(corpus, 1000) as rows:
+    with vocabulary.training_rows(corpus, 1000) as rows:
         components = truncated_svd(rows, len(vocabulary), 20, seed=0)
         with pytest.raises(NotConvergedError, match="in 2 iterations"):
             truncated_svd(rows, len(vocabulary), 20, seed=0, max_passes=2)
