@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 _SUCCESS = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -24,7 +25,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getModificationTime()
 
 
@@ -36,20 +37,20 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def write_text(spark: SparkSession, path: str, line: str) -> None:
     """Write a file of one line, without a Spark job."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(f"{line}\n".encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The line that `write_text` wrote; None if the file is missing or was cut off."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
@@ -59,7 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -67,7 +68,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """Those of the `children` that pass `is_complete`."""
-    file_system, markers = _locate(spark, f"{folder}/*/{_SUCCESS}")
+    file_system, markers = locate(spark, f"{folder}/*/{_SUCCESS}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
 
 

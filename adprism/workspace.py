@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adprism.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +43,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """`materialize` as compressed Parquet, for wide rows of which most readers need a few columns."""
+    """`materialize` as compressed Parquet, for wide rows of which most readers need a few columns.
+
+    The folder that this makes is removed when the application exits.
+    """
     path = new_run_folder(frame.sparkSession)
     frame.write.parquet(path, compression="zstd")
+    file_system, made = locate(frame.sparkSession, path)
+    file_system.deleteOnExit(made)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
