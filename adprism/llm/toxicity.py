@@ -111,11 +111,9 @@ def fit_toxicity_model(
     voters = _Voters(*(listed[name].to_numpy() for name in _Voters._fields))
     known = Labels(voters.toxic / voters.examples, 1 / _group_sizes(listed["sketch"].combine_chunks()))
 
-    number = F.arrow_udf(lambda ids: pa.array(np.searchsorted(voters.doc_id, ids), pa.int32()), "int")
-    examples = sample.select(number("doc_id").alias("number"), "text")
-    postings = send_postings(examples, known, settings.scaling)
+    postings = send_postings(sample, known, settings.scaling)
     index = per_worker(spark, lambda: ExampleIndex(dict(sorted(postings.open().items())).values(), len(known.toxic)))
-    votes = _votes_of_the_others(examples, index, voters, settings)
+    votes = _votes_of_the_others(sample, index, voters, settings)
     return ToxicityModel(index, voters, _calibrate(votes, known), settings)
 
 
@@ -131,7 +129,8 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySetti
     within = labelled.join(F.broadcast(filled.where(f"filled <= {settings.max_example_bytes}")), "doc_id", "semi")
     totals = named(doc_id="min(doc_id)", examples="count(*)", toxic="count_if(toxic)")
     distinct = within.groupBy(*named(digest=digest("text"))).agg(*totals).drop("digest")
-    return labelled.drop("toxic").join(F.broadcast(distinct), "doc_id")
+    numbered = distinct.select("*", *named(number="row_number() OVER (ORDER BY doc_id) - 1"))
+    return labelled.drop("toxic").join(F.broadcast(numbered), "doc_id")
 
 
 def _min_hashes(text: str) -> Column:
