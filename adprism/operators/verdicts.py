@@ -25,17 +25,21 @@ _BANDS = ("wide", "narrow")
 _REPORT = {**of_type("string", "verdict", "gap_band"), **of_type("bigint", "band_pairs", "pairs", "decided", "correct")}
 
 
-def verdict_accuracy(
-    scored: DataFrame, verdict_gaps: Mapping[str, float] = VERDICT_GAPS, min_gap: float = CLEAR_GAP
-) -> DataFrame:
+def verdict_accuracy(scored: DataFrame) -> DataFrame:
+    """`accuracy_by_lead` for the three verdicts that drafts are given."""
+    return accuracy_by_lead(scored, {**VERDICT_GAPS, NO_VERDICT: 0})
+
+
+def accuracy_by_lead(scored: DataFrame, verdict_gaps: Mapping[str, float], min_gap: float = CLEAR_GAP) -> DataFrame:
     """The candidate pairs among copies (offering_type, ctr, combined), by verdict and by width of their CTR gap.
 
+    `verdict_gaps` has the least lead in score of each verdict, one of them 0.
     A pair is `decided` if its copies differ in both score and CTR, and `correct` if the two agree on the better one.
     Copies without a score are in no pair. The counts are exact.
     """
     located = scored.where("combined IS NOT NULL").withColumns(columns(tenths="bigint(rint(10 * combined))"))
     cells = materialize(located.groupBy("offering_type", "ctr", "tenths").agg(*named(n="count(*)")))
-    widest_first = sorted({**verdict_gaps, NO_VERDICT: 0}.items(), key=lambda entry: -entry[1])
+    widest_first = sorted(verdict_gaps.items(), key=lambda entry: -entry[1])
     least_leads = {verdict: math.ceil(round(10 * gap, 6)) for verdict, gap in widest_first}
     leads = sorted({-math.inf, *least_leads.values(), *(1 - lead for lead in least_leads.values())})
     at_least = _pairs_leading_by(cells, leads, min_gap)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adprism.functions.sql import named
 from adprism.jobs import holdout
 from adprism.jobs import ranking as ranking_jobs
 from adprism.jobs import validation as jobs
@@ -9,11 +10,14 @@ from adprism.operators import evaluation, pairs, validation, votes
 from adprism.operators.copies import TARGETS
 from adprism.operators.keys import with_every_label
 from adprism.operators.panel import with_panel_scores
+from adprism.operators.verdicts import accuracy_by_lead
 from adprism.plans.dataset import Dataset
 from adprism.sources.files import write_personas
 from adprism.workspace import materialize, new_run_folder
 
 _BY_TARGET = ["target"]
+# The least lead, in score points, of each band. The verdicts' own gaps are among them.
+_LEAD_BANDS = (0, 1, 3, 5, 8, 12)
 
 
 def candidate_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +130,14 @@ def recalibrate_persona_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recalibrate_persona_panel(spark, folder, data_dir, folder)
 
 
+def panel_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the panel's favourite of two past copies really won, by its lead: the basis for the verdicts' gaps."""
+    data = Dataset(spark, data_dir)
+    scored = with_panel_scores(data.copies, "copy_key", data.raw("personas"))
+    bands = accuracy_by_lead(scored, {str(lead): lead for lead in _LEAD_BANDS})
+    return bands.select(*named(min_lead="int(verdict)"), "gap_band", "pairs", "decided", "correct", "accuracy")
+
+
 def backtest_draft_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often clear, lean and too-close verdicts on pairs of held-out copies favour the one that really won."""
     data = Dataset(spark, data_dir)
