@@ -12,7 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,11 +109,12 @@ class KeyCounts:
             return pa.Table.from_batches([finish(batch, described, counts[positions])])
 
         # Batches follow from the rows' content, so a repeated task asks the same questions.
-        batch = F.pmod(F.xxhash64(*frame.columns), F.lit(1 + text_bytes(frame) // SLICE_BYTES)).cast("int")
-        batches = frame.withColumn("batch", batch).groupBy("batch")
-        questions = batches.applyInArrow(ask, "batch int, shard int, keys binary")
-        answers = questions.groupBy("shard").cogroup(self.table.groupBy("shard")).applyInArrow(answer, answer_schema)
-        return batches.cogroup(answers.groupBy("batch")).applyInArrow(gather, returns)
+        n_batches = 1 + text_bytes(frame) // SLICE_BYTES
+        batch = F.pmod(F.xxhash64(*frame.columns), F.lit(n_batches)).cast("int")
+        batches = _grouped(frame.withColumn("batch", batch), "batch", n_batches)
+        questions = _grouped(batches.applyInArrow(ask, "batch int, shard int, keys binary"), "shard", shards)
+        answers = questions.cogroup(_grouped(self.table, "shard", shards)).applyInArrow(answer, answer_schema)
+        return batches.cogroup(_grouped(answers, "batch", n_batches)).applyInArrow(gather, returns)
 
 
 def count_keys(
@@ -151,7 +152,14 @@ def count_keys(
         yield pa.RecordBatch.from_pylist([{"shard": shard[0].as_py(), **summarise(*_add_up(parts))}], arrow_schema)
 
     runs = frame.select("text").mapInArrow(count_task, "shard int, keys binary, counts binary")
-    return KeyCounts(materialize(runs.groupBy("shard").applyInArrow(merge_shard, returns)), shards, describe, read)
+    merged = _grouped(runs, "shard", shards).applyInArrow(merge_shard, returns)
+    return KeyCounts(materialize(merged), shards, describe, read)
+
+
+def _grouped(frame: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Groups have a bounded size. With at least a partition for each, so have tasks, however large the corpus is."""
+    is_enough = n_groups <= int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (frame if is_enough else frame.repartition(n_groups, key)).groupBy(key)
 
 
 def exact_summary(keys: np.ndarray, counts: np.ndarray) -> bytes:

@@ -49,6 +49,7 @@ def test_a_roomy_filter_gives_the_exact_model_by_broadcast_and_by_shuffle(spark)
     docs = documents(spark, texts).withColumns({name: F.lit("clash") for name in ("batch", "score", "shard")})
     scored = sorted_rows(model.score(docs))
     assert scored == sorted_rows(model.score(docs, max_broadcast_bytes=0))
+    assert model.counts.table.rdd.getNumPartitions() == model.counts.shards
     for text, (_, n_tokens, n_known, *scores) in zip(texts, scored, strict=True):
         tokens = [*brute_force.words(text), brute_force.END]
         assert (n_tokens, n_known) == (len(tokens), sum((token,) in counts for token in tokens))
