@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 
 _GOES_ON, _ENDS_PIECE = b" ."
 _FILTER_BITS_PER_PHRASE = 64
-_COUNTS = "lang string, phrase string, count long"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -101,20 +102,31 @@ def frequent_ngrams(
 
     The empty phrase, of size 0, counts all words. A-Z are lower-cased, and words are joined by one space.
     """
-    dictionary = stored(parse_dictionary(texts, max(max_words - 1, 1), settings))
+    dictionary = _stored_without_shuffle(parse_dictionary(texts, max(max_words - 1, 1), settings))
     levels, admitted = [], None
     for size in range(1, max_words + 1):
         if levels:
             admitted = _phrase_filter(levels[-1], size - 1, settings.max_filter_bytes)
-        partial_counts = dictionary.mapInArrow(partial(_count_ngrams, size=size, admitted=admitted), _COUNTS)
-        counts = partial_counts.groupBy("lang", "phrase").agg(*named(count="sum(count)"))
-        frequent = counts.where(f"count >= {min_count}")
-        levels.append(stored(frequent.select("*", *named(size=f"if(phrase = '', 0, {size})"))))
+        counted = dictionary.mapInArrow(partial(_count_ngrams, size=size, admitted=admitted), "key string, count long")
+        frequent = counted.groupBy("key").agg(*named(count="sum(count)")).where(f"count >= {min_count}")
+        parts = frequent.select(*named(lang=r"split(key, '\t', 2)[1]", phrase=r"split(key, '\t', 2)[0]"), "count")
+        levels.append(_stored_without_shuffle(parts.select("*", *named(size=f"if(phrase = '', 0, {size})"))))
         if admitted is not None:
             admitted.unpersist()
     return reduce(DataFrame.union, levels)
 
 
+def _stored_without_shuffle(frame: DataFrame) -> DataFrame:
+    """`stored`, with Spark freeing the shuffle at once. Otherwise those of all sizes could lie on disk together."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(frame)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
@@ -177,5 +189,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch], size: int, admitted: Broadc
 
 
 def _summed(langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> list[pa.RecordBatch]:
-    grouped = pa.table({"lang": langs, "phrase": phrases, "n": counts}).group_by(["lang", "phrase"], use_threads=False)
+    """Counts by one `key`, which shuffles smaller than two columns. A phrase never holds the tab that follows it."""
+    keys = pc.binary_join_element_wise(phrases, langs.cast(pa.string()), "\t", null_handling="skip")
+    grouped = pa.table({"key": keys, "n": counts}).group_by("key", use_threads=False)
     return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
