@@ -1,10 +1,13 @@
 import datetime
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
 from adprism.jobs import holdout
+from adprism.models.boosting import BoostingParams
+from adprism.models.ranker import CopyRanker
 from adprism.operators.offerings import win_rates_by_offering
 from adprism.plans.dataset import Dataset
 from adprism.plans.sql import load_sql
@@ -87,7 +90,9 @@ def test_offerings_rank_by_size_and_a_missing_score_has_no_wins(spark):
     }
 
 
-def test_the_planted_feature_carries_the_skill_and_drops_follow_from_the_written_scores(spark, folder):
+def test_the_planted_feature_carries_the_skill_and_drops_follow_from_the_written_scores(spark, folder, monkeypatch):
+    # Without noise, growth would go on to the last tree, although the first already has the order right.
+    monkeypatch.setattr(CopyRanker, "fit", partial(CopyRanker.fit, params=BoostingParams(n_trees=5)))
     stage_planted_ads(spark, folder, 150)
     report = to_pandas(holdout.explain_copy_ranker(spark, folder, folder)).set_index("feature_group")
     assert report.importance_rank.idxmin() == "fmt" and report.mean_drop["fmt"] > 0.7
