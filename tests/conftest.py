@@ -2,12 +2,17 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from adprism.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import AS_IF_LARGE, session_settings, write_raw_tables
 
+# Property tests share the machine with Spark, so how long one example takes says nothing about it.
+settings.register_profile("beside spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("beside spark")
+
 SETTINGS_FOR_TINY_DATA = {
     "spark.sql.shuffle.partitions": "4",
     "spark.buffer.pageSize": "1m",
