@@ -15,7 +15,7 @@ _BLOCKS = PARAGRAPHS | GROUPS | _SECTIONS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE = frozenset("html head body".split())
 _NOT_PROSE = frozenset(
-    "title script style noscript template iframe object svg canvas audio video button select textarea label".split()
+    "title script style noscript template iframe object svg canvas audio video button select textarea".split()
 )
 
 # Start tags that end an open element: which ones they end, unless one of the last kind was opened inside it.

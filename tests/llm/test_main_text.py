@@ -39,7 +39,7 @@ LAYOUTS = {
     "hidden": f'<div hidden>{RANT}</div><div style="DISPLAY: none">{RANT}</div><div>{STORY}</div>'
     f"<template>{RANT}</template><noscript>{RANT}</noscript><!-- {RANT} -->",
     "scripts": f'<title>Daily</title><style>p{{}}</style><script>x = "</div>{RANT}"</script><div>{STORY}</div>',
-    "unclosed": f"<div><h1>Flood</h2><p><b>{ONE}<br><p>{TWO}</b></span><p>Ok.",
+    "unclosed": f"<div><label><h1>Flood</h2><p><b>{ONE}<br><p>{TWO}</b></span><p>Ok.",
     "unnamed comments": f"<div>{STORY}</div><div>{f'<div><div>Ann</div><p>{TWO}</div>' * 6}</div><div>{ONE}</div>",
     "announced comments": f"<div>{STORY}<div><h3>12 Comments</h3>{RANT * 3}</div></div>",
     "title apart": f'<div class="with-sidebar"><div><h1>Flood</h1></div><div><p>{ONE}<p>{TWO}<p>Ok.</div></div>',
