@@ -94,7 +94,9 @@ def nearest_neighbours(
     truth = _neighbours_of_probes(points, width, k, settings.probes)
     window = _measure_window(places, truth, settings)
 
-    readers, entries = _pages(places, window, settings.readers_per_task)
+    readers, entries = _pages(places, window)
+    if n_searches > settings.readers_per_task:
+        readers, entries = _split_busy_pages(readers, entries, settings.readers_per_task)
     bounds = _bound_on_codes(readers, entries, width, wanted, wanted * settings.rerank_factor)
     reranked = _rerank(bounds.where("vec_id IS NOT NULL"), points, width, wanted)
     rescored = _score_on_originals(bounds.where("vec_id IS NULL"), entries, points, width, wanted)
@@ -186,23 +188,25 @@ def _measure_window(places: DataFrame, truth: DataFrame, settings: SearchSetting
     return max(settings.min_window, int(np.quantile(gaps, settings.recall, method="higher")))
 
 
-def _pages(places: DataFrame, window: int, readers_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The queries with each `page` of a curve that their windows touch, and the vectors with the one they are on.
-
-    The readers of a busy page are dealt into several `share`s, each with its own copy of the page.
-    """
+def _pages(places: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The queries with each `page` of a curve that their windows touch, and the vectors with the one they are on."""
     page_rows = int(np.clip(window, _PAGE_ROWS[0], _PAGE_ROWS[-1]))
     pages = f"explode(sequence(greatest(place - {window}, 0) div {page_rows}, (place + {window}) div {page_rows}))"
-    coded = ["curve", "vec_id", "code", "error"]
+    coded = ["curve", "vec_id", "code", "error", *named(share="0")]
     readers = places.where("is_query").select(*coded, *named(page=pages))
     entries = places.where("NOT is_query").select(*coded, *named(page=f"place div {page_rows}"))
+    return readers, entries
+
+
+def _split_busy_pages(readers: DataFrame, entries: DataFrame, readers_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the readers of a busy page into several values of `share`, each with its own copy of the page."""
     demand = readers.groupBy("curve", "page").agg(*named(shares=f"int(ceil(count(*) / {readers_per_task}))"))
     busy = materialize(demand.where("shares > 1"))
     n_busy = busy.count()
 
     def with_share(side: DataFrame, share: str) -> DataFrame:
         sized = lookup(side, busy, ["curve", "page"], spread_by="vec_id", table_rows=n_busy).fillna(1, ["shares"])
-        return sized.select(*side.columns, *named(share=share))
+        return sized.withColumn("share", F.expr(share)).drop("shares")
 
     return with_share(readers, "pmod(hash(vec_id), shares)"), with_share(entries, "explode(sequence(0, shares - 1))")
 
