@@ -81,12 +81,12 @@ def nearest_neighbours(
     """
     vectors, queries = (finite_vectors(frame).where("exists(embedding, x -> x != 0)") for frame in (vectors, queries))
     # Copies of a query share one search, for one hit more, since each of them has to leave out its own id.
-    wanted, queries = k + 1, materialize(queries)
+    wanted, queries = k + 1, stored(queries)
     searches = queries.groupBy("embedding").agg(*named(vec_id="min(vec_id)", is_query="true"))
     # Copies of a vector tie, so its first ids stand for all of them.
     copy = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"
     indexed = vectors.withColumn("copy", F.expr(copy)).where(f"copy <= {wanted}").drop("copy")
-    points = materialize(indexed.withColumn("is_query", F.lit(False)).unionByName(searches))
+    points = stored(indexed.withColumn("is_query", F.lit(False)).unionByName(searches))
 
     width, n_searches = points.selectExpr("coalesce(max(size(embedding)), 1)", "count_if(is_query)").first()
     curves = Curves.draw(_mean_direction(points, width), settings.curves, settings.seed)
@@ -104,7 +104,7 @@ def nearest_neighbours(
     answers = best_hits(hits, wanted).join(_queries(points), "query_id").select(*named(asked=_digest("query")), *_HIT)
     askers = queries.select(*named(query_id="vec_id", asked=_digest("embedding")))
     shared = lookup(askers, answers, ["asked"], spread_by="query_id", how="inner", table_rows=wanted * n_searches)
-    found = materialize(best_hits(shared.where("vec_id <> query_id"), k))
+    found = stored(best_hits(shared.where("vec_id <> query_id"), k))
 
     recalled = found.join(truth, ["query_id", "vec_id"], "semi").count()
     logger.info("windows of %d places found %d of the probes' %d neighbours", window, recalled, truth.count())
@@ -177,7 +177,7 @@ def _neighbours_of_probes(points: DataFrame, width: int, k: int, max_probes: int
             yield _best_of(probe_ids, probes, batch["vec_id"].to_numpy(), _units(batch["embedding"], width), k + 1)
 
     hits = points.where("NOT is_query").mapInArrow(brute_force, _HITS)
-    return F.broadcast(materialize(best_hits(hits.where("vec_id <> query_id"), k)))
+    return F.broadcast(stored(best_hits(hits.where("vec_id <> query_id"), k)))
 
 
 def _measure_window(places: DataFrame, truth: DataFrame, settings: SearchSettings) -> int:
@@ -250,7 +250,7 @@ def _rerank(bounds: DataFrame, points: DataFrame, width: int, k: int) -> DataFra
     merged = bounds.groupBy("query_id", "vec_id").agg(*named(low="max(low)", high="max(high)"))
     to_beat = F.expr(f"nth_value(low, {k}) OVER (PARTITION BY query_id ORDER BY low DESC)")
     possible = merged.withColumn("to_beat", to_beat).where("to_beat IS NULL OR high >= to_beat")
-    shortlist = materialize(possible.select("query_id", "vec_id"))
+    shortlist = stored(possible.select("query_id", "vec_id"))
     pairs = lookup(shortlist, points.where("NOT is_query"), ["vec_id"], "query_id").join(_queries(points), "query_id")
 
     @F.arrow_udf("double")
