@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -42,7 +43,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `names` are its class, id and item property."""
+    """A block element. `names` are its class, id and item property, and its tag if that is a custom one."""
 
     tag: str
     parent: "Element | None"
@@ -65,9 +66,12 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
-def parse_page(html: str) -> Page:
-    """The visible prose of a page, with character references decoded and white space collapsed."""
-    builder, position = _PageBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+def parse_page(html: str, hides_inline: Callable[[str], bool] = lambda names: False) -> Page:
+    """The visible prose of a page, with character references decoded and white space collapsed.
+
+    Inline elements leave no trace in the tree, so `hides_inline` decides by their names whose text to leave out.
+    """
+    builder, position = _PageBuilder(hides_inline), int(html.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -100,8 +104,9 @@ def _kind(tag: str) -> str:
 
 
 class _PageBuilder:
-    def __init__(self) -> None:
+    def __init__(self, hides_inline: Callable[[str], bool]) -> None:
         root = Element("body", None)
+        self._hides_inline = hides_inline
         self.page = Page([root], [])
         self._stack = [_Open("body", root, True, False, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
@@ -117,7 +122,7 @@ class _PageBuilder:
             ended, shield = (max(map(self._innermost, kinds)) for kinds in _ENDS_OPEN[tag])
             if ended > shield:
                 self._close_from(ended)
-        if is_block := tag in _BLOCKS:
+        if is_block := tag in _BLOCKS or ("-" in tag and not self._is_in_sentence()):
             if not self._stack[-1].is_hidden or self._stack[self._innermost("p")].is_hidden:
                 self._close_from(self._innermost("p"))
             if tag in PARAGRAPHS and self._stack[-1].kind == "h1":
@@ -125,11 +130,12 @@ class _PageBuilder:
 
         outer = self._stack[-1]
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        names = _names(tag, given)
         is_hidden = outer.is_hidden or tag in _NOT_PROSE or _is_hidden(given)
+        is_hidden = is_hidden or (not is_block and self._hides_inline(names))
         block = outer.block
         if is_block and not is_hidden:
             self.end_block()
-            names = " ".join(given[name] for name in ("class", "id", "itemprop") if name in given)
             block = Element(tag, outer.block, names, given.get("role", "").lower())
             self.page.elements.append(block)
         self._places[_kind(tag)].append(len(self._stack))
@@ -147,7 +153,7 @@ class _PageBuilder:
 
     def add_text(self, source: str) -> None:
         inside = self._stack[-1]
-        if source and not inside.is_hidden:
+        if source and not inside.is_hidden and (self._run or not source.isspace()):
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", source))
             self._run.append(text)
             if inside.is_link:
@@ -158,6 +164,9 @@ class _PageBuilder:
             self.page.blocks.append(Block(self._stack[-1].block, text, self._link_size / len(text)))
         self._run, self._link_size = [], 0
 
+    def _is_in_sentence(self) -> bool:
+        return bool(self._run) or self._stack[-1].block.tag in PARAGRAPHS
+
     def _innermost(self, kind: str) -> int:
         """Its place on the stack; 0 if none is open."""
         places = self._places[kind]
@@ -172,6 +181,13 @@ class _PageBuilder:
             self._places[self._stack.pop().kind].pop()
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """A heading's id is left out, since it only repeats the heading's own words."""
+    telling = ("class", "itemprop") if tag in HEADINGS else ("class", "id", "itemprop")
+    names = [attributes[name] for name in telling if name in attributes]
+    return " ".join([tag, *names] if "-" in tag else names)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

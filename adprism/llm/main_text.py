@@ -6,9 +6,10 @@ container is kept, together with those siblings that read like more of the same.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,19 +23,26 @@ _FURNITURE_ROLES = frozenset(
     "navigation banner complementary contentinfo dialog alert alertdialog menu menubar search toolbar".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond responses".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie
-    cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    overlay pager pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adsense adsbygoogle advert adverts advertisement advertising".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer foot footer gdpr login logo masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# These also name parts of articles, so they count only away from the title.
+_OUTLYING_WORDS = frozenset("aside discussion rail side".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Words that are unmistakable even in a name without separators, such as rightsidebar.
+_GLUED_WORD = re.compile(r"sidebar|footer|breadcrumb|newsletter|(?:menu|nav|comments)(?![a-z])")
 # A name such as has-sidebar or tag-social tells something about an element, but not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|is|tag|category|layout)[-_]\S*")
 _COMMENTS_HEADING = re.compile(
     r"(?i)[\W\d]*+(?:(?:reader |user )?comments?|leave a (?:comment|reply)|commentaires|comentarios|kommentare)[\W\d]*+"
+    r"|\d++ (?:responses?|reply|replies)\W*+"
 )
+_ADVERT_LABEL = re.compile(r"(?i)\W*+(?:advertisement|sponsored|publicité|publicidad|anzeige|werbung)\W*+")
+_LINK_SEPARATORS = "|·•"
 _COMMAS = ",،、，"
 
 # The shares of a paragraph's points that go to its nearest containers.
@@ -49,6 +57,8 @@ _LEAST_SIBLING_SCORE = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 2 / 3
 _LONGEST_FORM_TEXT = 500
+_LONGEST_BYLINE = 60
+_SHORTEST_FEED = 3
 
 
 def main_text(html: Column | str) -> Column:
@@ -62,7 +72,8 @@ def main_text(html: Column | str) -> Column:
 
 def extract_main_text(html: str) -> str:
     """`main_text` of one page."""
-    page = _without_link_lists(_without_furniture(parse_page(html)))
+    page = _without_furniture(parse_page(html, hides_inline=_names_an_advert))
+    page = _without_feeds(_without_link_lists(_without_stray_lines(page)))
     if not page.blocks:
         return ""
     kept = _within(page, _article_parts(page).__contains__)
@@ -71,7 +82,12 @@ def extract_main_text(html: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
+    names = _DESCRIPTIVE_NAME.sub("", names)
+    return frozenset(map(str.lower, _NAME_WORD.findall(names) + _GLUED_WORD.findall(names)))
+
+
+def _names_an_advert(names: str) -> bool:
+    return not _words(names).isdisjoint(_ADVERT_WORDS)
 
 
 def _is_article(element: Element) -> bool:
@@ -82,6 +98,10 @@ def _is_main(element: Element) -> bool:
     return "main" in (element.tag, element.role)
 
 
+def _has_only_content_names(element: Element) -> bool:
+    return bool(words := _words(element.names)) and words <= _CONTENT_WORDS
+
+
 def _is_container(element: Element) -> bool:
     return element.tag not in PARAGRAPHS and element.tag not in GROUPS
 
@@ -128,6 +148,10 @@ def _without_furniture(page: Page) -> Page:
     articles = _totals(page, ((element, 1) for element in page.elements if _is_article(element)))
     content = _within(page, lambda element: _is_article(element) or _is_main(element))
     root, comment_sections = page.elements[0], _headed_as_comments(page)
+    named_content = (element for element in page.elements if _has_only_content_names(element))
+    wrappers = {element.parent for element in named_content if 2 * prose[element] > prose[root]}
+    stories = (element for element in titles if _is_container(element) and prose[element] > _CHARACTERS_PER_POINT)
+    beside_story = {element.parent for element in stories}
 
     def is_furniture(element: Element) -> bool:
         words, has_most_prose = _words(element.names), 2 * prose[element] > prose[root]
@@ -141,19 +165,97 @@ def _without_furniture(page: Page) -> Page:
             return True
         if has_most_prose and articles[element] == articles[root] and not mains[root]:
             is_page_form = element.tag == "form" and prose[element] > max(_LONGEST_FORM_TEXT, 0.9 * prose[root])
-            if articles[element] == 1 or is_page_form:
+            is_named_wrapper = element in wrappers and not titles[root] and not words.isdisjoint(_CONTENT_WORDS)
+            if articles[element] == 1 or is_page_form or is_named_wrapper:
                 return False
+        if not words.isdisjoint(_OUTLYING_WORDS) and element not in content and words.isdisjoint(_CONTENT_WORDS):
+            if not titles[element] and element.parent in beside_story:
+                return True
         return element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
 
     return _without(page, is_furniture)
 
 
 def _headed_as_comments(page: Page) -> set[Element]:
-    """The elements whose first child is a heading that announces comments."""
-    first_child = {element.parent: element for element in reversed(page.elements)}
+    """What a heading announces as comments: the element that it opens, or else all its later siblings.
+
+    Those siblings stay if no prose precedes them, or if a heading of the same or a higher rank follows: then it was
+    only a count under the title, or a chapter of the article.
+    """
     headings = (block for block in page.blocks if block.element.tag in HEADINGS)
-    announcing = (block.element for block in headings if _COMMENTS_HEADING.fullmatch(block.text))
-    return {heading.parent for heading in announcing if first_child[heading.parent] is heading}
+    announcing = {block.element: block.element.tag for block in headings if _COMMENTS_HEADING.fullmatch(block.text)}
+    if not announcing:
+        return set()
+    n_blocks = _totals(page, ((block.element, 1) for block in page.blocks))
+    for element in reversed(page.elements[1:]):
+        if element in announcing and n_blocks[element.parent] == 1:
+            announcing[element.parent] = announcing.pop(element)
+
+    first_child = {element.parent: element for element in reversed(page.elements)}
+    found, tails = {heading.parent for heading in announcing if first_child[heading.parent] is heading}, {}
+    opening = _first_places(page)
+    prose_before = [0, *accumulate(_reads_as_prose(block) and block.element.tag != "h1" for block in page.blocks)]
+    for element in page.elements[1:]:
+        tail = tails.get(element.parent)
+        if element in announcing and prose_before[opening[element]] > prose_before[opening[element.parent]]:
+            tails.setdefault(element.parent, []).append(element)
+        elif tail and element.tag in HEADINGS and element.tag <= announcing[tail[0]]:
+            del tails[element.parent]
+        elif tail:
+            tail.append(element)
+    return found.union(*tails.values())
+
+
+def _without_stray_lines(page: Page) -> Page:
+    """Cut the labels of adverts, and bars of links such as 'Share | Print | Mail'."""
+
+    def is_stray(block: Block) -> bool:
+        if block.link_share > _MENU_LINK_DENSITY and sum(map(block.text.count, _LINK_SEPARATORS)) > 1:
+            return True
+        return _is_container(block.element) and _ADVERT_LABEL.fullmatch(block.text) is not None
+
+    return Page(page.elements, [block for block in page.blocks if not is_stray(block)])
+
+
+def _without_feeds(page: Page) -> Page:
+    """Cut the comments that nothing marks as such: a series of like boxes after the title and some of its prose.
+
+    Either each box opens with a byline, or they are articles of their own while the title lies in another.
+    """
+    title = next((place for place, block in enumerate(page.blocks) if block.element.tag == "h1"), None)
+    series = defaultdict(list)
+    for element in filter(_is_container, page.elements):
+        series[element.parent, element.tag, _words(element.names)].append(element)
+    candidates = [boxes for (_, tag, _), boxes in series.items() if len(boxes) >= _SHORTEST_FEED and tag != "td"]
+    if title is None or not candidates:
+        return page
+
+    n_blocks, opening = _totals(page, ((block.element, 1) for block in page.blocks)), _first_places(page)
+    after_title = range(title + 1, len(page.blocks))
+    story = next((place for place in after_title if _reads_as_prose(page.blocks[place])), len(page.blocks))
+    title_parents = _lineage(page.blocks[title].element)
+    home, is_declared = next(filter(_is_container, title_parents)), any(map(_is_article, title_parents))
+
+    def is_post(box: Element) -> bool:
+        if opening.get(box, 0) <= story or box.parent is home:
+            return False
+        first = page.blocks[opening[box]]
+        has_byline = n_blocks[box] > 1 and _is_container(first.element) and len(first.text) <= _LONGEST_BYLINE
+        has_byline = has_byline and first.element.tag != "td" and page.blocks[opening[box] + 1].element.tag == "p"
+        return has_byline or (is_declared and _is_article(box))
+
+    posts = {box for boxes in candidates if all(map(is_post, boxes)) for box in boxes}
+    return _without(page, posts.__contains__)
+
+
+def _first_places(page: Page) -> dict[Element, int]:
+    """Where in the page's blocks each element's text begins."""
+    places = {}
+    for place, block in enumerate(page.blocks):
+        element = block.element
+        while element is not None and element not in places:
+            places[element], element = place, element.parent
+    return places
 
 
 def _without_link_lists(page: Page) -> Page:
@@ -219,10 +321,12 @@ def _article_parts(page: Page) -> set[Element]:
     titles = _totals(page, ((block.element, 1) for block in page.blocks if block.element.tag == "h1"))
     parents = {element.parent for element in page.elements}
     boxes = Counter(element.parent for element in parents - {None} if _is_container(element))
+    has_own_heading = page.blocks[_first_places(page)[top]].element.tag in HEADINGS
 
     def continues(sibling: Element) -> bool:
         if titles[sibling] and not titles[top]:
-            return n_blocks[sibling] == titles[sibling] or not _is_container(sibling)
+            is_site_name = has_own_heading and densities[sibling] > _MENU_LINK_DENSITY
+            return not is_site_name and (n_blocks[sibling] == titles[sibling] or not _is_container(sibling))
         if densities.get(sibling, 1) > _PROSE_LINK_DENSITY:
             return False
         if article is not None:

@@ -19,6 +19,7 @@ EXPECTED = f"Flood\n{ONE}\n{TWO}\nOk."
 RANT = "<p>" + "First, let me say, with respect, that I disagree, and strongly, with all of it. " * 9 + "</p>"
 LINKS = "<ul>" + '<li><a href="/more">Another story, from our archive, that you may like</a>' * 6 + "</ul>"
 SCRAPS = '< > </ <! <![ <!-- --> p a li td div article form h1 script href= " & # ; , x'.split()
+UNTITLED = STORY.replace("h1", "h2")
 
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
@@ -45,6 +46,31 @@ LAYOUTS = {
     "title apart": f'<div class="with-sidebar"><div><h1>Flood</h1></div><div><p>{ONE}<p>{TWO}<p>Ok.</div></div>',
     "bare divisions": f"<div><div>Flood</div><div>{ONE}<br>{TWO}</div><div>Ok.</div></div>",
     "no container": STORY,
+    "loose comments": f"<article>{STORY}<h3>Comments</h3>{f'<div><b>Ann</b><p>{TWO}</div>' * 4}</article>",
+    "listed comments": f"<div>{STORY}<h2>3 comments</h2><ol>{f'<li><p>{TWO}' * 3}</ol><h2>Leave a reply</h2></div>",
+    "wrapped heading": f"<div>{STORY}</div><div><div><h3>Comments</h3></div><div>{RANT * 3}</div></div>",
+    "responses": f"<div>{STORY}</div><div><h3>4 Responses</h3>{RANT * 3}</div>",
+    "discussion": f'<div>{STORY}</div><div class="discussion">{RANT * 3}</div><div class="side">{RANT}</div>',
+    "long unnamed comments": f"<div>{STORY}</div><div>{f'<div><span>Ann</span>{RANT}</div>' * 6}</div>",
+    "comments as articles": f"<article>{STORY}</article><section>{f'<article>{RANT}</article>' * 5}</section>",
+    "nested articles": f"<article>{STORY}<section>{f'<article>{RANT}</article>' * 3}</section></article>",
+    "linked site name": f'<div><h1><a href="/">Daily</a></h1></div><div class="a">{UNTITLED}</div>',
+    "logo": f'<div id="logo"><h1>Daily</h1></div><div>{UNTITLED}</div>',
+    "wrapper of both": f'<div class="content-sidebar-wrap"><div class="content">{UNTITLED}</div>{LINKS}</div>',
+    "link bar": f"<article>{STORY}<p><a href=a>Share</a> | <a href=b>Print</a> | <a href=c>Mail</a></article>",
+    "inline adverts": f'<article>{STORY}<ins class="ads">Buy</ins><div>- Advertisement -</div></article>',
+    "custom tags": f"<app-header>{ONE}</app-header>\n<app-page>{STORY}</app-page>\n<app-footer>{TWO}</app-footer>",
+    "anchors": f'<article><h1 id="social-flood">Flood</h1><p>{ONE}<p>{TWO}<h2 id="related-work">Ok.</h2></article>',
+    "glued names": f'<div id="mainmenu">{ONE}</div><div>{STORY}</div><div id="rightsidebar">{RANT}</div>',
+}
+# Parts of an article that look like furniture, each with its text.
+LOOKALIKES = {
+    "chapter on comments": (f"<h2>Comments</h2><p>{ONE}<h2>Loops</h2><p>{TWO}", ["Comments", ONE, "Loops", TWO]),
+    "discussion": (f'<section id="discussion"><h2>Discussion</h2><p>{ONE}</section>', ["Discussion", ONE]),
+    "chapters": (f"<div>{f'<section><h2>Part</h2><p>{ONE}</section>' * 3}</div>", ["Part", ONE] * 3),
+    "interview": (f"<div><b>Ann</b><p>{ONE}</div>" * 3, ["Ann", ONE] * 3),
+    "custom inline tag": ("<p>It fell <time-ago>today</time-ago>.</p>", ["It fell today."]),
+    "heading on adverts": (f"<h2>Advertisement</h2><p>{ONE}", ["Advertisement", ONE]),
 }
 
 
@@ -53,6 +79,18 @@ def test_only_the_article_is_kept(layout):
     assert extract_main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_parts_that_only_look_like_furniture_stay(part, container):
+    markup, lines = LOOKALIKES[part]
+    assert extract_main_text(f"<{container}>{STORY}{markup}</{container}>") == "\n".join([EXPECTED, *lines])
+
+
+def test_a_count_of_comments_under_the_title_does_not_cut_the_story():
+    found = extract_main_text(f"<article><h1>Flood</h1><div><h4>3 comments</h4></div><p>{ONE}<p>{TWO}</article>")
+    assert found.startswith("Flood\n") and found.endswith(f"{ONE}\n{TWO}")
+
+
 def test_a_strong_sibling_continues_the_article():
     page = f'<div class="a">{RANT * 2}</div><div class="b">{ONE}</div><div class="c"><div>{RANT}</div></div>'
     assert extract_main_text(page) == "\n".join([RANT[3:-5]] * 3)
