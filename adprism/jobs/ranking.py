@@ -12,7 +12,7 @@ from adprism.models.ranker import MIN_COPIES, CopyRanker, RankerSpec, holdout_sc
 from adprism.operators import evaluation, pairs
 from adprism.operators.copies import TARGETS, rollup_copies, temporal_split, with_percentile_labels
 from adprism.operators.keys import with_every_label
-from adprism.sources.tables import read_staged, stage_table, write_figures, write_json_lines
+from adprism.sources.tables import next_version, read_staged, stage_table, write_figures, write_json_lines
 from adprism.workspace import materialize, stored
 
 logger = logging.getLogger(__name__)
@@ -93,16 +93,21 @@ def train_copy_ranker(spark: SparkSession, input_dir: str, model_dir: str, seed:
 def export_blind_pairs(
     spark: SparkSession, input_dir: str, output_dir: str, count: int = 50, seed: int = 42
 ) -> DataFrame:
-    """Draw held-out copy pairs for a blind test; what the panel sees and the outcomes go to separate files."""
+    """Draw held-out copy pairs for a blind test; what the panel sees and the outcomes go to separate files.
+
+    Both get the same new version, so pairs that are still out with the panel keep their outcomes. Those are written
+    first: no version of the pairs is ever complete without them.
+    """
     split = temporal_split(read_copies(spark, input_dir))
     partners = materialize(pairs.candidate_partners(split.test))
     n_candidates = pairs.count_candidates(partners)
     drawn = materialize(pairs.draw_pairs(split.test, partners, n_candidates, count, seed))
     outcomes = pairs.outcomes(drawn).withColumns(columns(ctr_a="bround(ctr_a, 5)", ctr_b="bround(ctr_b, 5)"))
-    blind, truth, _ = concurrently(
+    version = next_version(spark, f"{output_dir}/pair_outcomes.json")
+    truth = write_json_lines(outcomes, output_dir, "pair_outcomes", version)
+    blind, _ = concurrently(
         spark,
-        partial(write_json_lines, pairs.blind_view(drawn), output_dir, "blind_pairs"),
-        partial(write_json_lines, outcomes, output_dir, "pair_outcomes"),
+        partial(write_json_lines, pairs.blind_view(drawn), output_dir, "blind_pairs", version),
         partial(write_figures, spark, output_dir, "blind_pairs", test_copies=split.n_test, candidates=n_candidates),
     )
     fields = ("copy", "title", "language", "format")

@@ -3,6 +3,7 @@
 A table that comes from elsewhere is at FOLDER/NAME.parquet. A job writes its table to FOLDER/NAME/version-N.parquet,
 beside the earlier versions, and readers take the newest that Spark has committed. So a write that fails or is killed
 leaves the last good table in use, and a reader is never disturbed. Old versions are left to the storage's retention.
+Reports and JSON exports have versions in the same way, at NAME.csv/version-N and NAME.json/version-N.
 """
 
 import logging
@@ -54,17 +55,31 @@ def check_raw_schema(spark: SparkSession, folder: str, name: str) -> None:
         raise ValueError(f"{name}: {'; '.join(problems)}")
 
 
-def _versions(spark: SparkSession, folder: str, name: str) -> list[int]:
-    return numbered_children(spark, f"{folder}/{name}", _VERSION_PREFIX, ".parquet")
+def next_version(spark: SparkSession, path: str, suffix: str = "") -> str:
+    """The name of a version to come under `path`. Those of failed writes are not used again."""
+    return f"{_VERSION_PREFIX}{max(numbered_children(spark, path, _VERSION_PREFIX, suffix), default=0) + 1}{suffix}"
 
 
-def _version_path(folder: str, name: str, number: int) -> str:
-    return table_path(f"{folder}/{name}", f"{_VERSION_PREFIX}{number}")
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest complete version of a report or export. A file, glob or folder without versions stands for itself."""
+    if not (versions := _newest_first(spark, path)):
+        return path
+    if (current := _first_complete(spark, [*versions, path])) is None:
+        raise FileNotFoundError(f"no complete version in {path}; run the job that writes it")
+    return current
+
+
+def _newest_first(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    numbers = numbered_children(spark, path, _VERSION_PREFIX, suffix)
+    return [f"{path}/{_VERSION_PREFIX}{number}{suffix}" for number in reversed(numbers)]
+
+
+def _first_complete(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    return next((path for path in paths if is_complete(spark, path)), None)
 
 
 def _current_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    newest_first = [_version_path(folder, name, number) for number in reversed(_versions(spark, folder, name))]
-    return next((path for path in [*newest_first, table_path(folder, name)] if is_complete(spark, path)), None)
+    return _first_complete(spark, [*_newest_first(spark, f"{folder}/{name}", ".parquet"), table_path(folder, name)])
 
 
 def is_staged(spark: SparkSession, folder: str, name: str) -> bool:
@@ -87,16 +102,19 @@ def read_staged(spark: SparkSession, folder: str, name: str, schema: Schema | No
 
 def stage_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table by a new version, and return its rows as stored."""
-    path = _version_path(folder, name, max(_versions(frame.sparkSession, folder, name), default=0) + 1)
+    path = f"{folder}/{name}/" + next_version(frame.sparkSession, f"{folder}/{name}", ".parquet")
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     logger.info("wrote table %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_json_lines(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite FOLDER/NAME.json with one record per line, and return the rows as stored."""
-    path = f"{folder}/{name}.json"
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+def write_json_lines(frame: DataFrame, folder: str, name: str, version: str | None = None) -> DataFrame:
+    """Write a new `version` of FOLDER/NAME.json with one record per line, and return the rows as stored.
+
+    Without a version the file is replaced in place, which suits lists of rejects that a replay writes again.
+    """
+    path = f"{folder}/{name}.json" + (f"/{version}" if version else "")
+    frame.write.json(path, mode="error" if version else "overwrite", ignoreNullFields=False)
     logger.info("wrote records %s", path)
     return frame.sparkSession.read.schema(frame.schema).json(path)
 
@@ -106,11 +124,10 @@ def report_path(folder: str, name: str) -> str:
 
 
 def write_report(frame: DataFrame, folder: str, name: str) -> None:
-    """Overwrite FOLDER/reports/NAME.csv, with a header and the quoting that spreadsheets expect."""
-    path = report_path(folder, name)
-    frame.write.mode("overwrite").csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    """Add a version to FOLDER/reports/NAME.csv, with a header and the quoting that spreadsheets expect."""
+    report = report_path(folder, name)
+    path = f"{report}/{next_version(frame.sparkSession, report)}"
+    frame.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     logger.info("wrote report %s", path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adprism.sources.schemas import RAW, STAGED, ddl
-from adprism.sources.tables import report_path, small_table, stage_table, staged_path, table_path
+from adprism.sources.tables import current_version, report_path, small_table, stage_table, staged_path, table_path
 
 # Keeps Spark from merging small partitions and broadcasting small tables, so that groups span several tasks.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -72,7 +72,7 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
 
 
 def read_report(folder: str, name: str) -> pd.DataFrame:
-    parts = sorted(Path(report_path(folder, name)).glob("part-*.csv"))
+    parts = sorted(Path(current_version(SparkSession.active(), report_path(folder, name))).glob("part-*.csv"))
     return pd.concat([pd.read_csv(part) for part in parts], ignore_index=True)
 
 

@@ -72,6 +72,7 @@ def test_the_export_hides_outcomes_from_the_panel(spark, sample_dir, folder):
         assert pair.winner == ("A" if a["ctr"] > b["ctr"] else "B")
         assert (pair.ctr_a, pair.impr_b, pair.title_a) == (round(a["ctr"], 5), b["impressions"], a["title"] or "")
 
-    assert spark.read.json(f"{folder}/blind_pairs.json").columns == ["offering_type", "pair_id", "side_a", "side_b"]
+    shown = spark.read.json(f"{folder}/blind_pairs.json/version-1")
+    assert shown.columns == ["offering_type", "pair_id", "side_a", "side_b"]
     partners = run_sql(load_sql("candidate_pair_counts"), sample_dir)["partners"].to_pylist()
     assert read_report(folder, "blind_pairs").values.tolist() == [[len(partners), sum(partners) / 2]]

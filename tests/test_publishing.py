@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from adprism.jobs import history, publishing
+from adprism.jobs import history, publishing, ranking
 from adprism.plans.dataset import Dataset
 from adprism.plans.sql import load_sql
+from adprism.sources.files import read_blind_pairs, read_personas, write_personas
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.sources.metered import Metered
 from adprism.sources.publications import open_publication, publications
-from adprism.sources.tables import read_staged, stage_table, table_path
+from adprism.sources.tables import read_raw, read_staged, stage_table, table_path, write_report
 from tests.support import assert_same_rows, executed_plans, read_report, read_table, run_sql, stored_files
 
 DAY = datetime.date(2026, 1, 1)
@@ -36,6 +37,46 @@ def test_a_failed_or_killed_write_leaves_the_last_good_table(spark, tmp_path, fo
     assert (current(), opened_earlier.count()) == (6, 3)
 
 
+def failing(frame):
+    return frame.where("boolean(raise_error('stopped'))")
+
+
+def test_a_failed_write_leaves_the_last_good_report(spark, folder):
+    write_report(spark.range(2), folder, "numbers")
+    with pytest.raises(PySparkException, match="stopped"):
+        write_report(failing(spark.range(9)), folder, "numbers")
+    assert read_report(folder, "numbers").id.tolist() == [0, 1]
+    write_report(spark.range(1), folder, "numbers")
+    assert read_report(folder, "numbers").id.tolist() == [0]
+
+
+def test_a_failed_write_leaves_the_last_good_panel_and_never_an_empty_one(spark, awkward_dir, folder):
+    personas = read_raw(spark, awkward_dir, "personas")
+    Path(folder, "personas.json", "version-1").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no complete version"):
+        read_personas(spark, f"{folder}/personas.json")
+    path = write_personas(personas, folder)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_personas(failing(personas), folder)
+    assert read_personas(spark, path).count() == personas.count() > 1
+    assert read_personas(spark, write_personas(read_personas(spark, path).limit(1), folder)).count() == 1
+
+
+def test_blind_pairs_and_their_outcomes_keep_one_version_across_a_failed_export(spark, awkward_dir, folder):
+    staged, path = Dataset(spark, awkward_dir).stage_for_ranking(), f"{folder}/blind_pairs.json"
+    ranking.export_blind_pairs(spark, staged, folder, count=2)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(ranking.pairs, "blind_view", failing)
+        ranking.export_blind_pairs(spark, staged, folder, count=3)
+    assert read_blind_pairs(spark, path).count() == 2
+
+    ranking.export_blind_pairs(spark, staged, folder, count=4)
+    assert read_blind_pairs(spark, path).count() == 4
+    for version, count in {"version-1": 2, "version-3": 4}.items():
+        outcomes = spark.read.json(f"{folder}/pair_outcomes.json/{version}")
+        assert read_blind_pairs(spark, f"{path}/{version}").count() == outcomes.count() == count
+
+
 @pytest.mark.parametrize("n_rows", [0, 5])
 def test_figures_come_with_the_write(spark, folder, n_rows):
     rows = spark.range(9).repartition(3).where(f"id < {n_rows}")
