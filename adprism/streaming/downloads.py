@@ -18,9 +18,11 @@ from adprism.sources import downloads
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES, HarvestLog
 from adprism.sources.tables import write_json_lines
-from adprism.streaming.runner import BATCH_BYTES, start
+from adprism.streaming.runner import BATCH_BYTES, checkpoint_path, start
 from adprism.workspace import materialize, stored
 
+_STREAM = "downloads"
+
 
 def winning_votes_table(store_dir: str) -> KeyedTable:
     """Where `start_downloads` keeps each pair's winning record. `votes_of` lists its votes."""
@@ -47,10 +49,10 @@ def start_downloads(
         }
         kinds = [row.kind for row in files.select("kind").distinct().collect()]
         intakes = (partial(handlers[kind], files.where(files.kind.eqNullSafe(kind))) for kind in kinds)
-        concurrently(landed.sparkSession, partial(_list_empty_files, spark, download_dir, store_dir), *intakes)
+        concurrently(landed.sparkSession, partial(_list_empty_files, files, store_dir, batch), *intakes)
 
     writer = downloads.stream_downloads(spark, download_dir, batch_bytes).writeStream.foreachBatch(take_in)
-    return start(spark, writer, store_dir, "downloads", interval)
+    return start(spark, writer, store_dir, _STREAM, interval)
 
 
 def _keep_winning_votes(files: DataFrame, store_dir: str, batch: int) -> None:
@@ -64,9 +66,10 @@ def _list_strays(files: DataFrame, store_dir: str, batch: int) -> None:
     write_json_lines(files.select("path"), f"{store_dir}/rejected/stray_files", f"downloads-{batch}")
 
 
-def _list_empty_files(spark: SparkSession, download_dir: str, store_dir: str) -> None:
-    empty = downloads.empty_downloads(spark, download_dir)
-    write_json_lines(empty.select("kind", "file_name", "path"), f"{store_dir}/rejected", "empty_files")
+def _list_empty_files(files: DataFrame, store_dir: str, batch: int) -> None:
+    empty = downloads.empty_downloads(files, checkpoint_path(store_dir, _STREAM), batch)
+    listed = empty.select("kind", "file_name", "path")
+    write_json_lines(listed, f"{store_dir}/rejected/empty_files", f"downloads-{batch}")
 
 
 def trace_downloads(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from adprism.operators.harvest import current_lines
 from adprism.operators.votes import votes_of
 from adprism.plans.dataset import Dataset
 from adprism.plans.sql import load_sql
-from adprism.sources.downloads import read_downloads
+from adprism.sources.downloads import empty_downloads, read_downloads, stream_downloads
 from adprism.sources.keyed_table import KeyedTable
 from adprism.sources.logs import AD_MAP, CREATIVES
 from adprism.streaming.downloads import start_downloads, trace_downloads, winning_votes_table
@@ -114,6 +114,39 @@ def test_records_are_traced_and_rejects_named_despite_a_crash(spark, download_di
     assert rejects.where("file_name IS NULL").first().path.endswith("/notes.txt")
 
 
+def test_many_small_files_share_few_tasks(spark, download_dir, folder, land):
+    for number in range(400):
+        land(f"votes/{number}.json", [])
+    settings, tracker = spark.conf.getAll, spark.sparkContext.statusTracker()
+    writer = stream_downloads(spark, str(download_dir), 0).writeStream.format("noop")
+    stream = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        stream.processAllAvailable()
+        assert stream.id in [active.id for active in spark.streams.active]
+    finally:
+        stream.stop()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 400
+    assert 0 < tasks <= 3 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
+def test_each_batch_names_its_own_empty_files(spark, download_dir, folder, land):
+    names, found, checkpoint = [f"{number} + ॐ 100%.json" for number in range(12)], {}, f"{folder}/checkpoint"
+    for number, name in enumerate(names):
+        land(f"votes/{name}", "")
+        land(f"votes/{number}.json", [])
+
+    def note(files, batch):
+        found[batch] = [row.file_name for row in empty_downloads(files, checkpoint, batch).collect()]
+
+    writer = stream_downloads(spark, str(download_dir), batch_bytes=2).writeStream.foreachBatch(note)
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert len(found) > 10
+    assert sorted(itertools.chain(*found.values())) == sorted(names)
+
+
 def test_a_harvest_from_loose_files_hands_an_account_its_next_batch(spark, tmp_path, download_dir, folder, land):
     def plan(account):
         batches = plan_creative_harvest(spark, str(download_dir), folder, batch_size=2, account_id=account)
