@@ -4,25 +4,31 @@ Every tree is fitted on the residuals of all earlier ones and may split on any f
 MLlib's `GBTRegressor` does likewise, but has no L2 penalty, takes its bins from a sample and cannot let several
 models share their passes.
 
+Histograms never leave the executors: a pass shuffles them by model, and only the chosen splits are collected. There
+are hundreds of passes, so they run on an RDD of cached blocks, which needs no query plan and no conversion of rows.
+
 The number of trees is chosen on held-out rows without withholding any from the model: a twin of it grows
 alongside on four fifths of the rows, and the model is cut where the twin did best on the other fifth.
 """
 
+import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import array, named
-from adprism.models.passes import TrainingRows, cached_rows, in_slices, spread_by_key, task_count, to_matrix, to_vectors
+from adprism.models.passes import from_fixed_point, in_slices, spread_by_key, task_count, to_fixed_point, to_matrix
 from adprism.operators.ordering import value_ranks
-from adprism.workspace import materialize
+from adprism.workspace import shared_folder
 
 _MIN_TASK_ROWS = 20_000
 # No bin is above this cut, so a node that has it sends every row to the left.
@@ -30,6 +36,13 @@ _NO_SPLIT = 255
 # Finished trees are taken off the stored residuals this many at a time, and until then in every pass.
 _TREES_PER_UPDATE = 20
 _HELD_OUT_SHARE = 0.2
+# The histograms of more tasks than this are added up in two steps.
+_MAX_MERGED_AT_ONCE = 64
+
+# Some training rows, along the last axis: their bins by feature, their residuals by slot, and which are held out.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The (feature, cut) of every node in the first few levels of a tree, in level order.
+_Splits = tuple[tuple[int, int], ...]
 
 
 @dataclass(frozen=True)
@@ -100,41 +113,51 @@ def fit_ensembles(
     offsets = np.cumsum([0, *(np.isfinite(edges).sum(axis=1) + 1)])
     labels = [goal.label for goal in goals] * 2
 
-    @F.arrow_udf("binary")
-    def binned(vectors: pa.Array) -> pa.Array:
-        bins = np.array(list(map(np.searchsorted, edges, to_matrix(vectors).T)), np.uint8)
-        return pa.array(map(bytes, bins.T), pa.binary())
+    def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in in_slices(batch)):
+            bins = np.array(list(map(np.searchsorted, edges, to_matrix(rows["features"]).T)), np.uint8)
+            block = bins, to_matrix(rows["residuals"]).T, rows["held_out"].to_numpy(zero_copy_only=False)
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
     state = named(residuals=array(labels), held_out=f"{seeded_uniform(seed, key)} <= {_HELD_OUT_SHARE}")
-    table = spread_by_key(examples, key, n_tasks).select(binned("features").alias("bins"), *state)
-    with cached_rows(table, n_tasks) as rows:
-        (sums,) = rows.total(lambda batch: [to_matrix(batch["residuals"]).sum(axis=0)], [(len(labels),)])
-        fits = [
-            _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(sums[slot] / n_rows, params))
-            for slot, goal in enumerate([*goals, *goals])
-        ]
-        ensembles = [fits[goal].ensemble.trees(0, size) for goal, size in enumerate(_boost(rows, fits, params))]
+    table = spread_by_key(examples, key, n_tasks).select("features", *state).mapInArrow(binned, "block binary")
+    shared_folder(examples.sparkSession)
+    blocks = _stored(table.rdd.map(lambda row: pickle.loads(row.block)))
+
+    def label_sums(part: Iterable[_Block]) -> Iterator[np.ndarray]:
+        yield to_fixed_point(sum((residuals.sum(axis=1) for _, residuals, _ in part), np.zeros(len(labels))), n_tasks)
+
+    means = from_fixed_point(blocks.mapPartitions(label_sums).sum()) / n_rows
+    fits = [
+        _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(means[slot], params))
+        for slot, goal in enumerate([*goals, *goals])
+    ]
+    ensembles = [fits[goal].ensemble.trees(0, size) for goal, size in enumerate(_boost(blocks, fits, params))]
 
     # Cuts turn from bin numbers into feature values; the last bin's edge, infinity, stands for no split.
     last_bin = params.n_bins - 1
     return [trees._replace(cuts=edges[trees.features, np.minimum(trees.cuts, last_bin)]) for trees in ensembles]
 
 
-def _boost(rows: TrainingRows, fits: Sequence[_Fit], params: BoostingParams) -> list[int]:
-    """Grow the models, which are followed by their twins, and return how many trees each one keeps."""
+def _boost(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[int]:
+    """Grow the models, which are followed by their twins, and return how many trees each keeps. Frees the blocks."""
     errors = [[] for fit in fits if fit.is_twin]
-    for tree in range(params.n_trees):
-        first = tree - tree % _TREES_PER_UPDATE
-        recent = [fit._replace(ensemble=fit.ensemble.trees(first, tree + 1)) for fit in fits]
-        for fit, error in zip(recent, _grow_last_trees(rows, recent, params), strict=True):
-            if fit.is_twin:
-                errors[fit.slot % len(errors)].append(error)
-        fits = [fit for fit in fits if tree - np.argmin(errors[fit.slot % len(errors)]) < params.patience]
-        if not fits:
-            break
-        if tree + 1 == first + _TREES_PER_UPDATE:
-            rows = _with_trees_taken_off(recent, rows)
+    try:
+        for tree in range(params.n_trees):
+            first = tree - tree % _TREES_PER_UPDATE
+            recent = [fit._replace(ensemble=fit.ensemble.trees(first, tree + 1)) for fit in fits]
+            for fit, error in zip(recent, _grow_last_trees(blocks, recent, params), strict=True):
+                if fit.is_twin:
+                    errors[fit.slot % len(errors)].append(error)
+            fits = [fit for fit in fits if tree - np.argmin(errors[fit.slot % len(errors)]) < params.patience]
+            if not fits:
+                break
+            if tree + 1 == first + _TREES_PER_UPDATE:
+                earlier, blocks = blocks, _stored(blocks.map(partial(_with_trees_taken_off, recent)))
+                earlier.unpersist()
+    finally:
+        blocks.unpersist()
     unfinished = {fit.slot for fit in fits}
     return [len(own) if goal in unfinished else max(int(np.argmin(own)), 1) for goal, own in enumerate(errors)]
 
@@ -164,66 +187,130 @@ def _unsplit_trees(base: float, params: BoostingParams) -> Ensemble:
     return Ensemble(base, np.zeros(nodes, np.int32), np.full(nodes, _NO_SPLIT, np.uint8), np.zeros(leaves))
 
 
-def _grow_last_trees(rows: TrainingRows, fits: Sequence[_Fit], params: BoostingParams) -> list[np.ndarray]:
-    """Fill in the last tree of each fit, and return its held-out squared error before that tree.
-
-    Passes count only left children, since a right one holds the rest of its parent.
-    """
-
-    def measure(level: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        shapes = [shape for fit in fits for shape in ((2, _left_nodes(level), fit.offsets[-1]), ())]
-        totals = rows.total(partial(_statistics, fits, level), shapes)
-        return totals[0::2], totals[1::2]
-
-    histograms, errors = measure(0)
-    for level in range(params.depth):
-        if level:
-            lefts, _ = measure(level)
-            histograms = [_interleaved(left, parent - left) for left, parent in zip(lefts, histograms, strict=True)]
-        for (_, _, offsets, trees), histogram in zip(fits, histograms, strict=True):
-            features, cuts, (sums, counts) = _best_splits(histogram, offsets, params)
-            trees.features[-1, _nodes(level)], trees.cuts[-1, _nodes(level)] = features, cuts
-            if level == params.depth - 1:
-                trees.leaf_values[-1] = params.rate * sums * (counts > 0) / np.maximum(counts + params.l2, 1)
-    return errors
-
-
-def _with_trees_taken_off(fits: Sequence[_Fit], rows: TrainingRows) -> TrainingRows:
-    """The new residuals are stored, so a lost executor does not replay the earlier trees."""
-
-    def take_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in in_slices(batch)):
-            residuals = to_vectors(_current_residuals(fits, part, _bins(part)).T)
-            yield pa.record_batch({"bins": part["bins"], "residuals": residuals, "held_out": part["held_out"]})
-
-    return replace(rows, frame=materialize(rows.frame.mapInArrow(take_off, rows.frame.schema.toNullable())))
-
-
-def _bins(rows: pa.RecordBatch) -> np.ndarray:
-    """With a row per feature."""
-    packed = b"".join(rows["bins"].to_numpy(zero_copy_only=False))
-    return np.frombuffer(packed, np.uint8).reshape(len(rows), -1).T.copy()
-
-
-def _current_residuals(fits: Sequence[_Fit], rows: pa.RecordBatch, bins: np.ndarray) -> np.ndarray:
-    residuals = to_matrix(rows["residuals"]).T.copy()
+def _stored(blocks: RDD) -> RDD:
+    """Cached, and kept in the shared folder so that a lost executor does not replay the earlier trees."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
+def _grow_last_trees(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[float]:
+    """Fill in the last tree of each fit, and return its held-out squared error before that tree."""
+    if blocks.getNumPartitions() == 1:
+        grown = blocks.mapPartitions(partial(_grow_without_shuffles, fits=fits, params=params)).collect()
+    else:
+        grown = _grow_by_shuffles(blocks, fits, params)
+    for fit, tree in zip(fits, grown, strict=True):
+        fit.ensemble.features[-1], fit.ensemble.cuts[-1] = zip(*tree["splits"], strict=True)
+        fit.ensemble.leaf_values[-1] = tree["leaf_values"]
+    return [tree["error"] for tree in grown]
+
+
+def _grow_by_shuffles(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[dict]:
+    """Each pass measures a further level. The levels above it are read again from the earlier passes' shuffles."""
+    n_tasks, offsets = blocks.getNumPartitions(), [fit.offsets for fit in fits]
+    measured, wanted = None, [[()] for _ in fits]
+    while any(wanted):
+        histograms = blocks.mapPartitions(partial(_histograms, fits, wanted, n_tasks))
+        if n_tasks > _MAX_MERGED_AT_ONCE:
+            histograms = _merged_in_groups(histograms, math.isqrt(n_tasks))
+        by_fit = histograms.partitionBy(len(fits))
+        measured = by_fit if measured is None else measured.union(by_fit)
+        grown = measured.mapPartitions(partial(_grown_trees, offsets, params)).collect()
+        wanted = [[] if "leaf_values" in tree else [tree["splits"]] for tree in grown]
+    return grown
+
+
+def _grow_without_shuffles(blocks: Iterable[_Block], fits: Sequence[_Fit], params: BoostingParams) -> list[dict]:
+    """Rows that are too few for a second task have no histograms to exchange."""
+    blocks, measured, wanted = list(blocks), [], [[()] for _ in fits]
+    for _ in range(params.depth):
+        measured += _histograms(fits, wanted, 1, blocks)
+        grown = _grown_trees([fit.offsets for fit in fits], params, measured)
+        wanted = [[tree["splits"]] for tree in grown]
+    return grown
+
+
+def _with_trees_taken_off(fits: Sequence[_Fit], block: _Block) -> _Block:
+    bins, residuals, held_out = block
+    residuals = residuals.copy()
     for fit in fits:
         residuals[fit.slot] -= _predict(fit.ensemble, bins)
-    return residuals
+    return bins, residuals, held_out
 
 
-def _statistics(fits: Sequence[_Fit], level: int, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Per fit: residual sums and row counts by (which of the two, left node, cell), and the held-out squared error."""
-    bins, held_out = _bins(rows), rows["held_out"].to_numpy(zero_copy_only=False)
-    all_residuals = _current_residuals(fits, rows, bins)
-    for slot, is_twin, offsets, trees in fits:
-        (reached,) = _descend(trees.features[-1:], trees.cuts[-1:], bins, level)
-        chosen = np.flatnonzero((reached % 2 == 0) & ~(held_out & is_twin))
-        n_features, n_cells = len(offsets) - 1, offsets[-1]
-        cells = (bins[:n_features, chosen] + offsets[:-1, None] + reached[chosen] // 2 * n_cells).ravel()
-        sums = np.bincount(cells, np.tile(all_residuals[slot, chosen], n_features), _left_nodes(level) * n_cells)
-        yield np.array([sums, np.bincount(cells, minlength=len(sums))], float)
-        yield np.square(all_residuals[slot, held_out]).sum()
+def _histograms(
+    fits: Sequence[_Fit], wanted: Sequence[Sequence[_Splits]], n_tasks: int, blocks: Iterable[_Block]
+) -> Iterator[tuple]:
+    """Per fit, under each of its wanted splits: residual sums and counts by (left node, cell), and the held-out error.
+
+    Only left children are counted, since a right one holds the rest of its parent.
+    """
+    sums = {
+        (number, splits): np.zeros(max((len(splits) + 1) // 2, 1) * fit.offsets[-1])
+        for number, fit in enumerate(fits)
+        for splits in wanted[number]
+    }
+    counts, errors = {key: np.zeros(len(own), np.int64) for key, own in sums.items()}, np.zeros(len(fits))
+    starts = max((fit.offsets for fit in fits), key=len)[:-1]
+    for block in blocks:
+        bins, residuals, held_out = _with_trees_taken_off(fits, block)
+        errors += [np.square(residuals[fit.slot, held_out]).sum() for fit in fits]
+        all_cells = np.ascontiguousarray(bins[: len(starts)].T) + starts
+        for (number, splits), own in sums.items():
+            fit, reached = fits[number], _reached(splits, bins)
+            chosen = np.flatnonzero((reached % 2 == 0) & ~(held_out & fit.is_twin))
+            cells = all_cells[chosen, : len(fit.offsets) - 1]
+            if len(splits) > 1:
+                cells += reached[chosen, None] // 2 * fit.offsets[-1]
+            own += np.bincount(cells.ravel(), residuals[fit.slot, chosen].repeat(cells.shape[1]), len(own))
+            np.add.at(counts[number, splits], cells.ravel(), 1)
+    for (number, splits), own in sums.items():
+        parts = *to_fixed_point(own, n_tasks), counts[number, splits], to_fixed_point(errors[number], n_tasks)
+        yield number, (splits, [_narrowed(part) for part in parts])
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """In the smallest signed type that holds them, to shuffle less."""
+    return numbers.astype(np.min_scalar_type(-np.abs(numbers).max() - 1))
+
+
+def _added(some: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [np.add(one, other, dtype=np.int64) for one, other in zip(some, others, strict=True)]
+
+
+def _merged_in_groups(histograms: RDD, n_groups: int) -> RDD:
+    def grouped(task: int, part: Iterable[tuple]) -> Iterator[tuple]:
+        return (((number, splits, task % n_groups), parts) for number, (splits, parts) in part)
+
+    def ungrouped(part: Iterable[tuple]) -> Iterator[tuple]:
+        return ((number, (splits, parts)) for (number, splits, _), parts in part)
+
+    return histograms.mapPartitionsWithIndex(grouped).reduceByKey(_added, n_groups).mapPartitions(ungrouped)
+
+
+def _grown_trees(offsets: Sequence[np.ndarray], params: BoostingParams, measured: Iterable[tuple]) -> list[dict]:
+    """The last tree of each fit whose `_histograms` these are."""
+    totals = {}
+    for number, (splits, parts) in measured:
+        own = totals.setdefault(number, {})
+        own[splits] = _added(own[splits], parts) if splits in own else parts
+    return [_grown_tree(totals[number], offsets[number], params) for number in sorted(totals)]
+
+
+def _grown_tree(totals: dict[_Splits, list[np.ndarray]], offsets: np.ndarray, params: BoostingParams) -> dict:
+    """The `splits` as far down as the histograms go; for a whole tree also `leaf_values` and the `error` before it."""
+    splits, histogram = (), None
+    for _ in range(params.depth):
+        if splits not in totals:
+            return {"splits": splits}
+        *sums, counts, error = totals[splits]
+        left = np.array([from_fixed_point(sums), counts]).reshape(2, -1, offsets[-1])
+        histogram = _interleaved(left, histogram - left) if splits else left
+        features, cuts, (sums, counts) = _best_splits(histogram, offsets, params)
+        splits += tuple(zip(features.tolist(), cuts.tolist(), strict=True))
+    leaf_values = params.rate * sums * (counts > 0) / np.maximum(counts + params.l2, 1)
+    return {"splits": splits, "leaf_values": leaf_values, "error": from_fixed_point(error)}
 
 
 def _best_splits(
@@ -256,8 +343,9 @@ def _nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
-def _left_nodes(level: int) -> int:
-    return max(2**level // 2, 1)
+def _reached(splits: _Splits, bins: np.ndarray) -> np.ndarray:
+    features, cuts = np.array(splits, np.intp).reshape(-1, 2).T
+    return _descend(features[None], cuts[None].astype(bins.dtype), bins, len(splits).bit_length())[0]
 
 
 def _descend(features: np.ndarray, cuts: np.ndarray, by_feature: np.ndarray, levels: int) -> np.ndarray:

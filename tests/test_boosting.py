@@ -1,5 +1,8 @@
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from adprism.models.boosting import BoostingParams, Goal, fit_ensembles, prediction
 from tests import brute_force
@@ -63,3 +66,28 @@ def test_bins_come_from_all_rows_and_resolve_the_top_percent(spark):
 def test_rows_that_nothing_tells_apart_get_their_mean(spark, planted):
     frame = examples_of(spark, np.ones((30, 3)), planted[1][:30])
     np.testing.assert_allclose(predict(frame, fit(frame, 30, 3, n_trees=2)), planted[1][:30].mean())
+
+
+def record_results(monkeypatch, owner, action, sizes):
+    original = getattr(owner, action)
+
+    def recording(self):
+        result = original(self)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(owner, action, recording)
+
+
+@pytest.mark.parametrize("merged_at_once", [64, 2])
+def test_several_tasks_grow_textbook_trees_and_only_splits_are_collected(spark, planted, monkeypatch, merged_at_once):
+    monkeypatch.setattr("adprism.models.boosting._MIN_TASK_ROWS", 200)
+    monkeypatch.setattr("adprism.models.boosting._MAX_MERGED_AT_ONCE", merged_at_once)
+    monkeypatch.setattr("adprism.models.boosting._TREES_PER_UPDATE", 2)
+    frame, sizes = examples_of(spark, *planted), []
+    record_results(monkeypatch, RDD, "collect", sizes)
+    record_results(monkeypatch, type(frame), "toArrow", sizes)
+    trees = fit(frame, 900, 10, n_trees=5)
+    _bin_edges, *passes = sizes
+    assert 0 < max(passes) < 1500
+    np.testing.assert_allclose(predict(frame, trees), brute_force.boosted_predictions(*planted, n_trees=5))
