@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +14,7 @@ from adprism.models.sparse import project
 from adprism.models.svd import truncated_svd
 from adprism.models.tfidf import CHARACTER_NGRAMS, WORDS, Corpus, Vocabulary
 from adprism.models.topics import TopicModel, top_terms
-from tests.support import table, to_pandas
+from tests.support import final_plan, table, to_pandas
 
 
 def corpus_of(spark, texts):
@@ -51,6 +54,26 @@ def test_models_see_the_same_weights_as_the_relational_operator(spark, rule):
     np.testing.assert_allclose(in_blocks, weight_matrix(vocabulary, corpus))
 
 
+def test_weights_match_a_plain_count_and_no_occurrence_is_grouped_or_sorted(spark, themed_texts):
+    texts = [*["A bc\u00a0\n Déf🙏🙏g aaaaaa", "🙏", "पूजा  पूजा a\0b", " ", "", None] * 3, *themed_texts[1]]
+    padded = [[f" {word} " for word in (text or "").lower().split()] for text in texts]
+    counts = [Counter(w[at : at + n] for w in own for n in (3, 4, 5) for at in range(len(w) - n + 1)) for own in padded]
+    df = Counter(term for own in counts for term in own)
+    idf = {term: 1 + math.log((1 + len(texts)) / (1 + n)) for term, n in df.items() if n >= 3}
+    expected = {}
+    for number, own in enumerate(counts):
+        raw = {term: (1 + math.log(tf)) * idf[term] for term, tf in own.items() if term in idf}
+        length = math.hypot(*raw.values())
+        expected |= {(number, term): weight / length for term, weight in raw.items()} or {(number, ""): 0}
+
+    corpus = corpus_of(spark, texts)
+    weights = Vocabulary.fit(corpus, CHARACTER_NGRAMS).weights(corpus)
+    rows = weights.collect()
+    assert len(rows) == len(expected)
+    assert {(row.id, row.term): row.weight for row in rows} == pytest.approx(expected, rel=1e-12)
+    assert not re.search("Aggregate|Sort|Window", final_plan(weights))
+
+
 def test_components_capture_what_the_exact_decomposition_does(spark, themed_texts, folder):
     corpus = corpus_of(spark, themed_texts[1])
     encoder = TextEncoder.fit(corpus, max_components=30)
