@@ -74,6 +74,17 @@ def test_weights_match_a_plain_count_and_no_occurrence_is_grouped_or_sorted(spar
     assert not re.search("Aggregate|Sort|Window", final_plan(weights))
 
 
+def test_many_vectors_are_projected_in_one_sweep_to_the_same_bits_as_one_by_one(monkeypatch):
+    generator = np.random.default_rng(0)
+    dense = generator.random((40, 300)) * (generator.random((40, 300)) < 0.5) * (np.arange(40) % 13 > 0)[:, None]
+    (rows, columns), directions = np.nonzero(dense), generator.normal(size=(60, 300))
+    block = {"shape": np.array(dense.shape), "rows": rows, "columns": columns, "values": dense[rows, columns]}
+    one_by_one = np.vstack([project(block, direction[None]) for direction in directions])
+    monkeypatch.delattr("adprism.models.sparse._multiply")
+    assert np.array_equal(project(block, directions), one_by_one)
+    np.testing.assert_allclose(one_by_one, directions @ dense.T, atol=1e-12)
+
+
 def test_components_capture_what_the_exact_decomposition_does(spark, themed_texts, folder):
     corpus = corpus_of(spark, themed_texts[1])
     encoder = TextEncoder.fit(corpus, max_components=30)
