@@ -1,6 +1,6 @@
 """Gradient-boosted regression trees with squared error, grown from histograms of all rows.
 
-Every tree is fitted on the residuals of all earlier ones and may split on any feature, in one pass per level.
+Every tree is fitted on the residuals of all earlier ones and may split on any feature, in at most one pass per level.
 MLlib's `GBTRegressor` does likewise, but has no L2 penalty, takes its bins from a sample and cannot let several
 models share their passes.
 
@@ -38,6 +38,9 @@ _TREES_PER_UPDATE = 20
 _HELD_OUT_SHARE = 0.2
 # The histograms of more tasks than this are added up in two steps.
 _MAX_MERGED_AT_ONCE = 64
+# A tree's first pass also measures under this many likely root splits, shared among the fits. If the true ones are
+# among them, that spares a pass. The trees are the same either way.
+_ROOT_GUESSES = 6
 
 # Some training rows, along the last axis: their bins by feature, their residuals by slot, and which are held out.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -92,6 +95,7 @@ class _Fit(NamedTuple):
     is_twin: bool
     offsets: np.ndarray
     ensemble: Ensemble
+    likely_roots: list[_Splits]
 
 
 def prediction(ensemble: Ensemble, features: str = "features") -> Column:
@@ -130,7 +134,7 @@ def fit_ensembles(
 
     means = from_fixed_point(blocks.mapPartitions(label_sums).sum()) / n_rows
     fits = [
-        _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(means[slot], params))
+        _Fit(slot, slot >= len(goals), offsets[: goal.n_features + 1], _unsplit_trees(means[slot], params), [])
         for slot, goal in enumerate([*goals, *goals])
     ]
     ensembles = [fits[goal].ensemble.trees(0, size) for goal, size in enumerate(_boost(blocks, fits, params))]
@@ -203,13 +207,14 @@ def _grow_last_trees(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams)
     for fit, tree in zip(fits, grown, strict=True):
         fit.ensemble.features[-1], fit.ensemble.cuts[-1] = zip(*tree["splits"], strict=True)
         fit.ensemble.leaf_values[-1] = tree["leaf_values"]
+        fit.likely_roots[:] = tree["likely_roots"]
     return [tree["error"] for tree in grown]
 
 
 def _grow_by_shuffles(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[dict]:
     """Each pass measures a further level. The levels above it are read again from the earlier passes' shuffles."""
     n_tasks, offsets = blocks.getNumPartitions(), [fit.offsets for fit in fits]
-    measured, wanted = None, [[()] for _ in fits]
+    measured, wanted = None, [[(), *fit.likely_roots[: _ROOT_GUESSES // len(fits)]] for fit in fits]
     while any(wanted):
         histograms = blocks.mapPartitions(partial(_histograms, fits, wanted, n_tasks))
         if n_tasks > _MAX_MERGED_AT_ONCE:
@@ -299,7 +304,10 @@ def _grown_trees(offsets: Sequence[np.ndarray], params: BoostingParams, measured
 
 
 def _grown_tree(totals: dict[_Splits, list[np.ndarray]], offsets: np.ndarray, params: BoostingParams) -> dict:
-    """The `splits` as far down as the histograms go; for a whole tree also `leaf_values` and the `error` before it."""
+    """The `splits` as far down as the histograms go.
+
+    A whole tree also has its `leaf_values`, the held-out `error` before it, and the `likely_roots` of the next.
+    """
     splits, histogram = (), None
     for _ in range(params.depth):
         if splits not in totals:
@@ -310,13 +318,34 @@ def _grown_tree(totals: dict[_Splits, list[np.ndarray]], offsets: np.ndarray, pa
         features, cuts, (sums, counts) = _best_splits(histogram, offsets, params)
         splits += tuple(zip(features.tolist(), cuts.tolist(), strict=True))
     leaf_values = params.rate * sums * (counts > 0) / np.maximum(counts + params.l2, 1)
-    return {"splits": splits, "leaf_values": leaf_values, "error": from_fixed_point(error)}
+    roots = _likely_roots(histogram, zip(features, cuts, leaf_values.reshape(-1, 2), strict=True), offsets, params)
+    return {"splits": splits, "leaf_values": leaf_values, "error": from_fixed_point(error), "likely_roots": roots}
 
 
-def _best_splits(
+def _likely_roots(
+    histogram: np.ndarray, last_level: Iterable[tuple], offsets: np.ndarray, params: BoostingParams
+) -> list[_Splits]:
+    """The best root splits on an estimate of what a tree leaves over, from each last (feature, cut, leaf values).
+
+    In the cells of any other feature, a node's rows are taken to fall into its two leaves as all of its rows do.
+    """
+    left_over = histogram.sum(axis=1, keepdims=True)
+    for counts, (feature, cut, leaves) in zip(histogram[1], last_level, strict=True):
+        own = np.arange(offsets[feature], offsets[feature + 1])
+        taken_from_own = counts[own] * np.where(own - own[0] <= cut, *leaves)
+        taken = counts * taken_from_own.sum() / max(counts[own].sum(), 1)
+        taken[own] = taken_from_own
+        left_over[0] -= taken
+    (gains,), _, _ = _split_gains(left_over, offsets, params)
+    cells = np.argsort(-gains)[:_ROOT_GUESSES]
+    features = np.searchsorted(offsets, cells, "right") - 1
+    return [(split,) for split in zip(features.tolist(), (cells - offsets[features]).tolist(), strict=True)]
+
+
+def _split_gains(
     histogram: np.ndarray, offsets: np.ndarray, params: BoostingParams
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node, the feature and bin whose split lowers the penalised error most, and its children's totals."""
+    """For each node and cell, by how much a cut after it lowers the penalised error, and the totals on either side."""
     running = histogram.cumsum(axis=-1)
     left = running - np.repeat((running - histogram)[..., offsets[:-1]], np.diff(offsets), axis=-1)
     whole = left[..., -1:]
@@ -326,7 +355,14 @@ def _best_splits(
         return residual_sums**2 / np.maximum(counts + params.l2, 1)
 
     allowed = np.minimum(left[1], right[1]) >= params.min_leaf_rows
-    gains = np.where(allowed, fit_of(*left) + fit_of(*right) - fit_of(*whole), 0)
+    return np.where(allowed, fit_of(*left) + fit_of(*right) - fit_of(*whole), 0), left, right
+
+
+def _best_splits(
+    histogram: np.ndarray, offsets: np.ndarray, params: BoostingParams
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the feature and bin whose split lowers the penalised error most, and its children's totals."""
+    gains, left, right = _split_gains(histogram, offsets, params)
     worthwhile = gains.max(axis=-1) > 0
     cell, node = np.where(worthwhile, gains.argmax(axis=-1), offsets[-1] - 1), np.arange(len(gains))
     feature = np.searchsorted(offsets, cell, "right") - 1

@@ -91,3 +91,14 @@ def test_several_tasks_grow_textbook_trees_and_only_splits_are_collected(spark,
     _bin_edges, *passes = sizes
     assert 0 < max(passes) < 1500
     np.testing.assert_allclose(predict(frame, trees), brute_force.boosted_predictions(*planted, n_trees=5))
+
+
+def test_guessing_the_next_root_spares_passes_and_changes_no_tree(spark, planted, monkeypatch):
+    monkeypatch.setattr("adprism.models.boosting._MIN_TASK_ROWS", 300)
+    frame, passes = examples_of(spark, *planted), []
+    record_results(monkeypatch, RDD, "collect", passes)
+    guessed, passes_with_guesses = fit(frame, 900, 10, n_trees=6), len(passes)
+    passes.clear()
+    monkeypatch.setattr("adprism.models.boosting._ROOT_GUESSES", 0)
+    assert all(map(np.array_equal, guessed, fit(frame, 900, 10, n_trees=6)))
+    assert passes_with_guesses <= len(passes) - 4
