@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import array, named
+from adprism.models.bins import bin_edges
 from adprism.models.passes import from_fixed_point, in_slices, spread_by_key, task_count, to_fixed_point, to_matrix
-from adprism.operators.ordering import value_ranks
 from adprism.workspace import shared_folder
 
 _MIN_TASK_ROWS = 20_000
@@ -113,7 +113,10 @@ def fit_ensembles(
     examples: DataFrame, key: str, n_rows: int, goals: Sequence[Goal], params: BoostingParams, seed: int
 ) -> list[Ensemble]:
     """Fit one ensemble per goal on stored rows with a unique key, `features` and the goals' labels."""
-    edges = _bin_edges(examples, params.n_bins)
+    if not 2 <= params.n_bins <= _NO_SPLIT:
+        raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
+    n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
+    edges = bin_edges(examples.select("features"), n_rows, params.n_bins, n_tasks)
     offsets = np.cumsum([0, *(np.isfinite(edges).sum(axis=1) + 1)])
     labels = [goal.label for goal in goals] * 2
 
@@ -123,7 +126,6 @@ def fit_ensembles(
             block = bins, to_matrix(rows["residuals"]).T, rows["held_out"].to_numpy(zero_copy_only=False)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    n_tasks = task_count(examples.sparkSession, n_rows, _MIN_TASK_ROWS)
     state = named(residuals=array(labels), held_out=f"{seeded_uniform(seed, key)} <= {_HELD_OUT_SHARE}")
     table = spread_by_key(examples, key, n_tasks).select("features", *state).mapInArrow(binned, "block binary")
     shared_folder(examples.sparkSession)
@@ -166,26 +168,6 @@ def _boost(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[in
     return [len(own) if goal in unfinished else max(int(np.argmin(own)), 1) for goal, own in enumerate(errors)]
 
 
-def _bin_edges(examples: DataFrame, n_bins: int) -> np.ndarray:
-    """The upper edge of each feature's bins, from exact ranks over all rows. Unused bins end at infinity.
-
-    With few enough distinct values each has its own bin. Otherwise a bin ends after each quantile.
-    """
-    if not 2 <= n_bins <= _NO_SPLIT:
-        raise ValueError(f"the number of bins must be from 2 to {_NO_SPLIT}")
-    ranks = value_ranks(examples.selectExpr("posexplode(features) AS (feature, value)"), ["feature"], "value")
-    number = f"if(distinct_values <= {n_bins}, dense_rank, (through - ties) * {n_bins} div group_size) AS bin"
-    bins = ranks.groupBy("feature", F.expr(number)).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    bins = bins.toArrow().sort_by([("feature", "ascending"), ("bin", "ascending")])
-
-    feature, low, high = (bins[name].to_numpy() for name in ("feature", "low", "high"))
-    edges = np.full((feature[-1] + 1, n_bins), np.inf)
-    inner = np.flatnonzero(feature[:-1] == feature[1:])
-    place = inner - np.searchsorted(feature, feature[inner])
-    edges[feature[inner], place] = (high[inner].astype(float) + low[inner + 1]) / 2
-    return edges
-
-
 def _unsplit_trees(base: float, params: BoostingParams) -> Ensemble:
     nodes, leaves = (params.n_trees, 2**params.depth - 1), (params.n_trees, 2**params.depth)
     return Ensemble(base, np.zeros(nodes, np.int32), np.full(nodes, _NO_SPLIT, np.uint8), np.zeros(leaves))

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from adprism.models.bins import bin_edges
 from adprism.models.boosting import BoostingParams, Goal, fit_ensembles, prediction
 from tests import brute_force
-from tests.support import table, to_pandas
+from tests.support import executed_plans, table, to_pandas
 
 
 def examples_of(spark, features, labels):
@@ -102,3 +103,18 @@ def test_guessing_the_next_root_spares_passes_and_changes_no_tree(spark, planted
     monkeypatch.setattr("adprism.models.boosting._ROOT_GUESSES", 0)
     assert all(map(np.array_equal, guessed, fit(frame, 900, 10, n_trees=6)))
     assert passes_with_guesses <= len(passes) - 4
+
+
+@pytest.mark.parametrize("range_rows", [100, 10_000])
+def test_bins_are_exact_however_values_are_dealt_out_and_take_no_row_per_value(spark, monkeypatch, range_rows):
+    monkeypatch.setattr("adprism.models.bins._RANGE_ROWS", range_rows)
+    noise = np.random.default_rng(0).normal(size=1000)
+    features = np.column_stack([noise, noise.round(), noise.round(1), np.maximum(noise, 1), 0 * noise])
+    features = features.astype(np.float32).astype(float)
+    with executed_plans(spark) as plans:
+        edges = bin_edges(examples_of(spark, features, noise).select("features").repartition(3), 1000, 16, n_tasks=3)
+    for column, found in zip(features.T, edges, strict=True):
+        values, ties = np.unique(column, return_counts=True)
+        ends = np.flatnonzero(np.diff(values if len(values) <= 16 else (ties.cumsum() - ties) * 16 // 1000))
+        assert found.tolist() == [*(values[ends] + values[ends + 1]) / 2, *[np.inf] * (16 - len(ends))]
+    assert "explode" not in "".join(plans)
