@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from adprism.models.passes import cached_rows, spread_by_key
+from adprism.models.passes import cached_rows, in_text_slices, spread_by_key
 from tests.support import executed_plans
 
 SHAPES = [(), (3, 7), (2,)]
@@ -57,3 +58,24 @@ def test_rows_are_rebuilt_to_the_same_bits_after_cache_and_shuffle_are_lost(spar
 def test_a_statistic_beyond_fixed_point_is_an_error(spark, value):
     with waves(spark.range(3), 1) as rows, pytest.raises(Exception, match="too large or not a number"):
         rows.total(lambda batch: [value], [()])
+
+
+def test_a_worker_holds_little_more_than_a_slice_of_a_large_partition(spark):
+    def rows_in_large_buffers(rows):
+        held = rows["x"].values.buffers()[1]
+        while held.parent is not None:
+            held = held.parent
+        return len(rows), len(rows) * (held.size > 10_000_000)
+
+    settings = spark.conf.getAll
+    wide = spark.range(12_000).selectExpr("id", "array_repeat(sin(id), 500) AS x")
+    with cached_rows(spread_by_key(wide, "id", 1), 1) as rows:
+        assert rows.total(rows_in_large_buffers, [(), ()]) == [12_000, 0]
+    assert spark.conf.getAll == settings
+
+
+def test_long_texts_come_in_shorter_slices():
+    texts = pa.array([f"{number:05}" * 2000 for number in range(500)])
+    slices = list(in_text_slices(texts))
+    assert pa.concat_arrays(slices) == texts
+    assert max(part.nbytes for part in slices) < 500_000
