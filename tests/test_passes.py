@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from adprism.models import points
 from adprism.models.passes import cached_rows, in_text_slices, spread_by_key
 from tests.support import executed_plans
 
@@ -79,3 +80,19 @@ def test_long_texts_come_in_shorter_slices():
     slices = list(in_text_slices(texts))
     assert pa.concat_arrays(slices) == texts
     assert max(part.nbytes for part in slices) < 500_000
+
+
+def test_a_draw_shuffles_one_offer_per_task_however_many_rows_it_has(spark, monkeypatch):
+    keep_first, offered = points.keep_first, []
+
+    def counting(offers, *arguments, **options):
+        offered.append(offers.count())
+        return keep_first(offers, *arguments, **options)
+
+    monkeypatch.setattr(points, "keep_first", counting)
+    buyers = spark.range(50_000).selectExpr("id AS user_id", "array(double(id % 700), 1D) AS features")
+    with points.point_rows(buyers, 50_000, seed=0) as rows:
+        drawn = points.draw_distinct(rows, 100, lambda part: part["lot"].to_numpy())
+        by_lot = rows.frame.selectExpr("features[0] AS x", "lot").toArrow().sort_by("lot")
+    assert drawn[:, 0].tolist() == list(dict.fromkeys(by_lot["x"].to_pylist()))[:100]
+    assert offered == [100 * rows.n_tasks]
