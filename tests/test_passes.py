@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adprism.models import points
+from adprism.models import points, silhouette
 from adprism.models.passes import cached_rows, in_text_slices, spread_by_key
 from tests.support import executed_plans
 
@@ -96,3 +96,11 @@ def test_a_draw_shuffles_one_offer_per_task_however_many_rows_it_has(spark, monk
         by_lot = rows.frame.selectExpr("features[0] AS x", "lot").toArrow().sort_by("lot")
     assert drawn[:, 0].tolist() == list(dict.fromkeys(by_lot["x"].to_pylist()))[:100]
     assert offered == [100 * rows.n_tasks]
+
+
+def test_distances_are_summed_per_run_of_points():
+    generator = np.random.default_rng(0)
+    buyers, starts = generator.normal(size=(700, 5)), np.array([0, 1, 20, 690])
+    distances = np.linalg.norm(buyers[:, None] - buyers[:300], axis=2)
+    found = silhouette._distance_sums(buyers, starts, buyers[:300])
+    np.testing.assert_allclose(found, np.add.reduceat(distances, starts), atol=1e-6)
