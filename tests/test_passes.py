@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adprism.models import points, silhouette
+from adprism.models import kmeans, points, silhouette
 from adprism.models.passes import cached_rows, in_text_slices, spread_by_key
 from tests.support import executed_plans
 
@@ -104,3 +104,10 @@ def test_distances_are_summed_per_run_of_points():
     distances = np.linalg.norm(buyers[:, None] - buyers[:300], axis=2)
     found = silhouette._distance_sums(buyers, starts, buyers[:300])
     np.testing.assert_allclose(found, np.add.reduceat(distances, starts), atol=1e-6)
+
+
+def test_the_sweep_over_few_centres_finds_the_nearest_and_the_lowest_on_ties():
+    buyers = np.random.default_rng(0).integers(0, 3, (500, 4)).astype(float)
+    squares = np.square(buyers[:, None] - buyers[:12]).sum(axis=2)
+    nearest, least = kmeans._nearest_of_few(buyers.T, np.square(buyers).sum(axis=1), buyers[:12])
+    assert (nearest.tolist(), least.tolist()) == (squares.argmin(axis=1).tolist(), squares.min(axis=1).tolist())
