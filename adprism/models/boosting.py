@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import array, named
 from adprism.models.bins import bin_edges
-from adprism.models.passes import from_fixed_point, in_slices, spread_by_key, task_count, to_fixed_point, to_matrix
+from adprism.models.passes import (
+    from_fixed_point,
+    in_slices,
+    spread_by_key,
+    task_count,
+    to_fixed_point,
+    to_matrix,
+    to_vectors,
+)
 from adprism.workspace import shared_folder
 
 _MIN_TASK_ROWS = 20_000
@@ -109,6 +117,21 @@ def prediction(ensemble: Ensemble, features: str = "features") -> Column:
     return predict(features)
 
 
+def swapped_predictions(ensemble: Ensemble, features: str, others: str, spans: Sequence[range]) -> Column:
+    """An array with a `prediction` per span, in which `others` stands in for `features` at the span's places."""
+
+    def predict_slice(own: pa.Array, other: pa.Array) -> pa.Array:
+        own, other = to_matrix(own).T.copy(), to_matrix(other).T.copy()
+        mixed = (np.concatenate([own[: span.start], other[span.start : span.stop], own[span.stop :]]) for span in spans)
+        return to_vectors(np.column_stack([_predict(ensemble, by_feature) for by_feature in mixed]))
+
+    @F.arrow_udf("array<double>")
+    def predict(vectors: pa.Array, other_vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(predict_slice, in_slices(vectors), in_slices(other_vectors))))
+
+    return predict(features, others)
+
+
 def fit_ensembles(
     examples: DataFrame, key: str, n_rows: int, goals: Sequence[Goal], params: BoostingParams, seed: int
 ) -> list[Ensemble]:

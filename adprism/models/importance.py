@@ -1,7 +1,7 @@
 """Permutation importance: how much of a ranker's skill is lost when a group of features is dealt out at random.
 
 A shuffle is a join of two numberings of the copies, one by id and one by a seeded hash. So it is an exact, uniform
-permutation of all copies, and no task needs to hold them.
+permutation of all copies, and no task needs to hold them. Only ids are numbered; the features join them afterwards.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adprism.functions.sampling import seeded_hash
-from adprism.functions.sql import array, columns, literal, named
-from adprism.models.boosting import Ensemble, prediction
+from adprism.functions.sql import columns, literal, named
+from adprism.models.boosting import Ensemble, prediction, swapped_predictions
 from adprism.models.copy_features import FEATURE_GROUPS
 from adprism.operators import evaluation
 from adprism.operators.keys import with_every_label
@@ -30,19 +30,17 @@ def shuffled_scores(
     Every row also has the copy's true `score`, which is repeated as shuffle 0 of the group 'none'.
     """
     scored = materialize(encoded.select("copy_id", "ctr", "features", prediction(trees).alias("score")))
-    seated = row_numbers(scored, [], ["copy_id"], "seat")
-    lots = scored.selectExpr("copy_id", "features AS dealt", f"explode(sequence(1, {shuffles})) AS shuffle")
+    seats = row_numbers(scored.select("copy_id"), [], ["copy_id"], "seat")
+    lots = scored.selectExpr("copy_id", f"explode(sequence(1, {shuffles})) AS shuffle")
     drawn = lots.withColumns(columns(lot=seeded_hash(seed, "shuffle", "copy_id")))
-    donors = row_numbers(drawn, ["shuffle"], ["lot", "copy_id"], "seat").select("shuffle", "seat", "dealt")
-
-    spans = array(
-        f"struct({literal(name)} AS feature_group, {span.start} AS start, {len(span)} AS width)"
-        for name, span in groups.items()
-    )
-    before, after = "slice(features, 1, start)", "slice(features, start + width + 1, size(features))"
-    mixed = columns(features=f"concat({before}, slice(dealt, start + 1, width), {after})")
-    trials = seated.join(donors, "seat").selectExpr("*", f"inline({spans})").withColumns(mixed)
-    rescored = trials.select("copy_id", "ctr", "score", *_TRIAL, prediction(trees).alias("shuffled_score"))
+    deals = row_numbers(drawn, ["shuffle"], ["lot", "copy_id"], "seat")
+    donors = deals.join(scored, "copy_id").select("shuffle", "seat", *named(dealt="features"))
+
+    predictions = swapped_predictions(trees, "features", "dealt", list(groups.values()))
+    trials = seats.join(scored, "copy_id").join(donors, "seat").withColumn("predictions", predictions)
+    by_group = trials.selectExpr("*", "posexplode_outer(predictions) AS (place, shuffled_score)")
+    group = named(feature_group=f"{literal(list(groups))}[place]")
+    rescored = by_group.select("copy_id", "ctr", "score", *group, "shuffle", "shuffled_score")
     return scored.select("copy_id", "ctr", "score", *named(**UNSHUFFLED, shuffled_score="score")).union(rescored)
 
 
@@ -52,7 +50,7 @@ def group_importance(scores: DataFrame) -> DataFrame:
     A shuffle that leaves all scores equal has no skill left. Without a true correlation the drops are null.
     """
     tried = scores.where("score IS NOT NULL").select(*_TRIAL, *named(score="shuffled_score", actual="ctr"))
-    correlations = materialize(evaluation.spearman(evaluation.rank_scores(tried, _TRIAL)))
+    correlations = materialize(evaluation.spearman(evaluation.rank_scores(tried, _TRIAL, results_as_in="shuffle = 0")))
     skill = f"double({literal(correlations.where('shuffle = 0').agg(F.max('spearman')).first()[0])})"
 
     effects = scores.where("shuffle > 0").groupBy(*_TRIAL).agg(*named(moved="bool_or(shuffled_score <> score)"))

@@ -23,41 +23,59 @@ _AXES = ("score", "actual")
 
 
 class RankedScores(NamedTuple):
-    """The `cells` of equal score and result with their `n` rows, and the `value_ranks` along both axes."""
+    """The `cells` of equal score and result with their `n` rows, and the `value_ranks` along both axes.
+
+    If all groups have the same results, only one holds their ranks, and `shared_results` counts the distinct ones.
+    """
 
     cells: DataFrame
     ranks: DataFrame
     by: Sequence[str]
+    shared_results: int | None = None
+
 
+def rank_scores(scored: DataFrame, by: Sequence[str], results_as_in: str | None = None) -> RankedScores:
+    """Read, count and sort the rows once for all exact measures.
 
-def rank_scores(scored: DataFrame, by: Sequence[str]) -> RankedScores:
-    """Read, count and sort the rows once for all exact measures."""
+    Where every group scores the same rows, the condition `results_as_in` can pick one to rank the results for all.
+    """
     cells = materialize(scored.groupBy(*by, *_AXES).agg(*named(n="count(*)")))
     values = cells.unpivot([*by, "n"], list(_AXES), "axis", "value")
-    return RankedScores(cells, materialize(value_ranks(values, [*by, "axis"], "value", weight="n")), by)
+    if results_as_in is not None:
+        values = values.where(f"axis = 'score' OR ({results_as_in})")
+    ranks = materialize(value_ranks(values, [*by, "axis"], "value", weight="n"))
+    return RankedScores(cells, ranks, by, None if results_as_in is None else ranks.where("axis = 'actual'").count())
+
+
+def _ranks_along(scores: RankedScores, axis: str, **measures: str) -> DataFrame:
+    return scores.ranks.where(f"axis = '{axis}'").select(*scores.by, *named(**{axis: "value"}, **measures))
 
 
-def _with_rank(cells: DataFrame, ranks: DataFrame, by: Sequence[str], axis: str, **measures: str) -> DataFrame:
-    of_axis = ranks.where(f"axis = '{axis}'").select(*by, *named(**{axis: "value"}, **measures))
-    return lookup(cells, of_axis, [*by, axis], spread_by=struct(_AXES))
+def _with_rank(scores: RankedScores, axis: str, **measures: str) -> DataFrame:
+    of_axis = _ranks_along(scores, axis, **measures)
+    if axis == "actual" and scores.shared_results is not None:
+        return lookup(scores.cells, of_axis.drop(*scores.by), [axis], struct(_AXES), table_rows=scores.shared_results)
+    return lookup(scores.cells, of_axis, [*scores.by, axis], spread_by=struct(_AXES))
 
 
 def spearman(scores: RankedScores) -> DataFrame:
     """The correlation of the two rankings, ties averaged; null if either side is constant."""
-    cells, ranks, by = scores
-    centred = "mean_rank - (group_size + 1) / 2"
-    by_score = _with_rank(cells, ranks, by, "score", x=centred)
-    placed = by_score.join(_with_rank(cells, ranks, by, "actual", y=centred), cells.columns)
-    correlation = ratio("sum(n * x * y)", "sqrt(sum(n * x * x) * sum(n * y * y))")
-    return placed.groupBy(*by).agg(*named(n="sum(n)", spearman=clip(correlation, -1, 1)))
+    centred, per_score = "mean_rank - (group_size + 1) / 2", [*scores.by, "score"]
+    moments = named(n="sum(n)", y="sum(n * y)", yy="sum(n * y * y)")
+    by_score = _with_rank(scores, "actual", y=centred).where("actual IS NOT NULL").groupBy(*per_score).agg(*moments)
+    placed = by_score.join(_ranks_along(scores, "score", x=centred), per_score)
+    correlation = ratio("sum(x * y)", "sqrt(sum(n * x * x) * sum(yy))")
+    return placed.groupBy(*scores.by).agg(*named(n="sum(n)", spearman=clip(correlation, -1, 1)))
 
 
 def top_quartile_precision(scores: RankedScores) -> DataFrame:
     """Of the rows scored at or above the 75th percentile, the share that really were in the top quarter."""
-    cells, ranks, by = scores
+    cells, ranks, by, shared_results = scores
     cuts = quantiles_of_ranks(ranks, [*by, "axis"], "value", p75=0.75).groupBy(*by).agg(
         *named(**{f"{axis}_p75": f"max(p75) FILTER (WHERE axis = '{axis}')" for axis in _AXES})
     )
+    if shared_results is not None:
+        cuts = cuts.withColumns(columns(actual_p75="max(actual_p75) OVER ()"))
     picked = "score >= score_p75"
     judged = lookup(cells, cuts, by, spread_by=struct(_AXES))
     counts = judged.groupBy(*by, "score_p75", "actual_p75").agg(
@@ -80,8 +98,8 @@ def pairwise_win_rate(scores: RankedScores, min_gap: float = CLEAR_GAP) -> DataF
 
     The work is that of sorting n log2(distinct scores) narrow rows.
     """
-    cells, ranks, by = scores
-    levelled = _with_rank(cells, ranks, by, "score", level="dense_rank - 1", bits="length(bin(distinct_values - 1))")
+    by = scores.by
+    levelled = _with_rank(scores, "score", level="dense_rank - 1", bits="length(bin(distinct_values - 1))")
     bounded = levelled.withColumns(columns(reach=highest_clearly_below("actual", min_gap, _NEGLIGIBLE)))
 
     everyone, same_score = -2, -1
