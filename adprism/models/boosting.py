@@ -11,6 +11,7 @@ The number of trees is chosen on held-out rows without withholding any from the
 alongside on four fifths of the rows, and the model is cut where the twin did best on the other fifth.
 """
 
+import itertools
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from adprism.functions.sampling import seeded_uniform
 from adprism.functions.sql import array, named
 from adprism.models.bins import bin_edges
+from adprism.models.histograms import node_histograms
 from adprism.models.passes import (
     from_fixed_point,
     in_slices,
@@ -49,6 +51,7 @@ _MAX_MERGED_AT_ONCE = 64
 # A tree's first pass also measures under this many likely root splits, shared among the fits. If the true ones are
 # among them, that spares a pass. The trees are the same either way.
 _ROOT_GUESSES = 6
+_BLOCKS_PER_SWEEP = 24
 
 # Some training rows, along the last axis: their bins by feature, their residuals by slot, and which are held out.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -233,11 +236,11 @@ def _grow_by_shuffles(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams)
 
 def _grow_without_shuffles(blocks: Iterable[_Block], fits: Sequence[_Fit], params: BoostingParams) -> list[dict]:
     """Rows that are too few for a second task have no histograms to exchange."""
-    blocks, measured, wanted = list(blocks), [], [[()] for _ in fits]
+    blocks, measured, wanted = [_with_trees_taken_off(fits, block) for block in blocks], [], [() for _ in fits]
     for _ in range(params.depth):
-        measured += _histograms(fits, wanted, 1, blocks)
+        measured += _level_histograms(fits, wanted, blocks)
         grown = _grown_trees([fit.offsets for fit in fits], params, measured)
-        wanted = [[tree["splits"]] for tree in grown]
+        wanted = [tree["splits"] for tree in grown]
     return grown
 
 
@@ -256,28 +259,60 @@ def _histograms(
 
     Only left children are counted, since a right one holds the rest of its parent.
     """
-    sums = {
-        (number, splits): np.zeros(max((len(splits) + 1) // 2, 1) * fit.offsets[-1])
-        for number, fit in enumerate(fits)
-        for splits in wanted[number]
-    }
-    counts, errors = {key: np.zeros(len(own), np.int64) for key, own in sums.items()}, np.zeros(len(fits))
-    starts = max((fit.offsets for fit in fits), key=len)[:-1]
-    for block in blocks:
+    totals, errors = {}, np.zeros(len(fits))
+    unfinished = [(number, fits[number], own) for number, own in enumerate(wanted) if own]
+    for block in _joined(blocks):
         bins, residuals, held_out = _with_trees_taken_off(fits, block)
+        errors += [np.square(residuals[fit.slot][held_out]).sum() for fit in fits]
+        for number, fit, own in unfinished:
+            places, sizes = [_left_nodes(fit, splits, bins, held_out) for splits in own], list(map(_n_left_nodes, own))
+            found = node_histograms(bins, np.diff(fit.offsets).tolist(), residuals[fit.slot], places, sizes)
+            for splits, histogram in zip(own, found, strict=True):
+                totals[number, splits] = totals.get((number, splits), 0) + histogram
+    for (number, splits), histogram in totals.items():
+        yield number, (splits, _summands(*histogram.reshape(2, -1), errors[number], n_tasks))
+
+
+def _joined(blocks: Iterable[_Block]) -> Iterator[_Block]:
+    """Blocks with many more rows than a feature has cells, so that a sweep's time goes into the rows."""
+    blocks = iter(blocks)
+    while some := list(itertools.islice(blocks, _BLOCKS_PER_SWEEP)):
+        yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*some, strict=True))
+
+
+def _level_histograms(fits: Sequence[_Fit], wanted: Sequence[_Splits], blocks: Iterable[_Block]) -> Iterator[tuple]:
+    """`_histograms` for a few rows with all trees taken off, and one level of each fit. No residual is rounded."""
+    sums = [np.zeros(_n_left_nodes(splits) * fit.offsets[-1]) for fit, splits in zip(fits, wanted, strict=True)]
+    counts, errors = [np.zeros(len(own), np.int64) for own in sums], np.zeros(len(fits))
+    starts = max((fit.offsets for fit in fits), key=len)[:-1]
+    for bins, residuals, held_out in blocks:
         errors += [np.square(residuals[fit.slot, held_out]).sum() for fit in fits]
         all_cells = np.ascontiguousarray(bins[: len(starts)].T) + starts
-        for (number, splits), own in sums.items():
-            fit, reached = fits[number], _reached(splits, bins)
-            chosen = np.flatnonzero((reached % 2 == 0) & ~(held_out & fit.is_twin))
+        for fit, splits, own, own_counts in zip(fits, wanted, sums, counts, strict=True):
+            nodes = _left_nodes(fit, splits, bins, held_out)
+            chosen = np.flatnonzero(nodes)
             cells = all_cells[chosen, : len(fit.offsets) - 1]
             if len(splits) > 1:
-                cells += reached[chosen, None] // 2 * fit.offsets[-1]
+                cells += (nodes[chosen, None] - 1) * fit.offsets[-1]
             own += np.bincount(cells.ravel(), residuals[fit.slot, chosen].repeat(cells.shape[1]), len(own))
-            np.add.at(counts[number, splits], cells.ravel(), 1)
-    for (number, splits), own in sums.items():
-        parts = *to_fixed_point(own, n_tasks), counts[number, splits], to_fixed_point(errors[number], n_tasks)
-        yield number, (splits, [_narrowed(part) for part in parts])
+            np.add.at(own_counts, cells.ravel(), 1)
+    for number, splits in enumerate(wanted):
+        yield number, (splits, _summands(sums[number], counts[number], errors[number], 1))
+
+
+def _n_left_nodes(splits: _Splits) -> int:
+    return max((len(splits) + 1) // 2, 1)
+
+
+def _left_nodes(fit: _Fit, splits: _Splits, bins: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+    """The left node under the splits that each row reaches, from 1; 0 if it goes right or the fit may not see it."""
+    reached = _reached(splits, bins)
+    return (reached // 2 + 1) * ((reached & 1 == 0) & ~(held_out & fit.is_twin))
+
+
+def _summands(sums: np.ndarray, counts: np.ndarray, error: float, n_tasks: int) -> list[np.ndarray]:
+    parts = *to_fixed_point(sums, n_tasks), counts.astype(np.int64), to_fixed_point(error, n_tasks)
+    return [_narrowed(part) for part in parts]
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
