@@ -6,8 +6,10 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from adprism.models import sparse
 from adprism.models.convergence import NotConvergedError
 from adprism.models.copy_features import TextEncoder
 from adprism.models.sparse import project
@@ -149,3 +151,18 @@ def test_topics_recover_planted_themes(spark, themed_texts):
 def test_fewer_texts_than_topics_are_fitted_fully(spark):
     model = TopicModel.fit(corpus_of(spark, ["lamp river", "river temple", "temple lamp"]))
     assert model.squared_error < 0.01
+
+
+@pytest.mark.parametrize("texts", [[" lamp दीप lamp a ", None, " ", " 🙏\0 lamps lamp दीप "], [None, " "], [None]])
+def test_a_word_is_cut_into_ngrams_once_however_often_it_occurs(texts, monkeypatch):
+    cut, original = [], sparse._runs_within_words
+    monkeypatch.setattr(sparse, "_runs_within_words", lambda words: cut.extend(words.to_pylist()) or original(words))
+    rows, numbers, terms = sparse.find_ngrams(pa.array(texts, pa.string()))
+    assert len(cut) == len(set(cut)) and len(terms) == len(terms.unique())
+    assert Counter(zip(rows.tolist(), terms.take(numbers).to_pylist(), strict=True)) == Counter(
+        (row, f" {word} "[start : start + size])
+        for row, text in enumerate(texts)
+        for word in (text or "").split()
+        for size in (3, 4, 5)
+        for start in range(len(word) + 3 - size)
+    )
