@@ -32,6 +32,7 @@ from adprism.models.histograms import node_histograms
 from adprism.models.passes import (
     from_fixed_point,
     in_slices,
+    settle_worker,
     spread_by_key,
     task_count,
     to_fixed_point,
@@ -259,6 +260,7 @@ def _histograms(
 
     Only left children are counted, since a right one holds the rest of its parent.
     """
+    settle_worker()
     totals, errors = {}, np.zeros(len(fits))
     unfinished = [(number, fits[number], own) for number, own in enumerate(wanted) if own]
     for block in _joined(blocks):
@@ -336,6 +338,7 @@ def _merged_in_groups(histograms: RDD, n_groups: int) -> RDD:
 
 def _grown_trees(offsets: Sequence[np.ndarray], params: BoostingParams, measured: Iterable[tuple]) -> list[dict]:
     """The last tree of each fit whose `_histograms` these are."""
+    settle_worker()
     totals = {}
     for number, (splits, parts) in measured:
         own = totals.setdefault(number, {})

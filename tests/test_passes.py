@@ -1,3 +1,4 @@
+import gc
 import math
 
 import numpy as np
@@ -5,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from adprism.models import kmeans, points, silhouette
-from adprism.models.passes import cached_rows, in_text_slices, spread_by_key
+from adprism.models.passes import cached_rows, in_text_slices, settle_worker, spread_by_key
 from tests.support import executed_plans
 
 SHAPES = [(), (3, 7), (2,)]
@@ -111,3 +112,13 @@ def test_the_sweep_over_few_centres_finds_the_nearest_and_the_lowest_on_ties():
     squares = np.square(buyers[:, None] - buyers[:12]).sum(axis=2)
     nearest, least = kmeans._nearest_of_few(buyers.T, np.square(buyers).sum(axis=1), buyers[:12])
     assert (nearest.tolist(), least.tolist()) == (squares.argmin(axis=1).tolist(), squares.min(axis=1).tolist())
+
+
+def test_a_settled_worker_no_longer_goes_through_its_modules_and_the_application_is_left_alone(spark):
+    def still_visited(_):
+        settle_worker()
+        return any(one is vars(np) for one in gc.get_objects())
+
+    frozen = gc.get_freeze_count()
+    assert spark.sparkContext.parallelize(range(2), 2).map(still_visited).collect() == [False, False]
+    assert still_visited(None) and gc.get_freeze_count() == frozen
