@@ -80,7 +80,8 @@ class TextEncoder:
 
     def transform(self, corpus: Corpus) -> DataFrame:
         """The corpus with the array `components`, which is all zeros for a text without known terms."""
-        projected = self.vocabulary.embedding(corpus.text, partial(project, vectors=self.components))
+        by_term = np.asfortranarray(self.components)
+        projected = self.vocabulary.embedding(corpus.text, partial(project, vectors=by_term))
         return corpus.frame.withColumn("components", projected)
 
     def save(self, spark: SparkSession, folder: str) -> None:

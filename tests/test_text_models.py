@@ -166,3 +166,12 @@ def test_a_word_is_cut_into_ngrams_once_however_often_it_occurs(texts, monkeypat
         for size in (3, 4, 5)
         for start in range(len(word) + 3 - size)
     )
+
+
+def test_components_are_laid_out_by_term_before_they_go_to_the_tasks(spark, monkeypatch):
+    sent, embedding = [], Vocabulary.embedding
+    monkeypatch.setattr(Vocabulary, "embedding", lambda *given: sent.append(given[-1]) or embedding(*given))
+    vocabulary = Vocabulary(CHARACTER_NGRAMS, pa.table({"term": [" a ", " b "], "idf": [1.0, 1.0]}))
+    encoded = TextEncoder(vocabulary, np.arange(80.0).reshape(40, 2)).transform(corpus_of(spark, ["b"]))
+    assert encoded.first().components == list(range(1, 80, 2))
+    assert sent[0].keywords["vectors"].T.flags.c_contiguous
