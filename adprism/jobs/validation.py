@@ -72,7 +72,8 @@ def _validate(
 
     def consult_history() -> tuple[DataFrame, DataFrame]:
         copies = read_copies(spark, input_dir)
-        return pair_truth(issued, copies), holdout_scores(temporal_split(copies), {"score": RankerSpec()}, seed=seed)
+        truth = materialize(pair_truth(issued, copies))
+        return truth, holdout_scores(temporal_split(copies), {"score": RankerSpec()}, seed=seed)
 
     (votes, calls), (truth, scores) = concurrently(spark, hear_panel, consult_history)
     all_calls = validation.with_model_calls(validation.judged_pairs(calls, truth), issued, scores)

@@ -17,7 +17,7 @@ from adprism.sources.files import write_personas
 from adprism.sources.schemas import COPIES
 from adprism.sources.tables import read_raw, small_table, table_path
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, read_report, read_table, run_sql, to_pandas
+from tests.support import assert_same_rows, by_key, executed_plans, read_report, read_table, run_sql, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +162,11 @@ def test_exported_pairs_can_be_voted_on_and_validated_from_loose_files(spark, aw
     judged = validation.validate_vote_files(spark, history, *files, folder)
     assert len(winners) == 5
     assert by_key(judged.where("has_model AND panel_users = actual"), "pair_id", "actual") == winners
+
+
+def test_validation_finds_the_winners_once_for_all_its_reports(spark, empty_dir, folder):
+    history = Dataset(spark, empty_dir).stage_for_ranking()
+    with executed_plans(spark) as plans:
+        validation.validate_panel_against_model(spark, history, empty_dir, folder)
+    reports = [plan for plan in plans if "persona_accuracy" in plan]
+    assert reports and not any("sha2" in plan for plan in reports)
