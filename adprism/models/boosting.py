@@ -30,6 +30,7 @@ from adprism.functions.sql import array, named
 from adprism.models.bins import bin_edges
 from adprism.models.histograms import node_histograms
 from adprism.models.passes import (
+    SLICE_ROWS,
     from_fixed_point,
     in_slices,
     settle_worker,
@@ -187,7 +188,9 @@ def _boost(blocks: RDD, fits: Sequence[_Fit], params: BoostingParams) -> list[in
             if not fits:
                 break
             if tree + 1 == first + _TREES_PER_UPDATE:
-                earlier, blocks = blocks, _stored(blocks.map(partial(_with_trees_taken_off, recent)))
+                # Stored as they are swept, the blocks need not be joined again in every pass.
+                swept = blocks if blocks.getNumPartitions() == 1 else blocks.mapPartitions(_joined)
+                earlier, blocks = blocks, _stored(swept.map(partial(_with_trees_taken_off, recent)))
                 earlier.unpersist()
     finally:
         blocks.unpersist()
@@ -201,8 +204,11 @@ def _unsplit_trees(base: float, params: BoostingParams) -> Ensemble:
 
 
 def _stored(blocks: RDD) -> RDD:
-    """Cached, and kept in the shared folder so that a lost executor does not replay the earlier trees."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    """Cached, and kept in the shared folder so that a lost executor does not replay the earlier trees.
+
+    The blocks are bytes already. Serialized once more in the cache, they would be copied out of it in every pass.
+    """
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
     blocks.count()
     return blocks
 
@@ -265,7 +271,7 @@ def _histograms(
     unfinished = [(number, fits[number], own) for number, own in enumerate(wanted) if own]
     for block in _joined(blocks):
         bins, residuals, held_out = _with_trees_taken_off(fits, block)
-        errors += [np.square(residuals[fit.slot][held_out]).sum() for fit in fits]
+        errors += [np.square(residuals[fit.slot].compress(held_out)).sum() for fit in fits]
         for number, fit, own in unfinished:
             places, sizes = [_left_nodes(fit, splits, bins, held_out) for splits in own], list(map(_n_left_nodes, own))
             found = node_histograms(bins, np.diff(fit.offsets).tolist(), residuals[fit.slot], places, sizes)
@@ -276,10 +282,16 @@ def _histograms(
 
 
 def _joined(blocks: Iterable[_Block]) -> Iterator[_Block]:
-    """Blocks with many more rows than a feature has cells, so that a sweep's time goes into the rows."""
-    blocks = iter(blocks)
-    while some := list(itertools.islice(blocks, _BLOCKS_PER_SWEEP)):
-        yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*some, strict=True))
+    """Blocks with many more rows than a feature has cells, so that a sweep's time goes into the rows.
+
+    One that is larger than a slice has been joined before, and is handed on as it is.
+    """
+    for is_joined, run in itertools.groupby(blocks, lambda block: len(block[-1]) > SLICE_ROWS):
+        if is_joined:
+            yield from run
+        else:
+            while some := list(itertools.islice(run, _BLOCKS_PER_SWEEP)):
+                yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*some, strict=True))
 
 
 def _level_histograms(fits: Sequence[_Fit], wanted: Sequence[_Splits], blocks: Iterable[_Block]) -> Iterator[tuple]:
@@ -431,9 +443,10 @@ def _descend(features: np.ndarray, cuts: np.ndarray, by_feature: np.ndarray, lev
     """For each tree and row, which node the row reaches after so many levels, counted from the left."""
     reached = np.zeros((len(features), by_feature.shape[1]), np.uint8)
     for level in range(levels):
-        above = by_feature[features[:, _nodes(level)]] > cuts[:, _nodes(level), None]
-        at_node = reached[:, None, :] == np.arange(2**level, dtype=np.uint8)[:, None]
-        reached = 2 * reached + (above & at_node).any(axis=1)
+        goes_right = by_feature[features[:, _nodes(level)]] > cuts[:, _nodes(level), None]
+        goes_right &= reached[:, None, :] == np.arange(2**level, dtype=np.uint8)[:, None]
+        reached += reached
+        reached += goes_right.any(axis=1).view(np.uint8)
     return reached
 
 

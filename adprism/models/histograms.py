@@ -33,7 +33,9 @@ def node_histograms(
     kinds = np.ravel_multi_index(tuple(places), shape)
     chosen = np.flatnonzero(kinds)
     occurs = np.bincount(kinds[chosen]) > 0
-    starts = (occurs.cumsum() - 1)[kinds[chosen]] * _CODES
+    # A row's kind stays in the upper bytes of its target, and each bundle's code overwrites only the lowest.
+    targets = ((occurs.cumsum() - 1) * _CODES).astype("<i8").take(kinds[chosen])
+    lowest_bytes = targets.view(np.uint8)[:: targets.itemsize]
     packed = np.rint(np.ldexp(residuals[chosen], -exponent)).astype(np.int64) << _COUNT_BITS | 1
 
     bundles = _bundles(tuple(widths))
@@ -42,7 +44,8 @@ def node_histograms(
         codes = bins[features[0]]
         for feature in features[1:]:
             codes = codes * np.uint8(widths[feature]) + bins[feature]
-        np.add.at(totals.ravel(), starts + (codes.take(chosen) if len(chosen) < len(codes) else codes), packed)
+        lowest_bytes[:] = codes.take(chosen) if len(chosen) < len(codes) else codes
+        np.add.at(totals.ravel(), targets, packed)
 
     node_of_kind = zip(np.unravel_index(np.flatnonzero(occurs), shape), sizes, strict=True)
     by_node = [by_kind[:, nodes == node + 1].sum(axis=1) for nodes, size in node_of_kind for node in range(size)]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from adprism.models import boosting
 from adprism.models.bins import bin_edges
 from adprism.models.boosting import BoostingParams, Goal, fit_ensembles, prediction
 from tests import brute_force
@@ -118,3 +119,15 @@ def test_bins_are_exact_however_values_are_dealt_out_and_take_no_row_per_value(s
         ends = np.flatnonzero(np.diff(values if len(values) <= 16 else (ties.cumsum() - ties) * 16 // 1000))
         assert found.tolist() == [*(values[ends] + values[ends + 1]) / 2, *[np.inf] * (16 - len(ends))]
     assert "explode" not in "".join(plans)
+
+
+def test_a_tasks_slices_are_stored_as_one_block_and_grow_the_same_trees(spark, planted, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 5000)
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 2)
+    store, n_blocks = boosting._stored, []
+    monkeypatch.setattr(boosting, "_stored", lambda blocks: n_blocks.append(store(blocks).count()) or blocks)
+    features, labels = np.tile(planted[0], (11, 1)), np.tile(planted[1], 11)
+    frame = examples_of(spark, features, labels)
+    trees = fit(frame, len(labels), 10, n_trees=5)
+    assert n_blocks == [6, 2, 2]
+    np.testing.assert_allclose(predict(frame, trees), brute_force.boosted_predictions(features, labels, n_trees=5))

@@ -44,3 +44,10 @@ def test_a_pass_sweeps_once_for_all_guesses_and_not_at_all_for_a_finished_tree(m
     measured = list(boosting._histograms(fits, [[], guesses], 2, [block] * 5))
     assert [(number, splits) for number, (splits, _) in measured] == [(1, splits) for splits in guesses]
     assert len(sweeps) == 1
+
+
+def test_slices_are_joined_and_a_joined_block_is_not_copied_again():
+    small, large = ((bins, noise[None], noise > 1) for bins, noise in map(random_rows, (100, 40_000)))
+    joined = list(boosting._joined([small, small, large, large, small]))
+    assert [len(held_out) for _, _, held_out in joined] == [200, 40_000, 40_000, 100]
+    assert joined[1] is large

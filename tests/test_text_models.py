@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adprism.models import sparse
+from adprism.functions.text import SPACE_CHARACTERS
+from adprism.models import sparse, svd
 from adprism.models.convergence import NotConvergedError
 from adprism.models.copy_features import TextEncoder
 from adprism.models.sparse import project
@@ -175,3 +176,30 @@ def test_components_are_laid_out_by_term_before_they_go_to_the_tasks(spark, monk
     encoded = TextEncoder(vocabulary, np.arange(80.0).reshape(40, 2)).transform(corpus_of(spark, ["b"]))
     assert encoded.first().components == list(range(1, 80, 2))
     assert sent[0].keywords["vectors"].T.flags.c_contiguous
+
+
+def test_words_end_at_every_kind_of_white_space_without_a_regular_expression(spark):
+    texts = [f"{space}A{space}{space}b\u200b{space}" for space in SPACE_CHARACTERS]
+    corpus = corpus_of(spark, texts)
+    weights = Vocabulary.fit(corpus, CHARACTER_NGRAMS).weights(corpus)
+    terms = [" a ", " b\u200b", "b\u200b ", " b\u200b "]
+    assert Counter(row.term for row in weights.collect()) == dict.fromkeys(terms, len(texts))
+    assert "regexp" not in final_plan(weights)
+
+
+def test_a_tile_adds_to_the_image_of_its_own_terms_alone(monkeypatch):
+    monkeypatch.setattr(sparse, "_TILE_CELLS", 4 * 300)
+    generator = np.random.default_rng(0)
+    weights = generator.random((14, 300)) * (generator.random((14, 300)) < 0.03)
+    weights[4:8] = 0
+    rows = pa.record_batch({"terms": list(map(np.flatnonzero, weights)), "weights": [own[own > 0] for own in weights]})
+    widths = [narrow.shape[1] for _, _, narrow in sparse.dense_tiles(sparse.to_block(rows, 300))]
+    assert widths == [weights[start : start + 4].any(axis=0).sum() for start in range(0, 14, 4)]
+    basis = generator.normal(size=(5, 300)).astype(np.float32)
+    np.testing.assert_allclose(*svd._gram_image(rows, basis), basis @ weights.T @ weights, atol=1e-5)
+
+
+@pytest.mark.parametrize(("size", "n_tasks"), [(0, 1), (700, 3), (100_000, 8), (255_000, 16)])
+def test_more_text_tasks_than_cores_come_in_full_waves(spark, size, n_tasks):
+    texts = table(spark, "id int, text string", [(0, "a")])
+    assert Corpus.of(texts, "id", "text", size).frame.rdd.getNumPartitions() == n_tasks
