@@ -29,7 +29,12 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
+        results = []
+        for rows in text_slices(texts, slice_bytes):
+            results.append(compute(texts[rows]))
+            # Arrow's allocator would keep the room of earlier slices, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return by_slice(valid_text(text))
 

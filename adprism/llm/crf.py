@@ -70,11 +70,12 @@ class Crf:
 
 
 def forward_backward(
-    potentials: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    potentials: np.ndarray, offsets: np.ndarray, transitions: np.ndarray, count_moves: bool = True
+) -> tuple[np.ndarray, np.ndarray | None]:
     """Each word's label probabilities, and the expected number of each transition in all the chains.
 
     The chains advance together, longest first, so that those still running are one block of rows at each step.
+    Without `count_moves` the transitions are not counted, which saves two arrays as large as `potentials`.
     """
     sizes = np.diff(offsets)
     rank = np.argsort(np.argsort(-sizes))
@@ -87,20 +88,21 @@ def forward_backward(
     moves = np.exp(transitions - transitions.max()).astype(potentials.dtype)
     row_total = np.ones_like(moves)
     # `forward` starts as a word's own potential. It is then multiplied by `arriving`, from the words before it.
-    forward, arriving = np.empty_like(potentials), np.ones_like(potentials)
+    forward = np.empty_like(potentials)
     forward[rows] = potentials / (potentials @ row_total)
+    arriving = np.ones_like(potentials)
     for before, start, count in steps:
         here = forward[start : start + count]
         here *= np.dot(forward[before : before + count], moves, out=arriving[start : start + count])
         here /= here.dot(row_total)
 
     # Going back, each word is corrected by how much the later words changed the belief about its successor.
-    marginals, correction = forward.copy(), np.zeros_like(forward)
+    marginals, correction = (forward.copy(), np.zeros_like(forward)) if count_moves else (forward, None)
     for before, start, count in reversed(steps):
-        change = correction[before : before + count]
-        np.divide(marginals[start : start + count], arriving[start : start + count], out=change)
+        kept = correction[before : before + count] if count_moves else None
+        change = np.divide(marginals[start : start + count], arriving[start : start + count], out=kept)
         marginals[before : before + count] *= change.dot(moves.T)
-    return marginals.take(rows, axis=0), moves * (forward.T @ correction)
+    return marginals.take(rows, axis=0), moves * (forward.T @ correction) if count_moves else None
 
 
 def train_crf(lexicon: pa.StringArray, listed: np.ndarray, batches: Iterable[LabelledChains]) -> Crf:

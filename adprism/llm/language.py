@@ -24,6 +24,7 @@ from adprism.llm.batches import (
     per_worker,
     ranges,
     run_starts,
+    text_slices,
     valid_text,
 )
 from adprism.llm.crf import Crf, LabelledChains, forward_backward, train_crf
@@ -39,6 +40,8 @@ _PASSAGES_PER_RUN = 3
 _PASSAGES_PER_CHAIN = 5
 _PASSAGES_PER_BATCH = 100
 _MIN_TRAINING_STEPS = 100
+# Spelling features take over a hundred bytes a character while they are worked out.
+_SPELLED_AT_ONCE = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -176,7 +179,8 @@ class _Tagger:
     def _potentials_of_new_words(self, words: pa.StringArray) -> pa.Array:
         """A row of label potentials for each word, or null for a word without letters."""
         spelled = _letters(words)
-        potentials = self._crf.potentials(self._crf.features(spelled))
+        parts = [spelled[rows] for rows in text_slices(spelled, _SPELLED_AT_ONCE)] or [spelled]
+        potentials = np.concatenate([self._crf.potentials(self._crf.features(part)) for part in parts])
         return pa.FixedSizeListArray.from_arrays(potentials.ravel(), self._labels, mask=pc.equal(spelled, ""))
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
@@ -185,7 +189,7 @@ class _Tagger:
         kept = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
         offsets = np.searchsorted(kept, words.offsets)
         potentials = found.flatten().to_numpy().reshape(-1, self._labels)
-        marginals, _ = forward_backward(potentials, offsets, self._crf.transitions)
+        marginals, _ = forward_backward(potentials, offsets, self._crf.transitions, count_moves=False)
 
         worded = np.diff(offsets) > 0
         totals = np.add.reduceat(marginals, offsets[:-1][worded], dtype=np.float64)

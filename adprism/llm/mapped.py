@@ -6,17 +6,23 @@ A shared folder that is mounted as a path is mapped in place; from any other, Sp
 """
 
 import os
-from collections.abc import Iterator
+import pickle
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast, SparkFiles, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
+from adprism.llm.batches import per_worker
 from adprism.workspace import new_run_folder
 
 _BYTES_PER_FILE = 64 << 20
+_BYTES_PER_LINE = 256 << 10
+_LINE_END = re.compile(b"\n")
 # A record starts with its number and its length, each in this many hexadecimal digits.
 _DIGITS = 8
 
@@ -37,11 +43,45 @@ def broadcast_mapped(values: DataFrame, total_bytes: int) -> MappedValues:
 
     The files are kept in the shared folder and must stay there while the application runs.
     """
-    spark, folder = values.sparkSession, new_run_folder(values.sparkSession)
     header = f"binary(format_string('%0{_DIGITS}x%0{_DIGITS}x', number, length(value)))"
     # The text writer copies the bytes as they are, and its line end completes the padding.
     records = values.toDF("number", "value").selectExpr(f"string({header} || rpad(value, length(value) | 7, X'00'))")
-    records.coalesce(1 + total_bytes // _BYTES_PER_FILE).write.text(folder, compression="none", lineSep="\n")
+    return _send(records.coalesce(1 + total_bytes // _BYTES_PER_FILE))
+
+
+def build_mapped(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """`per_worker` for a large model of bounded size: it is built once, in a task, and workers map its NumPy arrays.
+
+    The arrays are read-only. Their file is kept like those of `broadcast_mapped`.
+    """
+
+    def pickled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            arrays: list[pickle.PickleBuffer] = []
+            outline = cloudpickle.dumps(build(), buffer_callback=arrays.append)
+            for number, value in enumerate([memoryview(outline), *(array.raw() for array in arrays)]):
+                yield from (pa.record_batch({"line": [line]}) for line in _lines(number, value))
+
+    def unpickled() -> object:
+        outline, *arrays = sent.open().values()
+        return pickle.loads(outline, buffers=arrays)
+
+    sent = _send(spark.range(1, numPartitions=1).mapInArrow(pickled, "line binary").selectExpr("string(line)"))
+    return per_worker(spark, unpickled)
+
+
+def _lines(number: int, value: memoryview) -> Iterator[bytes]:
+    """One record as rows of modest size. It is cut at line ends of its own, which the text writer puts back."""
+    header, start = f"{number:0{_DIGITS}x}{len(value):0{_DIGITS}x}".encode(), 0
+    while cut := _LINE_END.search(value, start + _BYTES_PER_LINE):
+        yield header + value[start : cut.start()]
+        header, start = b"", cut.end()
+    yield header + value[start:] + bytes((len(value) | 7) - len(value))
+
+
+def _send(lines: DataFrame) -> MappedValues:
+    spark, folder = lines.sparkSession, new_run_folder(lines.sparkSession)
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="\n")
     uris = tuple(spark.read.text(folder).inputFiles())
     for uri in uris:
         if not _is_mounted(uri):

@@ -1,7 +1,7 @@
 """Toxicity scores from the labelled examples that are nearest by exact TF-IDF cosine over all words.
 
-The examples are bounded by `ToxicitySettings`, and their index goes to every worker. So the corpus is read once for
-scoring, and is not shuffled.
+The examples are bounded by `ToxicitySettings`, and the workers of an executor share one copy of their index. So the
+corpus is read once for scoring, and is not shuffled.
 """
 
 from dataclasses import dataclass
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from adprism.functions.sql import named
 from adprism.functions.text import digest
-from adprism.llm.batches import as_lists, as_structs, map_texts, owners, per_worker, valid_text
+from adprism.llm.batches import as_lists, as_structs, map_texts, owners, valid_text
 from adprism.llm.block_max import SparseRows
 from adprism.llm.example_index import ExampleIndex, Labels, TermScaling, send_postings
+from adprism.llm.mapped import build_mapped
 from adprism.llm.words import chain, find_shingles
 from adprism.workspace import stored
 
@@ -111,8 +112,8 @@ def fit_toxicity_model(
     voters = _Voters(*(listed[name].to_numpy() for name in _Voters._fields))
     known = Labels(voters.toxic / voters.examples, 1 / _group_sizes(listed["sketch"].combine_chunks()))
 
-    postings = send_postings(sample, known, settings.scaling)
-    index = per_worker(spark, lambda: ExampleIndex(dict(sorted(postings.open().items())).values(), len(known.toxic)))
+    postings, n_examples = send_postings(sample, known, settings.scaling), len(known.toxic)
+    index = build_mapped(spark, lambda: ExampleIndex(dict(sorted(postings.open().items())).values(), n_examples))
     votes = _votes_of_the_others(sample, index, voters, settings)
     return ToxicityModel(index, voters, _calibrate(votes, known), settings)
 

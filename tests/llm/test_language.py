@@ -2,15 +2,17 @@
 
 import functools
 import itertools
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adprism.llm import queries
 from adprism.llm.crf import forward_backward
-from adprism.llm.language import LanguageModel, TrainingSample, fit_language_model, keep_identified
+from adprism.llm.language import LanguageModel, TrainingSample, _Tagger, fit_language_model, keep_identified
 from adprism.llm.words import chain
 from tests.llm.support import documents, prose, python_steps
 from tests.support import by_key, table, to_pandas
@@ -51,6 +53,28 @@ def test_forward_backward_equals_summing_over_all_labellings():
         np.testing.assert_allclose(found, expected)
 
 
+def test_label_probabilities_are_the_same_without_counting_moves():
+    generator = np.random.default_rng(0)
+    chains = generator.random((8, 3)), np.array([0, 2, 2, 7, 8]), generator.normal(size=(3, 3))
+    np.testing.assert_array_equal(forward_backward(*chains, count_moves=False)[0], forward_backward(*chains)[0])
+
+
+def test_texts_of_unseen_words_are_tagged_in_little_memory(model):
+    # Made up for the test: words of eleven random letters, so that none comes twice.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (1000, 1200), np.uint8)
+    letters[:, ::12] = ord(" ")
+    texts, tagger = pa.array([row.tobytes().decode() for row in letters]), _Tagger(model.languages, model.crf)
+    tracemalloc.start()
+    try:
+        found = tagger.identify(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * letters.size
+    apart = _Tagger(model.languages, model.crf).identify(texts[-3:])
+    assert found.field("score")[-3:].to_pylist() == pytest.approx(apart.field("score").to_pylist())
+
+
 def plain_scores(crf, word):
     """A word's summed weights: its n-grams of up to three characters, its affixes of up to four, and the lexicon."""
     padded = f" {word} "

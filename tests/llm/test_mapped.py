@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from adprism.llm import mapped
-from tests.support import table
+from tests.support import session_settings, table
 
 # Made up for the test: every byte value, line ends, malformed UTF-8, and every length around the padding.
 VALUES = [bytes(range(256)) * 300, b"\n\r\n", b"\xff\xc3", *(b"\0" * length for length in range(18))]
@@ -25,3 +25,20 @@ def test_tasks_read_every_value_unchanged_and_aligned(spark, monkeypatch, values
 
     found = spark.range(1, numPartitions=1).mapInArrow(read, "number long, value binary, aligned boolean").collect()
     assert sorted(map(tuple, found)) == [(number, value, True) for number, value in enumerate(values)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_model_is_built_once_and_tasks_read_its_arrays_unchanged(spark, monkeypatch, mounted):
+    monkeypatch.setattr(mapped, "_is_mounted", lambda uri: mounted)
+    monkeypatch.setattr(mapped, "_BYTES_PER_LINE", 100)
+    values, builds = [*VALUES, b"\n" * 303, b"x" * 1000], spark.sparkContext.accumulator(0)
+
+    def build():
+        builds.add(1)
+        return [np.frombuffer(value, np.uint8).copy() for value in values]
+
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
+        model = mapped.build_mapped(spark, build)
+    tasks = spark.sparkContext.parallelize(range(4), 4)
+    assert tasks.map(lambda _: [array.tobytes() for array in model.value]).collect() == [values] * 4
+    assert builds.value == 1

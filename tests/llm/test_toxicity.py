@@ -4,6 +4,7 @@ import math
 import os
 import re
 import string
+import tracemalloc
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -166,6 +167,25 @@ def test_every_insult_of_a_wide_vocabulary_is_learned(spark):
     assert sum(found.score > 0.9 for found in score(spark, model, insults)) == len(insults)
 
 
+def test_a_worker_keeps_no_copy_of_the_index(spark):
+    generator = np.random.default_rng(3)
+    texts = [prose(generator, 1000) for _ in range(600)]
+    index = fit(spark, texts, [0, 1] * 300).index
+
+    def bytes_to_load(_):
+        tracemalloc.start()
+        try:
+            with open(index._path, "rb") as sent:
+                index.load(sent)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # The first load in a worker may also import modules.
+    _, loaded = spark.sparkContext.parallelize(range(2), 1).map(bytes_to_load).collect()
+    assert loaded < 2 * sum(len(set(text.split())) for text in texts)
+
+
 def test_new_insults_are_caught_even_at_the_end_and_odd_texts_are_clean(spark, model):
     clean = prose(np.random.default_rng(1), 40_000)
     found = score(spark, model, ["ka lo, «ZORKISH» snarg!", clean + " snarg zorky" * 400, clean * 20, *ODD_TEXTS])
